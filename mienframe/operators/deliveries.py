@@ -1,7 +1,8 @@
-"""Many self-contained CSV files at once, one per row, with their bytes in ``content``.
+"""Many self-contained CSV files at once, each with its own dialect, header and verdict.
 
-Every file has its own dialect and header and gets its own verdict. Verdicts are worked out
-inside the file's row before its records become rows, so none of this shuffles.
+``files`` has a row per file, with its bytes in ``content``. A verdict is worked out inside that
+row before the records become rows, so nothing is shuffled. Files too large for one row come as
+``records``, in the form of ``sources.csv_records.read_records``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from mienframe.functions.headers import LABEL_ALIASES, MATCH_RULES, PIXEL_ALIASE
 from mienframe.functions.images import to_rgb
 from mienframe.functions.labels import coerce_label, extract_label, is_missing, is_plain_number
 from mienframe.functions.pixels import decode_pixels, square_side, token_count
+from mienframe.operators.joins import lookup
 
 
 def _with_once(files: DataFrame, **columns: Column) -> DataFrame:
@@ -62,20 +64,24 @@ def _any_record(role: str, test) -> Column:
     return F.exists("records", lambda record: test(_cell(record, role)))
 
 
-def read_cells(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame) -> DataFrame:
+    """One row per record, with the ``delimiter``, ``header``, ``record_no`` and ``cells``."""
+    exploded = F.posexplode("records").alias("record_no", "cells")
+    records = _with_records(files).select(*_identity(files), "delimiter", "header", exploded)
+    return records.withColumn("record_no", F.col("record_no").cast("bigint"))
+
+
+def list_cells(records: DataFrame) -> DataFrame:
     """One row per record and header column, with the ``cell`` as text; null if empty or absent."""
-    identity = _identity(files)
-    records = _with_records(files).select(
-        *identity, "delimiter", "header", F.posexplode("records").alias("record_no", "cells")
-    )
 
     def describe(name: Column, place: Column) -> Column:
         cell = F.get("cells", place)
         filled = F.when(cell != "", cell).alias("cell")
         return F.struct(place.alias("column_no"), "delimiter", name.alias("column_name"), filled)
 
-    record_no = F.col("record_no").cast("bigint")
-    return records.select(*identity, record_no, F.inline(F.transform("header", describe)))
+    kept = records.drop("delimiter", "header", "cells").columns
+    cells = F.inline(F.transform("header", describe))
+    return records.where(F.col("record_no") >= 0).select(*kept, cells)
 
 
 def bind_columns(files: DataFrame) -> DataFrame:
@@ -104,36 +110,69 @@ def _explode_accepted(files: DataFrame, *kept: str) -> DataFrame:
     return records.withColumn("record_no", F.col("record_no").cast("bigint"))
 
 
-def load_records(files: DataFrame, side: int | None = None, rgb: bool = True) -> DataFrame:
+def _side(first_record: Column, given: int | None) -> Column:
+    inferred = square_side(token_count(_cell(first_record, "pixels")))
+    return inferred if given is None else F.lit(given)
+
+
+def _lacks_label(cell: Column) -> Column:
+    return extract_label(cell).isNull()
+
+
+def _loading_status(n_records: Column, any_lacks_label: Column) -> Column:
+    return (
+        F.when(_is_unbound(), "no_columns")
+        .when(n_records == 0, "no_records")
+        .when(any_lacks_label, "bad_label")
+        .when(F.isnull("side"), "bad_side")
+        .otherwise("ok")
+    )
+
+
+def _type_records(records: DataFrame, rgb: bool) -> DataFrame:
+    texts = {"label": extract_label(_cell("cells", "label")), "pixels": _cell("cells", "pixels")}
+    grey = decode_pixels("pixels")
+    decoded = _with_once(records.withColumns(texts), image=to_rgb(grey) if rgb else grey)
+    fits = F.col("image.height").eqNullSafe(F.col("side"))
+    return decoded.drop("cells", "roles").withColumns(
+        {"image": F.when(fits, F.col("image")), "pixels": F.when(~fits, F.col("pixels"))}
+    )
+
+
+def load_files(files: DataFrame, side: int | None = None, rgb: bool = True) -> DataFrame:
     """Type the records of every file as ``label`` and ``image``.
 
     A file's images must have the ``side`` given, or else that of its first record. A record that
     does not fit has a null image and keeps its ``pixels``. A file that cannot be loaded at all
     gives a single row, with the reason in ``file_status``.
     """
-    first_side = square_side(token_count(_cell(F.get("records", 0), "pixels")))
-    status = (
-        F.when(_is_unbound(), "no_columns")
-        .when(F.size("records") == 0, "no_records")
-        .when(_any_record("label", lambda cell: extract_label(cell).isNull()), "bad_label")
-        .when(F.isnull("side"), "bad_side")
-        .otherwise("ok")
-    )
     checked = _with_once(
         _with_records(files),
         roles=_roles("loader"),
-        side=first_side if side is None else F.lit(side),
-        file_status=status,
+        side=_side(F.get("records", 0), side),
+        file_status=_loading_status(F.size("records"), _any_record("label", _lacks_label)),
     )
-    records = _explode_accepted(checked, *_identity(files), "side").withColumns(
-        {"label": extract_label(_cell("cells", "label")), "pixels": _cell("cells", "pixels")}
+    return _type_records(_explode_accepted(checked, *_identity(files), "side"), rgb)
+
+
+def load_records(records: DataFrame, side: int | None = None, rgb: bool = True) -> DataFrame:
+    """:func:`load_files` for large files, whose verdicts take a pass of their own."""
+    is_header = F.col("record_no") < 0
+    roles = records.where(is_header).select("path", _roles("loader").alias("roles"))
+    bound = lookup(records, roles, ["path"], salt_by="record_no")
+    facts = bound.groupBy("path", "roles").agg(
+        F.count_if(~is_header).alias("n_records"),
+        F.bool_or(~is_header & _lacks_label(_cell("cells", "label"))).alias("unlabelled"),
+        F.max(F.when(F.col("record_no") == 0, _side(F.col("cells"), side))).alias("side"),
     )
-    grey = decode_pixels("pixels")
-    decoded = _with_once(records.drop("cells", "roles"), image=to_rgb(grey) if rgb else grey)
-    fits = F.col("image.height").eqNullSafe(F.col("side"))
-    return decoded.withColumns(
-        {"image": F.when(fits, F.col("image")), "pixels": F.when(~fits, F.col("pixels"))}
+    status = _loading_status(F.col("n_records"), F.col("unlabelled")).alias("file_status")
+    verdicts = facts.select("path", "side", status, "roles")
+    # The header's row is the one that stays to stand for a refused file.
+    kept = lookup(records, verdicts, ["path"], salt_by="record_no").where(
+        is_header == (F.col("file_status") != "ok")
     )
+    content = [F.when(~is_header, F.col(name)).alias(name) for name in ("record_no", "cells")]
+    return _type_records(kept.select(*verdicts.columns, *content), rgb)
 
 
 def records_to_split(files: DataFrame) -> DataFrame:

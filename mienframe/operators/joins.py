@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mienframe.operators.sizing import task_count
+from mienframe.operators.sizing import bucket_count
 from mienframe.storage import materialize
 
 MAX_BROADCAST_ROWS = 200_000
@@ -42,6 +42,6 @@ def salted_join(
     ``salt_by`` names a column that differs among the rows of a key. A row of ``table`` is copied
     only to the salts that ask for it, so rare keys cost no more than in a plain join.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), task_count(rows.sparkSession)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), bucket_count(rows.sparkSession)))
     copies = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

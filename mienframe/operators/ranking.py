@@ -16,20 +16,19 @@ from pyspark.sql import functions as F
 
 from mienframe.functions.expressions import ColumnOrName
 from mienframe.operators.joins import lookup
-from mienframe.operators.sizing import task_count
+from mienframe.operators.sizing import bucket_count
 
-_BUCKETS_PER_TASK = 8
 _MAX_QUANTILES = 8192
 
 
 def _hash_bucket(spark: SparkSession, key: ColumnOrName) -> Column:
-    bits = math.ceil(math.log2(_BUCKETS_PER_TASK * task_count(spark)))
+    bits = math.ceil(math.log2(bucket_count(spark)))
     return F.shiftright(key, 64 - bits)
 
 
 def with_range_bucket(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add a bucket number that ascends with a numeric column and fills its buckets evenly."""
-    count = min(_MAX_QUANTILES, _BUCKETS_PER_TASK * task_count(rows.sparkSession))
+    count = min(_MAX_QUANTILES, bucket_count(rows.sparkSession))
     shares = F.expr(f"array({', '.join(f'{step / count!r}D' for step in range(count))})")
     quantiles = rows.select(F.percentile_approx(column, shares, 4 * count)).first()[0]
     # The edges are constants from here on, so a recomputed task assigns the same buckets.

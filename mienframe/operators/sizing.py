@@ -19,6 +19,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many pieces to cut a large group. Several per task even out hash collisions."""
+    return 8 * task_count(spark)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small scan before costly per-row work.
 

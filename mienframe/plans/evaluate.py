@@ -56,14 +56,14 @@ def evaluate_model(
     def with_names(rows: DataFrame) -> DataFrame:
         return attach_class_names(rows, model.class_names, true_name="label", pred_name="pred")
 
-    records = with_labels(spread(read_labelled_csv(spark, test_csv), "file_order"))
+    records = with_labels(spread(read_labelled_csv(spark, test_csv), "_order"))
     logits = evaluate_once(image_logits(decode_pixels("pixels"), network)).alias("logits")
-    graded = write(metrics.grade(records.select("file_order", "label", logits)), "scores")
+    graded = write(metrics.grade(records.select("_order", "label", logits)), "scores")
 
     cells = metrics.confusion_matrix(graded, n_classes=model.n_classes).select(
         "label", F.posexplode("counts").alias("pred", "n")
     )
-    first = with_names(metrics.sample_predictions(graded, "file_order"))
+    first = with_names(metrics.sample_predictions(graded, "_order"))
     epochs = read_history(spark, history or f"{output}/history.parquet")
     evaluation = Evaluation(
         graded,

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mienframe.operators.deliveries import load_records
+from mienframe.operators import deliveries
 from mienframe.operators.validation import validate_rows
+from mienframe.sources.csv_records import read_csv_folder
 
 
 class Ingested(NamedTuple):
@@ -68,22 +69,35 @@ def ingest_faces(rows: DataFrame, output: str) -> Ingested:
     )
 
 
-def route_records(files: DataFrame, side: int | None = None, rgb: bool = True) -> DataFrame:
-    """The rows of ``load_records``, each with the ``table`` it belongs in."""
+def route_records(loaded: DataFrame) -> DataFrame:
+    """Add the ``table`` that each row of ``load_files`` or ``load_records`` belongs in."""
     table = (
         F.when(F.col("file_status") != "ok", "refused_files")
         .when(F.isnull("image"), "quarantine")
         .otherwise("samples")
     )
-    return load_records(files, side, rgb).withColumn("table", table)
+    return loaded.withColumn("table", table)
 
 
 def load_samples(
-    files: DataFrame, output: str, side: int | None = None, rgb: bool = True
+    spark: SparkSession, folder: str, output: str, side: int | None = None, rgb: bool = True
 ) -> Loaded:
-    """Load CSV files of any dialect, such as those of ``read_files``, into one sample table.
+    """Load a folder of CSV files of any dialect and size into one sample table.
 
     ``side`` replaces the side inferred from each file's first record, and ``rgb=False`` keeps
     the images grey, which the models accept at a third of the size.
     """
-    return Loaded.of(_write_tables(route_records(files, side, rgb), output))
+    small_files, large_records = read_csv_folder(spark, folder)
+    loaded = deliveries.load_files(small_files, side, rgb)
+    if large_records is not None:
+        loaded = loaded.unionByName(deliveries.load_records(large_records, side, rgb))
+    return Loaded.of(_write_tables(route_records(loaded), output))
+
+
+def read_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of a folder of CSV files, whatever their dialects and columns, as text."""
+    small_files, large_records = read_csv_folder(spark, folder)
+    records = deliveries.split_files(small_files)
+    if large_records is not None:
+        records = records.unionByName(large_records)
+    return deliveries.list_cells(records)

@@ -63,13 +63,13 @@ def split_dataset(
     ``shuffle`` writes rows in random order, which costs a shuffle of all the data. ``n_classes``
     also refuses the rows that a model with so many classes could not learn from.
     """
-    source = csv.read_csv(spark, input_csv)
+    source = csv.read_csv(spark, input_csv, ordered=True)
     roles = csv.find_roles(source, "splitter")
     # Inside the job, columns go by position, so that no input name can clash with a working one.
-    cells = {name: f"cell_{place}" for place, name in enumerate(source.columns)}
+    cells = {name: f"cell_{place}" for place, name in enumerate(source.drop("_order").columns)}
     records = csv.number_records(
         source.select(
-            csv.file_order(),
+            "_order",
             _fault(named(roles.label), named(roles.pixels), n_classes).alias("fault"),
             *(named(name).alias(cell) for name, cell in cells.items()),
         )

@@ -18,11 +18,13 @@ from mienframe.functions.labels import extract_label
 from mienframe.functions.pixels import decode_pixels
 from mienframe.operators.joins import lookup
 from mienframe.operators.sizing import local_table
+from mienframe.sources.csv_records import read_records
 
-# Quotes are escaped by doubling, and no white space is dropped.
+# Quotes are escaped by doubling, no other character is special, and no white space is dropped.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -37,27 +39,59 @@ class Roles(NamedTuple):
     pixels: str
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
     """Read every column as text, detecting the delimiter and dropping a byte-order mark.
 
-    Spark splits a large file among tasks only if no cell holds a line break. Unless
-    ``multiline`` says which is the case, a parallel scan finds out. Unnamed and repeated columns
-    get their position appended to their name.
+    Empty cells are null. Unnamed and repeated columns get their position appended to their name.
+    With ``ordered``, a last column ``_order`` ascends along the records.
+
+    A first pass checks that all parts have the same header, and whether any cell holds a line
+    break. Either way, a large file is shared among many tasks.
     """
     storage.require(spark, path, "CSV")
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    near_top = (F.col("_metadata.file_block_start") == 0) & (F.col("value") != "")
     delimiter = csv_text.detect_delimiter("value")
-    header = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select(delimiter.alias("sep"), csv_text.split_cells("value", delimiter).alias("names"))
-        .first()
-    )
+    header = lines.where(near_top).select(delimiter, csv_text.split_cells("value", delimiter)).first()
     if header is None:
         raise ValueError(f"The CSV has no header: {path}")
-    if multiline is None:
-        multiline = lines.where(csv_text.ends_in_quotes("value", F.lit(header.sep))).count() > 0
-    schema = StructType([StructField(name, StringType()) for name in _unique(header.names)])
-    return spark.read.csv(path, schema, sep=header.sep, multiLine=multiline, **_DIALECT)
+    separator, names = header
+
+    described = lines.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.when(near_top, F.monotonically_increasing_id()).alias("serial"),
+        F.xxhash64("value").alias("text"),
+        csv_text.ends_in_quotes("value", F.lit(separator)).alias("continues"),
+    )
+    files = described.groupBy("file").agg(
+        F.min_by("text", "serial").alias("header"), F.bool_or("continues").alias("multiline")
+    )
+    mixed, multiline = files.agg(F.min("header") != F.max("header"), F.bool_or("multiline")).first()
+    if mixed:
+        raise ValueError(f"The parts of {path} have different headers.")
+    rows = _read_multiline(spark, path) if multiline else _read_by_line(spark, path, separator, names)
+    return rows if ordered else rows.drop("_order")
+
+
+def _order(file: Column, block: Column, serial: Column) -> Column:
+    return F.struct(file.alias("file"), block.alias("block"), serial.alias("serial")).alias("_order")
+
+
+def _read_by_line(spark: SparkSession, path: str, separator: str, names: list[str]) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in _unique(names)])
+    rows = spark.read.csv(path, schema, sep=separator, recursiveFileLookup=True, **_DIALECT)
+    block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return rows.select("*", _order(*block, F.monotonically_increasing_id()))
+
+
+def _read_multiline(spark: SparkSession, path: str) -> DataFrame:
+    records = read_records(spark, path)
+    cells = [
+        F.nullif(F.get("cells", place), F.lit("")).alias(name)
+        for place, name in enumerate(_unique(records.select("header").first().header))
+    ]
+    order = _order(F.col("path"), F.lit(0), F.col("record_no"))
+    return records.where(F.col("record_no") >= 0).select(*cells, order)
 
 
 def _unique(names: list[str]) -> list[str]:
@@ -71,54 +105,48 @@ def _unique(names: list[str]) -> list[str]:
 
 def find_roles(rows: DataFrame, rule: str = "loader") -> Roles:
     """Find the label and pixel columns by their aliases, or fail and list what there is."""
-    header = local_table(rows.sparkSession, [(rows.columns,)], "names array<string>")
+    names = rows.drop("_order").columns
+    header = local_table(rows.sparkSession, [(names,)], "names array<string>")
     places = header.select(
         bind_column("names", LABEL_ALIASES, rule), bind_column("names", PIXEL_ALIASES, rule)
     ).first()
-    if None in places:
+    if None in tuple(places):
         raise ValueError(
             f"Need a label column like {LABEL_ALIASES} and a pixel column like {PIXEL_ALIASES}, "
-            f"but the columns are {rows.columns}."
+            f"but the columns are {names}."
         )
-    return Roles(*(rows.columns[place] for place in places))
-
-
-def file_order() -> Column:
-    """Selected straight from a file scan, a value that ascends along the files' records."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-    ).alias("file_order")
+    return Roles(*(names[place] for place in places))
 
 
 def read_labelled_csv(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
-    """A data set's ``emotion`` and ``pixels`` text, whatever it calls them, and ``file_order``.
+    """A data set's ``emotion`` and ``pixels`` text, whatever it calls them, and ``_order``.
 
     ``keep`` names further columns to carry along.
     """
-    rows = read_csv(spark, path)
+    rows = read_csv(spark, path, ordered=True)
     roles = find_roles(rows)
     bound = named(roles.label).alias("emotion"), named(roles.pixels).alias("pixels")
-    return rows.select(file_order(), *bound, *map(named, keep))
+    return rows.select("_order", *bound, *map(named, keep))
 
 
 def number_records(records: DataFrame) -> DataFrame:
-    """Replace ``file_order`` by ``pos``, the record's place in the data set from 0.
+    """Replace ``_order`` by ``pos``, the record's place in the data set from 0.
 
     No record may have been filtered out. The records are stored once, which also spares later
     passes the CSV parser. They are never shuffled: each block of a file learns its offset.
     """
-    stored = storage.materialize(records).select("*", "file_order.*").drop("file_order")
-    blocks = stored.groupBy("file", "block").agg(
-        F.count("*").alias("n"), F.min("serial").alias("first")
+    stored = storage.materialize(records).withColumns(
+        {"_file": F.col("_order.file"), "_block": F.col("_order.block")}
+    )
+    blocks = stored.groupBy("_file", "_block").agg(
+        F.count("*").alias("n"), F.min("_order.serial").alias("first")
     )
-    start = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
-    shifts = blocks.select("file", "block", (start - F.col("first")).alias("shift"))
+    start = F.sum("n").over(Window.orderBy("_file", "_block")) - F.col("n")
+    shifts = blocks.select("_file", "_block", (start - F.col("first")).alias("_shift"))
     return (
-        lookup(stored, shifts, ["file", "block"], salt_by="serial")
-        .withColumn("pos", F.col("serial") + F.col("shift"))
-        .drop("file", "block", "serial", "shift")
+        lookup(stored, shifts, ["_file", "_block"], salt_by="_order")
+        .withColumn("pos", F.col("_order.serial") + F.col("_shift"))
+        .drop("_order", "_file", "_block", "_shift")
     )
 
 
@@ -126,7 +154,7 @@ def read_samples(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> Da
     """A data set as ``pos``, ``label`` and grey ``image``; what cannot be read is null."""
     typed = extract_label("emotion").alias("label"), decode_pixels("pixels").alias("image")
     records = read_labelled_csv(spark, path, keep)
-    return number_records(records.select("file_order", *typed, *map(named, keep)))
+    return number_records(records.select("_order", *typed, *map(named, keep)))
 
 
 def write_csv(rows: DataFrame, path: str, *folders: str) -> None:

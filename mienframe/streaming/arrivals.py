@@ -12,6 +12,7 @@ from mienframe import storage
 from mienframe.defaults import CLASS_NAMES, SPLITS
 from mienframe.models.classifier import Network
 from mienframe.operators.classes import attach_class_names, inverse_frequency, split_counts
+from mienframe.operators.deliveries import load_files
 from mienframe.operators.scoring import predict, score_images
 from mienframe.operators.validation import labelled_rows
 from mienframe.plans.ingest import route_records
@@ -35,7 +36,7 @@ def load_csv(
     ``Loaded.of`` separates the stored rows into samples, quarantine and refused files.
     """
     spark, path = files.sparkSession, f"{folder}/tables"
-    routed = route_records(files, side, rgb)
+    routed = route_records(load_files(files, side, rgb))
     writer = routed.writeStream.format("parquet").partitionBy("table").option("path", path)
     query = start(spark, writer, folder, interval)
     return LiveTable(query, lambda: spark.read.schema(routed.schema).parquet(path))
