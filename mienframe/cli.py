@@ -61,6 +61,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         _settings(options),
         finetune=options.finetune,
         resumable=options.resumable,
+        strict=options.strict,
         n_classes=len(options.classes),
     )
     run.stored_history().drop("head").show(len(run.history))
@@ -88,10 +89,8 @@ def _predict_images(spark: SparkSession, options: argparse.Namespace) -> None:
 def _predict_rows(spark: SparkSession, options: argparse.Namespace) -> None:
     """Predict the records at some positions of a test CSV."""
     answers = predict.predict_rows(
-        spark, options.positions, options.test_csv, _model(options), previews=bool(options.draw)
+        spark, options.positions, options.test_csv, _model(options), previews=options.draw
     )
-    if options.draw:
-        answers = predict.annotate_pictures(answers, options.draw, "request_id")
     lines = answers.orderBy("request_id").select("pos", "status", "caption")
     lines.show(len(options.positions), truncate=False)
 
@@ -154,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = job("train", _train, "train_csv", "val_csv", "output")
     _add_training(command)
     command.add_argument("--resumable", action="store_true", help="go on from any stored state")
+    command.add_argument("--strict", action="store_true", help="fail instead of skipping bad rows")
 
     command = job("evaluate", _evaluate, "test_csv", "output")
     _add_model(command)

@@ -125,16 +125,16 @@ def _pack(values: list, arrow_type: pa.DataType) -> pa.Array:
 
 
 def stack(array: pa.Array) -> np.ndarray:
-    """Equally shaped tensors or vectors, none of them null, as one array without copying."""
+    """Equally shaped tensors or vectors as one array that leaves out the nulls."""
     if pa.types.is_struct(array.type):
         *axes, array = array.flatten()
     else:
         axes = [array.value_lengths()]
-    lengths = [axis.unique().to_pylist() for axis in axes]
+    lengths = [axis.drop_null().unique().to_pylist() for axis in axes]
     if any(len(found) != 1 for found in lengths):
         raise ValueError(f"A model needs inputs of one shape, but their axes measure {lengths}.")
     values = array.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(array), *(found[0] for found in lengths))
+    return values.reshape(len(array) - array.null_count, *(found[0] for found in lengths))
 
 
 def apply_network(
@@ -147,11 +147,11 @@ def apply_network(
     dtype = {"float": np.float32, "double": np.float64}[item_type]
 
     def run(batch: pa.Array) -> Iterator[pa.Array]:
-        present = batch.drop_null()
-        if not len(present):
+        n_present = len(batch) - batch.null_count
+        if n_present == 0:
             yield pa.nulls(len(batch), pa.list_(pa.from_numpy_dtype(dtype)))
             return
-        outputs = np.asarray(network(stack(present)), dtype).reshape(len(present), -1)
+        outputs = np.asarray(network(stack(batch)), dtype).reshape(n_present, -1)
         ends = np.cumsum(batch.is_valid().to_numpy(zero_copy_only=False)) * outputs.shape[1]
         offsets = np.concatenate([[0], ends]).astype(np.int32)
         yield pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=batch.is_null())

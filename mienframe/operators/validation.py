@@ -101,6 +101,11 @@ def is_class(label: ColumnOrName, n_classes: int = N_CLASSES) -> Column:
     return as_column(label).between(0, n_classes - 1)
 
 
+def is_usable(n_classes: int = N_CLASSES) -> Column:
+    """Whether a typed row has a known ``label`` and an ``image``; no pixel is read to tell."""
+    return F.coalesce(is_class("label", n_classes) & F.isnotnull("image.height"), F.lit(False))
+
+
 def usable_rows(rows: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
     """The rows a model can learn from, with ``label`` and ``image``."""
     return valid_images(with_labels(rows).where(is_class("label", n_classes)))

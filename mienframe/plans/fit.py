@@ -21,6 +21,7 @@ from mienframe.operators.ranking import number_in_order
 from mienframe.operators.sampling import SAMPLERS
 from mienframe.operators.sizing import cached, collect_small, local_table
 from mienframe.plans.runs import Run, Settings
+from mienframe.storage import materialize
 
 # The bias of a class without training rows: finite, but so low that it is never predicted.
 ABSENT_CLASS_BIAS = -1000.0
@@ -53,6 +54,9 @@ def fit_heads(
         rows = rows.join(_schedule(train, run.settings, id_column, name), id_column, "left")
     held_out = val.select("label", "features", F.lit(False).alias("is_train"))
     rows = rows.drop(id_column).unionByName(held_out, allowMissingColumns=True)
+    if schedules:
+        # Stored, the draws are neither planned again in each pass nor redone for a lost executor.
+        rows = materialize(rows)
     is_train, is_val = F.col("is_train"), ~F.col("is_train")
 
     def next_batch(run: Run) -> Column:

@@ -19,7 +19,7 @@ from mienframe.operators.batching import resolve_position
 from mienframe.operators.joins import lookup, salted_join
 from mienframe.operators.scoring import image_logits, predict, score_images
 from mienframe.operators.sizing import local_table
-from mienframe.operators.validation import is_class
+from mienframe.operators.validation import is_usable
 from mienframe.sources.checkpoints import SavedModel
 from mienframe.sources.csv import read_samples
 from mienframe.sources.files import file_stem, sharded_name, write_files
@@ -95,14 +95,16 @@ def predict_rows(
     test_csv: str,
     model: SavedModel,
     keep: Sequence[str] = (),
-    previews: bool = False,
+    previews: str | None = None,
 ) -> DataFrame:
     """The true and the predicted class of the test records at some positions.
 
     ``positions`` is a list, or a table of ``request_id`` and ``row_index``; negative ones count
     from the end. ``status`` is ``ok``, ``out_of_range``, or ``bad_row`` for a record without a
-    known class or a valid image. Answers carry the CSV columns in ``keep`` and, with
-    ``previews``, the enlarged ``image``. A record is scored once, however many requests name it.
+    known class or a valid image. Answers carry the CSV columns in ``keep``. With a folder for
+    ``previews``, an enlarged and captioned picture of each record is written there.
+
+    A record is scored and drawn once, however many requests name it.
     """
     network = model.load(spark)
     samples = read_samples(spark, test_csv, keep)
@@ -111,7 +113,7 @@ def predict_rows(
     position = resolve_position("row_index", samples.count()).alias("pos")
     requests = positions.select("request_id", position).distinct()
 
-    usable = is_class("label", model.n_classes) & F.isnotnull("image")
+    usable = is_usable(model.n_classes)
     wanted = lookup(samples, requests.select("pos").distinct(), ["pos"], salt_by="pos")
     masked = wanted.withColumns({name: F.when(usable, F.col(name)) for name in ("label", "image")})
     scored = masked.withColumn("logits", evaluate_once(image_logits("image", network)))
@@ -121,9 +123,10 @@ def predict_rows(
         .withColumn("caption", row_caption("true_name", "pred_name", "confidence"))
         .drop("logits")
     )
+    if previews:
+        answers = annotate_pictures(answers.withColumn("image", thumbnail("image")), previews, "pos")
     status = (
         F.when(F.isnull("pos"), "out_of_range").when(F.isnull("pred"), "bad_row").otherwise("ok")
     )
-    answered = salted_join(requests, answers, ["pos"], salt_by="request_id", how="left")
-    answered = answered.withColumn("status", status)
-    return answered.withColumn("image", thumbnail("image")) if previews else answered.drop("image")
+    answered = salted_join(requests, answers.drop("image"), ["pos"], "request_id", how="left")
+    return answered.withColumn("status", status)

@@ -15,10 +15,10 @@ from mienframe.functions.randomness import random_key
 from mienframe.operators import classes
 from mienframe.operators.deliveries import records_to_split
 from mienframe.operators.joins import lookup, pin
-from mienframe.operators.sizing import task_count
 from mienframe.operators.splitting import Shares, is_too_small, split_quotas, stratified_split
 from mienframe.operators.validation import coerce_labels, is_class
 from mienframe.sources import csv
+from mienframe.sources.files import write_lines
 
 
 def _fault(label: Column, pixels: Column, n_classes: int | None) -> Column:
@@ -148,8 +148,9 @@ def split_csv_files(
 ) -> DataFrame:
     """Split each delivered file on its own, and return a report with a row per file.
 
-    An accepted file gets ``splits/<id>/<split>``, as CSV under its own header, and
-    ``classes/<id>``. A refused file gets only its line in ``report``, which says why.
+    An accepted file gets a folder ``data_sets/<id>`` with ``train.csv``, ``val.csv`` and
+    ``test.csv`` under its own header, and ``classes.json``. A refused file gets only its row in
+    the table ``report``, which says why.
     """
     records = storage.materialize(records_to_split(files.select(id_column, "content")))
     report = storage.write_table(_split_report(records, id_column, shares), f"{output}/report")
@@ -157,22 +158,20 @@ def split_csv_files(
     accepted = lookup(records, chosen, [id_column], salt_by="record_no")
     assigned = stratified_split(accepted, "record_no", [id_column], shares, seed)
 
-    # Files differ in their columns, so the lines are formatted here and written as text.
-    folders, tasks = [id_column, "split"], task_count(files.sparkSession)
-    headers = accepted.where(F.col("record_no") == 0).select(
-        id_column,
-        F.explode(F.lit(list(SPLITS))).alias("split"),
-        F.lit(-1).alias("record_no"),
-        F.col("header").alias("cells"),
+    def lines(rows: DataFrame, name: Column, line_no: Column, line: Column) -> DataFrame:
+        file_name = F.format_string("%s/%s", id_column, name).alias("file_name")
+        return rows.select(file_name, line_no.alias("line_no"), line.alias("line"))
+
+    # Files differ in their columns, so their lines are formatted here and not by the CSV writer.
+    csv_name, top = F.concat("split", F.lit(".csv")), F.lit(-1)
+    first = accepted.where(F.col("record_no") == 0)
+    headers = first.withColumn("split", F.explode(F.lit(list(SPLITS))))
+    manifests = classes.class_manifests(accepted, [id_column])
+    manifest = F.to_json(F.struct("classes", "class_to_index"))
+    write_lines(
+        lines(assigned, csv_name, F.col("record_no"), format_record("cells"))
+        .union(lines(headers, csv_name, top, format_record("header")))
+        .union(lines(manifests, F.lit("classes.json"), top, manifest)),
+        f"{output}/data_sets",
     )
-    lines = (
-        assigned.select(*headers.columns)
-        .unionByName(headers)
-        .repartition(tasks, *folders)
-        .sortWithinPartitions(*folders, "record_no")
-        .select(*folders, format_record("cells"))
-    )
-    lines.write.mode("overwrite").partitionBy(*folders).text(f"{output}/splits")
-    manifests = classes.class_manifests(accepted, [id_column]).repartition(tasks, id_column)
-    manifests.write.mode("overwrite").partitionBy(id_column).json(f"{output}/classes")
     return report

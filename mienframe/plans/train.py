@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ from mienframe.operators.batching import step_of
 from mienframe.operators.gradients import Probe, measure
 from mienframe.operators.sampling import SAMPLERS
 from mienframe.operators.sizing import cached
-from mienframe.operators.validation import is_class
+from mienframe.operators.validation import is_usable
 from mienframe.plans.runs import Run, Settings
 from mienframe.sources.checkpoints import load_backbone
 from mienframe.sources.csv import read_samples
 
+log = logging.getLogger(__name__)
+
 # With four large steps per epoch, a new head needs a higher rate than small batches would.
 IMAGE_SETTINGS = Settings(sampler="balanced", steps_per_epoch=4, rate=0.01)
 
@@ -77,6 +81,17 @@ def train_on_images(
     return run
 
 
+def _read_usable(spark: SparkSession, path: str, n_classes: int, strict: bool) -> DataFrame:
+    samples, usable = read_samples(spark, path), is_usable(n_classes)
+    n_bad, first = samples.where(~usable).agg(F.count("*"), F.min("pos")).first()
+    complaint = f"{path}: {n_bad} records lack a known class or a valid image, first record {first}"
+    if n_bad and strict:
+        raise ValueError(complaint)
+    if n_bad:
+        log.warning("%s; they are skipped", complaint)
+    return samples.where(usable)
+
+
 def train_classifier(
     spark: SparkSession,
     train_csv: str,
@@ -87,13 +102,16 @@ def train_classifier(
     *,
     finetune: bool = False,
     resumable: bool = False,
+    strict: bool = False,
     n_classes: int = N_CLASSES,
 ) -> Run:
-    """Train from split CSV files, skipping rows without a known class or a valid image."""
+    """Train from split CSV files, keeping the best checkpoint and the history in ``output``.
+
+    Records without a known class or a valid image are skipped, or with ``strict`` refused.
+    """
     storage.require(spark, train_csv, "Training CSV")
     storage.require(spark, val_csv, "Validation CSV")
     network = load_backbone(spark, backbone)
-    usable = is_class("label", n_classes) & F.isnotnull("image")
-    train, val = (read_samples(spark, path).where(usable) for path in (train_csv, val_csv))
+    train, val = (_read_usable(spark, path, n_classes, strict) for path in (train_csv, val_csv))
     options = {"finetune": finetune, "resumable": resumable, "n_classes": n_classes}
     return train_on_images(train, val, network, output, settings, id_column="pos", **options)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Mapping
@@ -39,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buffer, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    path = f"{storage.scratch_folder(spark, 'code')}/mienframe-tasks.zip"
+    path = f"{storage.scratch_folder(spark, 'code')}/mienframe-{uuid.uuid4().hex}.zip"
     storage.write_bytes(spark, path, buffer.getvalue())
-    context.addPyFile(storage.full_path(spark, path).replace(" ", "%20"))
+    context.addPyFile(storage.uri_of(spark, path))
     _shipped.add(context)

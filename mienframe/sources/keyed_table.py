@@ -31,10 +31,12 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been stored."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key columns match a row of ``matching``."""
         versions = self._live_versions()
         rows = self._read_versions(versions)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
         return self._newest(rows) if len(versions) > 1 else rows.drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:

@@ -24,10 +24,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+def uri_of(spark: SparkSession, path: str) -> str:
+    """``path`` as a full, escaped URI, which means the same on every machine."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
