@@ -46,7 +46,9 @@ def _split(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of CSV files of any dialect into one typed sample table."""
-    loaded = ingest.load_samples(spark, options.input, options.output, options.side, not options.grey)
+    loaded = ingest.load_samples(
+        spark, options.input, options.output, options.side, rgb=not options.grey
+    )
     print(json.dumps({name: rows.count() for name, rows in loaded._asdict().items()}))
 
 

@@ -39,7 +39,7 @@ def history_epochs(histories: DataFrame) -> DataFrame:
 
 
 def gather_history(epochs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The opposite of :func:`history_epochs`, for tables with a row per epoch as training writes."""
+    """The opposite of :func:`history_epochs`, for the row per epoch that training writes."""
     items = F.map_from_entries(F.collect_list(F.struct("epoch", F.struct(*SERIES))))
     runs = epochs.groupBy(*by).agg(items.alias("items"), F.max("epoch").alias("last"))
     ordered = F.transform(F.sequence(F.lit(1), "last"), lambda n: F.try_element_at("items", n))
@@ -47,7 +47,7 @@ def gather_history(epochs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def best_epochs(histories: DataFrame) -> DataFrame:
-    """The epochs that beat 0 and all earlier validation accuracies; a run's last one is ``kept``."""
+    """The epochs that beat 0 and all earlier validation accuracies; a run's last is ``kept``."""
 
     def extend(records: Column, epoch: Column) -> Column:
         previous = F.coalesce(F.try_element_at(records, F.lit(-1))["val_acc"], F.lit(0.0))

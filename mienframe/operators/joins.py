@@ -27,7 +27,7 @@ def pin(table: DataFrame) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``table`` to ``rows``: by broadcast if it proves small, otherwise by a salted shuffle."""
+    """Join ``table`` to ``rows``: by broadcast if it proves small, else by a salted shuffle."""
     table = pin(table)
     if table.isLocal():
         return rows.join(F.broadcast(table), list(keys), how)

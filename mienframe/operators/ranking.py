@@ -61,13 +61,17 @@ def with_running_sums(
         F.count("*").alias("_rows"), *(F.sum(value).alias(name) for name, value in amounts.items())
     )
     before = [_total_before(name, group, "_cell._bucket").alias(name) for name in amounts]
-    sizes = [F.sum("_rows").over(Window.partitionBy(*group)).alias(group_size)] if group_size else []
-    offsets = subtotals.select("_cell", F.struct(*before).alias("_before"), *sizes)
+    size = F.sum("_rows").over(Window.partitionBy(*group))
+    offsets = subtotals.select("_cell", F.struct(*before).alias("_before"), size.alias("_rows"))
+
     so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        name: F.col("_before")[name] + F.sum(value).over(so_far) for name, value in amounts.items()
-    }
-    return cells.join(offsets, "_cell").withColumns(sums).drop("_cell", "_before")
+    in_cell = cells.withColumns({name: F.sum(part).over(so_far) for name, part in amounts.items()})
+    results = {name: F.col("_before")[name] + F.col(name) for name in amounts}
+    if group_size:
+        results[group_size] = F.col("_rows")
+    # A merge join reuses the window's shuffle and sort, so the rows move only once.
+    joined = in_cell.join(offsets.hint("merge"), "_cell")
+    return joined.withColumns(results).drop("_cell", "_before", "_rows")
 
 
 def _number(rows, name, by, bucket, order, group_size) -> DataFrame:

@@ -60,7 +60,8 @@ class BalancedSampler:
             (F.col("id") % self.n_rows).alias("draw_id"),
         )
         keys = ("epoch", "draw_id")
-        picked = draws.withColumn("_class", seeded_index(self.n_classes, self._seed, "class", *keys))
+        chosen_class = seeded_index(self.n_classes, self._seed, "class", *keys)
+        picked = draws.withColumn("_class", chosen_class)
         slot = seeded_index(F.col("_size") * F.col("_copies"), self._seed, "row", *keys)
         return (
             lookup(picked, self._classes, ["_class"], salt_by="draw_id")

@@ -112,7 +112,8 @@ def sweep_rates(
 
     def outcome(run: Run, totals: Totals) -> tuple:
         best = run.best_epoch
-        return (best.epoch, best.val_acc, totals.loss, totals.accuracy) if best.saved else (None,) * 4
+        figures = best.epoch, best.val_acc, totals.loss, totals.accuracy
+        return figures if best.saved else (None,) * len(figures)
 
     trials = [
         (trial, run.settings.rate, len(run.history), *outcome(run, totals))

@@ -53,7 +53,7 @@ def _write_tables(routed: DataFrame, output: str) -> DataFrame:
 
 
 def ingest_faces(rows: DataFrame, output: str) -> Ingested:
-    """Store good rows with ``label`` and ``image``, and bad rows unchanged with their ``status``."""
+    """Store good rows with ``label`` and ``image``, and bad rows unchanged with a ``status``."""
     is_good = F.col("status") == "ok"
     routed = validate_rows(rows).withColumns(
         {

@@ -124,7 +124,8 @@ def predict_rows(
         .drop("logits")
     )
     if previews:
-        answers = annotate_pictures(answers.withColumn("image", thumbnail("image")), previews, "pos")
+        enlarged = answers.withColumn("image", thumbnail("image"))
+        answers = annotate_pictures(enlarged, previews, "pos")
     status = (
         F.when(F.isnull("pos"), "out_of_range").when(F.isnull("pred"), "bad_row").otherwise("ok")
     )

@@ -122,7 +122,7 @@ def color_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def to_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range of each channel of every readable upload on the 0..1 scale, before standardizing."""
+    """The range of each channel of every readable upload on the 0..1 scale, not standardized."""
     report = _report_channels(images.to_tensor("image"), _value_range, _VALUE_RANGE)
     return uploaded_pictures(spark, data_dir).select("image_id", report)
 

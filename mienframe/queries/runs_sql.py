@@ -25,7 +25,8 @@ def _phase(name: str) -> str:
 
 EPOCH_METRICS = f"""
 WITH {BATCHES}
-SELECT run_id, epoch, {_phase("train")}, {_phase("val")}, count(*) FILTER (NOT complete) AS n_skipped
+SELECT run_id, epoch, {_phase("train")}, {_phase("val")},
+    count(*) FILTER (NOT complete) AS n_skipped
 FROM batches GROUP BY run_id, epoch
 """
 

@@ -104,7 +104,8 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shape_and_power(tensor: np.ndarray) -> tuple:
-    return "x".join(map(str, tensor.shape)), np.vecdot(tensor, tensor).sum(dtype=float) / tensor.size
+    mean_square = np.vecdot(tensor, tensor).sum(dtype=float) / tensor.size
+    return "x".join(map(str, tensor.shape)), mean_square
 
 
 def prepare_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

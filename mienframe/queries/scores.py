@@ -22,13 +22,13 @@ _KEY = ["run_id", "row_index"]
 
 def _scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     finite = read_table(spark, data_dir, "sample_scores").where(scores.all_finite("logits"))
-    return predict(finite).select(*_KEY, *columns).dropDuplicates(_KEY)
+    return predict(finite).select(*_KEY, *columns).distinct()
 
 
 def graded_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every stored score once, with its key and these of the columns of ``metrics.grade``."""
     graded = metrics.grade(read_table(spark, data_dir, "sample_scores"))
-    return graded.select(*_KEY, *columns).dropDuplicates(_KEY)
+    return graded.select(*_KEY, *columns).distinct()
 
 
 def softmax(spark: SparkSession, data_dir: str) -> DataFrame:

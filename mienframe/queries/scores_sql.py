@@ -36,7 +36,8 @@ FROM scores GROUP BY run_id
 
 CROSS_ENTROPY = f"""
 WITH {SCORES}
-SELECT run_id, count(*) FILTER (gradable) AS n_rows, coalesce(avg(loss) FILTER (gradable), 0) AS loss
+SELECT run_id, count(*) FILTER (gradable) AS n_rows,
+    coalesce(avg(loss) FILTER (gradable), 0) AS loss
 FROM scores GROUP BY run_id
 """
 
@@ -73,7 +74,8 @@ FROM truths FULL JOIN guesses USING (run_id, class_id) LEFT JOIN mistakes USING
 
 SAMPLE_PREDICTIONS = f"""
 WITH {_NAMED}
-SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY row_index) - 1)::INTEGER AS sample_no,
+SELECT run_id,
+    (row_number() OVER (PARTITION BY run_id ORDER BY row_index) - 1)::INTEGER AS sample_no,
     row_index, true_name, pred_name, confidence
 FROM named WHERE gradable QUALIFY sample_no < 5
 """

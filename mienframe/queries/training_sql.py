@@ -4,7 +4,9 @@ from mienframe.queries.project_sql import APPLIED
 
 HEAD_GRADIENT = f"""
 WITH {APPLIED},
-cells AS (SELECT (n // 65)::INTEGER AS class_id, (n % 65)::INTEGER AS feature_no FROM range(325) t(n)),
+cells AS (
+    SELECT (n // 65)::INTEGER AS class_id, (n % 65)::INTEGER AS feature_no FROM range(325) t(n)
+),
 errors AS (
     SELECT label, list_append(x, 1) AS x, unnest([0, 1, 2, 3, 4]) AS class_id,
         exp(unnest(z) - peak) / mass AS p

@@ -52,7 +52,8 @@ def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame
     lines = spark.read.text(path, recursiveFileLookup=True)
     near_top = (F.col("_metadata.file_block_start") == 0) & (F.col("value") != "")
     delimiter = csv_text.detect_delimiter("value")
-    header = lines.where(near_top).select(delimiter, csv_text.split_cells("value", delimiter)).first()
+    cells = csv_text.split_cells("value", delimiter)
+    header = lines.where(near_top).select(delimiter, cells).first()
     if header is None:
         raise ValueError(f"The CSV has no header: {path}")
     separator, names = header
@@ -69,12 +70,16 @@ def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame
     mixed, multiline = files.agg(F.min("header") != F.max("header"), F.bool_or("multiline")).first()
     if mixed:
         raise ValueError(f"The parts of {path} have different headers.")
-    rows = _read_multiline(spark, path) if multiline else _read_by_line(spark, path, separator, names)
+    if multiline:
+        rows = _read_multiline(spark, path)
+    else:
+        rows = _read_by_line(spark, path, separator, names)
     return rows if ordered else rows.drop("_order")
 
 
 def _order(file: Column, block: Column, serial: Column) -> Column:
-    return F.struct(file.alias("file"), block.alias("block"), serial.alias("serial")).alias("_order")
+    parts = file.alias("file"), block.alias("block"), serial.alias("serial")
+    return F.struct(*parts).alias("_order")
 
 
 def _read_by_line(spark: SparkSession, path: str, separator: str, names: list[str]) -> DataFrame:

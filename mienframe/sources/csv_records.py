@@ -36,7 +36,8 @@ def read_csv_folder(spark: SparkSession, path: str) -> CsvFolder:
     is_small = F.col("length") <= SMALL_FILE_BYTES
     if files.where(~is_small).count() == 0:
         return CsvFolder(files.drop("length"), None)
-    return CsvFolder(files.where(is_small).drop("length"), read_records(spark, path, SMALL_FILE_BYTES))
+    large_records = read_records(spark, path, SMALL_FILE_BYTES)
+    return CsvFolder(files.where(is_small).drop("length"), large_records)
 
 
 def _read_lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
@@ -79,20 +80,23 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     def state(began: Column | int) -> Column:
         return F.col("starts")[began]
 
+    def final_state(began: int) -> Column:
+        return F.max_by(F.col("ends")[state(began)], "serial")
+
     def records_begun(began: Column | int) -> Column:
         return F.count_if((state(began) == 0) & F.col("filled"))
 
     followed = _follow_quotes(lines, in_block)
     outcomes = followed.groupBy(*_BLOCK).agg(
-        F.array([F.max_by(F.col("ends")[state(began)], "serial") for began in (0, 1)]).alias("ends"),
-        F.array([records_begun(began) for began in (0, 1)]).alias("records"),
+        F.array(final_state(0), final_state(1)).alias("ends"),
+        F.array(records_begun(0), records_begun(1)).alias("records"),
     )
     before = F.coalesce(F.sum(F.col("records")[state(0)]).over(_earlier(in_file)), F.lit(0))
     blocks = _follow_quotes(outcomes, in_file).select(
         *_BLOCK, state(0).alias("began"), before.alias("before")
     )
     begun = F.col("before") + records_begun(F.col("began")).over(in_block)
-    return followed.join(blocks, _BLOCK).withColumns(
+    return followed.join(blocks.hint("merge"), _BLOCK).withColumns(
         {"record_no": begun - 2, "inside": state(F.col("began"))}
     )
 

@@ -75,7 +75,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    files = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+    context = _hadoop(spark, "FileContext")
+    files = context.getFileContext(file_system.getUri(), file_system.getConf())
     files.rename(file_system.makeQualified(draft), file_system.makeQualified(location), options)
 
 

@@ -39,7 +39,7 @@ def assert_same_rows(found, expected, tolerance=1e-10):
     """Rows are paired by their values other than floats, which must tell them apart."""
     found, expected = _sorted(found), _sorted(expected)
     for left, right in zip(found, expected):
-        alike = len(left) == len(right) and all(_same(*pair, tolerance) for pair in zip(left, right))
+        alike = all(_same(*pair, tolerance) for pair in zip(left, right, strict=True))
         assert alike, f"{left!r:.400} != {right!r:.400}"
     assert len(found) == len(expected)
 

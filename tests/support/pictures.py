@@ -44,7 +44,8 @@ def _read_png(content):
         above, line = lines[-1], [0] * step
         for x, difference in enumerate(differences):
             left, up, corner = line[x], above[x + step], above[x]
-            guess = _paeth(left, up, corner) if method == 4 else (0, left, up, (left + up) // 2)[method]
+            simple_guesses = 0, left, up, (left + up) // 2
+            guess = _paeth(left, up, corner) if method == 4 else simple_guesses[method]
             line.append((difference + guess) % 256)
         lines.append(line)
     values = np.array(lines).reshape(height + 1, width + 1, step)[1:, 1:]

@@ -112,7 +112,8 @@ def resize(picture, height, width, cubic=False):
 
 def scale(picture, short=256):
     height, width = picture.shape[:2]
-    return resize(picture, short * height // min(height, width), short * width // min(height, width))
+    shorter = min(height, width)
+    return resize(picture, short * height // shorter, short * width // shorter)
 
 
 def centre(picture, size=224):
@@ -167,7 +168,7 @@ def features(tensor, network):
         padded = np.pad(tensor, [(0, 0), border, border])
         height, width = (np.subtract(padded.shape[1:], weights.shape[2:])) // stride + 1
         sums = sum(
-            np.tensordot(weights[:, :, i, j], padded[:, i::stride, j::stride][:, :height, :width], 1)
+            np.tensordot(weights[..., i, j], padded[:, i::stride, j::stride][:, :height, :width], 1)
             for i, j in np.ndindex(weights.shape[2:])
         )
         tensor = np.maximum(0, sums + np.reshape(layer["bias"], (-1, 1, 1)))

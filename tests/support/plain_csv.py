@@ -9,7 +9,7 @@ ALIASES = ("emotion", "label", "class", "target"), ("pixels", "pixel", "pixel_va
 
 def parse(content):
     """The delimiter, the header, and the records cut or padded to the header's length."""
-    text = (content or b"").decode(errors="replace").removeprefix("﻿")
+    text = (content or b"").decode(errors="replace").removeprefix("\ufeff")
     first_line = next(filter(None, text.replace("\r\n", "\n").split("\n")), "")
     delimiter = max(",;\t|", key=first_line.count)
     records, cells, quoted, fresh, at = [], [], False, True, 0

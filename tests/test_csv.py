@@ -37,7 +37,7 @@ def read_parts(folder):
 @pytest.mark.parametrize("delimiter", ",;\t|")
 @pytest.mark.parametrize(
     ("start", "end", "cell"),
-    [("", "\n", "1 2"), ("﻿", "\r\n", "1\n2"), ("﻿\r\n\n", "\r\n", "1 2")],
+    [("", "\n", "1 2"), ("\ufeff", "\r\n", "1\n2"), ("\ufeff\r\n\n", "\r\n", "1 2")],
 )
 def test_dialects_give_the_same_table(spark, write, delimiter, start, end, cell):
     lines = ['"Label", pixels', f'NA,"{cell}"', "", '" say ""3"" ",', "4", "5,6,7"]
@@ -77,7 +77,7 @@ def test_large_files_are_cut_up_and_numbered_in_order(spark, write, tmp_path, co
 @pytest.mark.parametrize("reader", [csv.read_written, csv.read_csv])
 def test_any_text_survives_writing_and_reading(spark, folder, reader):
     # Made-up cells that are dense in the characters that CSV treats specially.
-    chance, pieces = random.Random(2), [*'"\\,;# \t\n\r\0é﻿a', "\r\n", "NA"]
+    chance, pieces = random.Random(2), [*'"\\,;# \t\n\r\0é\ufeffa', "\r\n", "NA"]
     texts = ["".join(chance.choices(pieces, k=n % 6)) for n in range(4000)]
     rows = list(zip(texts, map(str, range(4000)), reversed(texts)))
     csv.write_csv(spark.createDataFrame(rows, "a string, n string, b string"), folder)
@@ -140,6 +140,7 @@ def test_an_empty_split_still_gets_its_header(spark, write, folder):
     ("last_line", "complaint"), [(",1\n", "Record 30 .* missing_label"), ("2,1\n", "too few rows")]
 )
 def test_a_strict_split_fails_before_writing(spark, write, folder, last_line, complaint):
+    path = write("label,pixels\n" + "1,1\n" * 30 + last_line)
     with pytest.raises(ValueError, match=complaint):
-        split_dataset(spark, write("label,pixels\n" + "1,1\n" * 30 + last_line), folder, strict=True)
+        split_dataset(spark, path, folder, strict=True)
     assert not Path(folder).exists()

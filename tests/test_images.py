@@ -203,7 +203,8 @@ def test_eval_transform_equals_its_steps(spark, size):
 
 def test_flipping_twice_changes_nothing(spark):
     once = augmentation.flip("image", F.lit(True))
-    row = frame_of(spark, noise(3, 5, 3)).select("image", augmentation.flip(once, F.lit(True))).first()
+    twice = augmentation.flip(once, F.lit(True))
+    row = frame_of(spark, noise(3, 5, 3)).select("image", twice).first()
     assert row[0] == row[1]
 
 

@@ -53,7 +53,8 @@ def test_only_a_small_scan_is_spread(spark):
 
 
 def test_text_becomes_logits_in_one_python_stage_run_once(spark, sample_project):
-    (stage,) = re.findall("ArrowEvalPython.*", plan_of(scoring.evaluate_by_source(spark, sample_project)))
+    plan = plan_of(scoring.evaluate_by_source(spark, sample_project))
+    (stage,) = re.findall("ArrowEvalPython.*", plan)
     assert "apply_network(eval_transform(decode_pixels(pixels" in stage
 
 
@@ -75,7 +76,8 @@ def test_delivered_files_are_parsed_and_decoded_once_without_a_shuffle(spark, sa
 
 
 def test_top_rows_per_run_are_trimmed_before_the_shuffle(spark, sample_project):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(scores.worst_predictions(spark, sample_project)))
+    plan = plan_of(scores.worst_predictions(spark, sample_project))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_an_epoch_shuffles_its_draws_but_not_the_cached_rows(spark):

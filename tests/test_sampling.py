@@ -49,13 +49,14 @@ def test_balanced_sample(spark, project):
 def test_the_draws_of_a_one_row_class_are_spread_over_tasks(spark):
     rows = spark.range(40_000).selectExpr("id AS row_id", "cast(id = 7 AS int) AS label")
     lonely = BalancedSampler(rows).draw(1).withColumn("task", F.spark_partition_id())
-    per_task = [row["count"] for row in lonely.where("row_id = 7").groupBy("task").count().collect()]
+    per_task = [count for _, count in lonely.where("row_id = 7").groupBy("task").count().collect()]
     assert sum(per_task) == pytest.approx(20_000, abs=500)
     assert max(per_task) < sum(per_task) / 4
 
 
 def test_shuffle_rows(spark, project):
-    rows, labels = sampling.shuffle_rows(spark, project).toPandas(), plain.face_labels(project, "train")
+    rows = sampling.shuffle_rows(spark, project).toPandas()
+    labels = plain.face_labels(project, "train")
     orders = rows.pivot(index="row_id", columns="epoch", values="pos")
     assert (list(orders.index), list(orders.columns)) == (list(labels), list(range(1, 31)))
     assert (np.sort(orders, axis=0).T == np.arange(len(labels))).all()

@@ -6,7 +6,6 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import numpy as np
-import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from mienframe.operators import metrics
@@ -133,4 +132,5 @@ def test_charts_plot_every_point_to_scale(spark, project):
         points["y"] = 40 + 300 * ((values.max() - values) / np.ptp(values)).fillna(0.5)
         for line in ElementTree.fromstring(chart.svg).findall("{*}polyline"):
             drawn = np.array(line.get("points").replace(",", " ").split(), float).reshape(-1, 2)
-            assert_allclose(drawn[1:], points[points.phase == line.get("id")][["x", "y"]], atol=0.06)
+            own = points[points.phase == line.get("id")]
+            assert_allclose(drawn[1:], own[["x", "y"]], atol=0.06)

@@ -74,7 +74,8 @@ def test_stable_split_is_near_the_shares_and_never_moves_a_row(spark, sample_pro
     assert sorted(row[:2] for row in rows) == list(plain.face_labels(sample_project).items())
     sizes = Counter(row.split for row in rows)
     for split, share in zip(SPLITS, (0.7, 0.15, 0.15)):
-        assert abs(sizes[split] - len(rows) * share) < 4 * math.sqrt(len(rows) * share * (1 - share))
+        deviation = math.sqrt(len(rows) * share * (1 - share))
+        assert abs(sizes[split] - len(rows) * share) < 4 * deviation
     fewer = labelled_faces(spark, sample_project).where(F.col("row_id") % 3 == 0)
     assert set(splitting.stable_split(fewer).collect()) < rows
 
@@ -106,6 +107,7 @@ def test_union_overwrites_a_split_column_and_keeps_repeats(spark):
 
 
 def test_a_given_side_replaces_the_inferred_one(spark):
-    rows = spark.createDataFrame([(1, "1 2 3"), (2, "1 2 3 4"), (3, "5 6 7 8")], ["row_id", "pixels"])
+    texts = ["1 2 3", "1 2 3 4", "5 6 7 8"]
+    rows = spark.createDataFrame(enumerate(texts, 1), "row_id bigint, pixels string")
     assert validation.infer_side(rows).first() == (1, 3, None, 3, 2)
     assert validation.infer_side(rows, side=2).first() == (1, 3, 2, 3, 1)

@@ -1,5 +1,6 @@
 """Checkpoints, the keyed table and the history store."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,11 @@ from mienframe import storage
 from mienframe.models.head import Head
 from mienframe.operators.sizing import local_table
 from mienframe.queries import runs_sql
+from mienframe.queries.project import deployed_model
 from mienframe.sources import checkpoints, keyed_table
 from mienframe.sources.checkpoints import SavedModel
 from mienframe.sources.histories import HistoryStore
-from mienframe.sources.tables import SCHEMAS, read_table, table_path
+from mienframe.sources.tables import SCHEMAS, read_table
 from tests.support.compare import assert_matches_sql
 
 
@@ -42,9 +44,9 @@ def test_saving_under_a_name_replaces_only_that_checkpoint(spark, folder):
     [("short bias", "5 classes"), ("ragged", "64 weights"), ("null weight", "not finite")],
 )
 def test_a_checkpoint_that_does_not_fit_is_refused(spark, awkward_project, name, reason):
-    paths = (table_path(awkward_project, table) for table in ("head_checkpoints", "backbone_layers"))
+    model = replace(deployed_model(awkward_project), name=name)
     with pytest.raises(ValueError, match=reason):
-        SavedModel(*paths, name).load(spark)
+        model.load(spark)
 
 
 def test_a_missing_checkpoint_or_backbone_fails(spark, folder):
@@ -74,7 +76,8 @@ def test_keyed_table_across_snapshots_repeats_and_crashes(spark, folder, monkeyp
 
 
 def test_histories_may_be_merged_in_any_order_and_twice(spark, awkward_project, folder):
-    store, histories = HistoryStore(spark, folder), read_table(spark, awkward_project, "run_histories")
+    store = HistoryStore(spark, folder)
+    histories = read_table(spark, awkward_project, "run_histories")
     assert store.load("outputs").isEmpty()
     for wave in ("run_id >= 12", "run_id < 12", "run_id % 2 = 0"):
         store.merge(histories.where(wave))

@@ -66,7 +66,8 @@ def test_resumed_training_equals_an_unbroken_run(spark, sample_project, folder):
     for name, epoch in {"last": 30, "best": best_epoch(history)}.items():
         own = [cell for cell in cells if (cell.checkpoint_name, cell.epoch) == (name, epoch)]
         assert_allclose(head_of(own), heads[epoch], atol=1e-12)
-    assert_same_rows(spark.read.parquet(f"{folder}/history.parquet").drop("head").collect(), history)
+    stored = spark.read.parquet(f"{folder}/history.parquet")
+    assert_same_rows(stored.drop("head").collect(), history)
 
 
 def test_a_restart_repeats_no_epoch_and_ignores_a_half_written_one(
@@ -123,7 +124,8 @@ def test_compare_samplers(spark, sample_project, folder):
     vectors, labels = plain.stored_features(sample_project, "test")
     for sampler in SAMPLERS:
         rows = results[results.sampler == sampler].sort_values("sample_id")
-        shares = plain.probabilities(stored_head(spark, f"{folder}/{sampler}/best.parquet"), vectors)
+        best = stored_head(spark, f"{folder}/{sampler}/best.parquet")
+        shares = plain.probabilities(best, vectors)
         assert_array_equal(rows[["label", "pred"]].T, [labels, shares.argmax(axis=1)])
         assert_allclose(rows.confidence, 100 * shares.max(axis=1))
         assert (rows.pred == rows.label).mean() >= 0.75
@@ -163,7 +165,8 @@ def test_backpropagation_equals_finite_differences():
 
     def slope(nudge):
         up, down = (model.with_parameters(model.parameters + sign * nudge) for sign in (1, -1))
-        return ((up(tensors) - down(tensors)) * error).sum() / (up.parameters - down.parameters).sum()
+        distance = (up.parameters - down.parameters).sum()
+        return ((up(tensors) - down(tensors)) * error).sum() / distance
 
     expected = [slope(nudge) for nudge in 1e-6 * np.eye(model.parameters.size)]
     assert_allclose(model.forward(tensors)[1](error), expected, atol=1e-6)
