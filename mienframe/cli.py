@@ -133,6 +133,7 @@ def _add_training(parser: argparse.ArgumentParser) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mienframe")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark; default: %(default)s")
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def job(name: str, action, *paths: str) -> argparse.ArgumentParser:
@@ -178,4 +179,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("mienframe").setLevel(logging.INFO)
-    options.action(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = build_session()
+        spark.sparkContext.setLogLevel(options.log_level)
+    options.action(spark, options)

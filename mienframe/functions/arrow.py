@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -124,8 +125,24 @@ def _pack(values: list, arrow_type: pa.DataType) -> pa.Array:
     return pa.StructArray.from_arrays([*axes, data], fields=list(arrow_type), mask=nulls)
 
 
+def pack_floats(vector: ColumnOrName) -> Column:
+    """Equally long ``array<float>`` values, none of them null, as bytes that :func:`stack` reads.
+
+    Spark hands an array to Python item by item but bytes all at once, which saves about a third
+    of the time of each pass over a cached table.
+    """
+
+    def run(vectors: pa.Array) -> Iterator[pa.Array]:
+        yield pa.array(map(np.ndarray.tobytes, stack(vectors)), pa.binary())
+
+    return per_batch("pack_floats", run, "binary", vector)
+
+
 def stack(array: pa.Array) -> np.ndarray:
     """Equally shaped tensors or vectors as one array that leaves out the nulls."""
+    if pa.types.is_binary(array.type):
+        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(array)], array), b"")
+        return np.frombuffer(joined.as_buffer(), np.float32).reshape(len(array), -1)
     if pa.types.is_struct(array.type):
         *axes, array = array.flatten()
     else:

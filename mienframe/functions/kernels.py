@@ -18,8 +18,8 @@ CHANNEL_STDS = (0.229, 0.224, 0.225)
 # Shares of red, green and blue in a pixel's grey value (ITU-R BT.601).
 GREY_SHARES = (0.299, 0.587, 0.114)
 
-# A hair above one half, so that float32 noise cannot push an exact tie downwards.
-_HALF = np.float32(0.5001)
+# Resampling often lands exactly between two values; float32 noise must not push that tie down.
+_JUST_OVER_HALF = 0.5001
 
 
 def _triangle(x: np.ndarray) -> np.ndarray:
@@ -52,12 +52,12 @@ def _resample_rows(picture: np.ndarray, target: int, wanted: slice, method: str)
     inputs, weights = _taps(len(picture), target, method)
     rows = np.ascontiguousarray(picture, dtype=np.float32).reshape(len(picture), -1)
     mixed = weights[wanted, None, :] @ rows.take(inputs[wanted], axis=0)
-    return _to_bytes(mixed).reshape(-1, *picture.shape[1:])
+    return _to_bytes(mixed, _JUST_OVER_HALF).reshape(-1, *picture.shape[1:])
 
 
-def _to_bytes(values: np.ndarray) -> np.ndarray:
+def _to_bytes(values: np.ndarray, half: float = 0.5) -> np.ndarray:
     """Round half up and clamp to 0..255, reusing the memory of ``values``."""
-    values += _HALF
+    values += half
     return values.clip(0, 255, out=values).astype(np.uint8)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +79,10 @@ class ShuffleSampler:
 
     def __init__(self, rows: DataFrame, id_column: str = "row_id", seed: int = SEED):
         self.pool, self._id_column, self._seed = rows, id_column, seed
-        self.n_rows = rows.count()
+
+    @cached_property
+    def n_rows(self) -> int:
+        return self.pool.count()
 
     def draw(self, first_epoch: int, last_epoch: int | None = None) -> DataFrame:
         """The rows of one epoch or a range of them, with ``epoch`` and their place, ``draw_id``."""

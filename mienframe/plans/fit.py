@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mienframe.defaults import LEARNING_RATE, N_CLASSES, WEIGHT_DECAY
+from mienframe.functions.arrow import pack_floats
 from mienframe.models.adamw import AdamW
 from mienframe.models.head import Head
 from mienframe.operators.batching import step_of
@@ -57,6 +58,8 @@ def fit_heads(
     if schedules:
         # Stored, the draws are neither planned again in each pass nor redone for a lost executor.
         rows = materialize(rows)
+    if dict(rows.dtypes)["features"] == "array<float>":
+        rows = rows.withColumn("features", pack_floats("features"))
     is_train, is_val = F.col("is_train"), ~F.col("is_train")
 
     def next_batch(run: Run) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mienframe.operators import deliveries
 from mienframe.operators.validation import validate_rows
 from mienframe.sources.csv_records import read_csv_folder
+from mienframe.storage import write_table
 
 
 class Ingested(NamedTuple):
@@ -46,10 +47,7 @@ def _table(routed: DataFrame, name: str) -> DataFrame:
 
 
 def _write_tables(routed: DataFrame, output: str) -> DataFrame:
-    path = f"{output}/tables"
-    writer = routed.write.partitionBy("table").option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
-    return routed.sparkSession.read.schema(routed.schema).parquet(path)
+    return write_table(routed, f"{output}/tables", "table")
 
 
 def ingest_faces(rows: DataFrame, output: str) -> Ingested:

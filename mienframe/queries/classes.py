@@ -29,7 +29,7 @@ def class_manifest(spark: SparkSession, data_dir: str, output: str | None = None
     """Write each source file's class manifest as a line of JSON, and return it as read back."""
     path = f"{output_folder(spark, output, 'class_manifest')}/manifests"
     manifests = classes.class_manifests(labelled_rows(faces(spark, data_dir)), ["source_file"])
-    manifests.write.json(path, mode="overwrite")
+    storage.replacing(manifests, path).json(path)
     return spark.read.json(path, manifests.schema).select(
         "source_file",
         F.size("classes").alias("n_classes"),

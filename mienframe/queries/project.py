@@ -47,7 +47,7 @@ def face_images(spark: SparkSession, data_dir: str, *tags: str) -> DataFrame:
 
 def uploaded_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``image_id`` and RGB ``image`` of the readable uploads."""
-    return decode_images(spread(read_table(spark, data_dir, "image_files"), "image_id"))
+    return decode_images(read_table(spark, data_dir, "image_files"))
 
 
 def features(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:

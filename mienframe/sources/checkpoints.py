@@ -45,7 +45,7 @@ def checkpoint_fault(n_classes: int, n_features: int) -> Column:
 
 def save_checkpoints(checkpoints: DataFrame, store: str) -> None:
     """Add head checkpoints to a store. One saved under an existing name replaces only that."""
-    filed = checkpoints.withColumn("name", F.col("checkpoint_name"))
+    filed = checkpoints.withColumn("name", F.url_encode("checkpoint_name"))
     writer = filed.write.partitionBy("name").option("partitionOverwriteMode", "dynamic")
     writer.parquet(store, mode="overwrite")
 

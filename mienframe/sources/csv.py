@@ -164,8 +164,7 @@ def read_samples(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> Da
 
 def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
     """Write headed, comma-separated UTF-8 in place of earlier output, altering no cell."""
-    writer = rows.write.partitionBy(*folders).option("partitionOverwriteMode", "static")
-    writer.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    storage.replacing(rows, path, *folders).csv(path, emptyValue="", **_DIALECT)
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame:

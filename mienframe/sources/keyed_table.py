@@ -49,9 +49,9 @@ class KeyedTable:
             changes = self._newest(changes.unionByName(self._read_versions(earlier)))
         elif self.newest_by:
             changes = self._newest(changes)
-        writer = changes.drop("_version").write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version))
+        folder = self._folder(version)
+        writer = storage.replacing(changes.drop("_version"), folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/_version={version}"

@@ -46,12 +46,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 100 << 30
 ) -> DataFrame:
     """A table as a stream of its files, the present ones first and then any that arrive."""
     # A file stream takes a folder or a pattern. As a pattern, the table may also be one file.
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(table_path(literal_folder, "{" + name + "}"))
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -142,9 +142,22 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def replacing(rows: DataFrame, path: str, *folders: str) -> DataFrameWriter:
+    """A writer for ``path`` that replaces an earlier table there, but never anything else.
+
+    ``folders`` names the columns that the table is partitioned by.
+    """
+    table_parts = ("_", ".", "part-", *(f"{folder}=" for folder in folders))
+    for name in list_names(rows.sparkSession, path):
+        if not name.startswith(table_parts):
+            raise FileExistsError(f"Will not replace {path}: {name!r} is not part of a table.")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*folders) if folders else writer
+
+
+def write_table(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     """Write ``rows`` as a Parquet table in place of any earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path, *folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

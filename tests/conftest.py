@@ -20,6 +20,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The JVM takes the encoding of file names from the locale that it starts in.
+    os.environ["LC_ALL"] = "C.UTF-8"
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -27,7 +29,8 @@ def spark(tmp_path_factory):
         # Half an hour off UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[*]", options)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

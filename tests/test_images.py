@@ -62,6 +62,12 @@ def test_uploads_decode_to_their_rgb_values(spark, project):
         assert_allclose(array_of(row.image), picture, rtol=0, atol=DECODER_ERROR[kind])
 
 
+def test_a_large_table_is_decoded_in_waves(spark, awkward_project, monkeypatch):
+    at_once = sorted(uploaded_pictures(spark, awkward_project).collect())
+    monkeypatch.setattr("mienframe.sources.images.FILES_PER_WAVE", 8)
+    assert sorted(uploaded_pictures(spark, awkward_project).collect()) == at_once
+
+
 def test_resize_short_side(spark, project):
     result = images.resize_short_side(spark, project)
     for row, (kind, picture) in paired(result, plain.uploads(project)):
@@ -111,11 +117,13 @@ def test_random_flip(spark, project):
 
 
 def test_color_jitter(spark, project):
-    for row, (kind, picture) in paired(images.color_jitter(spark, project), plain.uploads(project)):
+    # Jitter magnifies the differences between JPEG decoders, so both sides start from one decoding.
+    decoded = {n: array_of(image) for n, image in uploaded_pictures(spark, project).collect()}
+    for row, picture in paired(images.color_jitter(spark, project), decoded):
         changes = row.step_order, row.brightness, row.contrast, row.saturation, row.hue
         error = numbers(row.rgb) - plain.jitter(picture, *changes).ravel()
         assert (row.height, row.width) == picture.shape[:2]
-        assert np.abs(error).mean() <= 0.05 + DECODER_ERROR[kind] / 3
+        assert np.abs(error).mean() <= 0.05
 
 
 @pytest.mark.parametrize(

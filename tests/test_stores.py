@@ -86,6 +86,14 @@ def test_histories_may_be_merged_in_any_order_and_twice(spark, awkward_project,
     assert store.load("never used").isEmpty()
 
 
+def test_a_table_replaces_a_table_but_not_other_files(spark, folder):
+    storage.write_table(spark.range(3), folder)
+    assert storage.write_table(spark.range(2), folder).count() == 2
+    Path(folder, "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        storage.write_table(spark.range(1), folder)
+
+
 def test_working_folders_lie_in_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in storage.materialize(spark.range(3)).inputFiles())
