@@ -10,26 +10,34 @@ from pyspark.sql import functions as F
 from mienframe.operators.sizing import bucket_count
 from mienframe.storage import materialize
 
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_LOCAL_ROWS = 50_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def pin(table: DataFrame) -> DataFrame:
     """Compute a table once: into memory if it proves small, otherwise into shared storage."""
     if table.isLocal():
         return table
-    start = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if start.num_rows > MAX_BROADCAST_ROWS or start.nbytes > MAX_BROADCAST_BYTES:
+    start = table.limit(MAX_LOCAL_ROWS + 1).toArrow()
+    if start.num_rows > MAX_LOCAL_ROWS or start.nbytes > MAX_BROADCAST_BYTES:
         return materialize(table)
     return table.sparkSession.createDataFrame(start, table.schema)
 
 
+def _fits_broadcast(pinned: DataFrame) -> bool:
+    """Stored size says little about compressed data, so the rows are measured, as JSON text."""
+    if pinned.isLocal():
+        return True
+    size = pinned.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``table`` to ``rows``: by broadcast if it proves small, else by a salted shuffle."""
     table = pin(table)
-    if table.isLocal():
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, salt_by, how)
 

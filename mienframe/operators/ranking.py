@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from mienframe.functions.expressions import ColumnOrName
 from mienframe.operators.joins import lookup
 from mienframe.operators.sizing import bucket_count
 
-_MAX_QUANTILES = 8192
+_MAX_RANGES = 32_768
+_PROBES_PER_RANGE = 32
 
 
 def _hash_bucket(spark: SparkSession, key: ColumnOrName) -> Column:
@@ -27,13 +29,16 @@ def _hash_bucket(spark: SparkSession, key: ColumnOrName) -> Column:
 
 
 def with_range_bucket(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add a bucket number that ascends with a numeric column and fills its buckets evenly."""
-    count = min(_MAX_QUANTILES, bucket_count(rows.sparkSession))
-    shares = F.expr(f"array({', '.join(f'{step / count!r}D' for step in range(count))})")
-    quantiles = rows.select(F.percentile_approx(column, shares, 4 * count)).first()[0]
-    # The edges are constants from here on, so a recomputed task assigns the same buckets.
-    edges = [-math.inf, *sorted(set(map(float, quantiles or [0]))), math.inf]
-    bucketizer = Bucketizer(splits=edges, inputCol=column, outputCol=name)
+    """Add a bucket number that ascends with a numeric column and fills its buckets evenly.
+
+    As in Spark's range partitioning, a bounded number of probe values place the edges; they
+    affect only the balance. Being constants, the edges are the same for a recomputed task.
+    """
+    n_probes = _PROBES_PER_RANGE * min(_MAX_RANGES, bucket_count(rows.sparkSession))
+    share = min(1.0, n_probes / max(rows.count(), 1))
+    probes = rows.select(F.col(column).cast("double")).sample(share, seed=0).toArrow()[0]
+    edges = np.unique(probes)[::_PROBES_PER_RANGE].tolist() or [0.0]
+    bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=column, outputCol=name)
     return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
 
 

@@ -30,7 +30,6 @@ class BalancedSampler:
     """
 
     def __init__(self, rows: DataFrame, id_column: str = "row_id", seed: int = SEED):
-        self._seed, self._tasks = seed, task_count(rows.sparkSession)
         draws_per_row = F.avg("n").over(Window.partitionBy()) / F.col("n")
         self._classes = pin(
             class_counts(rows).select(
@@ -42,6 +41,7 @@ class BalancedSampler:
         )
         self.n_classes, n_rows = self._classes.agg(F.count("*"), F.sum("_size")).first()
         self.n_rows = n_rows or 0
+        self._seed, self._tasks = seed, task_count(rows.sparkSession, self.n_rows)
 
         key = random_key(seed, "slot", id_column)
         ranked = number_at_random(rows, key, id_column, ["label"], "_rank")

@@ -11,12 +11,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_SMALL_ROWS = 100_000
+MIN_ROWS_PER_TASK = 2000
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a heavy stage should have: the shuffle setting, and at least one per core."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_rows: int | None = None) -> int:
+    """How many tasks a heavy stage should have.
+
+    That is the session's shuffle setting, or fewer for few rows, but at least one per core.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows is not None:
+        tasks = min(tasks, n_rows // MIN_ROWS_PER_TASK)
+    return max(tasks, spark.sparkContext.defaultParallelism)
 
 
 def bucket_count(spark: SparkSession) -> int:

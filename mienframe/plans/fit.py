@@ -20,7 +20,7 @@ from mienframe.operators.classes import attach_weights, class_list
 from mienframe.operators.gradients import Probe, Totals, measure
 from mienframe.operators.ranking import number_in_order
 from mienframe.operators.sampling import SAMPLERS
-from mienframe.operators.sizing import cached, collect_small, local_table
+from mienframe.operators.sizing import cached, collect_small, local_table, task_count
 from mienframe.plans.runs import Run, Settings
 from mienframe.storage import materialize
 
@@ -140,8 +140,9 @@ def train_epoch(
     Returns the updated head and a row per batch: its size, the running loss and accuracy of rows
     scored before their own update, and how far the head has ``moved``.
     """
-    step = step_of("pos", train.count(), n_steps).alias("step")
-    batches = number_in_order(train, id_column).select("label", "features", step)
+    n_rows = train.count()
+    numbered = number_in_order(train, id_column).coalesce(task_count(train.sparkSession, n_rows))
+    batches = numbered.select("label", "features", step_of("pos", n_rows, n_steps).alias("step"))
     head, optimizer, seen, report = start, AdamW(rate, decay), Totals(), []
     with cached(batches):
         for number in range(n_steps):

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from mienframe.defaults import BATCH_SIZE, IMAGE_SIZE, SEED
+from mienframe.defaults import BATCH_SIZE, IMAGE_SIZE, SEED, SPLITS
 from mienframe.functions.augmentation import draw_augmentation, train_transform
 from mienframe.functions.expressions import whole_division
 from mienframe.functions.images import eval_transform
@@ -47,28 +46,25 @@ def prepare_splits(
 
     ``sampler`` is ``balanced`` or ``shuffle``. Each ``epoch`` has its own draws and augmentation.
     """
+    given = {"train": train, "val": val} | ({} if test is None else {"test": test})
+    labels = union_splits({name: rows.select("label") for name, rows in given.items()})
+    meta = dataset_meta(labels, batch_size=batch_size).first().asDict()
 
-    def batches(numbered: DataFrame, tensor: Column) -> DataFrame:
+    def batches(split: str) -> DataFrame:
+        if split == "train":
+            draws = SAMPLERS[sampler](train, id_column, seed).draw(epoch)
+            numbered = draws.withColumnRenamed("draw_id", "pos")
+            augmentation = draw_augmentation("image", ["epoch", "pos"], seed)
+            tensor = train_transform("image", augmentation, image_size)
+        else:
+            numbered = number_in_order(given[split], id_column)
+            tensor = eval_transform("image", image_size)
         return (
             numbered.withColumn("batch_id", whole_division("pos", batch_size))
-            .repartition(task_count(train.sparkSession), "batch_id")
+            .repartition(task_count(train.sparkSession, meta[f"{split}_len"]), "batch_id")
             .sortWithinPartitions("pos")
             .select(id_column, "batch_id", "pos", "label", tensor.alias("tensor"))
         )
 
-    def in_order(rows: DataFrame) -> DataFrame:
-        return batches(number_in_order(rows, id_column), eval_transform("image", image_size))
-
-    draws = SAMPLERS[sampler](train, id_column, seed).draw(epoch)
-    augmentation = draw_augmentation("image", [F.lit(epoch), "pos"], seed)
-    augmented = train_transform("image", augmentation, image_size)
-
-    given = {"train": train, "val": val} | ({} if test is None else {"test": test})
-    labels = union_splits({name: rows.select("label") for name, rows in given.items()})
-    meta = dataset_meta(labels, batch_size=batch_size).first().asDict()
-    return PreparedSplits(
-        batches(draws.withColumnRenamed("draw_id", "pos"), augmented),
-        in_order(val),
-        None if test is None else in_order(test),
-        meta | {"image_size": image_size, "sampler": sampler},
-    )
+    tables = (batches(split) if split in given else None for split in SPLITS)
+    return PreparedSplits(*tables, meta | {"image_size": image_size, "sampler": sampler})

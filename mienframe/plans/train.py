@@ -18,7 +18,7 @@ from mienframe.models.head import Head
 from mienframe.operators.batching import step_of
 from mienframe.operators.gradients import Probe, measure
 from mienframe.operators.sampling import SAMPLERS
-from mienframe.operators.sizing import cached
+from mienframe.operators.sizing import cached, task_count
 from mienframe.operators.validation import is_usable
 from mienframe.plans.runs import Run, Settings
 from mienframe.sources.checkpoints import load_backbone
@@ -68,12 +68,14 @@ def train_on_images(
         train_inputs = features(train_transform("image", chosen))
         val_inputs = features(eval_transform("image"))
     step = step_of("draw_id", sampler.n_rows, settings.steps_per_epoch)
+    tasks = task_count(train.sparkSession, sampler.n_rows)
 
     with cached(sampler.pool), cached(val.select("label", *val_inputs)) as held_out:
         while not run.finished:
+            draws = sampler.draw(run.epoch).withColumn("step", step).coalesce(tasks)
             # Sorted by step, the cache can skip the blocks that belong to other steps.
-            draws = sampler.draw(run.epoch).withColumn("step", step).sortWithinPartitions("step")
-            with cached(draws.select("step", "label", *train_inputs)) as batches:
+            batches = draws.sortWithinPartitions("step").select("step", "label", *train_inputs)
+            with cached(batches):
                 while not run.awaits_validation:
                     probe = Probe(run.model, F.col("step") == run.step, gradient=True)
                     run.learn(*measure(batches, [probe]))

@@ -16,7 +16,8 @@ from mienframe import storage
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Training runs many short jobs; these two trim a fixed delay from each of them.
+    # Training runs many short jobs; these three trim a fixed delay from each of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

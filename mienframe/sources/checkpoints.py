@@ -31,14 +31,14 @@ _LAYER = SCHEMAS["backbone_layers"]
 _CHECKPOINT = f"{_HEAD}, layers array<struct<{_LAYER}>>"
 
 
-def checkpoint_fault(n_classes: int, n_features: int) -> Column:
+def checkpoint_fault(n_classes: int, n_features: int | Column) -> Column:
     """Why a checkpoint row does not fit a model of this shape; null if it does."""
     right_classes = (F.size("weights") == n_classes) & (F.size("bias") == n_classes)
     right_features = F.forall("weights", lambda row: F.size(row).eqNullSafe(n_features))
     finite = all_finite(F.concat(F.flatten("weights"), "bias"))
     return (
         F.when(~right_classes, f"expected {n_classes} classes")
-        .when(~right_features, f"expected {n_features} weights per class")
+        .when(~right_features, F.format_string("expected %s weights per class", F.lit(n_features)))
         .when(~finite, "a value is not finite")
     )
 
@@ -90,23 +90,30 @@ def load_backbone(spark: SparkSession, path: str) -> Network:
     return _backbone(collect_small(spark.read.schema(_LAYER).parquet(path), "layers", MAX_LAYERS))
 
 
-def _choose(spark: SparkSession, path: str, name: str | None) -> DataFrame:
+def _load_row(spark: SparkSession, path: str, name: str | None, n_classes: int) -> Row:
+    """One checkpoint with so many classes, all finite and with equally many weights."""
     checkpoints = read_checkpoints(spark, path)
     named = checkpoints if name is None else checkpoints.where(F.col("checkpoint_name") == name)
-    found = named.limit(2).toArrow()
-    if found.num_rows == 0:
+    fault = checkpoint_fault(n_classes, F.size(F.get("weights", 0)))
+    found = named.withColumn("fault", fault).take(2)
+    if not found:
         raise FileNotFoundError(f"Checkpoint {name!r} not found in {path}")
-    if found.num_rows > 1:
+    if len(found) > 1:
         raise ValueError(f"{path} holds several checkpoints; name the one to load.")
-    return spark.createDataFrame(found, named.schema)
+    if found[0].fault:
+        raise _misfit(found[0], found[0].fault)
+    return found[0]
 
 
-def _head(checkpoint: DataFrame, n_classes: int, n_features: int) -> Head:
-    fault = checkpoint_fault(n_classes, n_features).alias("fault")
-    row = checkpoint.select("checkpoint_name", "weights", "bias", fault).first()
-    if row.fault:
-        raise ValueError(f"Checkpoint {row.checkpoint_name!r} does not fit: {row.fault}.")
-    return Head.of(row.weights, row.bias)
+def _head(checkpoint: Row, n_features: int) -> Head:
+    head = Head.of(checkpoint.weights, checkpoint.bias)
+    if head.n_features != n_features:
+        raise _misfit(checkpoint, f"{head.n_features} weights per class, not {n_features}")
+    return head
+
+
+def _misfit(checkpoint: Row, reason: str) -> ValueError:
+    return ValueError(f"Checkpoint {checkpoint.checkpoint_name!r} does not fit: {reason}.")
 
 
 def load_head(
@@ -117,7 +124,7 @@ def load_head(
     n_classes: int = N_CLASSES,
 ) -> Head:
     """Load a head, failing if it is missing, of another shape or not finite."""
-    return _head(_choose(spark, path, name), n_classes, n_features)
+    return _head(_load_row(spark, path, name, n_classes), n_features)
 
 
 @dataclass(frozen=True)
@@ -141,11 +148,11 @@ class SavedModel:
             if count_outputs(network) != self.n_classes:
                 raise ValueError(f"{self.checkpoint} does not have {self.n_classes} classes.")
             return network
-        checkpoint = _choose(spark, self.checkpoint, self.name)
-        if layers := checkpoint.select("layers").first().layers:
-            backbone = _backbone(layers)
+        checkpoint = _load_row(spark, self.checkpoint, self.name, self.n_classes)
+        if checkpoint.layers:
+            backbone = _backbone(checkpoint.layers)
         elif self.backbone:
             backbone = load_backbone(spark, self.backbone)
         else:
             raise ValueError(f"{self.checkpoint} is only a head; give the backbone under it.")
-        return Classifier(backbone, _head(checkpoint, self.n_classes, count_outputs(backbone)))
+        return Classifier(backbone, _head(checkpoint, count_outputs(backbone)))

@@ -138,20 +138,20 @@ def number_records(records: DataFrame) -> DataFrame:
     """Replace ``_order`` by ``pos``, the record's place in the data set from 0.
 
     No record may have been filtered out. The records are stored once, which also spares later
-    passes the CSV parser. They are never shuffled: each block of a file learns its offset.
+    passes the CSV parser. They need no sorting: each block of a file just learns its offset.
     """
-    stored = storage.materialize(records).withColumns(
-        {"_file": F.col("_order.file"), "_block": F.col("_order.block")}
-    )
-    blocks = stored.groupBy("_file", "_block").agg(
+    # Blocks go by a hash and not by their path, so that a million offsets fit in a broadcast.
+    block_id = F.xxhash64("_order.file", "_order.block")
+    stored = storage.materialize(records).withColumn("_block", block_id)
+    blocks = stored.groupBy("_block", "_order.file", "_order.block").agg(
         F.count("*").alias("n"), F.min("_order.serial").alias("first")
     )
-    start = F.sum("n").over(Window.orderBy("_file", "_block")) - F.col("n")
-    shifts = blocks.select("_file", "_block", (start - F.col("first")).alias("_shift"))
+    start = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
+    shifts = blocks.select("_block", (start - F.col("first")).alias("_shift"))
     return (
-        lookup(stored, shifts, ["_file", "_block"], salt_by="_order")
+        lookup(stored, shifts, ["_block"], salt_by="_order")
         .withColumn("pos", F.col("_order.serial") + F.col("_shift"))
-        .drop("_order", "_file", "_block", "_shift")
+        .drop("_order", "_block", "_shift")
     )
 
 

@@ -88,7 +88,7 @@ def as_if_large(configured):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
         with configured(options), pytest.MonkeyPatch.context() as patch:
-            patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+            patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
             patch.setattr(gradients, "FAN_IN", 2)
             yield
 

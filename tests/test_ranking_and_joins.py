@@ -75,6 +75,14 @@ def test_lookup_broadcasts_only_a_table_that_proves_small(spark, skewed, as_if_l
         assert largest_task(large) < N_ROWS / 4
 
 
+def test_a_middling_table_is_stored_and_still_broadcast(spark, skewed):
+    table = spark.range(joins.MAX_LOCAL_ROWS + 1).selectExpr("id AS group")
+    assert not joins.pin(table).isLocal()
+    joined = joins.lookup(skewed, table, ["group"], "row_id")
+    assert "_salt" not in plan_of(joined)
+    assert joined.count() == skewed.dropna().count()
+
+
 def test_collect_small_refuses_a_large_table(spark):
     assert len(collect_small(spark.range(3), "ids", 3)) == 3
     with pytest.raises(ValueError, match="at most 3 ids"):

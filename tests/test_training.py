@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from mienframe.functions.arrow import stack
 from mienframe.models.backbone import Backbone, ConvLayer
 from mienframe.models.classifier import Classifier
 from mienframe.models.head import Head
@@ -15,7 +16,9 @@ from mienframe.operators.gradients import Probe, measure
 from mienframe.operators.sampling import SAMPLERS
 from mienframe.operators.validation import usable_rows
 from mienframe.plans import fit
+from mienframe.plans.prepare import prepare_splits
 from mienframe.plans.runs import Settings
+from mienframe.plans.train import IMAGE_SETTINGS, train_on_images
 from mienframe.queries import training
 from mienframe.queries.project import deployed_network, faces, features
 from mienframe.sources.checkpoints import SavedModel, load_head
@@ -204,6 +207,39 @@ def test_finetune_network(spark, sample_project, folder):
     assert_array_equal(stored.backbone.layers[0].weights, tuned[0]["weights"])
 
 
+def test_training_on_images_steps_through_its_augmented_draws(spark, awkward_project, folder):
+    train, val = (usable_rows(faces(spark, awkward_project, tag)) for tag in ("train", "val"))
+    backbone = deployed_network(spark, awkward_project).backbone
+    settings = replace(IMAGE_SETTINGS, epochs=2, steps_per_epoch=2)
+    run = train_on_images(train, val, backbone, folder, settings)
+
+    head, update, layers = np.zeros((5, 65)), plain.adamw(0.01), plain.layers(awkward_project)
+    for epoch in run.history:
+        draws = prepare_splits(train, val, epoch=epoch.epoch).train.toArrow().sort_by("pos")
+        tensors = stack(draws["tensor"].combine_chunks())
+        vectors = np.array([plain.features(tensor, layers) for tensor in tensors])
+        steps, loss_sum = 2 * np.arange(len(draws)) // len(draws), 0
+        for batch in (steps == 0, steps == 1):
+            labels = draws["label"].to_numpy()[batch]
+            loss, _, gradient = plain.measure(head, vectors[batch], labels)
+            head, loss_sum = update(head, gradient), loss_sum + loss * batch.sum()
+        assert epoch.train_loss == pytest.approx(loss_sum / len(draws), rel=1e-4)
+        assert_allclose(epoch.head, head, atol=1e-4)
+
+
+def test_resumed_finetuning_equals_an_unbroken_run(spark, awkward_project, folder):
+    splits = [usable_rows(faces(spark, awkward_project, tag)) for tag in ("train", "val")]
+    backbone = deployed_network(spark, awkward_project).backbone
+
+    def tune(name, epochs):
+        settings = replace(IMAGE_SETTINGS, epochs=epochs, steps_per_epoch=2)
+        options = {"finetune": True, "resumable": True}
+        return train_on_images(*splits, backbone, f"{folder}/{name}", settings, **options)
+
+    tune("broken", 1)
+    assert_array_equal(tune("broken", 2).model.parameters, tune("unbroken", 2).model.parameters)
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="at least one epoch"):
         replace(Settings(), epochs=0)
