@@ -21,6 +21,9 @@ GREY_SHARES = (0.299, 0.587, 0.114)
 # Resampling often lands exactly between two values; float32 noise must not push that tie down.
 _JUST_OVER_HALF = 0.5001
 
+# Large pictures are resampled in bands, which bounds the memory that a task needs.
+_VALUES_AT_ONCE = 1 << 18
+
 
 def _triangle(x: np.ndarray) -> np.ndarray:
     return np.maximum(0.0, 1.0 - x)
@@ -49,10 +52,13 @@ def _taps(source: int, target: int, method: str) -> tuple[np.ndarray, np.ndarray
 
 
 def _resample_rows(picture: np.ndarray, target: int, wanted: slice, method: str) -> np.ndarray:
-    inputs, weights = _taps(len(picture), target, method)
+    inputs, weights = (part[wanted] for part in _taps(len(picture), target, method))
     rows = np.ascontiguousarray(picture, dtype=np.float32).reshape(len(picture), -1)
-    mixed = weights[wanted, None, :] @ rows.take(inputs[wanted], axis=0)
-    return _to_bytes(mixed, _JUST_OVER_HALF).reshape(-1, *picture.shape[1:])
+    step = max(1, _VALUES_AT_ONCE // (inputs.shape[1] * rows.shape[1]))
+    bands = (slice(start, start + step) for start in range(0, len(inputs), step))
+    mixed = (weights[band, None, :] @ rows.take(inputs[band], axis=0) for band in bands)
+    result = np.concatenate([_to_bytes(values, _JUST_OVER_HALF) for values in mixed])
+    return result.reshape(-1, *picture.shape[1:])
 
 
 def _to_bytes(values: np.ndarray, half: float = 0.5) -> np.ndarray:

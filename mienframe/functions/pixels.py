@@ -34,9 +34,9 @@ def square_side(n_values: ColumnOrName) -> Column:
     return F.when((side > 0) & (side * side == n_values), side)
 
 
-def parse_values(text: str) -> np.ndarray | None:
+def parse_values(text: bytes) -> np.ndarray | None:
     """One pixel string as a grey picture; None unless it holds a square of values up to 255."""
-    characters = text.encode().strip()
+    characters = text.strip()
     if not characters or characters.translate(None, _ALLOWED):
         return None
     values = np.fromstring(characters, dtype=np.uint64, sep=" ")
@@ -53,7 +53,7 @@ def format_values(values: np.ndarray) -> str:
 
 def decode_pixels(pixels: ColumnOrName) -> Column:
     """The image that a pixel string holds; null if it is not a valid one."""
-    return per_row("decode_pixels", parse_values, IMAGE, pixels)
+    return per_row("decode_pixels", parse_values, IMAGE, as_column(pixels).cast("binary"))
 
 
 def decoding_status(pixels: ColumnOrName, decoded: ColumnOrName) -> Column:

@@ -49,7 +49,7 @@ def noise(*shape):
 
 @given(st.text("0125 \t\n-.+x", max_size=14))
 def test_parsing_accepts_exactly_the_valid_pixel_strings(text):
-    assert_array_equal(pixels.parse_values(text), plain.image_of(text))
+    assert_array_equal(pixels.parse_values(text.encode()), plain.image_of(text))
 
 
 @given(PICTURES, st.integers(1, 90), st.integers(1, 90))
@@ -87,6 +87,21 @@ def test_center_crop(spark, project):
         assert_allclose(row.mean_value, crop.mean(), atol=error / 3)
 
 
+def test_a_sliver_of_a_picture_goes_through_every_transform(spark):
+    rows = frame_of(spark, noise(1, 630, 3), noise(630, 1, 3))
+    box = augmentation.draw_box("image", ["id"])
+    results = [
+        transforms.resize_short_side("image"),
+        transforms.center_crop(transforms.resize_short_side("image")),
+        augmentation.resized_crop("image", box),
+    ]
+    positions = (np.arange(630 * 256) + 0.5) / 256 - 0.5
+    line = np.interp(positions, range(630), noise(630, 3).mean(axis=1))
+    expected = [line[(len(line) - size) // 2 :][:size].mean() for size in (len(line), 224, 341)]
+    for means in rows.select(*map(pixels.mean_pixel, results)).collect():
+        assert_allclose(means, expected, atol=0.05)
+
+
 def test_center_crop_pads_a_small_image_with_zeros(spark):
     rows = frame_of(spark, np.arange(1, 7).reshape(1, 6, 1))
     crop = array_of(rows.select(transforms.center_crop("image", 4)).first()[0])

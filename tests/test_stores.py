@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from numpy.testing import assert_array_equal
@@ -100,3 +101,9 @@ def test_working_folders_lie_in_the_sessions_checkpoint_folder(spark):
     with storage.temporary_folder(spark, "test") as temporary:
         assert Path(temporary).is_dir() and Path(temporary).is_relative_to(shared)
     assert not Path(temporary).exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))

@@ -95,6 +95,12 @@ def test_stream_in_shuffled_waves_with_a_crash(spark, awkward_project, tmp_path,
     check(result, awkward_project)
 
 
+def test_seen_keys_are_kept_on_disk_without_changing_the_session(spark, awkward_project, folder):
+    streams.stream_confusion(spark, awkward_project, folder)
+    assert "RocksDB" in Path(folder, "progress", "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_running_stream_picks_up_files_from_a_folder(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
