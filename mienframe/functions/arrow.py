@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, IntegerType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    FloatType,
+    IntegerType,
+    StructField,
+    StructType,
+)
 
 from mienframe.functions.expressions import ColumnOrName
 from mienframe.session import ship_package
@@ -38,6 +46,9 @@ TENSOR = (
     .add("data", ArrayType(FloatType()))
 )
 
+# The tensors of a mini-batch, one after the other.
+TENSOR_STACK = StructType([StructField("count", IntegerType()), *TENSOR])
+
 _BATCH_BYTES = 4 << 20
 
 
@@ -88,11 +99,14 @@ def per_row(
 
 
 def _is_picture_type(arrow_type: pa.DataType) -> bool:
-    return pa.types.is_struct(arrow_type) and arrow_type.names in (IMAGE.names, TENSOR.names)
+    layouts = IMAGE.names, TENSOR.names, TENSOR_STACK.names
+    return pa.types.is_struct(arrow_type) and arrow_type.names in layouts
 
 
 def unpack(array: pa.Array) -> Iterable:
     """A column's values; images and tensors are read-only NumPy views of the Arrow memory."""
+    if pa.types.is_list(array.type) and _is_picture_type(array.type.value_type):
+        return (list(unpack(value.values)) if value.is_valid else None for value in array)
     if not _is_picture_type(array.type):
         return (value.as_py() for value in array)
     *axes, data = array.flatten()
@@ -117,7 +131,8 @@ def _pack(values: list, arrow_type: pa.DataType) -> pa.Array:
         data = pa.array([array.tobytes() for array in arrays], pa.binary())
     else:
         offsets = np.cumsum([0] + [array.size for array in arrays], dtype=np.int32)
-        data = pa.ListArray.from_arrays(offsets, np.concatenate(arrays, axis=None))
+        flat = arrays[0].ravel() if len(arrays) == 1 else np.concatenate(arrays, axis=None)
+        data = pa.ListArray.from_arrays(offsets, flat)
     axes = [pa.array(axis, pa.int32()) for axis in zip(*(array.shape for array in arrays))]
     nulls = pa.array([value is None for value in values])
     return pa.StructArray.from_arrays([*axes, data], fields=list(arrow_type), mask=nulls)

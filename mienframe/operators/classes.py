@@ -111,3 +111,8 @@ def class_manifests(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     classes = rows.groupBy(*by).agg(F.sort_array(F.collect_set("label")).alias("classes"))
     identity = F.map_from_arrays(F.col("classes").cast("array<string>"), "classes")
     return classes.withColumn("class_to_index", identity)
+
+
+def manifest_json() -> Column:
+    """A row of :func:`class_manifests` as compact JSON."""
+    return F.to_json(F.struct("classes", "class_to_index"))

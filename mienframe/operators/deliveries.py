@@ -7,6 +7,8 @@ row before the records become rows, so nothing is shuffled. Files too large for
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def _is_unbound() -> Column:
     return F.isnull("roles.label") | F.isnull("roles.pixels")
 
 
-def _any_record(role: str, test) -> Column:
+def _any_record(role: str, test: Callable[[Column], Column]) -> Column:
     return F.exists("records", lambda record: test(_cell(record, role)))
 
 

@@ -79,7 +79,14 @@ def with_running_sums(
     return joined.withColumns(results).drop("_cell", "_before", "_rows")
 
 
-def _number(rows, name, by, bucket, order, group_size) -> DataFrame:
+def _number(
+    rows: DataFrame,
+    name: str,
+    by: Sequence[str],
+    bucket: Column,
+    order: Sequence[ColumnOrName],
+    group_size: str | None = None,
+) -> DataFrame:
     counted = with_running_sums(rows, {name: F.lit(1)}, by, bucket, order, group_size)
     return counted.withColumn(name, F.col(name) - 1)
 
@@ -100,7 +107,7 @@ def number_at_random(
     rows: DataFrame, key: Column, id_column: str, by: Sequence[str] = (), name: str = "pos"
 ) -> DataFrame:
     """Number each group's rows from 0 without gaps, in the order of a ``random_key``."""
-    return _number(rows, name, by, _hash_bucket(rows.sparkSession, key), [key, id_column], None)
+    return _number(rows, name, by, _hash_bucket(rows.sparkSession, key), [key, id_column])
 
 
 def keys_at_places(

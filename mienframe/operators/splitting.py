@@ -23,7 +23,9 @@ def _check(shares: Shares) -> None:
         raise ValueError(f"Expected three positive shares that add up to 1, not {shares}.")
 
 
-def _keep_share(counts: DataFrame, size: str, kept: str, share: float, by: Sequence[str]):
+def _keep_share(
+    counts: DataFrame, size: str, kept: str, share: float, by: Sequence[str]
+) -> DataFrame:
     """Add ``kept``, the part of each class's ``size`` that stays when ``share`` of all rows does.
 
     The part that leaves is rounded up. Classes get the floor of their exact proportion of the

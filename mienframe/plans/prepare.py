@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mienframe.defaults import BATCH_SIZE, IMAGE_SIZE, SEED, SPLITS
-from mienframe.functions.augmentation import draw_augmentation, train_transform
+from mienframe.functions.arrow import TENSOR_STACK, per_row
+from mienframe.functions.augmentation import draw_augmentation, train_tensor
 from mienframe.functions.expressions import whole_division
-from mienframe.functions.images import eval_transform
+from mienframe.functions.images import eval_tensor
 from mienframe.operators.classes import dataset_meta
 from mienframe.operators.ranking import number_in_order
 from mienframe.operators.sampling import SAMPLERS
@@ -18,10 +22,9 @@ from mienframe.operators.splitting import union_splits
 
 
 class PreparedSplits(NamedTuple):
-    """Each table has the id, ``batch_id``, ``pos``, ``label`` and ``tensor`` of a split's rows.
+    """Each table has a row per batch: ``batch_id``, and its ``ids``, ``labels`` and ``tensors``.
 
-    A batch lies in one partition, in order. Tensors are made after the last shuffle, while the
-    table is being read.
+    Tensors are made after the last shuffle, while the table is being read.
     """
 
     train: DataFrame
@@ -30,6 +33,27 @@ class PreparedSplits(NamedTuple):
     meta: dict
 
 
+def _stack(rows: DataFrame, image_size: int) -> DataFrame:
+    """Gather each batch's small images in order, and only then turn them into large tensors."""
+    if "augmentation" in rows.columns:
+        inputs, transform = ["image", "augmentation"], partial(train_tensor, size=image_size)
+    else:
+        inputs, transform = ["image"], partial(eval_tensor, size=image_size)
+
+    def stack_tensors(*columns: list) -> np.ndarray:
+        return np.stack(list(map(transform, *columns)))
+
+    members = F.sort_array(F.collect_list(F.struct("pos", "id", "label", *inputs)))
+    batches = rows.groupBy("batch_id").agg(members.alias("rows"))
+    tensors = per_row("stack_tensors", stack_tensors, TENSOR_STACK, *(f"rows.{n}" for n in inputs))
+    return batches.select(
+        "batch_id",
+        F.col("rows.id").alias("ids"),
+        F.col("rows.label").alias("labels"),
+        tensors.alias("tensors"),
+    )
+
+
 def prepare_splits(
     train: DataFrame,
     val: DataFrame,
@@ -51,20 +75,16 @@ def prepare_splits(
     meta = dataset_meta(labels, batch_size=batch_size).first().asDict()
 
     def batches(split: str) -> DataFrame:
+        rows = given[split].select(F.col(id_column).alias("id"), "label", "image")
         if split == "train":
-            draws = SAMPLERS[sampler](train, id_column, seed).draw(epoch)
-            numbered = draws.withColumnRenamed("draw_id", "pos")
-            augmentation = draw_augmentation("image", ["epoch", "pos"], seed)
-            tensor = train_transform("image", augmentation, image_size)
+            draws = SAMPLERS[sampler](rows, "id", seed).draw(epoch)
+            chosen = draw_augmentation("image", ["epoch", "draw_id"], seed)
+            numbered = draws.withColumn("augmentation", chosen).withColumnRenamed("draw_id", "pos")
         else:
-            numbered = number_in_order(given[split], id_column)
-            tensor = eval_transform("image", image_size)
-        return (
-            numbered.withColumn("batch_id", whole_division("pos", batch_size))
-            .repartition(task_count(train.sparkSession, meta[f"{split}_len"]), "batch_id")
-            .sortWithinPartitions("pos")
-            .select(id_column, "batch_id", "pos", "label", tensor.alias("tensor"))
-        )
+            numbered = number_in_order(rows, "id")
+        batched = numbered.withColumn("batch_id", whole_division("pos", batch_size))
+        tasks = task_count(train.sparkSession, meta[f"{split}_len"])
+        return _stack(batched.repartition(tasks, "batch_id"), image_size)
 
     tables = (batches(split) if split in given else None for split in SPLITS)
     return PreparedSplits(*tables, meta | {"image_size": image_size, "sampler": sampler})

@@ -33,6 +33,30 @@ def _fault(label: Column, pixels: Column, n_classes: int | None) -> Column:
     return fault.when(unknown, "unknown_class").when(decode_pixels(pixels).isNull(), "bad_pixels")
 
 
+def _screen(
+    source: DataFrame, roles: csv.Roles, cells: dict[str, str], n_classes: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The numbered records that can be split, with ``label``, and the others, with ``fault``."""
+    fault = _fault(named(roles.label), named(roles.pixels), n_classes).alias("fault")
+    renamed = [named(name).alias(cell) for name, cell in cells.items()]
+    records = csv.number_records(source.select("_order", fault, *renamed))
+    sound, faulty = records.where(F.isnull("fault")), records.where(F.isnotnull("fault"))
+    if n_classes is None:
+        labelled = coerce_labels(sound, text=cells[roles.label])
+    else:
+        labelled = sound.withColumn("label", extract_label(cells[roles.label]))
+    # Losing its sign to the column's rule can push a label beyond 32 bits.
+    overflowed = labelled.where(F.isnull("label")).withColumn("fault", F.lit("bad_label"))
+    return labelled.where(F.isnotnull("label")), faulty.union(overflowed.select(faulty.columns))
+
+
+def _under_input_names(cells: dict[str, str], **added: str) -> list[Column]:
+    """The cells named as in the input, and more columns, each replacing any of the same name."""
+    spelling = {name.lower(): name for name in cells}
+    columns = cells | {spelling.get(name, name): column for name, column in added.items()}
+    return [F.col(column).alias(name) for name, column in columns.items()]
+
+
 def _refuse_if_flawed(refused: DataFrame, accepted: DataFrame, shares: Shares) -> None:
     first = refused.select("pos", "fault").orderBy("pos").first()
     if first:
@@ -67,54 +91,26 @@ def split_dataset(
     roles = csv.find_roles(source, "splitter")
     # Inside the job, columns go by position, so that no input name can clash with a working one.
     cells = {name: f"cell_{place}" for place, name in enumerate(source.drop("_order").columns)}
-    records = csv.number_records(
-        source.select(
-            "_order",
-            _fault(named(roles.label), named(roles.pixels), n_classes).alias("fault"),
-            *(named(name).alias(cell) for name, cell in cells.items()),
-        )
-    )
-    sound, refused = records.where(F.isnull("fault")), records.where(F.isnotnull("fault"))
-    if n_classes is None:
-        labelled = coerce_labels(sound, text=cells[roles.label])
-    else:
-        labelled = sound.withColumn("label", extract_label(cells[roles.label]))
-    accepted = labelled.where(F.isnotnull("label"))
-    overflowed = labelled.where(F.isnull("label")).withColumn("fault", F.lit("bad_label"))
-    refused = refused.unionByName(overflowed.select(*refused.columns))
+    accepted, refused = _screen(source, roles, cells, n_classes)
     if strict:
         _refuse_if_flawed(refused, accepted, shares)
-
     assigned = stratified_split(accepted, "pos", shares=shares, seed=seed)
-    ordered = assigned.orderBy(random_key(seed, "split order", "pos")) if shuffle else assigned
 
-    def as_input(replaced: dict[str, str]) -> list[Column]:
-        return [F.col(cell).alias(name) for name, cell in (cells | replaced).items()]
-
-    def existing(name: str) -> str:
-        return next((column for column in cells if column.lower() == name), name)
-
-    typed = {roles.label: "label"}
-    csv.write_splits(ordered, output, columns=as_input(typed))
-    combined = ordered.select(*as_input(typed | {existing("split"): "split"}))
-    quarantined = refused.select(*as_input({existing("quarantine_reason"): "fault"}))
-    paths = {split: csv.split_path(output, split) for split in SPLITS} | {
-        "combined": csv.write_with_split(combined, output),
-        "quarantine": f"{output}/quarantine",
-        "classes": f"{output}/classes.json",
-    }
+    ordered = assigned.orderBy(random_key(seed, "split order", "pos")) if shuffle else assigned
+    typed = cells | {roles.label: "label"}
+    paths = {split: csv.split_path(output, split) for split in SPLITS}
+    csv.write_splits(ordered, output, columns=_under_input_names(typed))
+    combined = ordered.select(_under_input_names(typed, split="split"))
+    paths["combined"] = csv.write_with_split(combined, output)
+    paths["quarantine"], paths["classes"] = f"{output}/quarantine", f"{output}/classes.json"
+    quarantined = refused.select(_under_input_names(cells, quarantine_reason="fault"))
     csv.write_csv(quarantined, paths["quarantine"])
 
     distribution = pin(classes.class_distribution(assigned))
-    manifest = classes.class_manifests(distribution).first()
-    in_order = {str(label): manifest.class_to_index[str(label)] for label in manifest.classes}
-    storage.write_json(spark, paths["classes"], manifest.asDict() | {"class_to_index": in_order})
-    summary = {
-        "input": input_csv,
-        "columns": roles._asdict(),
-        **classes.split_summary(distribution),
-        "outputs": paths,
-    }
+    manifest = classes.class_manifests(distribution).select(classes.manifest_json()).first()[0]
+    storage.write_bytes(spark, paths["classes"], manifest.encode())
+    counts = classes.split_summary(distribution)
+    summary = {"input": input_csv, "columns": roles._asdict(), **counts, "outputs": paths}
     storage.write_json(spark, f"{output}/summary.json", summary)
     return summary
 
@@ -150,7 +146,8 @@ def split_csv_files(
 
     An accepted file gets a folder ``data_sets/<id>`` with ``train.csv``, ``val.csv`` and
     ``test.csv`` under its own header, and ``classes.json``. A refused file gets only its row in
-    the table ``report``, which says why.
+    the table ``report``, which says why. A rerun replaces files but removes none, so ``report``
+    tells which folders are current.
     """
     records = storage.materialize(records_to_split(files.select(id_column, "content")))
     report = storage.write_table(_split_report(records, id_column, shares), f"{output}/report")
@@ -167,11 +164,10 @@ def split_csv_files(
     first = accepted.where(F.col("record_no") == 0)
     headers = first.withColumn("split", F.explode(F.lit(list(SPLITS))))
     manifests = classes.class_manifests(accepted, [id_column])
-    manifest = F.to_json(F.struct("classes", "class_to_index"))
     write_lines(
         lines(assigned, csv_name, F.col("record_no"), format_record("cells"))
         .union(lines(headers, csv_name, top, format_record("header")))
-        .union(lines(manifests, F.lit("classes.json"), top, manifest)),
+        .union(lines(manifests, F.lit("classes.json"), top, classes.manifest_json())),
         f"{output}/data_sets",
     )
     return report

@@ -33,7 +33,7 @@ def class_manifest(spark: SparkSession, data_dir: str, output: str | None = None
     return spark.read.json(path, manifests.schema).select(
         "source_file",
         F.size("classes").alias("n_classes"),
-        F.to_json(F.struct("classes", "class_to_index")).alias("manifest"),
+        classes.manifest_json().alias("manifest"),
     )
 
 

@@ -24,7 +24,9 @@ def _report(picture: Column, describe: Callable[[np.ndarray], tuple], columns: s
     return F.inline(lines)
 
 
-def _report_channels(tensor: Column, describe: Callable[[np.ndarray], tuple], columns: str):
+def _report_channels(
+    tensor: Column, describe: Callable[[np.ndarray], tuple], columns: str
+) -> Column:
     """As :func:`_report`, with a row for each channel of a tensor."""
 
     def lines(channels: np.ndarray) -> list[tuple]:

@@ -103,9 +103,9 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _shape_and_power(tensor: np.ndarray) -> tuple:
-    mean_square = np.vecdot(tensor, tensor).sum(dtype=float) / tensor.size
-    return "x".join(map(str, tensor.shape)), mean_square
+def _shape_and_rms(tensors: np.ndarray) -> tuple:
+    mean_square = np.vecdot(tensors, tensors).sum(dtype=float) / tensors.size
+    return "x".join(map(str, tensors.shape)), np.sqrt(mean_square)
 
 
 def prepare_splits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,18 +119,14 @@ def prepare_splits(spark: SparkSession, data_dir: str, output: str | None = None
     *prepared, meta = prepare.prepare_splits(*tables)
     storage.write_json(spark, f"{output_folder(spark, output, 'prepare_splits')}/meta.json", meta)
 
-    figures = per_row("shape_and_power", _shape_and_power, "shape string, power double", "tensor")
-    described = [rows.withColumn("tensor", figures) for rows in prepared]
-    members = F.sort_array(F.collect_list(F.struct("pos", "row_id", "label", "tensor.power")))
-    power = F.aggregate(members["power"], F.lit(0.0), lambda total, value: total + value)
-    return (
-        splitting.union_splits(dict(zip(SPLITS, described)))
-        .groupBy("split", "batch_id")
-        .agg(
-            F.count("*").cast("int").alias("n_rows"),
-            F.concat_ws("x", F.count("*"), F.max("tensor.shape")).alias("shape"),
-            F.array_join(members["row_id"], " ").alias("row_ids"),
-            F.array_join(members["label"], " ").alias("labels"),
-            F.sqrt(power / F.count("*")).alias("rms"),
-        )
+    figures = per_row("shape_and_rms", _shape_and_rms, "shape string, rms double", "tensors")
+    described = [batches.withColumn("tensors", figures) for batches in prepared]
+    return splitting.union_splits(dict(zip(SPLITS, described))).select(
+        "split",
+        "batch_id",
+        F.size("ids").alias("n_rows"),
+        "tensors.shape",
+        F.array_join("ids", " ").alias("row_ids"),
+        F.array_join("labels", " ").alias("labels"),
+        "tensors.rms",
     )

@@ -6,6 +6,7 @@ from itertools import batched
 
 import numpy as np
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from mienframe.defaults import SPLITS
@@ -118,15 +119,18 @@ def test_prepare_splits(spark, project, folder):
 
 
 def test_batches_hold_full_tensors_in_order(spark):
-    image = decode_pixels(F.format_string("%d 1 2 3", "id")).alias("image")
+    image = decode_pixels(F.format_string("%d 1 2 3", 20 * F.col("id"))).alias("image")
     rows = spark.range(10).select(F.col("id").alias("row_id"), F.lit(1).alias("label"), image)
     train, val, test, meta = prepare_splits(
         rows, rows, sampler="shuffle", batch_size=4, image_size=16
     )
     assert test is None
     assert (meta["num_classes"], meta["train_batches"], meta["test_len"]) == (1, 3, 0)
-    for split in (train, val):
-        found = split.collect()
-        assert sorted(row.row_id for row in found) == list(range(10))
-        assert {(*row.tensor[:3], len(row.tensor.data)) for row in found} == {(3, 16, 16, 768)}
-        assert [row.pos for row in found if row.batch_id == 1] == [4, 5, 6, 7]
+    drawn, in_order = (split.orderBy("batch_id").collect() for split in (train, val))
+    assert sorted(row_id for batch in drawn for row_id in batch.ids) == list(range(10))
+    assert [batch.tensors[:4] for batch in drawn] == [(n, 3, 16, 16) for n in (4, 4, 2)]
+    assert [tuple(batch.ids) for batch in in_order] == list(batched(range(10), 4))
+    for batch in in_order:
+        scaled = [plain.scale(plain.image_of(f"{20 * row_id} 1 2 3")) for row_id in batch.ids]
+        expected = [plain.normalize(plain.centre(picture, 16)[2]) for picture in scaled]
+        assert_allclose(np.reshape(batch.tensors.data, batch.tensors[:4]), expected, atol=1e-6)

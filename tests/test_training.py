@@ -215,13 +215,12 @@ def test_training_on_images_steps_through_its_augmented_draws(spark, awkward_pro
 
     head, update, layers = np.zeros((5, 65)), plain.adamw(0.01), plain.layers(awkward_project)
     for epoch in run.history:
-        draws = prepare_splits(train, val, epoch=epoch.epoch).train.toArrow().sort_by("pos")
-        tensors = stack(draws["tensor"].combine_chunks())
+        whole = prepare_splits(train, val, epoch=epoch.epoch, batch_size=1000).train.toArrow()
+        (tensors,), (draws,) = (stack(whole[n].combine_chunks()) for n in ("tensors", "labels"))
         vectors = np.array([plain.features(tensor, layers) for tensor in tensors])
         steps, loss_sum = 2 * np.arange(len(draws)) // len(draws), 0
         for batch in (steps == 0, steps == 1):
-            labels = draws["label"].to_numpy()[batch]
-            loss, _, gradient = plain.measure(head, vectors[batch], labels)
+            loss, _, gradient = plain.measure(head, vectors[batch], draws[batch])
             head, loss_sum = update(head, gradient), loss_sum + loss * batch.sum()
         assert epoch.train_loss == pytest.approx(loss_sum / len(draws), rel=1e-4)
         assert_allclose(epoch.head, head, atol=1e-4)
