@@ -8,6 +8,7 @@ JVM. Results leave in small batches, so memory does not grow with the Arrow batc
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,9 @@ TENSOR = (
 # The tensors of a mini-batch, one after the other.
 TENSOR_STACK = StructType([StructField("count", IntegerType()), *TENSOR])
 
+# So many tensors at a time still fit the processor's caches.
+PICTURES_AT_ONCE = 8
+
 _BATCH_BYTES = 4 << 20
 
 
@@ -151,26 +155,30 @@ def pack_floats(vector: ColumnOrName) -> Column:
     return per_batch("pack_floats", run, "binary", vector)
 
 
-def stack(array: pa.Array) -> np.ndarray:
-    """Equally shaped tensors or vectors as one array that leaves out the nulls."""
-    if pa.types.is_binary(array.type):
-        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(array)], array), b"")
-        return np.frombuffer(joined.as_buffer(), np.float32).reshape(len(array), -1)
-    if pa.types.is_struct(array.type):
-        *axes, array = array.flatten()
-    else:
-        axes = [array.value_lengths()]
-    lengths = [axis.drop_null().unique().to_pylist() for axis in axes]
-    if any(len(found) != 1 for found in lengths):
-        raise ValueError(f"A model needs inputs of one shape, but their axes measure {lengths}.")
-    values = array.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(array) - array.null_count, *(found[0] for found in lengths))
+def stack(vectors: pa.Array) -> np.ndarray:
+    """Equally long vectors as the rows of a matrix, leaving out the nulls."""
+    if pa.types.is_binary(vectors.type):
+        (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(vectors)], vectors), b"")
+        return np.frombuffer(joined.as_buffer(), np.float32).reshape(len(vectors), -1)
+    lengths = vectors.value_lengths().drop_null().unique().to_pylist()
+    if len(lengths) != 1:
+        raise ValueError(f"A model needs vectors of one length, not of {lengths}.")
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, *lengths)
+
+
+def _model_inputs(array: pa.Array) -> Iterator[np.ndarray]:
+    if not _is_picture_type(array.type):
+        yield stack(array)
+        return
+    present = (picture for picture in unpack(array) if picture is not None)
+    for _, alike in groupby(present, np.shape):
+        yield from map(np.stack, batched(alike, PICTURES_AT_ONCE))
 
 
 def apply_network(
     inputs: ColumnOrName, network: Callable[[np.ndarray], np.ndarray], item_type: str = "double"
 ) -> Column:
-    """Run tensors or feature vectors through a model, giving one vector per row.
+    """Run images, tensors or feature vectors through a model, giving one vector per row.
 
     ``network`` is any callable from a stack of inputs to a matrix. Null inputs give null.
     """
@@ -181,7 +189,8 @@ def apply_network(
         if n_present == 0:
             yield pa.nulls(len(batch), pa.list_(pa.from_numpy_dtype(dtype)))
             return
-        outputs = np.asarray(network(stack(batch)), dtype).reshape(n_present, -1)
+        answers = [network(group) for group in _model_inputs(batch)]
+        outputs = np.concatenate(answers, dtype=dtype).reshape(n_present, -1)
         ends = np.cumsum(batch.is_valid().to_numpy(zero_copy_only=False)) * outputs.shape[1]
         offsets = np.concatenate([[0], ends]).astype(np.int32)
         yield pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=batch.is_null())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from itertools import permutations
 
 import numpy as np
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from mienframe.defaults import IMAGE_SIZE, SEED, SHORT_SIDE
 from mienframe.functions import kernels
-from mienframe.functions.arrow import IMAGE, TENSOR, per_row
+from mienframe.functions.arrow import IMAGE, per_row
 from mienframe.functions.expressions import ColumnOrName, let
-from mienframe.functions.images import scaled_shape
+from mienframe.functions.images import normalize, scaled_shape
 from mienframe.functions.randomness import seeded_index, seeded_uniform
 
 # A crop's share of the image area, its width over its height, and how often a fit is tried.
@@ -129,10 +130,7 @@ def resized_crop(
     image: ColumnOrName, box: ColumnOrName, size: int = IMAGE_SIZE, short_side: int = SHORT_SIDE
 ) -> Column:
     """Scale to ``short_side``, cut out a box from :func:`draw_box` and resize it to a square."""
-
-    def cut(picture: np.ndarray, chosen: dict) -> np.ndarray:
-        return _cut_box(picture, chosen, size, short_side)
-
+    cut = partial(_cut_box, size=size, short_side=short_side)
     return per_row("resized_crop", cut, IMAGE, image, box)
 
 
@@ -146,24 +144,30 @@ def color_jitter(image: ColumnOrName, jitter: ColumnOrName) -> Column:
     return per_row("color_jitter", kernels.jitter, IMAGE, image, jitter)
 
 
-def train_tensor(
+def augmented_view(
     picture: np.ndarray, augmentation: dict, size: int = IMAGE_SIZE, short_side: int = SHORT_SIDE
 ) -> np.ndarray:
-    """:func:`train_transform` of one picture. Grey stays one channel until the last step."""
+    """:func:`train_view` of one picture. A grey one stays in one channel."""
     cut = _cut_box(picture, augmentation["box"], size, short_side)
-    mirrored = _mirror(cut, augmentation["flipped"])
-    return kernels.normalize(kernels.jitter(mirrored, augmentation["jitter"]))
+    return kernels.jitter(_mirror(cut, augmentation["flipped"]), augmentation["jitter"])
 
 
-def train_transform(
+def train_view(
     image: ColumnOrName,
     augmentation: ColumnOrName,
     size: int = IMAGE_SIZE,
     short_side: int = SHORT_SIDE,
 ) -> Column:
-    """The tensor for training: resize, random crop, flip, jitter, normalize."""
+    """The square that a model sees in training: resize, random crop, flip, jitter."""
+    view = partial(augmented_view, size=size, short_side=short_side)
+    return per_row("train_view", view, IMAGE, image, augmentation)
 
-    def transform(picture: np.ndarray, chosen: dict) -> np.ndarray:
-        return train_tensor(picture, chosen, size, short_side)
 
-    return per_row("train_transform", transform, TENSOR, image, augmentation)
+def train_transform(
+    image: ColumnOrName,
+    augmentation: ColumnOrName,
+    size: int = IMAGE_SIZE,
+    short_side: int = SHORT_SIDE,
+) -> Column:
+    """:func:`train_view` as a normalized three-channel tensor."""
+    return normalize(train_view(image, augmentation, size, short_side))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
@@ -100,22 +101,23 @@ def normalize(image: ColumnOrName) -> Column:
     return per_row("normalize", kernels.normalize, TENSOR, image)
 
 
-def eval_tensor(
+def centre_view(
     picture: np.ndarray, size: int = IMAGE_SIZE, short_side: int = SHORT_SIDE
 ) -> np.ndarray:
-    """:func:`eval_transform` of one picture. Pixels that the crop would discard are skipped."""
+    """:func:`eval_view` of one picture. Pixels that the crop would discard are not computed."""
     shape = kernels.scaled_shape(picture, short_side)
     top, left = (kernels.centre_offset(length, size) for length in shape)
-    centre = kernels.resize(picture, *shape, box=(top, left, size, size))
-    return kernels.normalize(kernels.center_crop(centre, size))
+    return kernels.center_crop(kernels.resize(picture, *shape, box=(top, left, size, size)), size)
+
+
+def eval_view(image: ColumnOrName, size: int = IMAGE_SIZE, short_side: int = SHORT_SIDE) -> Column:
+    """The square that a model sees in validation, testing and prediction: resize, centre crop."""
+    view = partial(centre_view, size=size, short_side=short_side)
+    return per_row("eval_view", view, IMAGE, image)
 
 
 def eval_transform(
     image: ColumnOrName, size: int = IMAGE_SIZE, short_side: int = SHORT_SIDE
 ) -> Column:
-    """The tensor for validation, testing and prediction: resize, centre crop, normalize."""
-
-    def transform(picture: np.ndarray) -> np.ndarray:
-        return eval_tensor(picture, size, short_side)
-
-    return per_row("eval_transform", transform, TENSOR, image)
+    """:func:`eval_view` as a normalized three-channel tensor."""
+    return normalize(eval_view(image, size, short_side))

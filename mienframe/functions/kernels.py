@@ -7,6 +7,7 @@ A tensor is a ``float32`` array of shape (channels, height, width).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -163,12 +164,20 @@ def standardize(tensor: np.ndarray, means=CHANNEL_MEANS, stds=CHANNEL_STDS) -> n
     return centred
 
 
-def normalize(picture: np.ndarray) -> np.ndarray:
+def normalize(picture: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """``standardize(to_tensor(picture))`` for three channels, worked out on the 0..255 scale."""
     means, stds = 255 * np.array([CHANNEL_MEANS, CHANNEL_STDS])[:, :, None, None]
     planes = picture.transpose(2, 0, 1).astype(np.float32, order="C")
     # Taking the whole part of the mean off first keeps values close to it accurate in float32.
-    tensor = planes - np.floor(means).astype(np.float32)
+    tensor = np.subtract(planes, np.floor(means).astype(np.float32), out=out)
     tensor -= (means % 1).astype(np.float32)
     tensor *= (1 / stds).astype(np.float32)
     return tensor
+
+
+def normalize_all(pictures: Sequence[np.ndarray]) -> np.ndarray:
+    """The stacked tensors of equally large pictures."""
+    tensors = np.empty((len(pictures), 3, *pictures[0].shape[:2]), np.float32)
+    for picture, tensor in zip(pictures, tensors):
+        normalize(picture, out=tensor)
+    return tensors

@@ -73,6 +73,19 @@ class Backbone:
             layers.append(replace(layer, weights=weights.reshape(layer.weights.shape), bias=bias))
         return Backbone(tuple(layers))
 
+    def for_one_channel(self, scales: np.ndarray, shifts: np.ndarray) -> Backbone:
+        """This network, in double precision, for inputs whose channels are ``scales * x + shifts``.
+
+        It takes the single channel ``x``. A convolution is linear, so the first layer can absorb
+        the scales and shifts, provided that it adds no padding.
+        """
+        first, *rest = (replace(one, weights=one.weights.astype(float)) for one in self.layers)
+        if first.padding:
+            raise ValueError("A first layer with padding cannot absorb a shift of its input.")
+        weights = (first.weights * scales[:, None, None]).sum(axis=1, keepdims=True)
+        bias = first.bias + first.weights.sum(axis=(2, 3)) @ shifts
+        return Backbone((replace(first, weights=weights, bias=bias), *rest))
+
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         for layer in self.layers:
             tensors = layer.activate(layer.patches(tensors))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from mienframe.defaults import CLASS_NAMES, IMAGE_SIZE
 from mienframe.functions.arrow import apply_network
 from mienframe.functions.expressions import ColumnOrName, evaluate_once
-from mienframe.functions.images import eval_transform
+from mienframe.functions.images import eval_view
 from mienframe.functions.labels import class_name
 from mienframe.functions.scores import confidence, softmax, top_class
 from mienframe.models.classifier import Network
 from mienframe.models.head import Head
+from mienframe.models.viewer import Viewer
 from mienframe.operators.validation import has_features
 
 
@@ -24,15 +25,19 @@ def _where_present(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def image_logits(image: ColumnOrName, model: Network, image_size: int = IMAGE_SIZE) -> Column:
     """A model's logits for an image after the evaluation transform; null for a null image."""
-    return apply_network(eval_transform(image, image_size), model)
+    return apply_network(eval_view(image, image_size), Viewer(model))
+
+
+def view_features(view: ColumnOrName, backbone: Network) -> Column:
+    """A backbone's features for an image that already has the size it takes."""
+    return apply_network(view, Viewer(backbone), "float")
 
 
 def extract_features(
     rows: DataFrame, backbone: Network, image: ColumnOrName = "image", image_size: int = IMAGE_SIZE
 ) -> DataFrame:
     """The rows that have an image, with the backbone's ``features`` for it."""
-    features = apply_network(eval_transform(image, image_size), backbone, "float")
-    return _where_present(rows, "features", features)
+    return _where_present(rows, "features", view_features(eval_view(image, image_size), backbone))
 
 
 def score_images(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from mienframe.defaults import BATCH_SIZE, IMAGE_SIZE, SEED, SPLITS
 from mienframe.functions.arrow import TENSOR_STACK, per_row
-from mienframe.functions.augmentation import draw_augmentation, train_tensor
+from mienframe.functions.augmentation import draw_augmentation, augmented_view
 from mienframe.functions.expressions import whole_division
-from mienframe.functions.images import eval_tensor
+from mienframe.functions.images import centre_view
+from mienframe.functions.kernels import normalize_all
 from mienframe.operators.classes import dataset_meta
 from mienframe.operators.ranking import number_in_order
 from mienframe.operators.sampling import SAMPLERS
@@ -36,12 +37,12 @@ class PreparedSplits(NamedTuple):
 def _stack(rows: DataFrame, image_size: int) -> DataFrame:
     """Gather each batch's small images in order, and only then turn them into large tensors."""
     if "augmentation" in rows.columns:
-        inputs, transform = ["image", "augmentation"], partial(train_tensor, size=image_size)
+        inputs, view = ["image", "augmentation"], partial(augmented_view, size=image_size)
     else:
-        inputs, transform = ["image"], partial(eval_tensor, size=image_size)
+        inputs, view = ["image"], partial(centre_view, size=image_size)
 
     def stack_tensors(*columns: list) -> np.ndarray:
-        return np.stack(list(map(transform, *columns)))
+        return normalize_all(list(map(view, *columns)))
 
     members = F.sort_array(F.collect_list(F.struct("pos", "id", "label", *inputs)))
     batches = rows.groupBy("batch_id").agg(members.alias("rows"))

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mienframe import storage
 from mienframe.defaults import N_CLASSES
-from mienframe.functions.arrow import apply_network
-from mienframe.functions.augmentation import draw_augmentation, train_transform
-from mienframe.functions.images import eval_transform
+from mienframe.functions.augmentation import draw_augmentation, train_view
+from mienframe.functions.images import eval_view
 from mienframe.models.backbone import Backbone
 from mienframe.models.classifier import Classifier, Network, count_outputs
 from mienframe.models.head import Head
 from mienframe.operators.batching import step_of
 from mienframe.operators.gradients import Probe, measure
 from mienframe.operators.sampling import SAMPLERS
+from mienframe.operators.scoring import view_features
 from mienframe.operators.sizing import cached, task_count
 from mienframe.operators.validation import is_usable
 from mienframe.plans.runs import Run, Settings
@@ -58,15 +58,12 @@ def train_on_images(
     samples = train.select(id_column, "label", "image")
     sampler = SAMPLERS[settings.sampler](samples, id_column, settings.seed)
 
-    def features(tensor: Column) -> list[Column]:
-        return [apply_network(tensor, backbone, "float").alias("features")]
-
     chosen = draw_augmentation("image", ["epoch", "draw_id"], settings.seed)
     if finetune:
         train_inputs, val_inputs = ["image", chosen.alias("augmentation")], ["image"]
     else:
-        train_inputs = features(train_transform("image", chosen))
-        val_inputs = features(eval_transform("image"))
+        train_inputs = [view_features(train_view("image", chosen), backbone).alias("features")]
+        val_inputs = [view_features(eval_view("image"), backbone).alias("features")]
     step = step_of("draw_id", sampler.n_rows, settings.steps_per_epoch)
     tasks = task_count(train.sparkSession, sampler.n_rows)
 

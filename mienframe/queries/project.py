@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,18 @@ from mienframe.sources.checkpoints import SavedModel, load_head
 from mienframe.sources.images import decode_images
 from mienframe.sources.tables import read_class_names, read_table, table_path
 
+log = logging.getLogger(__name__)
+
 DEPLOYED = "deployed"
 N_FEATURES = 64
 STOP_ACCURACY = 85.0
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    return output or storage.new_folder(spark, job)
+    """``output``, or without one a new folder on shared storage."""
+    folder = output or storage.new_folder(spark, job)
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def faces(spark: SparkSession, data_dir: str, *tags: str) -> DataFrame:

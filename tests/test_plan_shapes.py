@@ -55,7 +55,7 @@ def test_only_a_small_scan_is_spread(spark):
 def test_text_becomes_logits_in_one_python_stage_run_once(spark, sample_project):
     plan = plan_of(scoring.evaluate_by_source(spark, sample_project))
     (stage,) = re.findall("ArrowEvalPython.*", plan)
-    assert "apply_network(eval_transform(decode_pixels(" in stage
+    assert "apply_network(eval_view(decode_pixels(" in stage
 
 
 def test_label_work_reads_no_pixels_and_pushes_its_filter_down(spark, sample_project):

@@ -2,14 +2,21 @@
 
 import math
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 from xml.etree import ElementTree
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.sql import functions as F
 
+from mienframe.functions.images import to_rgb
+from mienframe.models.backbone import Backbone
 from mienframe.operators import metrics
+from mienframe.operators.scoring import extract_features
 from mienframe.queries import runs, scores, scoring
+from mienframe.queries.project import deployed_network, face_images
 from tests.support import plain
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.pictures import read_picture
@@ -26,7 +33,7 @@ CHANNEL_MEANS_ONNX = bytes.fromhex(
 def test_extract_features(spark, project, folder):
     vectors = plain.face_features(project)
     expected = [(row_id, n, value) for row_id in vectors for n, value in enumerate(vectors[row_id])]
-    assert_same_rows(scoring.extract_features(spark, project, folder).collect(), expected, 2e-5)
+    assert_same_rows(scoring.extract_features(spark, project, folder).collect(), expected, 1e-7)
     stored, faces = spark.read.parquet(f"{folder}/features"), plain.faces(project)
     assert_same_rows(
         stored.drop("features").collect(),
@@ -45,6 +52,18 @@ def test_an_exported_network_can_be_the_backbone(spark, awkward_project, tmp_pat
     assert_same_rows(found.collect(), expected, 1e-3)
 
 
+@pytest.mark.parametrize("padding", [0, 2])
+def test_grey_and_colour_images_score_alike_in_one_table(spark, awkward_project, padding):
+    first, *rest = deployed_network(spark, awkward_project).backbone.layers
+    backbone = Backbone((replace(first, padding=padding), *rest))
+    pairs = face_images(spark, awkward_project).withColumn("colour", to_rgb("image"))
+    mixed = pairs.select("row_id", F.posexplode(F.array("image", "colour", F.lit(None))))
+    rows = extract_features(mixed, backbone, "col").drop("col").orderBy("row_id", "pos").collect()
+    assert [row.pos for row in rows] == [0, 1] * len(plain.face_images(awkward_project))
+    vectors = np.array([row.features for row in rows])
+    assert_allclose(vectors[::2], vectors[1::2], atol=2e-5)
+
+
 def test_predict_faces(spark, project):
     expected = []
     for row_id in plain.face_images(project):
@@ -52,7 +71,7 @@ def test_predict_faces(spark, project):
         pred = int(shares.argmax())
         expected.append((row_id, pred, plain.name_of(project, pred), 100 * shares.max(), *shares))
     rows = scoring.predict_faces(spark, project).collect()
-    assert_same_rows(rows, expected, 1e-5)
+    assert_same_rows(rows, expected)
     texts = {plain.faces(project)[row.row_id].pixels for row in rows}
     assert len({(plain.faces(project)[row.row_id].pixels, row[1:]) for row in rows}) == len(texts)
 
@@ -60,7 +79,7 @@ def test_predict_faces(spark, project):
 def test_evaluate_by_source(spark, project):
     expected = plain.evaluation(project, lambda face: (face.source_file, face.usage_tag))
     in_splits = [row for row in expected if row[1] in ("train", "val", "test")]
-    assert_same_rows(scoring.evaluate_by_source(spark, project).collect(), in_splits, 1e-5)
+    assert_same_rows(scoring.evaluate_by_source(spark, project).collect(), in_splits)
 
 
 def test_sampled_evaluation(spark, project, folder):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from mienframe.functions.arrow import stack
+from mienframe.functions.arrow import unpack
 from mienframe.models.backbone import Backbone, ConvLayer
 from mienframe.models.classifier import Classifier
 from mienframe.models.head import Head
@@ -216,7 +216,7 @@ def test_training_on_images_steps_through_its_augmented_draws(spark, awkward_pro
     head, update, layers = np.zeros((5, 65)), plain.adamw(0.01), plain.layers(awkward_project)
     for epoch in run.history:
         whole = prepare_splits(train, val, epoch=epoch.epoch, batch_size=1000).train.toArrow()
-        (tensors,), (draws,) = (stack(whole[n].combine_chunks()) for n in ("tensors", "labels"))
+        (tensors,), (draws,) = unpack(whole["tensors"].combine_chunks()), whole["labels"].to_numpy()
         vectors = np.array([plain.features(tensor, layers) for tensor in tensors])
         steps, loss_sum = 2 * np.arange(len(draws)) // len(draws), 0
         for batch in (steps == 0, steps == 1):
