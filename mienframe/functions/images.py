@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -63,7 +63,7 @@ def resize_short_side(image: ColumnOrName, short_side: int = SHORT_SIDE) -> Colu
 
 def center_crop(image: ColumnOrName, size: int = IMAGE_SIZE) -> Column:
     """Cut out the central square, padding a smaller image with zeros."""
-    return per_row("center_crop", lambda picture: kernels.center_crop(picture, size), IMAGE, image)
+    return per_row("center_crop", partial(kernels.center_crop, size=size), IMAGE, image)
 
 
 def centre_offset(length: ColumnOrName, size: int = IMAGE_SIZE) -> Column:
@@ -73,10 +73,7 @@ def centre_offset(length: ColumnOrName, size: int = IMAGE_SIZE) -> Column:
 
 def thumbnail(image: ColumnOrName, size: int = IMAGE_SIZE) -> Column:
     """A bicubic preview of exactly ``size`` by ``size``."""
-
-    def preview(picture: np.ndarray) -> np.ndarray:
-        return kernels.resize(picture, size, size, "bicubic")
-
+    preview = partial(kernels.resize, height=size, width=size, method="bicubic")
     return per_row("thumbnail", preview, IMAGE, image)
 
 
@@ -86,13 +83,12 @@ def to_tensor(image: ColumnOrName) -> Column:
 
 
 def standardize(
-    tensor: ColumnOrName, means=kernels.CHANNEL_MEANS, stds=kernels.CHANNEL_STDS
+    tensor: ColumnOrName,
+    means: Sequence[float] = kernels.CHANNEL_MEANS,
+    stds: Sequence[float] = kernels.CHANNEL_STDS,
 ) -> Column:
     """``(x - mean) / std`` per channel; a grey tensor is spread over all the channels."""
-
-    def shift(values: np.ndarray) -> np.ndarray:
-        return kernels.standardize(values, means, stds)
-
+    shift = partial(kernels.standardize, means=means, stds=stds)
     return per_row("standardize", shift, TENSOR, tensor)
 
 

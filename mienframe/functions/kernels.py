@@ -157,7 +157,7 @@ def to_tensor(picture: np.ndarray) -> np.ndarray:
     return picture.transpose(2, 0, 1) / np.float32(255)
 
 
-def standardize(tensor: np.ndarray, means=CHANNEL_MEANS, stds=CHANNEL_STDS) -> np.ndarray:
+def standardize(tensor: np.ndarray, means: Sequence[float], stds: Sequence[float]) -> np.ndarray:
     """``(x - mean) / std`` per channel; a single channel is spread over all of them."""
     centred = tensor - np.asarray(means, dtype=np.float32)[:, None, None]
     centred *= np.reciprocal(stds).astype(np.float32)[:, None, None]

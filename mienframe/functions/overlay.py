@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import struct
 import zlib
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
@@ -96,11 +97,7 @@ def draw_caption(image: ColumnOrName, caption: ColumnOrName, enlarge: bool = Tru
     The lettering grows with the image. An image too small for the smallest lettering is
     magnified by a whole factor, or with ``enlarge=False`` keeps its size and cuts the text off.
     """
-
-    def draw(picture: np.ndarray, text: str | None) -> np.ndarray:
-        return _draw(picture, text, enlarge)
-
-    return per_row("draw_caption", draw, IMAGE, image, caption)
+    return per_row("draw_caption", partial(_draw, enlarge=enlarge), IMAGE, image, caption)
 
 
 def _png_chunk(kind: bytes, body: bytes) -> bytes:

@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from mienframe.models.head import Backward
+
 
 @dataclass(frozen=True, eq=False)
 class ConvLayer:
@@ -91,8 +93,8 @@ class Backbone:
             tensors = layer.activate(layer.patches(tensors))
         return tensors.reshape(len(tensors), -1)
 
-    def forward(self, tensors: np.ndarray):
-        """Features, and a function from their error to the summed gradient of the parameters."""
+    def forward(self, tensors: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """The features, and the way back from them."""
         maps, patches = [tensors], []
         for layer in self.layers:
             patches.append(layer.patches(maps[-1]))

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 
 from mienframe.defaults import IMAGE_SIZE
-from mienframe.models.head import Head
+from mienframe.models.head import Backward, Head
 
+# From stacked tensors to one vector of features or logits for each.
 Network = Callable[[np.ndarray], np.ndarray]
 
 
@@ -36,8 +37,8 @@ class Classifier:
     def __call__(self, tensors: np.ndarray) -> np.ndarray:
         return self.head(np.reshape(self.backbone(tensors), (len(tensors), -1)))
 
-    def forward(self, tensors: np.ndarray):
-        """Logits, and a function from their error to the summed gradient of the parameters."""
+    def forward(self, tensors: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """The logits, and the way back from them."""
         features, through_backbone = self.backbone.forward(tensors)
         logits, through_head = self.head.forward(features)
 

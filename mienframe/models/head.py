@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
+
+# From the error of a model's outputs to the gradient of its parameters, summed over the rows.
+Backward = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,7 +23,7 @@ class Head:
         return cls(np.zeros((n_classes, n_features + 1)))
 
     @classmethod
-    def of(cls, weights, bias) -> Head:
+    def of(cls, weights: ArrayLike, bias: ArrayLike) -> Head:
         return cls(np.column_stack([np.asarray(weights, float), np.asarray(bias, float)]))
 
     @property
@@ -48,8 +53,8 @@ class Head:
         """Logits in double precision. A row's result does not depend on the rows beside it."""
         return np.vecdot(np.asarray(features, float)[:, None, :], self.weights) + self.bias
 
-    def forward(self, features: np.ndarray):
-        """Logits, and a function from their error to the summed gradient of the parameters."""
+    def forward(self, features: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """The logits, and the way back from them."""
 
         def backward(error: np.ndarray) -> np.ndarray:
             return np.column_stack([error.T @ features, error.sum(axis=0)]).ravel()

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,7 +42,13 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during a block. Lost partitions are recomputed."""
+    """Keep ``rows`` on the executors during a block. Lost partitions are recomputed.
+
+    A table that the caller has cached stays cached.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -16,8 +16,9 @@ from mienframe.functions.arrow import pack_floats
 from mienframe.models.adamw import AdamW
 from mienframe.models.head import Head
 from mienframe.operators.batching import step_of
-from mienframe.operators.classes import attach_weights, class_list
+from mienframe.operators.classes import class_weights
 from mienframe.operators.gradients import Probe, Totals, measure
+from mienframe.operators.joins import lookup, pin
 from mienframe.operators.ranking import number_in_order
 from mienframe.operators.sampling import SAMPLERS
 from mienframe.operators.sizing import cached, collect_small, local_table, task_count
@@ -28,12 +29,12 @@ from mienframe.storage import materialize
 ABSENT_CLASS_BIAS = -1000.0
 
 
-def _schedule(train: DataFrame, settings: Settings, id_column: str, name: str) -> DataFrame:
+def _schedule(labels: DataFrame, settings: Settings, id_column: str, name: str) -> DataFrame:
     """Per row, a map from each step of the whole run to how often that step draws the row.
 
     All epochs are drawn at once from ids and labels, so the features are not shuffled per epoch.
     """
-    sampler = SAMPLERS[settings.sampler](train.select(id_column, "label"), id_column, settings.seed)
+    sampler = SAMPLERS[settings.sampler](labels, id_column, settings.seed)
     within = step_of("draw_id", sampler.n_rows, settings.steps_per_epoch)
     step = ((F.col("epoch") - 1) * settings.steps_per_epoch + within).alias("step")
     counts = sampler.draw(1, settings.epochs).groupBy(id_column, step).count()
@@ -41,6 +42,23 @@ def _schedule(train: DataFrame, settings: Settings, id_column: str, name: str) -
     return counts.groupBy(id_column).agg(F.map_from_entries(entries).alias(name))
 
 
+def _training_table(
+    train: DataFrame, val: DataFrame, schedules: dict[Run, str], id_column: str
+) -> DataFrame:
+    """Both splits, told apart by ``is_train``, with a column for each run's schedule."""
+    rows = train.select(id_column, "label", "features", F.lit(True).alias("is_train"))
+    if schedules:
+        labels = materialize(train.select(id_column, "label"))
+        for run, name in schedules.items():
+            rows = rows.join(_schedule(labels, run.settings, id_column, name), id_column, "left")
+    held_out = val.select("label", "features", F.lit(False).alias("is_train"))
+    rows = rows.drop(id_column).unionByName(held_out, allowMissingColumns=True)
+    if dict(rows.dtypes)["features"] == "array<float>":
+        rows = rows.withColumn("features", pack_floats("features"))
+    # Stored, the draws are neither planned again in each pass nor redone for a lost executor.
+    return materialize(rows) if schedules else rows
+
+
 def fit_heads(
     train: DataFrame, val: DataFrame, runs: Sequence[Run], id_column: str = "sample_id"
 ) -> None:
@@ -49,17 +67,8 @@ def fit_heads(
     They share every pass over the cached features. Validating an epoch also shares the pass of
     the next step, since both need the same weights.
     """
-    rows = train.select(id_column, "label", "features", F.lit(True).alias("is_train"))
     schedules = {run: f"schedule_{n}" for n, run in enumerate(runs) if run.settings.sampler}
-    for run, name in schedules.items():
-        rows = rows.join(_schedule(train, run.settings, id_column, name), id_column, "left")
-    held_out = val.select("label", "features", F.lit(False).alias("is_train"))
-    rows = rows.drop(id_column).unionByName(held_out, allowMissingColumns=True)
-    if schedules:
-        # Stored, the draws are neither planned again in each pass nor redone for a lost executor.
-        rows = materialize(rows)
-    if dict(rows.dtypes)["features"] == "array<float>":
-        rows = rows.withColumn("features", pack_floats("features"))
+    rows = _training_table(train, val, schedules, id_column)
     is_train, is_val = F.col("is_train"), ~F.col("is_train")
 
     def next_batch(run: Run) -> Column:
@@ -127,6 +136,12 @@ def sweep_rates(
     return local_table(spark, trials, columns)
 
 
+def _equal_batches(rows: DataFrame, n_steps: int, id_column: str) -> DataFrame:
+    n_rows = rows.count()
+    numbered = number_in_order(rows, id_column).coalesce(task_count(rows.sparkSession, n_rows))
+    return numbered.select("label", "features", step_of("pos", n_rows, n_steps).alias("step"))
+
+
 def train_epoch(
     train: DataFrame,
     start: Head,
@@ -140,11 +155,11 @@ def train_epoch(
     Returns the updated head and a row per batch: its size, the running loss and accuracy of rows
     scored before their own update, and how far the head has ``moved``.
     """
-    n_rows = train.count()
-    numbered = number_in_order(train, id_column).coalesce(task_count(train.sparkSession, n_rows))
-    batches = numbered.select("label", "features", step_of("pos", n_rows, n_steps).alias("step"))
     head, optimizer, seen, report = start, AdamW(rate, decay), Totals(), []
-    with cached(batches):
+    with (
+        cached(train.select(id_column, "label", "features")) as rows,
+        cached(_equal_batches(rows, n_steps, id_column)) as batches,
+    ):
         for number in range(n_steps):
             (batch,) = measure(batches, [Probe(head, F.col("step") == number, gradient=True)])
             if batch.n_rows:
@@ -168,12 +183,13 @@ def fit_balanced_head(
     Weighting rows by inverse class frequency gives the loss that balanced sampling has on
     average. ``penalty`` is the strength of a light L2 regularization.
     """
-    present = [row.label for row in collect_small(class_list(train), "classes", n_classes)]
+    weights = pin(class_weights(train))
+    present = sorted(row.label for row in collect_small(weights, "classes", n_classes))
     head = Head.zeros(n_classes, n_features)
     head.bias[np.setdiff1d(range(n_classes), present)] = ABSENT_CLASS_BIAS
     if len(present) < 2:
         return head
-    examples = attach_weights(train, id_column).select(
+    examples = lookup(train, weights, ["label"], salt_by=id_column).select(
         (F.array_position(F.lit(present), F.col("label")) - 1).cast("double").alias("label"),
         array_to_vector(F.col("features")).alias("features"),
         "weight",

@@ -6,7 +6,7 @@ functions in ``mienframe.functions`` give the images and tensors themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -187,7 +187,11 @@ def quarter_turn(picture: np.ndarray) -> np.ndarray:
     return np.rot90(picture, -1)
 
 
-def map_images(spark: SparkSession, data_dir: str, chain=(top_half, quarter_turn)) -> DataFrame:
+def map_images(
+    spark: SparkSession,
+    data_dir: str,
+    chain: Sequence[images.ImageFunction] = (top_half, quarter_turn),
+) -> DataFrame:
     """Every valid image after a chain of the user's functions; by default, its top half turned."""
     report = _report(
         images.map_images(decode_pixels("pixels"), *chain),

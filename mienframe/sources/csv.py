@@ -29,6 +29,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's default format stops at milliseconds.
+_FULL_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _SPLIT_FOLDER = "split_name"
 
 
@@ -164,7 +167,8 @@ def read_samples(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> Da
 
 def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
     """Write headed, comma-separated UTF-8 in place of earlier output, altering no cell."""
-    storage.replacing(rows, path, *folders).csv(path, emptyValue="", **_DIALECT)
+    writer = storage.replacing(rows, path, *folders)
+    writer.csv(path, emptyValue="", timestampFormat=_FULL_TIMESTAMP, **_DIALECT)
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame:

@@ -84,6 +84,12 @@ def test_any_text_survives_writing_and_reading(spark, folder, reader):
     assert set(reader(spark, folder).collect()) == {(a or None, n, b or None) for a, n, b in rows}
 
 
+def test_timestamps_keep_their_microseconds(spark, folder):
+    csv.write_csv(spark.sql("SELECT timestamp_micros(1772400000123456) AS at"), folder)
+    stored = csv.read_written(spark, folder).selectExpr("unix_micros(timestamp(at))")
+    assert stored.first()[0] == 1772400000123456
+
+
 def test_split_dataset_writes_every_output(spark, write, folder):
     header = ("a.b`c", "Emotion_ID", "Split", "pixels", "pos")
     good = [(f'x,"{n}"\n', f"class_{n % 3}", "old", f"{n} 1", "") for n in range(60)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from mienframe.functions.randomness import random_key
 from mienframe.operators import joins, ranking
-from mienframe.operators.sizing import collect_small
+from mienframe.operators.sizing import cached, collect_small
 from tests.support.compare import plan_of
 
 N_ROWS = 30_000
@@ -83,6 +83,14 @@ def test_a_middling_table_is_stored_and_still_broadcast(spark, skewed):
     assert joined.count() == skewed.dropna().count()
 
 
+def test_a_block_releases_its_own_cache_but_not_the_callers(spark):
+    with cached(spark.range(7)) as outer:
+        with cached(spark.range(7)):
+            pass
+        assert outer.storageLevel.useMemory
+    assert not outer.storageLevel.useMemory
+
+
 def test_collect_small_refuses_a_large_table(spark):
     assert len(collect_small(spark.range(3), "ids", 3)) == 3
     with pytest.raises(ValueError, match="at most 3 ids"):
