@@ -73,11 +73,10 @@ def _annotated() -> Column:
 
 
 def _write_pictures(files: DataFrame, stem: Column, output: str, index: str) -> DataFrame:
-    spark = files.sparkSession
-    name = F.when(F.isnotnull("content"), sharded_name(spark, stem, "png"))
+    name = F.when(F.isnotnull("content"), sharded_name(stem, "png"))
     described = files.withColumns({"file_name": name, "n_bytes": F.length("content")})
     write_files(described, f"{output}/pictures", index)
-    return spark.read.schema(described.drop("content").schema).parquet(index)
+    return files.sparkSession.read.schema(described.drop("content").schema).parquet(index)
 
 
 def annotate_pictures(captioned: DataFrame, output: str, id_column: str) -> DataFrame:

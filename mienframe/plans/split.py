@@ -20,6 +20,8 @@ from mienframe.operators.validation import coerce_labels, is_class
 from mienframe.sources import csv
 from mienframe.sources.files import write_lines
 
+INPUT_RECORD = "input_record"
+
 
 def _fault(label: Column, pixels: Column, n_classes: int | None) -> Column:
     fault = (
@@ -76,6 +78,7 @@ def split_dataset(
     strict: bool = False,
     shuffle: bool = False,
     n_classes: int | None = None,
+    numbered: bool = False,
 ) -> dict:
     """Split one CSV data set by class, write the results to ``output`` and return their summary.
 
@@ -85,7 +88,8 @@ def split_dataset(
 
     ``strict`` fails on a refused row or a class too small to stratify, before writing anything.
     ``shuffle`` writes rows in random order, which costs a shuffle of all the data. ``n_classes``
-    also refuses the rows that a model with so many classes could not learn from.
+    also refuses the rows that a model with so many classes could not learn from. ``numbered``
+    adds a column ``input_record`` with each row's place in the input, from 0.
     """
     source = csv.read_csv(spark, input_csv, ordered=True)
     roles = csv.find_roles(source, "splitter")
@@ -97,13 +101,13 @@ def split_dataset(
     assigned = stratified_split(accepted, "pos", shares=shares, seed=seed)
 
     ordered = assigned.orderBy(random_key(seed, "split order", "pos")) if shuffle else assigned
-    typed = cells | {roles.label: "label"}
+    typed, extra = cells | {roles.label: "label"}, {INPUT_RECORD: "pos"} if numbered else {}
     paths = {split: csv.split_path(output, split) for split in SPLITS}
-    csv.write_splits(ordered, output, columns=_under_input_names(typed))
-    combined = ordered.select(_under_input_names(typed, split="split"))
+    csv.write_splits(ordered, output, columns=_under_input_names(typed, **extra))
+    combined = ordered.select(_under_input_names(typed, **extra, split="split"))
     paths["combined"] = csv.write_with_split(combined, output)
     paths["quarantine"], paths["classes"] = f"{output}/quarantine", f"{output}/classes.json"
-    quarantined = refused.select(_under_input_names(cells, quarantine_reason="fault"))
+    quarantined = refused.select(_under_input_names(cells, **extra, quarantine_reason="fault"))
     csv.write_csv(quarantined, paths["quarantine"])
 
     distribution = pin(classes.class_distribution(assigned))

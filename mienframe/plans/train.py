@@ -80,8 +80,8 @@ def train_on_images(
     return run
 
 
-def _read_usable(spark: SparkSession, path: str, n_classes: int, strict: bool) -> DataFrame:
-    samples, usable = read_samples(spark, path), is_usable(n_classes)
+def _keep_usable(samples: DataFrame, path: str, n_classes: int, strict: bool) -> DataFrame:
+    usable = is_usable(n_classes)
     n_bad, first = samples.where(~usable).agg(F.count("*"), F.min("pos")).first()
     complaint = f"{path}: {n_bad} records lack a known class or a valid image, first record {first}"
     if n_bad and strict:
@@ -103,14 +103,29 @@ def train_classifier(
     resumable: bool = False,
     strict: bool = False,
     n_classes: int = N_CLASSES,
+    id_column: str | None = None,
 ) -> Run:
     """Train from split CSV files, keeping the best checkpoint and the history in ``output``.
 
     Records without a known class or a valid image are skipped, or with ``strict`` refused.
+    Draws go by a record's place in the files, or regardless of order by a unique ``id_column``.
     """
     storage.require(spark, train_csv, "Training CSV")
     storage.require(spark, val_csv, "Validation CSV")
     network = load_backbone(spark, backbone)
-    train, val = (_read_usable(spark, path, n_classes, strict) for path in (train_csv, val_csv))
-    options = {"finetune": finetune, "resumable": resumable, "n_classes": n_classes}
-    return train_on_images(train, val, network, output, settings, id_column="pos", **options)
+    keep = [id_column] if id_column else []
+    train, val = (
+        _keep_usable(read_samples(spark, path, keep), path, n_classes, strict)
+        for path in (train_csv, val_csv)
+    )
+    return train_on_images(
+        train,
+        val,
+        network,
+        output,
+        settings,
+        finetune=finetune,
+        resumable=resumable,
+        n_classes=n_classes,
+        id_column=id_column or "pos",
+    )

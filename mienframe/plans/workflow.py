@@ -16,7 +16,7 @@ from mienframe.operators.scoring import predict, score_images
 from mienframe.operators.sizing import spread
 from mienframe.plans.evaluate import evaluate_model
 from mienframe.plans.runs import Settings
-from mienframe.plans.split import split_dataset
+from mienframe.plans.split import INPUT_RECORD, split_dataset
 from mienframe.plans.train import IMAGE_SETTINGS, train_classifier
 from mienframe.sources import csv
 from mienframe.sources.checkpoints import SavedModel
@@ -30,6 +30,9 @@ class Workflow:
 
     A finished stage leaves a mark, so running the workflow again after a stop goes on with the
     first unfinished stage. Training also goes on from its last finished epoch.
+
+    Rows carry their place in the input through all stages, so the model does not depend on how
+    a cluster happens to lay out the split files.
     """
 
     input_csv: str
@@ -57,7 +60,9 @@ class Workflow:
 
     def split(self, spark: SparkSession) -> None:
         folder, seed = f"{self.output}/split", self.settings.seed
-        split_dataset(spark, self.input_csv, folder, seed=seed, n_classes=self.n_classes)
+        split_dataset(
+            spark, self.input_csv, folder, seed=seed, n_classes=self.n_classes, numbered=True
+        )
 
     def train(self, spark: SparkSession) -> None:
         files = self._split_summary(spark)["outputs"]
@@ -71,6 +76,7 @@ class Workflow:
             finetune=self.finetune,
             resumable=True,
             n_classes=self.n_classes,
+            id_column=INPUT_RECORD,
         )
 
     def evaluate(self, spark: SparkSession) -> None:
