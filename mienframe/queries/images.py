@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mienframe.defaults import IMAGE_SIZE, SHORT_SIDE
 from mienframe.functions import augmentation, images
 from mienframe.functions.arrow import per_row
 from mienframe.functions.pixels import decode_pixels, encode_pixels, format_values
@@ -71,21 +72,21 @@ def to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
     return faces_to_decode(spark, data_dir).select("row_id", report)
 
 
-def resize_short_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable upload scaled to a shorter side of 256."""
-    report = _report(images.resize_short_side("image"), _cross_section, _CROSS_SECTION)
+def resize_short_side(spark: SparkSession, data_dir: str, size: int = SHORT_SIDE) -> DataFrame:
+    """Every readable upload scaled to a shorter side of ``size``."""
+    report = _report(images.resize_short_side("image", size), _cross_section, _CROSS_SECTION)
     return uploaded_pictures(spark, data_dir).select("image_id", report)
 
 
-def center_crop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The central 224 by 224 square of every scaled upload, and where it was cut."""
+def center_crop(spark: SparkSession, data_dir: str, size: int = IMAGE_SIZE) -> DataFrame:
+    """The central square of every scaled upload, and where it was cut."""
     height, width = images.scaled_shape("image")
     return uploaded_pictures(spark, data_dir).select(
         "image_id",
-        images.centre_offset(height).alias("box_top"),
-        images.centre_offset(width).alias("box_left"),
+        images.centre_offset(height, size).alias("box_top"),
+        images.centre_offset(width, size).alias("box_left"),
         _report(
-            images.center_crop(images.resize_short_side("image")),
+            images.center_crop(images.resize_short_side("image"), size),
             lambda crop: (format_values(crop[0]), format_values(crop[:, 0]), crop.mean()),
             "first_row string, first_column string, mean_value double",
         ),
@@ -135,7 +136,7 @@ def normalize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploaded_pictures(spark, data_dir).select("image_id", report)
 
 
-def eval_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def eval_transform(spark: SparkSession, data_dir: str, size: int = IMAGE_SIZE) -> DataFrame:
     """Each channel of the tensor that the model sees of every valid image."""
 
     def describe(channel: np.ndarray) -> tuple:
@@ -144,7 +145,7 @@ def eval_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         return tuple(map(float, (channel.min(), channel.max(), *power, channel[half, half])))
 
     report = _report_channels(
-        images.eval_transform(decode_pixels("pixels")),
+        images.eval_transform(decode_pixels("pixels"), size),
         describe,
         "min_value double, max_value double, rms double, top_right_rms double, centre_value double",
     )

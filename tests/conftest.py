@@ -19,13 +19,15 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     # The JVM takes the encoding of file names from the locale that it starts in.
     os.environ["LC_ALL"] = "C.UTF-8"
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tasks reach Python sooner this way; the socket's path must be short.
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": "/tmp",
         # Half an hour off UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }

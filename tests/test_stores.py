@@ -96,14 +96,16 @@ def test_a_table_replaces_a_table_but_not_other_files(spark, folder):
 
 
 def test_working_folders_lie_in_the_sessions_checkpoint_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = storage.shared_folder(spark).removeprefix("file:")
     assert all(shared in file for file in storage.materialize(spark.range(3)).inputFiles())
     with storage.temporary_folder(spark, "test") as temporary:
-        assert Path(temporary).is_dir() and Path(temporary).is_relative_to(shared)
-    assert not Path(temporary).exists()
+        assert storage.exists(spark, temporary) and shared in temporary
+    assert not storage.exists(spark, temporary)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert storage.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))

@@ -9,12 +9,14 @@ import pytest
 
 from mienframe.plans.ingest import Loaded
 from mienframe.queries import streams, streams_sql
+from mienframe.queries.project import deployed_network
 from mienframe.sources.files import stream_files
 from mienframe.sources.keyed_table import KeyedTable
 from mienframe.sources.tables import table_path
 from mienframe.streaming import arrivals
 from tests.support import plain, plain_csv
 from tests.support.compare import assert_matches_sql, assert_same_rows, table_rows
+from tests.support.pictures import make_png
 
 
 def check_loaded_files(result, project):
@@ -113,3 +115,14 @@ def test_a_running_stream_picks_up_files_from_a_folder(spark, tmp_path, folder):
             assert Loaded.of(live.read()).samples.count() == label
     finally:
         live.query.stop()
+
+
+def test_pictures_can_arrive_in_a_folder(spark, awkward_project, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "face.png").write_bytes(make_png([[0, 90], [160, 255]]))
+    (inbox / "notes.png").write_text("no picture")
+    uploads = stream_files(spark, str(inbox), "image_id")
+    live = arrivals.predict_uploads(uploads, deployed_network(spark, awkward_project), folder)
+    statuses = {Path(row.file_path).stem: row.status for row in live.result().collect()}
+    assert statuses == {"face": "ok", "notes": "unreadable"}
