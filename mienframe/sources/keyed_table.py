@@ -31,9 +31,12 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns match a row of ``matching``."""
-        versions = self._live_versions()
+    def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest.
+
+        With ``matching``, only those whose key columns equal one of its rows.
+        """
+        versions = self._versions_for(self._last_version() if version is None else version)
         rows = self._read_versions(versions)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
@@ -41,13 +44,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge rows in, as the next version or, for a stream, as its batch number."""
-        earlier = self._live_versions(before=version)
         if version is None:
-            version = max(earlier, default=-1) + 1
+            version = self._last_version() + 1
         changes = rows.select(*self.schema.names, F.lit(version).alias("_version"))
-        if earlier and version % SNAPSHOT_EVERY == 0:
-            changes = self._newest(changes.unionByName(self._read_versions(earlier)))
-        elif self.newest_by:
+        earlier = self._versions_for(version - 1) if version % SNAPSHOT_EVERY == 0 else []
+        if earlier:
+            changes = changes.unionByName(self._read_versions(earlier))
+        if earlier or self.newest_by:
             changes = self._newest(changes)
         folder = self._folder(version)
         writer = storage.replacing(changes.drop("_version"), folder)
@@ -56,17 +59,22 @@ class KeyedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/_version={version}"
 
-    def _live_versions(self, before: int | None = None) -> list[int]:
+    def _is_complete(self, version: int) -> bool:
+        return storage.exists(self.spark, f"{self._folder(version)}/_SUCCESS")
+
+    def _last_version(self) -> int:
         names = storage.list_names(self.spark, self.path)
         found = [int(name.partition("=")[2]) for name in names if name.startswith("_version=")]
-        live = []
-        for version in sorted(found, reverse=True):
-            in_range = before is None or version < before
-            if in_range and storage.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
-                live.append(version)
-                if version % SNAPSHOT_EVERY == 0:
-                    break
-        return live
+        return next(filter(self._is_complete, sorted(found, reverse=True)), -1)
+
+    def _versions_for(self, version: int) -> list[int]:
+        """The complete folders from this version back to the snapshot before it."""
+        needed = []
+        for candidate in filter(self._is_complete, range(version, -1, -1)):
+            needed.append(candidate)
+            if candidate % SNAPSHOT_EVERY == 0:
+                break
+        return needed
 
     def _read_versions(self, versions: list[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long")

@@ -96,7 +96,7 @@ def training_progress(
     def revise(changed: DataFrame, batch_no: int) -> None:
         with cached(changed):
             epochs.upsert(changed, batch_no)
-            affected = epochs.read(matching=changed.select("run_id").distinct())
+            affected = epochs.read(changed.select("run_id").distinct(), batch_no)
             runs.upsert(run_progress(affected, stop_accuracy), batch_no)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(revise)

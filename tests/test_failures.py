@@ -1,5 +1,6 @@
 """Jobs give the same results when tasks fail half way or cached data is lost."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -14,7 +15,8 @@ from mienframe.plans.ingest import ingest_faces
 from mienframe.queries.project import faces
 from mienframe.sources.checkpoints import load_backbone
 from mienframe.sources.files import write_files
-from mienframe.sources.tables import table_path
+from mienframe.sources.tables import stream_table, table_path
+from mienframe.streaming import arrivals
 
 
 def failing_once(rows):
@@ -55,6 +57,16 @@ def test_retried_tasks_ingest_each_row_once(spark, awkward_project, folder):
         assert sorted(found.collect()) == sorted(expected.collect())
 
 
+def test_a_load_that_fails_mid_batch_is_redone_without_doubles(spark, awkward_project, folder):
+    files = stream_table(spark, awkward_project, "csv_files").repartition(4, "file_id")
+    content = F.when(F.col("file_id") == 48, F.raise_error("stopped")).otherwise(F.col("content"))
+    with pytest.raises(Exception, match="stopped"):
+        arrivals.load_csv(files.withColumn("content", content), folder).result()
+    resumed = arrivals.load_csv(files, folder).result()
+    unbroken = arrivals.load_csv(files, f"{folder}/unbroken").result()
+    assert Counter(resumed.collect()) == Counter(unbroken.collect())
+
+
 def test_a_file_name_cannot_leave_its_folder(spark, folder):
     files = spark.createDataFrame([("../escaped", b"")], "file_name string, content binary")
     with pytest.raises(Exception, match="inside its folder"):

@@ -12,8 +12,8 @@ from mienframe.queries import streams, streams_sql
 from mienframe.queries.project import deployed_network
 from mienframe.sources.files import stream_files
 from mienframe.sources.keyed_table import KeyedTable
-from mienframe.sources.tables import table_path
-from mienframe.streaming import arrivals
+from mienframe.sources.tables import read_table, stream_table, table_path
+from mienframe.streaming import arrivals, monitors
 from tests.support import plain, plain_csv
 from tests.support.compare import assert_matches_sql, assert_same_rows, table_rows
 from tests.support.pictures import make_png
@@ -97,6 +97,16 @@ def test_stream_in_shuffled_waves_with_a_crash(spark, awkward_project, tmp_path,
     check(result, awkward_project)
 
 
+def test_many_batches_in_one_run_pass_a_snapshot(spark, awkward_project, tmp_path, monkeypatch):
+    monkeypatch.setattr("mienframe.sources.keyed_table.SNAPSHOT_EVERY", 3)
+    logs = read_table(spark, awkward_project, "batch_logs")
+    logs.repartition(5).write.parquet(table_path(tmp_path, "batch_logs"))
+    file_by_file = stream_table(spark, str(tmp_path), "batch_logs", bytes_per_batch=1)
+    live = monitors.training_progress(file_by_file, str(tmp_path / "live"), 85)
+    assert_matches_sql(live.result(), streams_sql.TRAINING_PROGRESS, awkward_project)
+    assert live.query.lastProgress.batchId == 4
+
+
 def test_seen_keys_are_kept_on_disk_without_changing_the_session(spark, awkward_project, folder):
     streams.stream_confusion(spark, awkward_project, folder)
     assert "RocksDB" in Path(folder, "progress", "offsets", "0").read_text()

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.errors import PythonException
 
 from mienframe.functions.arrow import unpack
 from mienframe.models.backbone import Backbone, ConvLayer
@@ -239,6 +240,12 @@ def test_resumed_finetuning_equals_an_unbroken_run(spark, awkward_project, folde
     assert_array_equal(tune("broken", 2).model.parameters, tune("unbroken", 2).model.parameters)
 
 
+def test_a_label_outside_the_classes_is_refused(spark, awkward_project):
+    rows = features(spark, awkward_project, "train")
+    with pytest.raises(PythonException, match="from 0 to 4"):
+        measure(rows.withColumn("label", rows.label - 1), [Probe(Head.zeros(5, 64))])
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="at least one epoch"):
         replace(Settings(), epochs=0)
