@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mienframe.defaults import BATCH_SIZE, IMAGE_SIZE, SEED, SPLITS
 from mienframe.functions.arrow import TENSOR_STACK, per_row
-from mienframe.functions.augmentation import draw_augmentation, augmented_view
+from mienframe.functions.augmentation import augmented_view, draw_augmentation
 from mienframe.functions.expressions import whole_division
 from mienframe.functions.images import centre_view
 from mienframe.functions.kernels import normalize_all
