@@ -83,6 +83,7 @@ def test_a_restart_repeats_no_epoch_and_ignores_a_half_written_one(
 
     run(epochs=3)
     Path(folder, "state", "_draft-cut-off").write_bytes(b"PAR1")
+    caplog.clear()
     with caplog.at_level("INFO", "mienframe"):
         resumed = run(epochs=5)
     assert {record.args[0] for record in caplog.records} == {4, 5}
