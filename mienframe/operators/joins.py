@@ -3,53 +3,121 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from mienframe.operators.sizing import bucket_count
 from mienframe.storage import materialize
 
 MAX_LOCAL_ROWS = 50_000
 MAX_BROADCAST_BYTES = 64 << 20
+# What a row takes in a hash table besides its values.
+_ROW_OVERHEAD = 64
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A table in shared storage, with the size that its rows take in memory."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes, uncompressed."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=item):
+            content = F.aggregate(value, F.lit(0.0), lambda total, one: total + _size(one, item))
+        case MapType(keyType=key, valueType=item):
+            content = _size(F.map_keys(value), ArrayType(key))
+            content += _size(F.map_values(value), ArrayType(item))
+        case StructType():
+            content = sum((_size(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case _:
+            return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 8
+
+
+def store(table: DataFrame) -> Stored:
+    """Compute a table once into shared storage, and measure it in the same pass."""
+    seen = Observation()
+    size = F.sum(_size(F.struct("*"), table.schema) + _ROW_OVERHEAD)
+    rows = materialize(table.observe(seen, F.count("*").alias("rows"), size.alias("bytes")))
+    return Stored(rows, seen.get["rows"], int(seen.get["bytes"] or 0))
+
+
+def _local(small: DataFrame) -> DataFrame:
+    return small.sparkSession.createDataFrame(small.toArrow(), small.schema)
 
 
 def pin(table: DataFrame) -> DataFrame:
-    """Compute a table once: into memory if it proves small, otherwise into shared storage."""
+    """Compute a table once, and hold it in memory if it proves small."""
     if table.isLocal():
         return table
-    start = table.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if start.num_rows > MAX_LOCAL_ROWS or start.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(table)
-    return table.sparkSession.createDataFrame(start, table.schema)
-
-
-def _fits_broadcast(pinned: DataFrame) -> bool:
-    """Stored size says little about compressed data, so the rows are measured, as JSON text."""
-    if pinned.isLocal():
-        return True
-    size = pinned.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    stored = store(table)
+    if stored.n_rows > MAX_LOCAL_ROWS or stored.n_bytes > MAX_BROADCAST_BYTES:
+        return stored.rows
+    return _local(stored.rows)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Stored,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    counts: str | None = None,
 ) -> DataFrame:
-    """Join ``table`` to ``rows``: by broadcast if it proves small, else by a salted shuffle."""
-    table = pin(table)
-    if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, salt_by, how)
+    """Join ``table`` to ``rows``: by broadcast if it proves small, else by :func:`salted_join`."""
+    if isinstance(table, DataFrame):
+        if table.isLocal():
+            return rows.join(F.broadcast(table), list(keys), how)
+        table = store(table)
+    if table.n_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.rows), list(keys), how)
+    return salted_join(rows, table.rows, keys, salt_by, how, counts)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    counts: str | None = None,
 ) -> DataFrame:
-    """An inner or left join that spreads the rows of each key over all tasks.
+    """A join, inner or of a left kind, that spreads the rows of hot keys over many tasks.
 
-    ``salt_by`` names a column that differs among the rows of a key. A row of ``table`` is copied
-    only to the salts that ask for it, so rare keys cost no more than in a plain join.
+    ``salt_by`` names a column that differs among the rows of a key; if it is a key itself, no key
+    is hot. ``counts`` names a column of ``table`` that says how many rows have the key. Only
+    without it are the keys of ``rows`` counted first. Other keys are joined as they are.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), bucket_count(rows.sparkSession)))
-    copies = table.join(salted.select(*keys, "_salt").distinct(), list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if salt_by in keys:
+        return rows.join(table.hint("merge"), list(keys), how)
+    sizes = table.groupBy(*keys).max(counts) if counts else rows.groupBy(*keys).count()
+    hot = F.broadcast(_hot_keys(sizes.toDF(*keys, "_rows")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.join(hot, F.struct(*keys) == F.col("_key_of_salts"), "left")
+        return known.withColumn("_salt", salt).drop("_key_of_salts", "_salts")
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = salted(rows, F.pmod(F.xxhash64(salt_by), salts))
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(sizes: DataFrame) -> DataFrame:
+    """Into how many pieces to cut the largest keys. They are fewer than ``bucket_count``."""
+    n_pieces = bucket_count(sizes.sparkSession)
+    largest = sizes.orderBy(F.desc("_rows")).limit(n_pieces)
+    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy(F.lit(0)))
+    salts = F.least("_rows", F.floor(share * n_pieces)).alias("_salts")
+    key = F.struct(*sizes.columns[:-1]).alias("_key_of_salts")
+    return _local(largest.select(key, salts).where("_salts > 1"))
