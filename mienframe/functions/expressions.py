@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -19,6 +20,12 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for n in count(1) if (name := "_" * n + stem) not in taken)
+
+
 def whole_division(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division, exact beyond the range in which doubles are."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -30,6 +31,17 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme but without escapes."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """The pattern that matches only ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -158,7 +170,7 @@ def replacing(rows: DataFrame, path: str, *folders: str) -> DataFrameWriter:
 def write_table(rows: DataFrame, path: str, *folders: str) -> DataFrame:
     """Write ``rows`` as a Parquet table in place of any earlier one, and read it back."""
     replacing(rows, path, *folders).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
