@@ -71,18 +71,29 @@ def measures(text: ColumnOrName) -> Column:
 
 
 def prose_labellers(m: Column) -> dict[str, Column]:
-    """Votes on whether ``measures`` are those of running text in an alphabetic script."""
-    enough = m.words >= 12
-    unreadable = (m.words == 0) | (m.capitals > 0.7) | (m.numbers > 0.6)
+    """Votes on whether ``measures`` are those of running text in an alphabetic script.
+
+    Junk usually has one defect and looks normal otherwise. So one odd measure is enough for a
+    labeller to object, but it takes several ordinary ones to vouch for a text.
+    """
+    long, varied, sparing = m.words >= 12, m.echoes + m.repeats < 0.4, m.symbols < 0.6
     return {
-        "symbols": vote(m.symbols.between(0.03, 0.5), (m.symbols > 0.8) & enough),
-        "punctuation": vote(m.symbols.between(0.05, 0.4), enough & ~m.symbols.between(0.01, 1)),
-        "sentences": vote(m.sentence_ends.between(0.03, 0.5) & (m.symbols < 0.8), enough & (m.sentence_ends < 0.01)),
-        "lettering": vote(enough & (m.capitals + m.numbers + m.symbols + m.echoes < 0.4), unreadable),
-        "function_words": vote(m.short_words.between(0.2, 0.7) & m.symbols.between(0.03, 0.8), enough & (m.short_words < 0.1)),
-        "word_length": vote(~enough & m.word_length.between(2, 8), enough & ~m.word_length.between(2.5, 10)),
-        "repetition": vote((m.repeats < 0.1) & (m.symbols < 0.8) & enough, m.repeats > 0.6),
-        "stuffing": vote((m.words >= 50) & (m.echoes + m.symbols < 0.35), (m.echoes > 0.3) | (m.words == 0)),
+        "symbols": vote(varied & m.symbols.between(0.05, 0.3), (m.symbols - 0.8) * m.words > 2),
+        "sentences": vote(
+            varied & (m.sentence_ends > 0.3 * m.symbols), long & (m.sentence_ends <= 0.1 * m.symbols)
+        ),
+        "lettering": vote(
+            m.capitals + m.numbers + m.symbols + m.echoes < 0.25,
+            (m.words == 0) | (m.capitals > 0.7) | (m.numbers > 0.6),
+        ),
+        "function_words": vote(
+            varied & sparing & m.short_words.between(0.25, 0.6), long & (m.short_words < 0.1)
+        ),
+        "word_length": vote(
+            varied & sparing & m.word_length.between(3.5, 6), long & ~m.word_length.between(2.5, 9)
+        ),
+        "repetition": vote(long & sparing & (m.repeats < 0.02), m.repeats > 0.6),
+        "stuffing": vote(long & sparing & varied & (m.echoes < 0.02), long & (m.echoes > 0.3)),
     }
 
 
