@@ -18,7 +18,7 @@ HISTORY = "epoch int, train_loss double, train_acc double, val_loss double, val_
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """A run's table of epochs; a missing one has no rows."""
     if storage.exists(spark, path):
-        return spark.read.schema(HISTORY).parquet(path)
+        return spark.read.schema(HISTORY).parquet(storage.literal(path))
     return local_table(spark, [], HISTORY)
 
 

@@ -8,11 +8,18 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
+
+# What writers leave beside their data, or call a file until it is complete.
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_metadata|_common_metadata|_(started|committed)_\d+"
+    r"|_draft-[0-9a-f]+|\.spark-staging-.*|\..*\.crc|.*\._COPYING_|.*_\$folder\$",
+    re.DOTALL,
+)
 
 
 @cache
@@ -27,12 +34,42 @@ def locate(path: str) -> tuple[FileSystem, str]:
     return file_system, root.rstrip("/") + rest
 
 
+def entries(path: str) -> Iterator[dict]:
+    """The ``path``, ``length``, ``modified_at`` and ``is_folder`` of what lies right in a folder.
+
+    A file is its own only entry. Every name counts, except those of writers' markers.
+    """
+    file_system, location = locate(path)
+    found = {path: file_system.get_file_info(location)}
+    if not found[path].is_file:
+        listed = file_system.get_file_info(FileSelector(location, allow_not_found=True))
+        wanted = (info for info in listed if not _MARKER.fullmatch(info.base_name))
+        found = {posixpath.join(path, info.base_name): info for info in wanted}
+    for name, info in found.items():
+        is_folder = info.type == FileType.Directory
+        yield {
+            "path": name,
+            "length": info.size or 0,
+            "modified_at": info.mtime,
+            "is_folder": is_folder,
+        }
+
+
 def open_file(path: str) -> pa.NativeFile:
     """A file's own bytes, whatever its suffix suggests."""
     file_system, location = locate(path)
     return file_system.open_input_file(location)
 
 
+def content_of(path: str) -> bytes | None:
+    """A whole file; None if it has gone since it was listed."""
+    try:
+        with open_file(path) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
+
+
 def write_file(folder: str, name: str, pieces: Iterable) -> str:
     """Write ``<folder>/<name>``. It appears by renaming, so a repeated task is harmless."""
     if {"", ".."} & set(name.split("/")):
