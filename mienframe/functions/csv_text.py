@@ -6,6 +6,9 @@ the row, so any number of differently shaped files are read in a single pass.
 
 from __future__ import annotations
 
+import re
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,10 +59,16 @@ def split_records(text: ColumnOrName, delimiter: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, _for_delimiter(_RECORD, delimiter), 0)
 
 
-def ends_in_quotes(line: ColumnOrName, delimiter: ColumnOrName) -> Column:
-    """Whether a record's first line stops inside a quoted cell, which the next line continues."""
-    pattern = _for_delimiter(rf'\A(?:{_CELL}[D])*+"{_INSIDE_QUOTES}\z', delimiter)
-    return as_column(line).contains('"') & F.rlike(line, pattern)
+def delimiter_of(top: bytes) -> str:
+    """:func:`detect_delimiter` for the first bytes of a file."""
+    line = re.search(_LINE.encode(), top)
+    return max(DELIMITERS, key=lambda delimiter: line[0].count(delimiter.encode()) if line else 0)
+
+
+@cache
+def record_pattern(delimiter: str) -> re.Pattern[bytes]:
+    """The pattern of :func:`split_records`, for finding where records lie in a file's bytes."""
+    return re.compile(_RECORD.replace("D", delimiter).replace(r"\z", r"\Z").encode())
 
 
 def split_cells(record: ColumnOrName, delimiter: ColumnOrName) -> Column:

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from mienframe import storage
 from mienframe.defaults import SPLITS
-from mienframe.functions import csv_text
 from mienframe.functions.expressions import ColumnOrName, named
 from mienframe.functions.headers import LABEL_ALIASES, PIXEL_ALIASES, bind_column
 from mienframe.functions.labels import extract_label
 from mienframe.functions.pixels import decode_pixels
-from mienframe.operators.joins import lookup
 from mienframe.operators.sizing import local_table
-from mienframe.sources.csv_records import read_records
+from mienframe.sources.csv_records import cut_into_pieces, read_pieces
+from mienframe.sources.files import list_files
 
 # Quotes are escaped by doubling, no other character is special, and no white space is dropped.
 _DIALECT = {
@@ -42,64 +41,43 @@ class Roles(NamedTuple):
     pixels: str
 
 
-def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+class DataSet(NamedTuple):
+    """A data set's records, each with its place from 0 in ``_order``, and how many they are."""
+
+    records: DataFrame
+    n_records: int
+
+
+def open_csv(spark: SparkSession, path: str) -> DataSet:
     """Read every column as text, detecting the delimiter and dropping a byte-order mark.
 
     Empty cells are null. Unnamed and repeated columns get their position appended to their name.
-    With ``ordered``, a last column ``_order`` ascends along the records.
-
-    A first pass checks that all parts have the same header, and whether any cell holds a line
-    break. Either way, a large file is shared among many tasks.
+    Parts follow each other in the order of their paths, and must have the same header or none.
     """
     storage.require(spark, path, "CSV")
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    near_top = (F.col("_metadata.file_block_start") == 0) & (F.col("value") != "")
-    delimiter = csv_text.detect_delimiter("value")
-    cells = csv_text.split_cells("value", delimiter)
-    header = lines.where(near_top).select(delimiter, cells).first()
-    if header is None:
+    pieces = cut_into_pieces(list_files(spark, path))
+    names, last, n_records = pieces.rows.agg(
+        F.min("header"), F.max("header"), F.sum("n_records")
+    ).first()
+    if names is None:
         raise ValueError(f"The CSV has no header: {path}")
-    separator, names = header
-
-    described = lines.select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.when(near_top, F.monotonically_increasing_id()).alias("serial"),
-        F.xxhash64("value").alias("text"),
-        csv_text.ends_in_quotes("value", F.lit(separator)).alias("continues"),
-    )
-    files = described.groupBy("file").agg(
-        F.min_by("text", "serial").alias("header"), F.bool_or("continues").alias("multiline")
-    )
-    mixed, multiline = files.agg(F.min("header") != F.max("header"), F.bool_or("multiline")).first()
-    if mixed:
+    if names != last:
         raise ValueError(f"The parts of {path} have different headers.")
-    if multiline:
-        rows = _read_multiline(spark, path)
-    else:
-        rows = _read_by_line(spark, path, separator, names)
-    return rows if ordered else rows.drop("_order")
-
-
-def _order(file: Column, block: Column, serial: Column) -> Column:
-    parts = file.alias("file"), block.alias("block"), serial.alias("serial")
-    return F.struct(*parts).alias("_order")
-
-
-def _read_by_line(spark: SparkSession, path: str, separator: str, names: list[str]) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in _unique(names)])
-    rows = spark.read.csv(path, schema, sep=separator, recursiveFileLookup=True, **_DIALECT)
-    block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return rows.select("*", _order(*block, F.monotonically_increasing_id()))
 
-
-def _read_multiline(spark: SparkSession, path: str) -> DataFrame:
-    records = read_records(spark, path)
+    so_far = F.sum("n_records").over(Window.orderBy("path", "start"))
+    numbered = pieces.rows.withColumn("first_record", so_far - F.col("n_records"))
     cells = [
         F.nullif(F.get("cells", place), F.lit("")).alias(name)
-        for place, name in enumerate(_unique(records.select("header").first().header))
+        for place, name in enumerate(_unique(names))
     ]
-    order = _order(F.col("path"), F.lit(0), F.col("record_no"))
-    return records.where(F.col("record_no") >= 0).select(*cells, order)
+    records = read_pieces(replace(pieces, rows=numbered))
+    return DataSet(records.select(*cells, F.col("record_no").alias("_order")), n_records)
+
+
+def read_csv(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+    """The records of :func:`open_csv`, with ``_order`` only if ``ordered``."""
+    records = open_csv(spark, path).records
+    return records if ordered else records.drop("_order")
 
 
 def _unique(names: list[str]) -> list[str]:
@@ -126,43 +104,30 @@ def find_roles(rows: DataFrame, rule: str = "loader") -> Roles:
     return Roles(*(names[place] for place in places))
 
 
-def read_labelled_csv(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
-    """A data set's ``emotion`` and ``pixels`` text, whatever it calls them, and ``_order``.
+def bind_roles(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``emotion`` and ``pixels`` text, whatever the data set calls them, and ``_order``.
 
     ``keep`` names further columns to carry along.
     """
-    rows = read_csv(spark, path, ordered=True)
-    roles = find_roles(rows)
+    roles = find_roles(records)
     bound = named(roles.label).alias("emotion"), named(roles.pixels).alias("pixels")
-    return rows.select("_order", *bound, *map(named, keep))
+    return records.select("_order", *bound, *map(named, keep))
+
 
+def read_labelled_csv(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """A data set with :func:`bind_roles` applied."""
+    return bind_roles(open_csv(spark, path).records, keep)
 
-def number_records(records: DataFrame) -> DataFrame:
-    """Replace ``_order`` by ``pos``, the record's place in the data set from 0.
 
-    No record may have been filtered out. The records are stored once, which also spares later
-    passes the CSV parser. They need no sorting: each block of a file just learns its offset.
-    """
-    # Blocks go by a hash and not by their path, so that a million offsets fit in a broadcast.
-    block_id = F.xxhash64("_order.file", "_order.block")
-    stored = storage.materialize(records).withColumn("_block", block_id)
-    blocks = stored.groupBy("_block", "_order.file", "_order.block").agg(
-        F.count("*").alias("n"), F.min("_order.serial").alias("first")
-    )
-    start = F.sum("n").over(Window.orderBy("file", "block")) - F.col("n")
-    shifts = blocks.select("_block", (start - F.col("first")).alias("_shift"))
-    return (
-        lookup(stored, shifts, ["_block"], salt_by="_order")
-        .withColumn("pos", F.col("_order.serial") + F.col("_shift"))
-        .drop("_order", "_block", "_shift")
-    )
+def as_samples(bound: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bound records as ``label``, grey ``image`` and ``pos``; what cannot be read is null."""
+    typed = extract_label("emotion").alias("label"), decode_pixels("pixels").alias("image")
+    return bound.select(*typed, *map(named, keep), F.col("_order").alias("pos"))
 
 
 def read_samples(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
-    """A data set as ``pos``, ``label`` and grey ``image``; what cannot be read is null."""
-    typed = extract_label("emotion").alias("label"), decode_pixels("pixels").alias("image")
-    records = read_labelled_csv(spark, path, keep)
-    return number_records(records.select("_order", *typed, *map(named, keep)))
+    """A data set :func:`as_samples`, stored once to spare later passes the parsing."""
+    return storage.materialize(as_samples(read_labelled_csv(spark, path, keep), keep))
 
 
 def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
@@ -173,7 +138,7 @@ def write_csv(rows: DataFrame, path: str, *folders: str) -> None:
 
 def read_written(spark: SparkSession, path: str) -> DataFrame:
     """Read the parts that :func:`write_csv` made, whose dialect need not be detected."""
-    return spark.read.csv(path, multiLine=True, **_DIALECT)
+    return spark.read.csv(storage.literal(path), multiLine=True, **_DIALECT)
 
 
 def split_path(output: str, split: str) -> str:

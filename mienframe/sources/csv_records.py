@@ -1,26 +1,38 @@
-"""Reading CSV files of any size in parallel, even when their cells hold line breaks.
+"""Sharing CSV files of any size among tasks, even when their cells hold line breaks.
 
-Spark's CSV reader gives such a file to a single task, because a task that starts in the middle
-cannot know whether it is inside quotes. Here every block of lines is worked out for both cases,
-and the small table of block outcomes then tells which case holds for each.
+A task that starts in the middle of a file cannot know whether it is inside quotes. So every block
+is first surveyed for both cases, and the few figures per block then tell where records begin.
+Files are cut into pieces at those places, and each piece is parsed by the same expressions as a
+small file. No text is shuffled, and the result does not depend on the size of the blocks.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from mienframe import storage
 from mienframe.functions import csv_text
-from mienframe.operators.joins import lookup
-from mienframe.sources.files import plain_path, read_files
+from mienframe.operators.expanding import expand
+from mienframe.operators.joins import Stored, store
+from mienframe.operators.sizing import task_count
+from mienframe.sources.files import list_files, with_content
+from mienframe.sources.task_files import open_file
 
-# A file up to this size is parsed whole in one row, which needs no shuffle.
-SMALL_FILE_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+# A record has to fit into one row. Only a quote that is never closed makes one so long.
+MAX_RECORD_BYTES = 1 << 30
 
-_BLOCK = ["path", "block"]
+_SPAN = "path string, delimiter string, header binary, start bigint, end bigint"
+_SURVEY = f"{_SPAN}, cases array<struct<first: bigint, n_records: bigint, ends_inside: boolean>>"
+_PIECES = f"{_SPAN}, first_record bigint, n_records bigint"
 
 
 class CsvFolder(NamedTuple):
@@ -32,98 +44,121 @@ class CsvFolder(NamedTuple):
 
 def read_csv_folder(spark: SparkSession, path: str) -> CsvFolder:
     """Open a folder of CSV files that differ in dialect, header and size."""
-    files = read_files(spark, path)
-    is_small = F.col("length") <= SMALL_FILE_BYTES
-    if files.where(~is_small).count() == 0:
-        return CsvFolder(files.drop("length"), None)
-    large_records = read_records(spark, path, SMALL_FILE_BYTES)
-    return CsvFolder(files.where(is_small).drop("length"), large_records)
-
-
-def _read_lines(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
-    """Each ``line`` of the files above a size, in the order of ``path``, ``block``, ``serial``."""
-    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return scan.where(F.col("_metadata.file_size") > larger_than).select(
-        plain_path().alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-        (~F.col("value").isin("", "\r")).alias("filled"),
-    )
+    files, is_small = list_files(spark, path), F.col("length") <= BLOCK_BYTES
+    small, large = with_content(files.where(is_small)), files.where(~is_small)
+    if large.isEmpty():
+        return CsvFolder(small, None)
+    pieces = cut_into_pieces(large)
+    # Record -1 stands for the file itself, so that one without records is still accounted for.
+    heads = pieces.rows.where(F.col("first_record") == 0).select("path", "delimiter", "header")
+    heads = heads.withColumns({"record_no": F.lit(-1), "cells": F.col("header")})
+    return CsvFolder(small, read_pieces(pieces).unionByName(heads))
+
+
+def _require_bounded(size: int, path: str, start: int) -> None:
+    if size > MAX_RECORD_BYTES:
+        raise ValueError(f"{path} has an endless record after byte {start}; is a quote unclosed?")
+
+
+def _blocks(file: dict, block_bytes: int) -> Iterator[dict]:
+    """Read a file's header, and divide what follows it. Even an empty file has one block."""
+    with open_file(file["path"]) as stream:
+        top = b""
+        while True:
+            _require_bounded(len(top), file["path"], 0)
+            top += (more := stream.read(len(top) + 4096))
+            text = top.removeprefix(codecs.BOM_UTF8)
+            delimiter = csv_text.delimiter_of(text)
+            header = csv_text.record_pattern(delimiter).search(text)
+            if not more or (header and header.end() < len(text)):
+                break
+    line_end = text.find(b"\n", header.end()) if header else -1
+    body = len(top) if line_end < 0 else len(top) - len(text) + line_end + 1
+    known = {"path": file["path"], "delimiter": delimiter, "header": header and header[0]}
+    for start in range(body, file["length"], block_bytes) or [body]:
+        yield known | {"start": start, "end": min(start + block_bytes, max(file["length"], body))}
+
+
+def _survey(block: dict) -> Iterator[dict]:
+    """What the lines that start in a block hold, if it begins outside quotes and if inside."""
+    start, text = block["start"], b""
+    if start < block["end"]:
+        with io.BufferedReader(open_file(block["path"])) as stream:
+            stream.seek(start - 1)
+            start += len(stream.readline(block["end"] - start + 1)) - 1
+            if start < block["end"]:
+                text = stream.read(block["end"] - start - 1) + stream.readline(MAX_RECORD_BYTES)
+
+    def case(opening: bytes) -> dict:
+        records = csv_text.record_pattern(block["delimiter"]).finditer(opening + text)
+        first = last = next(records).end() - 1 if opening else 0
+        n_records = 0
+        for n_records, record in enumerate(records, 1):
+            last = record.end() - len(opening)
+        # Only inside quotes does a record take in the last line's end.
+        ends_inside = last == len(text) and bool(opening or text)
+        return {"first": start + first, "n_records": n_records, "ends_inside": ends_inside}
+
+    yield block | {"cases": [case(b""), case(b'"')]}
+
+
+def _pieces(blocks: list[dict]) -> Iterator[dict]:
+    """Follow the quotes through one file's blocks, and cut before the first record of each."""
+    piece, inside = blocks[0] | {"first_record": 0, "n_records": 0}, False
+    for block in blocks:
+        case = block["cases"][inside]
+        if case["n_records"]:
+            if piece["n_records"]:
+                yield piece | {"end": case["first"]}
+            before = piece["first_record"] + piece["n_records"]
+            piece |= {
+                "start": case["first"], "first_record": before, "n_records": case["n_records"]
+            }
+        inside = case["ends_inside"]
+    yield piece | {"end": blocks[-1]["end"] if piece["n_records"] else piece["start"]}
+
+
+def cut_into_pieces(files: DataFrame) -> Stored:
+    """Listed files as byte ranges of whole records, at least one range each.
+
+    A piece has its file's ``path``, ``delimiter`` and ``header`` (null if there is none), its
+    ``start`` and ``end``, its ``n_records``, and the number of its ``first_record`` in the file.
+    """
+    spark, block_bytes, schema = files.sparkSession, BLOCK_BYTES, StructType.fromDDL(_PIECES)
 
+    def cut(blocks: pa.Table) -> pa.Table:
+        pieces = list(_pieces(blocks.sort_by("start").to_pylist()))
+        return pa.Table.from_pylist(pieces, to_arrow_schema(schema))
 
-def _earlier(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = store(expand(files, lambda file: _blocks(file, block_bytes), _SPAN))
+    pieces = expand(_dealt(blocks), _survey, _SURVEY).groupBy("path").applyInArrow(cut, schema)
+    return store(pieces.withColumn("header", csv_text.split_cells(_text("header"), "delimiter")))
 
 
-def _follow_quotes(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``starts``: whether each piece of a sequence begins inside quotes.
+def _dealt(spans: Stored) -> DataFrame:
+    return spans.rows.repartition(max(min(spans.n_rows, task_count(spans.rows.sparkSession)), 1))
 
-    Both it and the given ``ends`` are pairs of 0 or 1: the answer if the sequence, or for
-    ``ends`` the piece, began outside quotes, and the answer if it began inside. A piece keeps the
-    state, swaps it, or forces it. So a state is the last forced one, swapped as often as since.
-    """
-    from_outside, from_inside = F.col("ends")[0], F.col("ends")[1]
-    swaps = F.count_if(from_outside > from_inside).over(_earlier(order))
-    forcing = F.when(from_outside == from_inside, from_outside + F.col("swaps"))
-    forced = F.last(forcing, ignorenulls=True).over(_earlier(order))
-    starts = [(F.coalesce(forced, F.lit(began)) + F.col("swaps")) % 2 for began in (0, 1)]
-    followed = pieces.withColumn("swaps", swaps).withColumn("starts", F.array(starts))
-    return followed.withColumn("starts", F.col("starts").cast("array<int>")).drop("swaps")
 
+def _text(content: str) -> Column:
+    return F.make_valid_utf8(F.col(content).cast("string"))
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``record_no`` of each line, -1 for the header, and whether it begins ``inside``."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("serial")
-    in_file = Window.partitionBy("path").orderBy("block")
 
-    def state(began: Column | int) -> Column:
-        return F.col("starts")[began]
+def _with_content(piece: dict) -> Iterator[dict]:
+    size = piece["end"] - piece["start"]
+    _require_bounded(size, piece["path"], piece["start"])
+    with open_file(piece["path"]) as stream:
+        yield piece | {"content": stream.read_at(size, piece["start"])}
 
-    def final_state(began: int) -> Column:
-        return F.max_by(F.col("ends")[state(began)], "serial")
 
-    def records_begun(began: Column | int) -> Column:
-        return F.count_if((state(began) == 0) & F.col("filled"))
-
-    followed = _follow_quotes(lines, in_block)
-    outcomes = followed.groupBy(*_BLOCK).agg(
-        F.array(final_state(0), final_state(1)).alias("ends"),
-        F.array(records_begun(0), records_begun(1)).alias("records"),
-    )
-    before = F.coalesce(F.sum(F.col("records")[state(0)]).over(_earlier(in_file)), F.lit(0))
-    blocks = _follow_quotes(outcomes, in_file).select(
-        *_BLOCK, state(0).alias("began"), before.alias("before")
+def read_pieces(pieces: Stored) -> DataFrame:
+    """The ``path``, ``delimiter``, ``header``, ``record_no`` and ``cells`` of every record."""
+    columns = "path string, delimiter string, header array<string>, first_record bigint"
+    filled = expand(_dealt(pieces), _with_content, f"{columns}, content binary")
+    records = F.posexplode(csv_text.split_records(_text("content"), "delimiter"))
+    return filled.select("*", records.alias("place", "record")).select(
+        "path",
+        "delimiter",
+        "header",
+        (F.col("first_record") + F.col("place")).alias("record_no"),
+        csv_text.split_cells("record", "delimiter").alias("cells"),
     )
-    begun = F.col("before") + records_begun(F.col("began")).over(in_block)
-    return followed.join(blocks.hint("merge"), _BLOCK).withColumns(
-        {"record_no": begun - 2, "inside": state(F.col("began"))}
-    )
-
-
-def read_records(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
-    """The ``path``, ``delimiter``, ``header``, ``record_no`` and ``cells`` of every record.
-
-    Each file above the size ``larger_than`` is read with its own delimiter and header. The header
-    is itself listed, as record -1. A last line without a line end is read as if it had one.
-    """
-    lines = _read_lines(spark, path, larger_than)
-    delimiter = csv_text.detect_delimiter(F.min_by("line", "serial")).alias("delimiter")
-    delimiters = lines.where((F.col("block") == 0) & F.col("filled")).groupBy("path").agg(delimiter)
-    ends = [
-        csv_text.ends_in_quotes(F.concat(F.lit(opening), "line"), "delimiter").cast("int")
-        for opening in ("", '"')
-    ]
-    marked = lookup(lines, delimiters, ["path"], salt_by="serial").withColumn("ends", F.array(ends))
-    numbered = _number_lines(storage.materialize(marked))
-
-    key = ["path", "delimiter", "record_no"]
-    stands_alone = (F.col("inside") == 0) & (F.col("ends")[0] == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
-    joined = numbered.where(~stands_alone).groupBy(*key).agg(F.array_join(in_order, "\n"))
-    texts = numbered.where(stands_alone & F.col("filled")).select(*key, "line").union(joined)
-    text = F.make_valid_utf8(F.concat("line", F.lit("\n")))
-    cells = csv_text.split_cells(text, "delimiter").alias("cells")
-    records = storage.materialize(texts.select(*key, cells))
-    headers = records.where(F.col("record_no") == -1).select("path", F.col("cells").alias("header"))
-    return lookup(records, headers, ["path"], salt_by="record_no")

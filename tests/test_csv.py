@@ -10,8 +10,9 @@ import pytest
 
 from mienframe.defaults import SPLITS
 from mienframe.plans.split import split_dataset
-from mienframe.sources import csv
-from tests.support import plain
+from mienframe.sources import csv, csv_records
+from mienframe.sources.files import list_files
+from tests.support import plain, plain_csv
 
 
 @pytest.fixture
@@ -65,15 +66,56 @@ def test_parts_with_different_headers_are_refused(spark, write, tmp_path):
 
 
 @pytest.mark.parametrize("cell", ['5" disk', '"two\n\n""lines"""'])
-def test_large_files_are_cut_up_and_numbered_in_order(spark, write, tmp_path, configured, cell):
+def test_large_files_are_cut_up_and_numbered_in_order(spark, write, tmp_path, monkeypatch, cell):
     for name, labels in {"a": range(700), "b": range(700, 3000)}.items():
         write("label,pixels\n" + "".join(f"{n},{cell}\n\n" for n in labels), f"parts/{name}.csv")
-    with configured({"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert csv.read_csv(spark, str(tmp_path / "parts")).rdd.getNumPartitions() > 10
-        samples = csv.read_samples(spark, str(tmp_path / "parts"))
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", 2000)
+    assert csv_records.cut_into_pieces(list_files(spark, str(tmp_path / "parts"))).n_rows > 10
+    assert csv.read_csv(spark, str(tmp_path / "parts")).rdd.getNumPartitions() >= 8
+    samples = csv.read_samples(spark, str(tmp_path / "parts"))
     assert sorted(samples.select("pos", "label").collect()) == [(n, n) for n in range(3000)]
 
 
+@pytest.mark.parametrize("block_bytes", [5, 1 << 20])
+@pytest.mark.parametrize("last", ["9\t9", '9\t"9\n9"', '9\t"9'])
+def test_records_mean_the_same_whatever_else_the_file_holds(
+    spark, write, monkeypatch, block_bytes, last
+):
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+    text = f'label\tpixels\n\t\n1\t7\r8\n2\t"4" 5\n{last}'
+    records, n_records = csv.open_csv(spark, write(text, "_data[1].csv"))
+    final = plain_csv.parse(text.encode())[2][-1]
+    assert n_records == 4
+    assert records.orderBy("_order").collect() == [
+        (None, None, 0),
+        ("1", "7\r8", 1),
+        ("2", "4 5", 2),
+        (*final, 3),
+    ]
+
+
+def test_an_endless_record_is_refused_and_not_gathered(spark, write, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    piece = {"path": f"file:{write('x')}", "start": 7, "end": 200}
+    with pytest.raises(ValueError, match="after byte 7"):
+        next(csv_records._with_content(piece))
+
+
+def test_every_record_is_split_or_quarantined(spark, write, folder):
+    text = "label\tpixels\n\t\n" + "".join(f"{n % 2}\t{n}\n" for n in range(10))
+    summary = split_dataset(spark, write(text), folder)
+    assert summary["total"] == 10
+    assert read_parts(summary["outputs"]["quarantine"])[1] == [("", "", "missing_label")]
+
+
+def test_a_split_with_very_many_labels_writes_its_summary(spark, write, folder):
+    labels = range(-5, 59_995)
+    split_dataset(spark, write("label,pixels\n" + "".join(f"{n},1\n" for n in labels)), folder)
+    counts = json.loads(Path(folder, "summary.json").read_text())["class_counts"]
+    assert list(counts["all"].items()) == [(str(n), 1) for n in labels]
+    assert sum(len(counts[split]) for split in SPLITS) == 60_000
+
+
 @pytest.mark.parametrize("reader", [csv.read_written, csv.read_csv])
 def test_any_text_survives_writing_and_reading(spark, folder, reader):
     # Made-up cells that are dense in the characters that CSV treats specially.
@@ -120,10 +162,13 @@ def test_split_dataset_writes_every_output(spark, write, folder):
         "classes": [0, 1, 2, 7],
         "class_to_index": {"0": 0, "1": 1, "2": 2, "7": 7},
     }
-    assert json.loads(Path(folder, "summary.json").read_text()) == summary
+    written = json.loads(Path(folder, "summary.json").read_text())
+    class_counts = written.pop("class_counts")
+    assert written == summary
     assert summary["columns"] == {"label": "Emotion_ID", "pixels": "pixels"}
     assert (summary["total"], summary["split_sizes"]) == (61, {"train": 42, "val": 9, "test": 10})
-    assert summary["class_counts"]["all"] == {"0": 20, "1": 20, "2": 20, "7": 1}
+    assert class_counts.pop("all") == {"0": 20, "1": 20, "2": 20, "7": 1}
+    assert class_counts == {name: Counter(r[1] for r in parts[name][1]) for name in SPLITS}
 
 
 def test_shuffling_changes_the_order_but_not_the_members(spark, write, folder):
