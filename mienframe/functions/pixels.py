@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mienframe.functions.arrow import IMAGE, per_row
+from mienframe.functions.arrow import IMAGE, per_batch, per_row
 from mienframe.functions.expressions import ColumnOrName, as_column, let
 
 _ALLOWED = (string.digits + string.whitespace).encode()
@@ -74,11 +76,32 @@ def encode_pixels(image: ColumnOrName) -> Column:
     return per_row("encode_pixels", format_values, "string", image)
 
 
+def _sums_and_sizes(images: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each image's sum and number of values, from the one buffer that holds them all."""
+    data = images.flatten()[-1].fill_null(b"")
+    _, offsets, values = data.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[data.offset :][: len(data) + 1]
+    sizes, sums = np.diff(bounds), np.zeros(len(data), np.int64)
+    values = np.frombuffer(values, np.uint8, bounds[-1])
+    sums[sizes > 0] = np.add.reduceat(values, bounds[:-1][sizes > 0], dtype=np.int64)
+    return sums, sizes
+
+
 def pixel_sum(image: ColumnOrName) -> Column:
     """The sum of all of an image's values."""
-    return per_row("pixel_sum", lambda picture: int(picture.sum()), "bigint", image)
+
+    def run(images: pa.Array) -> Iterator[pa.Array]:
+        sums, sizes = _sums_and_sizes(images)
+        yield pa.array(sums, mask=sizes == 0)
+
+    return per_batch("pixel_sum", run, "bigint", image)
 
 
 def mean_pixel(image: ColumnOrName) -> Column:
     """The mean of all of an image's values."""
-    return per_row("mean_pixel", np.mean, "double", image)
+
+    def run(images: pa.Array) -> Iterator[pa.Array]:
+        sums, sizes = _sums_and_sizes(images)
+        yield pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
+
+    return per_batch("mean_pixel", run, "double", image)

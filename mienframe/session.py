@@ -1,4 +1,4 @@
-"""Starting a Spark session and making this package importable on its executors."""
+"""Starting a Spark session and bringing this package's code to its executors."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql.types import DataType
 
 from mienframe import storage
 
@@ -22,6 +23,7 @@ _SETTINGS = {
 }
 
 _shipped = weakref.WeakSet()
+_java_functions = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
@@ -36,11 +38,41 @@ def ship_package(spark: SparkSession) -> None:
     # A package imported from an archive came through --py-files and is there already.
     if context in _shipped or not package.is_dir():
         return
+    sources = sorted([*package.rglob("*.py"), *package.rglob("*.java")])
+    members = {
+        source.relative_to(package.parent).as_posix(): source.read_bytes() for source in sources
+    }
+    context.addPyFile(_shared_archive(spark, members, "zip"))
+    _shipped.add(context)
+
+
+def _shared_archive(spark: SparkSession, members: Mapping[str, bytes], suffix: str) -> str:
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{storage.scratch_folder(spark, 'code')}/mienframe-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    path = f"{storage.scratch_folder(spark, 'code')}/mienframe-{uuid.uuid4().hex}.{suffix}"
     storage.write_bytes(spark, path, buffer.getvalue())
-    context.addPyFile(storage.uri_of(spark, path))
-    _shipped.add(context)
+    return storage.uri_of(spark, path)
+
+
+def java_function(
+    spark: SparkSession, source: str, returns: DataType
+) -> Callable[[Column], Column]:
+    """A column function from the source of one Java class that implements ``UDF1``.
+
+    It is compiled once per application by Janino, which comes with Spark, so that neither a JDK
+    nor a build step is needed.
+    """
+    context, jvm = spark.sparkContext, spark._jvm
+    known = _java_functions.setdefault(context, {})
+    if source not in known:
+        compiler = jvm.org.codehaus.janino.SimpleCompiler()
+        compiler.cook(source)
+        ((name, code),) = compiler.getBytecodes().items()
+        class_file = name.replace(".", "/") + ".class"
+        context._jsc.addJar(_shared_archive(spark, {class_file: code}, "jar"))
+        instance = compiler.getClassLoader().loadClass(name).newInstance()
+        result_type = spark._jsparkSession.parseDataType(returns.json())
+        known[source] = jvm.functions.udf(instance, result_type)
+    return lambda column: Column(known[source].apply(jvm.PythonUtils.toSeq([column._jc])))

@@ -16,8 +16,10 @@ from mienframe.functions import images as transforms
 from mienframe.functions.arrow import IMAGE
 from mienframe.queries import images
 from mienframe.queries.project import uploaded_pictures
+from mienframe.sources.images import read_images
 from tests.support import plain
-from tests.support.compare import assert_same_rows, numbers
+from tests.support.compare import assert_same_rows, numbers, plan_of
+from tests.support.pictures import make_png
 
 SIDES = st.integers(1, 40)
 PICTURES = arrays(np.uint8, st.tuples(SIDES, SIDES, st.sampled_from([1, 3])))
@@ -62,10 +64,25 @@ def test_uploads_decode_to_their_rgb_values(spark, project):
         assert_allclose(array_of(row.image), picture, rtol=0, atol=DECODER_ERROR[kind])
 
 
-def test_a_large_table_is_decoded_in_waves(spark, awkward_project, monkeypatch):
-    at_once = sorted(uploaded_pictures(spark, awkward_project).collect())
-    monkeypatch.setattr("mienframe.sources.images.FILES_PER_WAVE", 8)
-    assert sorted(uploaded_pictures(spark, awkward_project).collect()) == at_once
+def test_every_name_in_a_folder_is_read_literally(spark, tmp_path):
+    names = ["a.png", "_DSC0001.JPG", ".b.png", "face1.png", "face[1].png", "_raw/{x}*.png"]
+    for value, name in enumerate([*names, "_SUCCESS", ".a.png.crc", "_temporary/0.png"]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(make_png([[value]]))
+    pictures = read_images(spark, str(tmp_path))
+    found = {row.path: row.image.data[0] for row in pictures.collect()}
+    assert found == {f"file:{tmp_path}/{name}": value for value, name in enumerate(names)}
+    assert "LocalTableScan" not in plan_of(pictures) and "Join" not in plan_of(pictures)
+    (alone,) = read_images(spark, str(tmp_path / "face[1].png")).collect()
+    assert alone.image == (1, 1, 3, bytes([names.index("face[1].png")] * 3))
+
+
+def test_sums_and_means_of_images_with_nulls_between(spark):
+    rows = frame_of(spark, *(noise(side, 3, 3) for side in range(1, 8)))
+    image = F.when(F.col("id") % 3 > 0, F.col("image"))
+    found = rows.select("id", pixels.pixel_sum(image), pixels.mean_pixel(image)).collect()
+    figures = {n: (noise(n + 1, 3, 3).sum(), noise(n + 1, 3, 3).mean()) for n in (1, 2, 4, 5)}
+    assert found == [(n, *figures.get(n, (None, None))) for n in range(7)]
 
 
 def test_resize_short_side(spark, project):
