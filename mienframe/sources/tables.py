@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mienframe.operators.sizing import collect_small
+from mienframe.storage import literal
+
+# Spark ignores a file that is this much older than the newest one; its default is only a week.
+_ANY_AGE = "36500d"
 
 SCHEMAS = {
     # Records of labelled image CSVs, cells still as text. Ascending row_id is their order.
@@ -34,6 +36,8 @@ SCHEMAS = {
     "backbone_layers": """layer_no bigint, shape array<int>, stride int, padding int,
         weights array<float>, bias array<float>""",
     "head_checkpoints": "checkpoint_name string, weights array<array<double>>, bias array<double>",
+    # Whole classifiers in the ONNX format.
+    "exported_networks": "network_id bigint, network_name string, content binary",
 }
 
 
@@ -42,17 +46,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(table_path(folder, name)))
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 100 << 30
 ) -> DataFrame:
-    """A table as a stream of its files, the present ones first and then any that arrive."""
+    """A table as a stream of its files, the present ones first and then all that arrive."""
     # A file stream takes a folder or a pattern. As a pattern, the table may also be one file.
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(table_path(literal_folder, "{" + name + "}"))
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(table_path(literal(folder), "{" + name + "}"))
 
 
 def read_class_names(spark: SparkSession, folder: str) -> dict[int, str]:

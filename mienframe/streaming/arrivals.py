@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mienframe import storage
 from mienframe.defaults import CLASS_NAMES, SPLITS
+from mienframe.functions.expressions import evaluate_once
 from mienframe.models.classifier import Network
 from mienframe.operators.classes import attach_class_names, inverse_frequency, split_counts
 from mienframe.operators.deliveries import load_files
-from mienframe.operators.scoring import predict, score_images
+from mienframe.operators.scoring import image_logits, predict
+from mienframe.operators.sizing import spread
 from mienframe.operators.validation import labelled_rows
 from mienframe.plans.ingest import route_records
-from mienframe.sources.images import decode_images
+from mienframe.sources.images import decode_picture
 from mienframe.sources.keyed_table import KeyedTable
+from mienframe.storage import literal
 from mienframe.streaming.live_table import LiveTable, start
 
 _PREDICTIONS = """file_path string, modified_at timestamp, image_id bigint, status string,
@@ -39,7 +41,7 @@ def load_csv(
     routed = route_records(load_files(files, side, rgb))
     writer = routed.writeStream.format("parquet").partitionBy("table").option("path", path)
     query = start(spark, writer, folder, interval)
-    return LiveTable(query, lambda: spark.read.schema(routed.schema).parquet(path))
+    return LiveTable(query, lambda: spark.read.schema(routed.schema).parquet(literal(path)))
 
 
 def class_weights(
@@ -77,12 +79,12 @@ def predict_uploads(
     spark, schema = uploads.sparkSession, StructType.fromDDL(_PREDICTIONS)
     table = KeyedTable(spark, f"{folder}/table", schema, ["file_path"], ["modified_at", "image_id"])
 
+    logits = evaluate_once(image_logits(decode_picture("content"), network))
+    status = F.when(F.isnull("pred"), "unreadable").otherwise("ok")
+
     def score(files: DataFrame, batch_no: int) -> None:
-        with storage.temporary_folder(spark, "uploads") as spool:
-            scored = score_images(decode_images(files, "image_id", spool), network)
-            answers = files.drop("content").join(predict(scored, names), "image_id", "left")
-            status = F.when(F.isnull("pred"), "unreadable").otherwise("ok")
-            table.upsert(answers.withColumn("status", status), batch_no)
+        answers = predict(spread(files, "image_id").withColumn("logits", logits), names)
+        table.upsert(answers.withColumn("status", status), batch_no)
 
     writer = uploads.writeStream.foreachBatch(score)
     return LiveTable(start(spark, writer, folder, interval), table.read)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from mienframe import storage
 from mienframe.sources.keyed_table import KeyedTable
 
 # Repeats may come any time later, so the keys seen never expire and must not live on the heap.
@@ -35,6 +36,15 @@ class LiveTable(NamedTuple):
         return self.read()
 
 
+def _was_interrupted(spark: SparkSession, progress: str) -> bool:
+    """Whether the last batch that was planned has not been committed."""
+    planned, committed = (
+        max(map(int, filter(str.isdigit, storage.list_names(spark, log))), default=-1)
+        for log in (f"{progress}/offsets", f"{progress}/commits")
+    )
+    return planned > committed
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -47,8 +57,12 @@ def start(
     unset = [key for key in _STATE_ON_DISK if large_state and spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STATE_ON_DISK[key])
+    writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress")
     try:
-        return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/progress").start()
+        if not interval and _was_interrupted(spark, f"{folder}/progress"):
+            # With some sources, Spark would finish that batch and stop without catching up.
+            writer.start().awaitTermination()
+        return writer.start()
     finally:
         for key in unset:
             spark.conf.unset(key)

@@ -1,7 +1,9 @@
 """Streams give the batch answer however their input is cut up, and across stops and crashes."""
 
+import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ import pytest
 from mienframe.plans.ingest import Loaded
 from mienframe.queries import streams, streams_sql
 from mienframe.queries.project import deployed_network
-from mienframe.sources.files import stream_files
+from mienframe.sources.file_stream import stream_files
 from mienframe.sources.keyed_table import KeyedTable
 from mienframe.sources.tables import read_table, stream_table, table_path
 from mienframe.streaming import arrivals, monitors
@@ -19,6 +21,10 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, table_ro
 from tests.support.pictures import make_png
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86400,) * 2)
+
+
 def check_loaded_files(result, project):
     expected = []
     for file in table_rows(project, "csv_files"):
@@ -73,7 +79,7 @@ def test_stream_in_one_batch(spark, sample_project, query):
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_stream_in_shuffled_waves_with_a_crash(spark, awkward_project, tmp_path, folder, query):
+def test_stream_in_ever_older_waves_with_a_crash(spark, awkward_project, tmp_path, folder, query):
     name, check = STREAMS[query]
     growing = tmp_path / "growing"
     shutil.copytree(awkward_project, growing, ignore=shutil.ignore_patterns(f"{name}.*"))
@@ -88,6 +94,7 @@ def test_stream_in_shuffled_waves_with_a_crash(spark, awkward_project, tmp_path,
 
     for wave in range(3):
         pq.write_table(table.take(order[wave::3]), inbox / f"wave-{wave}.parquet")
+        backdate(inbox / f"wave-{wave}.parquet", 30 * wave)
         if wave == 1 and query is not streams.stream_load_csv:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
                 patch.setattr(KeyedTable, "upsert", upsert_and_crash)
@@ -116,23 +123,38 @@ def test_seen_keys_are_kept_on_disk_without_changing_the_session(spark, awkward_
 def test_a_running_stream_picks_up_files_from_a_folder(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    live = arrivals.load_csv(stream_files(spark, str(inbox)), folder, interval="100 milliseconds")
+    files = stream_files(spark, str(inbox), f"{folder}/journal")
+    live = arrivals.load_csv(files, folder, interval="100 milliseconds")
     try:
         for label in (1, 2):
-            (inbox / "_arriving").write_text(f"label|pixels\n{label}|1 2 3 4\n")
-            (inbox / "_arriving").rename(inbox / f"{label}.csv")
+            (tmp_path / "arriving").write_text(f"label|pixels\n{label}|1 2 3 4\n")
+            backdate(tmp_path / "arriving", 30 * label)
+            (tmp_path / "arriving").rename(inbox / f"_{label}.csv")
+            # The first wait may end with a listing that began before the file came.
+            live.query.processAllAvailable()
             live.query.processAllAvailable()
             assert Loaded.of(live.read()).samples.count() == label
     finally:
         live.query.stop()
 
 
-def test_pictures_can_arrive_in_a_folder(spark, awkward_project, tmp_path, folder):
-    inbox = tmp_path / "inbox"
+def test_pictures_arrive_and_are_replaced_in_a_folder(spark, awkward_project, tmp_path, folder):
+    def statuses():
+        uploads = stream_files(spark, str(inbox), f"{folder}/journal", "image_id")
+        live = arrivals.predict_uploads(uploads, deployed_network(spark, awkward_project), folder)
+        return {Path(row.file_path).stem: row.status for row in live.result().collect()}
+
+    inbox, picture = tmp_path / "inbox [1]", make_png([[0, 90], [160, 255]])
     inbox.mkdir()
-    (inbox / "face.png").write_bytes(make_png([[0, 90], [160, 255]]))
+    (inbox / "_face.png").write_bytes(picture)
     (inbox / "notes.png").write_text("no picture")
-    uploads = stream_files(spark, str(inbox), "image_id")
-    live = arrivals.predict_uploads(uploads, deployed_network(spark, awkward_project), folder)
-    statuses = {Path(row.file_path).stem: row.status for row in live.result().collect()}
-    assert statuses == {"face": "ok", "notes": "unreadable"}
+    (inbox / "empty.png").touch()
+    assert statuses() == {"_face": "ok", "notes": "unreadable", "empty": "unreadable"}
+
+    (inbox / "notes.png").write_bytes(picture)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="callable"):
+        patch.setattr(KeyedTable, "upsert", None)
+        statuses()
+    (inbox / "late.png").write_bytes(picture)
+    backdate(inbox / "late.png", 30)
+    assert statuses() == {"_face": "ok", "notes": "ok", "empty": "unreadable", "late": "ok"}
