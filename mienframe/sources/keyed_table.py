@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ class KeyedTable:
 
     An upsert never touches an earlier folder and counts only once complete, so a crash leaves
     the table as it was and repeating a version is harmless. Every ``SNAPSHOT_EVERY``-th folder
-    holds the whole table; folders before the latest such one are no longer read and may expire.
+    holds the whole table. On writing one, the table removes the folders that it made before the
+    previous snapshot, which leaves readers time to finish. It never removes those of earlier runs.
 
     The newest row is that of the latest upsert, unless ``newest_by`` names columns that decide.
     """
@@ -53,8 +55,15 @@ class KeyedTable:
         if earlier or self.newest_by:
             changes = self._newest(changes)
         folder = self._folder(version)
+        self._own.claim(folder)
         writer = storage.replacing(changes.drop("_version"), folder)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if earlier:
+            self._own.remove_all_but(map(self._folder, [version, *earlier]))
+
+    @cached_property
+    def _own(self) -> storage.OwnFolders:
+        return storage.OwnFolders(self.spark)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/_version={version}"
@@ -80,7 +89,7 @@ class KeyedTable:
         schema = StructType(list(self.schema)).add("_version", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         if versions:
-            return reader.parquet(*map(self._folder, versions))
+            return reader.parquet(*(storage.literal(self._folder(one)) for one in versions))
         return self.spark.createDataFrame([], schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

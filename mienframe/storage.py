@@ -6,8 +6,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -142,16 +141,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new, empty shared folder that is removed when the block ends."""
-    folder = new_folder(spark, purpose)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        file_system.delete(location, True)
+class OwnFolders:
+    """Remembers which folders a job has made in this run, so that it can remove no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def claim(self, folder: str) -> None:
+        """Call this before writing ``folder``. One that is already there never becomes own."""
+        if not exists(self._spark, folder):
+            self._made.add(folder)
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        for folder in self._made - set(needed):
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)
+            self._made.remove(folder)
 
 
 def replacing(rows: DataFrame, path: str, *folders: str) -> DataFrameWriter:

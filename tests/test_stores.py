@@ -76,6 +76,17 @@ def test_keyed_table_across_snapshots_repeats_and_crashes(spark, folder, monkeyp
     assert dict(table.read().collect()) == expected
 
 
+def test_a_keyed_table_expires_its_own_old_versions_and_no_others(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
+    columns = "key int, value int"
+    for versions in (range(1), range(1, 8)):
+        table = keyed_table.KeyedTable(spark, folder, StructType.fromDDL(columns), ["key"])
+        for version in versions:
+            table.upsert(local_table(spark, [(version, version), (-1, version)], columns))
+    assert storage.list_names(spark, folder) == [f"_version={n}" for n in (0, 4, 5, 6, 7)]
+    assert dict(table.read().collect()) == {-1: 7} | {n: n for n in range(8)}
+
+
 def test_histories_may_be_merged_in_any_order_and_twice(spark, awkward_project, folder):
     store = HistoryStore(spark, folder)
     histories = read_table(spark, awkward_project, "run_histories")
@@ -98,9 +109,6 @@ def test_a_table_replaces_a_table_but_not_other_files(spark, folder):
 def test_working_folders_lie_in_the_sessions_checkpoint_folder(spark):
     shared = storage.shared_folder(spark).removeprefix("file:")
     assert all(shared in file for file in storage.materialize(spark.range(3)).inputFiles())
-    with storage.temporary_folder(spark, "test") as temporary:
-        assert storage.exists(spark, temporary) and shared in temporary
-    assert not storage.exists(spark, temporary)
 
 
 def test_a_cluster_must_name_its_shared_folder():
