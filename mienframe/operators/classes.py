@@ -11,7 +11,6 @@ from mienframe.defaults import BATCH_SIZE, CLASS_NAMES, SPLITS
 from mienframe.functions.expressions import whole_division
 from mienframe.functions.labels import class_name
 from mienframe.operators.joins import lookup, pin
-from mienframe.operators.sizing import collect_small
 
 
 def class_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +54,8 @@ def attach_weights(rows: DataFrame, id_column: str = "row_id") -> DataFrame:
     """Add each row's class ``weight`` and its ``draw_chance`` in one weighted draw."""
     all_rows = F.sum(F.col("n") * F.col("weight")).over(Window.partitionBy())
     weights = class_weights(rows).withColumn("draw_chance", F.col("weight") / all_rows)
-    return lookup(rows, weights.drop("n"), ["label"], salt_by=id_column)
+    sized = weights.withColumnRenamed("n", "_size")
+    return lookup(rows, sized, ["label"], salt_by=id_column, counts="_size").drop("_size")
 
 
 def class_distribution(rows: DataFrame, split: str = "split") -> DataFrame:
@@ -71,19 +71,6 @@ def class_distribution(rows: DataFrame, split: str = "split") -> DataFrame:
     )
 
 
-def split_summary(distribution: DataFrame) -> dict:
-    """A :func:`class_distribution` as the total, the split sizes and the four class counts."""
-    counts = {split: {} for split in ("all", *SPLITS)}
-    cells = collect_small(distribution.select("split", "label", "n"), "classes")
-    for split, label, n in sorted(cells):
-        counts[split][str(label)] = n
-    return {
-        "total": sum(counts["all"].values()),
-        "split_sizes": {split: sum(counts[split].values()) for split in SPLITS},
-        "class_counts": counts,
-    }
-
-
 def split_counts(rows: DataFrame, by: Sequence[str] = (), split: str = "split") -> DataFrame:
     """Per label, its rows in each split as ``n_train``, ``n_val`` and ``n_test``."""
     counts = [F.count_if(F.col(split) == name).alias(f"n_{name}") for name in SPLITS]

@@ -19,6 +19,7 @@ from mienframe.operators.splitting import Shares, is_too_small, split_quotas, st
 from mienframe.operators.validation import coerce_labels, is_class
 from mienframe.sources import csv
 from mienframe.sources.files import write_lines
+from mienframe.sources.summaries import write_summary
 
 INPUT_RECORD = "input_record"
 
@@ -41,7 +42,7 @@ def _screen(
     """The numbered records that can be split, with ``label``, and the others, with ``fault``."""
     fault = _fault(named(roles.label), named(roles.pixels), n_classes).alias("fault")
     renamed = [named(name).alias(cell) for name, cell in cells.items()]
-    records = csv.number_records(source.select("_order", fault, *renamed))
+    records = storage.materialize(source.select(F.col("_order").alias("pos"), fault, *renamed))
     sound, faulty = records.where(F.isnull("fault")), records.where(F.isnotnull("fault"))
     if n_classes is None:
         labelled = coerce_labels(sound, text=cells[roles.label])
@@ -84,7 +85,8 @@ def split_dataset(
 
     It writes ``splits`` (a CSV data set per split, with all input columns and integer labels),
     ``combined`` (all of them with a ``split`` column), ``quarantine`` (refused rows and why),
-    ``classes.json`` and, last, ``summary.json``. A rerun replaces all five.
+    ``classes.json`` and, last, ``summary.json``, which adds the class counts to what is returned.
+    A rerun replaces all five.
 
     ``strict`` fails on a refused row or a class too small to stratify, before writing anything.
     ``shuffle`` writes rows in random order, which costs a shuffle of all the data. ``n_classes``
@@ -113,10 +115,8 @@ def split_dataset(
     distribution = pin(classes.class_distribution(assigned))
     manifest = classes.class_manifests(distribution).select(classes.manifest_json()).first()[0]
     storage.write_bytes(spark, paths["classes"], manifest.encode())
-    counts = classes.split_summary(distribution)
-    summary = {"input": input_csv, "columns": roles._asdict(), **counts, "outputs": paths}
-    storage.write_json(spark, f"{output}/summary.json", summary)
-    return summary
+    details = {"input": input_csv, "columns": roles._asdict(), "outputs": paths}
+    return write_summary(distribution, output, details)
 
 
 def _split_report(records: DataFrame, id_column: str, shares: Shares) -> DataFrame:

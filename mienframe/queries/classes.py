@@ -9,6 +9,7 @@ from mienframe import storage
 from mienframe.functions.expressions import evaluate_once
 from mienframe.functions.pixels import decode_pixels, mean_pixel
 from mienframe.operators import classes, splitting
+from mienframe.operators.joins import pin
 from mienframe.operators.validation import is_class, labelled_rows, with_labels
 from mienframe.queries.project import (
     faces,
@@ -17,6 +18,7 @@ from mienframe.queries.project import (
     output_folder,
     with_names,
 )
+from mienframe.sources.summaries import write_summary
 
 
 def class_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def class_manifest(spark: SparkSession, data_dir: str, output: str | None = None
     path = f"{output_folder(spark, output, 'class_manifest')}/manifests"
     manifests = classes.class_manifests(labelled_rows(faces(spark, data_dir)), ["source_file"])
     storage.replacing(manifests, path).json(path)
-    return spark.read.json(path, manifests.schema).select(
+    return spark.read.json(storage.literal(path), manifests.schema).select(
         "source_file",
         F.size("classes").alias("n_classes"),
         classes.manifest_json().alias("manifest"),
@@ -39,9 +41,8 @@ def class_manifest(spark: SparkSession, data_dir: str, output: str | None = None
 
 def class_distribution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The size and share of each class, overall and per split; also written as ``summary.json``."""
-    shares = classes.class_distribution(labelled_rows(faces(spark, data_dir)), "usage_tag")
-    folder = output_folder(spark, output, "class_distribution")
-    storage.write_json(spark, f"{folder}/summary.json", classes.split_summary(shares))
+    shares = pin(classes.class_distribution(labelled_rows(faces(spark, data_dir)), "usage_tag"))
+    write_summary(shares, output_folder(spark, output, "class_distribution"))
     named = with_names(shares, data_dir, class_name="label")
     return named.select("split", "label", "class_name", "n", "split_size", "share")
 
