@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import struct
 import zlib
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column
@@ -75,15 +73,14 @@ def _magnify(picture: np.ndarray, factor: int) -> np.ndarray:
     return picture.repeat(factor, axis=0).repeat(factor, axis=1)
 
 
-def _draw(picture: np.ndarray, text: str | None, enlarge: bool) -> np.ndarray:
+def _draw(picture: np.ndarray, text: str | None) -> np.ndarray:
     if not text:
         return picture
     ink = np.hstack([_GLYPHS.get(character, _GLYPHS["?"]) for character in text.upper()])[:, :-1]
     size, margin = np.array(picture.shape[:2]), TEXT_CORNER + BOX_PADDING
-    growth = math.ceil(max(np.add(ink.shape, margin) / size)) if enlarge else 1
-    canvas = _magnify(picture, growth)
+    canvas = picture.copy()
     wanted_dot = max(LINE_HEIGHT, len(canvas) // 20) // 8
-    ink = _magnify(ink, max(1, min(wanted_dot, *((growth * size - margin) // ink.shape))))
+    ink = _magnify(ink, max(1, min(wanted_dot, *((size - margin) // ink.shape))))
     corner = TEXT_CORNER - BOX_PADDING
     box = 255 * np.pad(ink, BOX_PADDING).astype(np.uint8)[:, :, None]
     covered = canvas[corner : corner + box.shape[0], corner : corner + box.shape[1]]
@@ -91,13 +88,13 @@ def _draw(picture: np.ndarray, text: str | None, enlarge: bool) -> np.ndarray:
     return canvas
 
 
-def draw_caption(image: ColumnOrName, caption: ColumnOrName, enlarge: bool = True) -> Column:
+def draw_caption(image: ColumnOrName, caption: ColumnOrName) -> Column:
     """A copy of the image with the caption in white on a black box at its top left.
 
-    The lettering grows with the image. An image too small for the smallest lettering is
-    magnified by a whole factor, or with ``enlarge=False`` keeps its size and cuts the text off.
+    The copy has the image's size. The lettering grows with the image, and whatever of the box
+    does not fit into a small one is cut off.
     """
-    return per_row("draw_caption", partial(_draw, enlarge=enlarge), IMAGE, image, caption)
+    return per_row("draw_caption", _draw, IMAGE, image, caption)
 
 
 def _png_chunk(kind: bytes, body: bytes) -> bytes:

@@ -30,7 +30,10 @@ class ExportedNetwork:
         storage.require(spark, path, "Exported network")
         if storage.file_size(spark, path) > MAX_MODEL_BYTES:
             raise ValueError(f"{path} is larger than {MAX_MODEL_BYTES} bytes.")
-        content = storage.read_bytes(spark, path)
+        return cls.of(spark, storage.read_bytes(spark, path))
+
+    @classmethod
+    def of(cls, spark: SparkSession, content: bytes) -> ExportedNetwork:
         return cls(hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content))
 
     def __call__(self, tensors: np.ndarray) -> np.ndarray:

@@ -182,7 +182,7 @@ def write_table(folder, name, rows, like):
 
 
 def write_awkward_project(folder, sample_project):
-    """The backbone, the deployed head and one JPEG are borrowed from ``sample_project``."""
+    """The networks, the deployed head and one JPEG are borrowed from ``sample_project``."""
     chance = random.Random(7)
     sample = {name: pq.read_table(table_path(sample_project, name)).to_pylist() for name in SCHEMAS}
     tables = {
@@ -197,6 +197,7 @@ def write_awkward_project(folder, sample_project):
         "class_names": [(0, "anger"), (1, "dégoût"), (2, "sad"), (4, "surprise")],
         "backbone_layers": [tuple(row.values()) for row in sample["backbone_layers"]],
         "head_checkpoints": _head_checkpoints(sample["head_checkpoints"]),
+        "exported_networks": [tuple(row.values()) for row in sample["exported_networks"]],
     }
     for name, rows in tables.items():
         write_table(folder, name, chance.sample(rows, len(rows)), sample_project)

@@ -7,6 +7,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import numpy as np
+import onnxruntime
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from mienframe.functions.images import to_rgb
 from mienframe.models.backbone import Backbone
 from mienframe.operators import metrics
 from mienframe.operators.scoring import extract_features
+from mienframe.plans.predict import predict_rows
 from mienframe.queries import runs, scores, scoring
-from mienframe.queries.project import deployed_network, face_images
+from mienframe.queries.project import deployed_model, deployed_network, face_images
 from tests.support import plain
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.pictures import read_picture
@@ -109,12 +111,34 @@ def test_annotate_images(spark, project, folder):
         assert row.caption == f"{plain.name_of(project, row.pred)} ({row.confidence:.0f}%)"
 
         _, copy = read_picture(Path(folder, "pictures", row.file_name).read_bytes())
-        growth = len(copy) // len(picture)
-        enlarged = picture.repeat(growth, axis=0).repeat(growth, axis=1)
-        assert_allclose(copy[:4], enlarged[:4], atol=3)
-        assert_allclose(copy[40:], enlarged[40:], atol=3)
+        assert copy.shape == picture.shape
+        assert_allclose(copy[:4], picture[:4], atol=3)
+        assert_allclose(copy[40:], picture[40:], atol=3)
         assert not copy[4:10, 4:50].any()
-        assert_array_equal(np.unique(copy[10:17, 10:50]), [0, 255])
+        if min(picture.shape[:2]) >= 17:
+            assert_array_equal(np.unique(copy[10:17, 10:50]), [0, 255])
+
+
+def test_every_preview_has_the_same_size(spark, awkward_project, tmp_path, folder):
+    (tmp_path / "test.csv").write_text("label,pixels\n2,1 2 3 4\n3,9\n")
+    model = deployed_model(awkward_project, class_names={2: "a", 3: "a very long name" * 3})
+    answers = predict_rows(spark, [0, 1], str(tmp_path / "test.csv"), model, previews=folder)
+    for row in answers.collect():
+        _, preview = read_picture(Path(folder, "pictures", row.file_name).read_bytes())
+        assert preview.shape[:2] == (224, 224)
+
+
+def test_a_full_size_exported_network_scores_every_image(spark, awkward_project):
+    (network,) = table_rows(awkward_project, "exported_networks")
+    assert len(network["content"]) > 44_000_000
+    rows = scoring.score_exported_network(spark, awkward_project).collect()
+    session = onnxruntime.InferenceSession(network["content"])
+    images = plain.face_images(awkward_project)
+    assert sorted(row.row_id for row in rows) == list(images)
+    for row in rows:
+        tensor = plain.eval_tensor(images[row.row_id]).astype(np.float32)
+        powers = np.exp(session.run(None, {"images": tensor[None]})[0][0].astype(float))
+        assert_allclose(row[4:], powers / powers.sum(), atol=1e-4)
 
 
 def test_confidence_quantiles_are_within_their_rank_error(spark, project):
