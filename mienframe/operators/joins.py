@@ -26,6 +26,10 @@ class Stored:
     n_rows: int
     n_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
 
 def _size(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes, uncompressed."""
@@ -61,7 +65,7 @@ def pin(table: DataFrame) -> DataFrame:
     if table.isLocal():
         return table
     stored = store(table)
-    if stored.n_rows > MAX_LOCAL_ROWS or stored.n_bytes > MAX_BROADCAST_BYTES:
+    if stored.n_rows > MAX_LOCAL_ROWS or not stored.fits_broadcast:
         return stored.rows
     return _local(stored.rows)
 
@@ -79,11 +83,22 @@ def lookup(
         if table.isLocal():
             return rows.join(F.broadcast(table), list(keys), how)
         table = store(table)
-    if table.n_bytes <= MAX_BROADCAST_BYTES:
+    if table.fits_broadcast:
         return rows.join(F.broadcast(table.rows), list(keys), how)
     return salted_join(rows, table.rows, keys, salt_by, how, counts)
 
 
+def fetch(rows: DataFrame, requests: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+    """For each light request, the heavy row with its key. The rows are shuffled at most once.
+
+    ``salt_by`` names a column that differs among the requests for one row.
+    """
+    stored = store(requests)
+    if stored.fits_broadcast:
+        return rows.join(F.broadcast(stored.rows), list(keys))
+    return salted_join(stored.rows, rows, keys, salt_by)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

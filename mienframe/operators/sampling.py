@@ -47,7 +47,7 @@ class BalancedSampler:
         ranked = number_at_random(rows, key, id_column, ["label"], "_rank")
         first = F.col("_rank") * F.col("_copies")
         self.pool = (
-            lookup(ranked, self._classes, ["label"], salt_by=id_column)
+            lookup(ranked, self._classes, ["label"], salt_by=id_column, counts="_size")
             .withColumn("_slot", F.explode(F.sequence(first, first + F.col("_copies") - 1)))
             .select(*rows.columns, "_slot")
             .repartition(self._tasks, "label", "_slot")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mienframe import storage
-from mienframe.defaults import CLASS_NAMES
+from mienframe.defaults import CLASS_NAMES, IMAGE_SIZE
 from mienframe.functions.captions import image_caption, row_caption
 from mienframe.functions.expressions import evaluate_once
 from mienframe.functions.images import thumbnail
@@ -17,32 +17,34 @@ from mienframe.functions.overlay import draw_caption, encode_png
 from mienframe.models.classifier import Network
 from mienframe.operators.batching import resolve_position
 from mienframe.operators.joins import lookup, salted_join
-from mienframe.operators.scoring import image_logits, predict, score_images
+from mienframe.operators.scoring import image_logits, predict
 from mienframe.operators.sizing import local_table
 from mienframe.operators.validation import is_usable
+from mienframe.sources import csv
 from mienframe.sources.checkpoints import SavedModel
-from mienframe.sources.csv import read_samples
 from mienframe.sources.files import file_stem, sharded_name, write_files
 from mienframe.sources.images import read_images
 
 
 def caption_pictures(
-    pictures: DataFrame, network: Network, names: Mapping[int, str] = CLASS_NAMES
+    pictures: DataFrame,
+    network: Network,
+    names: Mapping[int, str] = CLASS_NAMES,
+    image_size: int = IMAGE_SIZE,
 ) -> DataFrame:
-    """Add the prediction for each ``image``, and its ``caption``."""
-    predicted = predict(score_images(pictures, network), names).drop("logits")
+    """Add the prediction for each ``image``, and its ``caption``; nulls for a null image."""
+    logits = evaluate_once(image_logits("image", network, image_size))
+    predicted = predict(pictures.withColumn("logits", logits), names).drop("logits")
     return predicted.withColumn("caption", image_caption("pred_name", "confidence"))
 
 
 def _predict_files(spark: SparkSession, path: str, model: SavedModel, drawn: bool) -> DataFrame:
-    network = model.load(spark)
-
-    def answer(pictures: DataFrame) -> DataFrame:
-        captioned = caption_pictures(pictures, network, model.class_names)
-        return (captioned.withColumn("content", _annotated()) if drawn else captioned).drop("image")
-
+    network, pictures = model.load(spark), read_images(spark, path)
+    answers = caption_pictures(pictures, network, model.class_names, model.image_size)
+    if drawn:
+        answers = answers.withColumn("content", _annotated())
     status = F.when(F.col("image_format") == "unreadable", "unreadable").otherwise("ok")
-    return read_images(spark, path, answer).withColumn("status", status)
+    return answers.drop("image").withColumn("status", status)
 
 
 def predict_images(
@@ -76,7 +78,8 @@ def _write_pictures(files: DataFrame, stem: Column, output: str, index: str) ->
     name = F.when(F.isnotnull("content"), sharded_name(stem, "png"))
     described = files.withColumns({"file_name": name, "n_bytes": F.length("content")})
     write_files(described, f"{output}/pictures", index)
-    return files.sparkSession.read.schema(described.drop("content").schema).parquet(index)
+    reader = files.sparkSession.read.schema(described.drop("content").schema)
+    return reader.parquet(storage.literal(index))
 
 
 def annotate_pictures(captioned: DataFrame, output: str, id_column: str) -> DataFrame:
@@ -103,21 +106,23 @@ def predict_rows(
     known class or a valid image. Answers carry the CSV columns in ``keep``. With a folder for
     ``previews``, an enlarged and captioned picture of each record is written there.
 
-    A record is scored and drawn once, however many requests name it.
+    Only the requested records are decoded, scored and drawn, each once however often it is named.
     """
     network = model.load(spark)
-    samples = read_samples(spark, test_csv, keep)
+    records, n_records = csv.open_csv(spark, test_csv)
     if not isinstance(positions, DataFrame):
         positions = local_table(spark, enumerate(positions), "request_id bigint, row_index bigint")
-    position = resolve_position("row_index", samples.count()).alias("pos")
+    position = resolve_position("row_index", n_records).alias("pos")
     requests = positions.select("request_id", position).distinct()
 
     usable = is_usable(model.n_classes)
-    wanted = lookup(samples, requests.select("pos").distinct(), ["pos"], salt_by="pos")
+    asked = requests.groupBy(F.col("pos").alias("_order")).agg(F.count("*").alias("_requests"))
+    chosen = lookup(csv.bind_roles(records, keep), asked, ["_order"], salt_by="_order")
+    wanted = csv.as_samples(chosen, [*keep, "_requests"])
     masked = wanted.withColumns({name: F.when(usable, F.col(name)) for name in ("label", "image")})
-    scored = masked.withColumn("logits", evaluate_once(image_logits("image", network)))
+    logits = evaluate_once(image_logits("image", network, model.image_size))
     answers = (
-        predict(scored, model.class_names)
+        predict(masked.withColumn("logits", logits), model.class_names)
         .withColumn("true_name", class_name("label", model.class_names))
         .withColumn("caption", row_caption("true_name", "pred_name", "confidence"))
         .drop("logits")
@@ -125,8 +130,10 @@ def predict_rows(
     if previews:
         enlarged = answers.withColumn("image", thumbnail("image"))
         answers = annotate_pictures(enlarged, previews, "pos")
+    else:
+        answers = storage.materialize(answers.drop("image"))
     status = (
         F.when(F.isnull("pos"), "out_of_range").when(F.isnull("pred"), "bad_row").otherwise("ok")
     )
-    answered = salted_join(requests, answers.drop("image"), ["pos"], "request_id", how="left")
-    return answered.withColumn("status", status)
+    answered = salted_join(requests, answers, ["pos"], "request_id", "left", counts="_requests")
+    return answered.drop("_requests").withColumn("status", status)

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mienframe.defaults import BATCH_SIZE, IMAGE_SIZE, SEED, SPLITS
+from mienframe.defaults import BATCH_SIZE, IMAGE_SIZE, N_CLASSES, SEED, SPLITS
 from mienframe.functions.arrow import TENSOR_STACK, per_row
 from mienframe.functions.augmentation import augmented_view, draw_augmentation
 from mienframe.functions.expressions import whole_division
 from mienframe.functions.images import centre_view
 from mienframe.functions.kernels import normalize_all
 from mienframe.operators.classes import dataset_meta
+from mienframe.operators.joins import fetch
 from mienframe.operators.ranking import number_in_order
 from mienframe.operators.sampling import SAMPLERS
 from mienframe.operators.sizing import task_count
 from mienframe.operators.splitting import union_splits
+from mienframe.operators.validation import is_usable
+from mienframe.sources.csv import read_samples
+
+log = logging.getLogger(__name__)
 
 
 class PreparedSplits(NamedTuple):
@@ -70,6 +77,7 @@ def prepare_splits(
     """Batch tables of ``label`` and ``image``: train drawn and augmented, the others in id order.
 
     ``sampler`` is ``balanced`` or ``shuffle``. Each ``epoch`` has its own draws and augmentation.
+    Rows are ranked and drawn by their ids; the images join them only on the way to their batch.
     """
     given = {"train": train, "val": val} | ({} if test is None else {"test": test})
     labels = union_splits({name: rows.select("label") for name, rows in given.items()})
@@ -78,14 +86,69 @@ def prepare_splits(
     def batches(split: str) -> DataFrame:
         rows = given[split].select(F.col(id_column).alias("id"), "label", "image")
         if split == "train":
-            draws = SAMPLERS[sampler](rows, "id", seed).draw(epoch)
+            draws = SAMPLERS[sampler](rows.drop("image"), "id", seed).draw(epoch).drop("label")
             chosen = draw_augmentation("image", ["epoch", "draw_id"], seed)
-            numbered = draws.withColumn("augmentation", chosen).withColumnRenamed("draw_id", "pos")
+            drawn = fetch(rows, draws, ["id"], salt_by="draw_id")
+            numbered = drawn.withColumn("augmentation", chosen).withColumnRenamed("draw_id", "pos")
         else:
-            numbered = number_in_order(rows, "id")
+            numbered = fetch(rows, number_in_order(rows.select("id"), "id"), ["id"], salt_by="id")
         batched = numbered.withColumn("batch_id", whole_division("pos", batch_size))
         tasks = task_count(train.sparkSession, meta[f"{split}_len"])
         return _stack(batched.repartition(tasks, "batch_id"), image_size)
 
     tables = (batches(split) if split in given else None for split in SPLITS)
     return PreparedSplits(*tables, meta | {"image_size": image_size, "sampler": sampler})
+
+
+def count_classes(train: DataFrame) -> int:
+    """How many classes the training rows have. Their labels must run from 0 without a gap."""
+    n_classes, lowest, highest = train.agg(
+        F.count_distinct("label"), F.min("label"), F.max("label")
+    ).first()
+    if (lowest, highest) != (0, n_classes - 1):
+        raise ValueError(f"Cannot infer classes from {n_classes} labels in {lowest}..{highest}.")
+    return n_classes
+
+
+def _keep_usable(samples: DataFrame, path: str, n_classes: int, strict: bool) -> DataFrame:
+    usable = is_usable(n_classes)
+    n_bad, first = samples.where(~usable).agg(F.count("*"), F.min("pos")).first()
+    complaint = f"{path}: {n_bad} records lack a known class or a valid image, first record {first}"
+    if n_bad and strict:
+        raise ValueError(complaint)
+    if n_bad:
+        log.warning("%s; they are skipped", complaint)
+    return samples.where(usable)
+
+
+def read_usable(
+    spark: SparkSession,
+    paths: Sequence[str],
+    n_classes: int | None,
+    strict: bool = False,
+    keep: Sequence[str] = (),
+) -> tuple[list[DataFrame], int]:
+    """The usable samples of each CSV, and the class count; if that is None, the first CSV's."""
+    tables = [read_samples(spark, path, keep) for path in paths]
+    n_classes = n_classes or count_classes(tables[0])
+    return [_keep_usable(*pair, n_classes, strict) for pair in zip(tables, paths)], n_classes
+
+
+def prepare_csv_splits(
+    spark: SparkSession,
+    train_csv: str,
+    val_csv: str,
+    test_csv: str | None = None,
+    *,
+    n_classes: int | None = N_CLASSES,
+    strict: bool = False,
+    **options,
+) -> PreparedSplits:
+    """:func:`prepare_splits` straight from split CSV files. An id is a record's place in its file.
+
+    With ``n_classes=None``, the training file decides how many classes there are. Records without
+    a known class or a valid image are skipped, or with ``strict`` refused.
+    """
+    paths = [path for path in (train_csv, val_csv, test_csv) if path is not None]
+    tables, _ = read_usable(spark, paths, n_classes, strict)
+    return prepare_splits(*tables, id_column="pos", **options)

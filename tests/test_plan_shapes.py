@@ -1,16 +1,23 @@
 """Properties of the physical plans that decide whether a job holds up on large data."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from mienframe.functions import pixels
+from mienframe.functions.arrow import IMAGE, per_row
 from mienframe.operators import deliveries, splitting, validation
 from mienframe.operators.sampling import BalancedSampler
 from mienframe.operators.sizing import cached, spread
+from mienframe.plans.predict import predict_rows
+from mienframe.plans.prepare import prepare_splits
 from mienframe.queries import classes, images, runs, sampling, scores, scoring
-from mienframe.queries.project import faces
-from mienframe.sources.tables import read_table
+from mienframe.queries.project import deployed_model, faces
+from mienframe.sources import csv
+from mienframe.sources.tables import read_table, table_path
+from mienframe.storage import materialize
 from tests.support.compare import plan_of
 
 
@@ -31,6 +38,7 @@ def large_scans(configured):
     [
         images.eval_transform,
         images.train_transform,
+        images.center_crop,
         scoring.linear_head,
         sampling.approx_stratified_split,
         runs.best_epochs,
@@ -75,6 +83,35 @@ def test_delivered_files_are_parsed_and_decoded_once_without_a_shuffle(spark, sa
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
 
 
+def test_pictures_are_decoded_in_the_scan_of_their_table(spark, sample_project):
+    assert images.center_crop(spark, sample_project).inputFiles() == [
+        f"file://{table_path(sample_project, 'image_files')}"
+    ]
+
+
+def test_only_requested_records_are_decoded(spark, awkward_project, tmp_path, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def counting(text):
+        decoded.add(1)
+        return pixels.parse_values(text.encode())
+
+    monkeypatch.setattr(csv, "decode_pixels", partial(per_row, "counting", counting, IMAGE))
+    (tmp_path / "test.csv").write_text("label,pixels\n" + "1,1 2 3 4\n" * 500)
+    model = deployed_model(awkward_project)
+    answers = predict_rows(spark, [3, -1, 3, 500], str(tmp_path / "test.csv"), model)
+    assert answers.where("status = 'ok'").count() == 3
+    assert decoded.value == 2
+
+
+def test_train_images_are_shuffled_only_into_their_batches(spark):
+    image = pixels.decode_pixels(F.col("id").cast("string")).alias("image")
+    label = (F.col("id") % 3).alias("label")
+    rows = materialize(spark.range(99).select(F.col("id").alias("row_id"), label, image))
+    plan = plan_of(prepare_splits(rows, rows).train)
+    assert re.findall(r"(?<![A-Za-z])Exchange \w+\((\w+)", plan) == ["batch_id"]
+
+
 def test_top_rows_per_run_are_trimmed_before_the_shuffle(spark, sample_project):
     plan = plan_of(scores.worst_predictions(spark, sample_project))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -1,5 +1,7 @@
 """The building blocks that keep large groups out of single tasks."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -83,6 +85,44 @@ def test_a_middling_table_is_stored_and_still_broadcast(spark, skewed):
     assert joined.count() == skewed.dropna().count()
 
 
+def counted_range(spark, n_rows):
+    """Ids, and a counter of how many of them have been computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return spark.range(n_rows).mapInArrow(count, "id bigint"), computed
+
+
+def test_a_large_lookup_computes_each_side_once(spark, as_if_large):
+    (keys, keys_computed), (ids, rows_computed) = (counted_range(spark, 60_000) for _ in range(2))
+    table = keys.selectExpr("id AS group", "if(id = 0, 20000, 1) AS n")
+    rows = ids.selectExpr("id", "if(id % 3 = 0, 0, id) AS group")
+    with as_if_large():
+        assert largest_task(joins.lookup(rows, table, ["group"], "id", counts="n")) < 15_000
+    assert (keys_computed.value, rows_computed.value) == (60_000, 60_000)
+
+
+def test_a_table_is_measured_uncompressed(spark):
+    wide = spark.range(40).selectExpr("id", "array(named_struct('x', repeat('a', 2000000))) AS x")
+    stored = joins.store(wide)
+    assert (stored.n_rows, stored.fits_broadcast) == (40, False)
+    assert stored.n_bytes == pytest.approx(80_000_000, rel=0.01)
+
+
+def test_fetching_gives_the_same_rows_with_and_without_a_broadcast(spark, as_if_large):
+    rows = spark.range(50).selectExpr("id", "id * 2 AS value")
+    requests = spark.range(900).selectExpr("id AS request", "if(id % 3 = 0, 7, id % 60) AS id")
+    expected = set(rows.join(requests, "id").select("request", "value").collect())
+    for context in (nullcontext, as_if_large):
+        with context():
+            fetched = joins.fetch(rows, requests, ["id"], "request")
+            assert set(fetched.select("request", "value").collect()) == expected
+
+
 def test_a_block_releases_its_own_cache_but_not_the_callers(spark):
     with cached(spark.range(7)) as outer:
         with cached(spark.range(7)):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mienframe.defaults import SPLITS
 from mienframe.functions.pixels import decode_pixels
 from mienframe.operators.sampling import SAMPLERS, BalancedSampler, stratified_sample
-from mienframe.plans.prepare import prepare_splits
+from mienframe.plans.prepare import prepare_csv_splits, prepare_splits
 from mienframe.queries import sampling
 from mienframe.queries.project import labelled_faces
 from mienframe.storage import read_json
@@ -118,6 +118,20 @@ def test_prepare_splits(spark, project, folder):
                 assert (ids, row.rms) == (wanted, pytest.approx(math.sqrt(power)))
 
 
+def test_train_batches_from_csv_files_are_balanced_and_augmented(spark, tmp_path):
+    lines = [f"{label},0 80 160 240" for label in [0] * 594 + [1, 2, 3, 4, 5, 6]]
+    (tmp_path / "train.csv").write_text("\n".join(["label,pixels", *lines]))
+    (tmp_path / "val.csv").write_text("label,pixels\n6,1\n7,1\n0,x\n0,1")
+    paths = str(tmp_path / "train.csv"), str(tmp_path / "val.csv")
+    train, val, test, meta = prepare_csv_splits(spark, *paths, n_classes=None, image_size=4)
+    assert (meta["num_classes"], meta["train_len"], val.first().ids, test) == (7, 600, [0, 3], None)
+    batches = train.collect()
+    drawn = np.bincount([label for batch in batches for label in batch.labels])
+    assert len(drawn) == 7 and 55 < drawn.min() and drawn.max() < 120
+    tensors = np.concatenate([batch.tensors.data for batch in batches]).reshape(600, -1)
+    assert len(np.unique(tensors, axis=0)) > 590
+
+
 def test_batches_hold_full_tensors_in_order(spark):
     image = decode_pixels(F.format_string("%d 1 2 3", 20 * F.col("id"))).alias("image")
     rows = spark.range(10).select(F.col("id").alias("row_id"), F.lit(1).alias("label"), image)
