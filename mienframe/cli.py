@@ -10,7 +10,8 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from mienframe.defaults import CLASS_NAMES, SEED, SPLIT_SHARES
+from mienframe import storage
+from mienframe.defaults import CLASS_NAMES, IMAGE_SIZE, SEED, SPLIT_SHARES
 from mienframe.operators.sampling import SAMPLERS
 from mienframe.plans import evaluate, ingest, predict, split, train
 from mienframe.plans.runs import Settings
@@ -27,12 +28,13 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _model(options: argparse.Namespace) -> SavedModel:
     names = dict(enumerate(options.classes))
-    return SavedModel(options.checkpoint, options.backbone, options.name, names, len(names))
+    place = options.checkpoint, options.backbone, options.name
+    return SavedModel(*place, names, len(names), options.image_size)
 
 
 def _split(spark: SparkSession, options: argparse.Namespace) -> None:
     """Split a labelled CSV into stratified train, validation and test files."""
-    summary = split.split_dataset(
+    split.split_dataset(
         spark,
         options.input,
         options.output,
@@ -41,7 +43,7 @@ def _split(spark: SparkSession, options: argparse.Namespace) -> None:
         strict=options.strict,
         shuffle=options.shuffle,
     )
-    print(json.dumps(summary, indent=2, ensure_ascii=False))
+    print(storage.read_bytes(spark, f"{options.output}/summary.json").decode(), end="")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -64,7 +66,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         finetune=options.finetune,
         resumable=options.resumable,
         strict=options.strict,
-        n_classes=len(options.classes),
+        n_classes=None if options.infer_classes else len(options.classes),
     )
     run.stored_history().drop("head").show(len(run.history))
 
@@ -102,7 +104,7 @@ def _workflow(spark: SparkSession, options: argparse.Namespace) -> None:
     names = dict(enumerate(options.classes))
     paths = options.input, options.backbone, options.output
     Workflow(*paths, _settings(options), options.finetune, names, len(names)).run(spark)
-    spark.read.parquet(f"{options.output}/evaluate/metrics").show()
+    spark.read.parquet(storage.literal(f"{options.output}/evaluate/metrics")).show()
 
 
 def _add_network(parser: argparse.ArgumentParser, required: bool) -> None:
@@ -114,6 +116,7 @@ def _add_network(parser: argparse.ArgumentParser, required: bool) -> None:
 def _add_model(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="saved head, network or ONNX file")
     parser.add_argument("--name", help="which checkpoint, if the path holds several")
+    parser.add_argument("--image-size", type=int, default=IMAGE_SIZE, help="as in training")
     _add_network(parser, required=False)
 
 
@@ -124,6 +127,8 @@ def _add_training(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--stop-accuracy", type=float, help="stop at this validation percentage")
     parser.add_argument("--sampler", choices=list(SAMPLERS), help="default: %(default)s")
     parser.add_argument("--steps-per-epoch", type=int, help="default: %(default)s")
+    parser.add_argument("--batch-size", type=int, help="rows per step, instead of steps per epoch")
+    parser.add_argument("--image-size", type=int, help="side that the network sees: %(default)s")
     parser.add_argument("--rate", type=float, help="the head's learning rate; default: %(default)s")
     parser.add_argument("--backbone-rate", type=float, help="default: %(default)s")
     parser.add_argument("--decay", type=float, help="default: %(default)s")
@@ -155,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = job("train", _train, "train_csv", "val_csv", "output")
     _add_training(command)
+    command.add_argument("--infer-classes", action="store_true", help="count those of train_csv")
     command.add_argument("--resumable", action="store_true", help="go on from any stored state")
     command.add_argument("--strict", action="store_true", help="fail instead of skipping bad rows")
 

@@ -57,8 +57,9 @@ def evaluate_model(
         return attach_class_names(rows, model.class_names, true_name="label", pred_name="pred")
 
     records = with_labels(spread(read_labelled_csv(spark, test_csv), "_order"))
-    logits = evaluate_once(image_logits(decode_pixels("pixels"), network)).alias("logits")
-    graded = write(metrics.grade(records.select("_order", "label", logits)), "scores")
+    logits = evaluate_once(image_logits(decode_pixels("pixels"), network, model.image_size))
+    scored = records.select("_order", "label", logits.alias("logits"))
+    graded = write(metrics.grade(scored), "scores")
 
     cells = metrics.confusion_matrix(graded, n_classes=model.n_classes).select(
         "label", F.posexplode("counts").alias("pred", "n")

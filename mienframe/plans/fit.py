@@ -29,14 +29,15 @@ from mienframe.storage import materialize
 ABSENT_CLASS_BIAS = -1000.0
 
 
-def _schedule(labels: DataFrame, settings: Settings, id_column: str, name: str) -> DataFrame:
+def _schedule(labels: DataFrame, run: Run, id_column: str, name: str) -> DataFrame:
     """Per row, a map from each step of the whole run to how often that step draws the row.
 
     All epochs are drawn at once from ids and labels, so the features are not shuffled per epoch.
     """
+    settings = run.settings
     sampler = SAMPLERS[settings.sampler](labels, id_column, settings.seed)
-    within = step_of("draw_id", sampler.n_rows, settings.steps_per_epoch)
-    step = ((F.col("epoch") - 1) * settings.steps_per_epoch + within).alias("step")
+    within = run.divide_epoch(sampler.n_rows)
+    step = ((F.col("epoch") - 1) * run.steps_per_epoch + within).alias("step")
     counts = sampler.draw(1, settings.epochs).groupBy(id_column, step).count()
     entries = F.collect_list(F.struct("step", "count"))
     return counts.groupBy(id_column).agg(F.map_from_entries(entries).alias(name))
@@ -50,7 +51,7 @@ def _training_table(
     if schedules:
         labels = materialize(train.select(id_column, "label"))
         for run, name in schedules.items():
-            rows = rows.join(_schedule(labels, run.settings, id_column, name), id_column, "left")
+            rows = rows.join(_schedule(labels, run, id_column, name), id_column, "left")
     held_out = val.select("label", "features", F.lit(False).alias("is_train"))
     rows = rows.drop(id_column).unionByName(held_out, allowMissingColumns=True)
     if dict(rows.dtypes)["features"] == "array<float>":
@@ -72,7 +73,7 @@ def fit_heads(
     is_train, is_val = F.col("is_train"), ~F.col("is_train")
 
     def next_batch(run: Run) -> Column:
-        step = len(run.history) * run.settings.steps_per_epoch + run.step
+        step = len(run.history) * run.steps_per_epoch + run.step
         return F.try_element_at(schedules[run], F.lit(step)) if run in schedules else is_train
 
     with cached(rows):
@@ -189,7 +190,7 @@ def fit_balanced_head(
     head.bias[np.setdiff1d(range(n_classes), present)] = ABSENT_CLASS_BIAS
     if len(present) < 2:
         return head
-    examples = lookup(train, weights, ["label"], salt_by=id_column).select(
+    examples = lookup(train, weights, ["label"], salt_by=id_column, counts="n").select(
         (F.array_position(F.lit(present), F.col("label")) - 1).cast("double").alias("label"),
         array_to_vector(F.col("features")).alias("features"),
         "weight",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +12,13 @@ from mienframe.functions.images import eval_view
 from mienframe.models.backbone import Backbone
 from mienframe.models.classifier import Classifier, Network, count_outputs
 from mienframe.models.head import Head
-from mienframe.operators.batching import step_of
 from mienframe.operators.gradients import Probe, measure
 from mienframe.operators.sampling import SAMPLERS
 from mienframe.operators.scoring import view_features
 from mienframe.operators.sizing import cached, task_count
-from mienframe.operators.validation import is_usable
+from mienframe.plans.prepare import read_usable
 from mienframe.plans.runs import Run, Settings
 from mienframe.sources.checkpoints import load_backbone
-from mienframe.sources.csv import read_samples
-
-log = logging.getLogger(__name__)
 
 # With four large steps per epoch, a new head needs a higher rate than small batches would.
 IMAGE_SETTINGS = Settings(sampler="balanced", steps_per_epoch=4, rate=0.01)
@@ -52,7 +46,8 @@ def train_on_images(
         raise ValueError("Only a backbone given as a table of layers can be fine-tuned.")
     if settings.sampler not in SAMPLERS:
         raise ValueError(f"Training from images needs a sampler out of {list(SAMPLERS)}.")
-    head = Head.zeros(n_classes, count_outputs(backbone))
+    size = settings.image_size
+    head = Head.zeros(n_classes, count_outputs(backbone, size))
     model = Classifier(backbone, head) if finetune else head
     run = Run(train.sparkSession, output, model, settings, resumable)
     samples = train.select(id_column, "label", "image")
@@ -62,9 +57,9 @@ def train_on_images(
     if finetune:
         train_inputs, val_inputs = ["image", chosen.alias("augmentation")], ["image"]
     else:
-        train_inputs = [view_features(train_view("image", chosen), backbone).alias("features")]
-        val_inputs = [view_features(eval_view("image"), backbone).alias("features")]
-    step = step_of("draw_id", sampler.n_rows, settings.steps_per_epoch)
+        views = train_view("image", chosen, size), eval_view("image", size)
+        train_inputs, val_inputs = ([view_features(v, backbone).alias("features")] for v in views)
+    step = run.divide_epoch(sampler.n_rows)
     tasks = task_count(train.sparkSession, sampler.n_rows)
 
     with cached(sampler.pool), cached(val.select("label", *val_inputs)) as held_out:
@@ -75,22 +70,11 @@ def train_on_images(
             with cached(batches):
                 while not run.awaits_validation:
                     probe = Probe(run.model, F.col("step") == run.step, gradient=True)
-                    run.learn(*measure(batches, [probe]))
-            run.end_epoch(*measure(held_out, [Probe(run.model)]))
+                    run.learn(*measure(batches, [probe], size))
+            run.end_epoch(*measure(held_out, [Probe(run.model)], size))
     return run
 
 
-def _keep_usable(samples: DataFrame, path: str, n_classes: int, strict: bool) -> DataFrame:
-    usable = is_usable(n_classes)
-    n_bad, first = samples.where(~usable).agg(F.count("*"), F.min("pos")).first()
-    complaint = f"{path}: {n_bad} records lack a known class or a valid image, first record {first}"
-    if n_bad and strict:
-        raise ValueError(complaint)
-    if n_bad:
-        log.warning("%s; they are skipped", complaint)
-    return samples.where(usable)
-
-
 def train_classifier(
     spark: SparkSession,
     train_csv: str,
@@ -102,22 +86,20 @@ def train_classifier(
     finetune: bool = False,
     resumable: bool = False,
     strict: bool = False,
-    n_classes: int = N_CLASSES,
+    n_classes: int | None = N_CLASSES,
     id_column: str | None = None,
 ) -> Run:
     """Train from split CSV files, keeping the best checkpoint and the history in ``output``.
 
     Records without a known class or a valid image are skipped, or with ``strict`` refused.
     Draws go by a record's place in the files, or regardless of order by a unique ``id_column``.
+    With ``n_classes=None``, the training file decides how many classes there are.
     """
     storage.require(spark, train_csv, "Training CSV")
     storage.require(spark, val_csv, "Validation CSV")
     network = load_backbone(spark, backbone)
     keep = [id_column] if id_column else []
-    train, val = (
-        _keep_usable(read_samples(spark, path, keep), path, n_classes, strict)
-        for path in (train_csv, val_csv)
-    )
+    (train, val), n_classes = read_usable(spark, [train_csv, val_csv], n_classes, strict, keep)
     return train_on_images(
         train,
         val,

@@ -56,7 +56,7 @@ class Workflow:
             else:
                 stage(spark)
                 storage.write_bytes(spark, mark, b"")
-        return spark.read.parquet(f"{self.output}/predict")
+        return spark.read.parquet(storage.literal(f"{self.output}/predict"))
 
     def split(self, spark: SparkSession) -> None:
         folder, seed = f"{self.output}/split", self.settings.seed
@@ -94,7 +94,8 @@ class Workflow:
             F.col("split").alias("split"),
             decode_pixels(named(roles["pixels"])).alias("image"),
         )
-        scored = score_images(records, self._model(spark).load(spark))
+        model = self._model(spark)
+        scored = score_images(records, model.load(spark), image_size=model.image_size)
         answers = predict(scored, self.class_names).drop("image", "logits")
         storage.write_table(answers, f"{self.output}/predict")
 
@@ -106,7 +107,8 @@ class Workflow:
         if not storage.exists(spark, checkpoint):
             log.warning("No epoch got a validation row right; using the last model.")
             checkpoint = f"{self.output}/train/last.parquet"
-        return SavedModel(checkpoint, self.backbone, None, self.class_names, self.n_classes)
+        shape = self.n_classes, self.settings.image_size
+        return SavedModel(checkpoint, self.backbone, None, self.class_names, *shape)
 
     def _claim_output(self, spark: SparkSession) -> None:
         """Refuse to go on from stages that were run with other arguments."""

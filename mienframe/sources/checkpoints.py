@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mienframe import storage
-from mienframe.defaults import CLASS_NAMES, N_CLASSES
+from mienframe.defaults import CLASS_NAMES, IMAGE_SIZE, N_CLASSES
 from mienframe.functions.scores import all_finite
 from mienframe.models.backbone import Backbone, ConvLayer
 from mienframe.models.classifier import Classifier, Network, count_outputs
@@ -53,7 +53,7 @@ def save_checkpoints(checkpoints: DataFrame, store: str) -> None:
 def read_checkpoints(spark: SparkSession, path: str) -> DataFrame:
     """All the checkpoint rows at a path."""
     storage.require(spark, path, "Checkpoint")
-    return spark.read.schema(_CHECKPOINT).option("recursiveFileLookup", True).parquet(path)
+    return spark.read.schema(_CHECKPOINT).parquet(storage.literal(path), recursiveFileLookup=True)
 
 
 def save_model(spark: SparkSession, model: Head | Classifier, path: str, name: str) -> None:
@@ -87,7 +87,8 @@ def load_backbone(spark: SparkSession, path: str) -> Network:
     if _is_exported(path):
         return ExportedNetwork.load(spark, path)
     storage.require(spark, path, "Backbone")
-    return _backbone(collect_small(spark.read.schema(_LAYER).parquet(path), "layers", MAX_LAYERS))
+    layers = spark.read.schema(_LAYER).parquet(storage.literal(path))
+    return _backbone(collect_small(layers, "layers", MAX_LAYERS))
 
 
 def _load_row(spark: SparkSession, path: str, name: str | None, n_classes: int) -> Row:
@@ -132,7 +133,8 @@ class SavedModel:
     """Where a model that maps images to logits is stored, and what its classes are called.
 
     ``checkpoint`` is a whole network, saved here or exported to ONNX, or a head that sits on the
-    network at ``backbone``. ``name`` picks one of several checkpoints.
+    network at ``backbone``. ``name`` picks one of several checkpoints. ``image_size`` is the side
+    of the square that the model was trained to see.
     """
 
     checkpoint: str
@@ -140,12 +142,13 @@ class SavedModel:
     name: str | None = None
     class_names: Mapping[int, str] = field(default_factory=CLASS_NAMES.copy)
     n_classes: int = N_CLASSES
+    image_size: int = IMAGE_SIZE
 
     def load(self, spark: SparkSession) -> Network:
         """The model, or an error if a part is missing or the parts do not fit together."""
         if _is_exported(self.checkpoint):
             network = ExportedNetwork.load(spark, self.checkpoint)
-            if count_outputs(network) != self.n_classes:
+            if count_outputs(network, self.image_size) != self.n_classes:
                 raise ValueError(f"{self.checkpoint} does not have {self.n_classes} classes.")
             return network
         checkpoint = _load_row(spark, self.checkpoint, self.name, self.n_classes)
@@ -155,4 +158,4 @@ class SavedModel:
             backbone = load_backbone(spark, self.backbone)
         else:
             raise ValueError(f"{self.checkpoint} is only a head; give the backbone under it.")
-        return Classifier(backbone, _head(checkpoint, count_outputs(backbone)))
+        return Classifier(backbone, _head(checkpoint, count_outputs(backbone, self.image_size)))
