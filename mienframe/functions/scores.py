@@ -80,3 +80,13 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def mean_of(total: ColumnOrName, count: ColumnOrName) -> Column:
     """``total / count``, and 0 of nothing."""
     return F.coalesce(total, F.lit(0.0)) / F.greatest(count, F.lit(1))
+
+
+def linear_logits(head: ColumnOrName, features: ColumnOrName) -> Column:
+    """The logits of a head that is itself a column: per class, its weights and then its bias."""
+
+    def logit(parameters: Column) -> Column:
+        terms = F.zip_with(parameters, features, lambda weight, x: weight * F.coalesce(x, F.lit(1)))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    return F.transform(head, logit)
