@@ -41,6 +41,10 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_project(pytestconfig):
     """A project folder with enough rows to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder that holds the sample projects.", pytrace=False
+        )
     return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("sample", "sf0.01"))
 
 
