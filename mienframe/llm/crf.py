@@ -8,7 +8,9 @@ other entries fold into the bias.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -71,19 +73,44 @@ def forward_backward(
 class Chains:
     """Token sequences, stored by token type.
 
-    Token i has the hashed features ``features[:, types[i]]``, each below ``2**FEATURE_BITS``.
+    Token i has the hashed features ``features[:, types[i]]``, each below ``2**FEATURE_BITS``. The
+    first of them counts for the token after it, the second for the token before, and the others
+    for itself.
     """
 
     features: np.ndarray
     types: np.ndarray
     follows: np.ndarray
 
-    def passes(self) -> list[slice]:
+    @cached_property
+    def _passes(self) -> list[slice]:
         """Slices of whole chains that are small enough to stay in the processor's cache."""
         bounds = np.append(np.flatnonzero(~self.follows), len(self.follows))
         parts = batches(np.diff(bounds), _TOKENS_PER_PASS)
         return [slice(bounds[part.start], bounds[part.stop]) for part in parts]
 
+    def infer(self, weights: np.ndarray, bias: float, coupling: float) -> tuple[np.ndarray, float]:
+        """Each token's probability of being inside, and the expected number of inside pairs."""
+        for_next, for_previous, *own = (weights[row] for row in self.features)
+        own, inside, pairs = sum(own) + bias, np.zeros(len(self.types)), 0.0
+        for part in self._passes:
+            types, follows = self.types[part], self.follows[part]
+            scores = own[types]
+            scores[1:] += for_next[types[:-1]] * follows[1:]
+            scores[:-1] += for_previous[types[1:]] * follows[1:]
+            inside[part], both = forward_backward(scores, follows, coupling)
+            pairs += both.sum()
+        return inside, pairs
+
+    def by_feature(self, per_token: np.ndarray, n_features: int) -> np.ndarray:
+        """Sum a number over the tokens that each feature counts for."""
+        linked, n_types = self.follows[1:], self.features.shape[1]
+        own = np.bincount(self.types, per_token, n_types)
+        of_next = np.bincount(self.types[:-1], per_token[1:] * linked, n_types)
+        of_previous = np.bincount(self.types[1:], per_token[:-1] * linked, n_types)
+        per_type = zip(self.features, chain([of_next, of_previous], repeat(own)))
+        return sum(np.bincount(row, sums, n_features) for row, sums in per_type)
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -93,30 +120,23 @@ class ChainCrf:
 
     def marginals(self, chains: Chains) -> np.ndarray:
         """Each token's probability of being inside a span, given its whole chain."""
-        scores = self.weights[chains.features].sum(axis=0) + self.bias
-        inside = np.zeros(len(chains.types))
-        for part in chains.passes():
-            types, follows = chains.types[part], chains.follows[part]
-            inside[part] = forward_backward(scores[types], follows, self.coupling)[0]
-        return inside
+        return chains.infer(self.weights, self.bias, self.coupling)[0]
 
     @classmethod
-    def fit(cls, chains: Chains, tags: np.ndarray, ridge: float = 0.05, steps: int = 30) -> ChainCrf:
+    def fit(
+        cls, chains: Chains, tags: np.ndarray, ridge: float = 0.05, steps: int = 30
+    ) -> ChainCrf:
         """Maximize the conditional likelihood of boolean ``tags``, with a penalty on weights."""
         used, features = np.unique(chains.features, return_inverse=True)
-        n_types, passes = features.shape[1], chains.passes()
+        compact = replace(chains, features=features)
         tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & chains.follows[1:])
 
-        def gradient(parameters):
-            scores = parameters[features].sum(axis=0) + parameters[-2]
-            excess, pairs = np.zeros(n_types), 0.0
-            for part in passes:
-                types = chains.types[part]
-                inside, both = forward_backward(scores[types], chains.follows[part], parameters[-1])
-                excess += np.bincount(types, inside - tags[part], n_types)
-                pairs += both.sum()
-            by_feature = sum(np.bincount(row, excess, len(used)) for row in features)
-            return np.append(by_feature, [excess.sum(), pairs - tagged_pairs]) + ridge * parameters
+        def gradient(parameters: np.ndarray) -> np.ndarray:
+            inside, pairs = compact.infer(parameters, *parameters[-2:])
+            excess = inside - tags
+            of_weights = compact.by_feature(excess, len(used)) + ridge * parameters[:-2]
+            of_coupling = pairs - tagged_pairs + ridge * parameters[-1]
+            return np.append(of_weights, [excess.sum(), of_coupling])
 
         parameters = minimize(gradient, len(used) + 2, steps)
         weights = np.zeros(1 << FEATURE_BITS, np.float32)

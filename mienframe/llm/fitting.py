@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mienframe.operators.sizing import local_table
@@ -22,12 +22,17 @@ class Sample:
     weights: np.ndarray
 
 
+def key_and_size(text: str) -> tuple[Column, Column]:
+    """What :func:`draw_sample` needs to know of a text to choose it."""
+    return F.xxhash64(text).alias("key"), F.octet_length(text).alias("n_bytes")
+
+
 def draw_sample(labelled: DataFrame, texts: DataFrame, max_rows: int, max_bytes: int) -> Sample:
     """A repeatable sample of distinct, whole texts, within both bounds.
 
-    ``labelled`` has a text's ``key`` (its ``xxhash64``), ``n_bytes`` and ``target``; ``texts``
-    has the column ``text``. Targets below 0.5 and the others each get half of both bounds. Copies
-    count once, with their mean target. Only the chosen texts are ever moved.
+    ``labelled`` has each text's :func:`key_and_size` and ``target``; ``texts`` has the column
+    ``text``. Targets below 0.5 and the others each get half of both bounds. Copies count once,
+    with their mean target. Only the chosen texts are ever moved.
     """
     distinct = materialize(
         labelled.dropna().groupBy("key", "n_bytes").agg(F.avg("target").alias("target"))
@@ -45,7 +50,7 @@ def draw_sample(labelled: DataFrame, texts: DataFrame, max_rows: int, max_bytes:
         return Sample([], np.zeros(0), np.zeros(0))
 
     keys = local_table(texts.sparkSession, zip(chosen), "key bigint")
-    found = texts.select(F.xxhash64("text").alias("key"), "text").join(F.broadcast(keys), "key")
+    found = texts.select(*key_and_size("text"), "text").join(F.broadcast(keys), "key")
     rows = sorted(found.distinct().collect())
     targets, weights = np.array([chosen[row.key] for row in rows]).T
     return Sample([row.text for row in rows], targets, weights / weights.mean())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mienframe.functions.expressions import ColumnOrName
 from mienframe.llm.arrays import bounds_of, combine, lists, slots, structs
 from mienframe.llm.crf import FEATURE_BITS, ChainCrf, Chains
-from mienframe.llm.fitting import draw_sample, fit_logistic, sigmoid
+from mienframe.llm.fitting import draw_sample, fit_logistic, key_and_size, sigmoid
 from mienframe.llm.texts import Words, in_chunks, map_texts, or_empty
 
 VERDICT = """struct<score: double, toxic_words: double,
@@ -25,12 +25,14 @@ _SUFFIXES = (4,)
 # A cue is at least this many times as frequent in toxic documents as in clean ones.
 _MIN_CUE_RATIO = 12
 _MAX_CUES_PER_TEXT = 3
+# Smaller probabilities count as 0, or they would add up to insults in any text that is long enough.
+_NOISE = 0.05
 
 
 def _spelling(words: Words, which: np.ndarray) -> np.ndarray:
-    """Per chosen word, a column of hashes: of itself, of its prefixes and of its suffixes."""
+    """Per chosen word, a column of hashes: for its two neighbours, then of itself and its ends."""
     start, end = words.start[which], words.end[which]
-    spans = [(start, end)]
+    spans = [(start, end)] * 3
     spans += [(start, np.minimum(start + length, end)) for length in _PREFIXES]
     spans += [(np.maximum(end - length, start), end) for length in _SUFFIXES]
     return np.stack([combine(words.hash_spans(*span), role) for role, span in enumerate(spans)])
@@ -39,7 +41,9 @@ def _spelling(words: Words, which: np.ndarray) -> np.ndarray:
 def _summary(marginals: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the expected number of toxic words and the features of its score."""
     counts, expected = np.diff(bounds), np.zeros(len(bounds) - 1)
-    expected[counts > 0] = np.add.reduceat(marginals, bounds[:-1][counts > 0])
+    expected[counts > 0] = np.add.reduceat(
+        marginals * (marginals > _NOISE), bounds[:-1][counts > 0]
+    )
     percent = 100 * expected / np.maximum(counts, 1)
     return expected, np.log1p(np.column_stack([expected, percent]))
 
@@ -103,7 +107,9 @@ class _Corpus:
         features = slots(self.spelling, FEATURE_BITS)
         self.chains = Chains(features, np.concatenate(types), np.concatenate(follows))
 
-    def fit(self, tags: np.ndarray, toxic: np.ndarray, weights: np.ndarray | float) -> ToxicityModel:
+    def fit(
+        self, tags: np.ndarray, toxic: np.ndarray, weights: np.ndarray | float
+    ) -> ToxicityModel:
         tagger = ChainCrf.fit(self.chains, tags)
         summary = _summary(tagger.marginals(self.chains), self.bounds)[1]
         slopes, intercept = fit_logistic(summary, toxic, weights)
@@ -116,7 +122,7 @@ class _Corpus:
         A cue is a word or prefix that is much more frequent in toxic documents, by a likelihood
         ratio that no cue should reach by chance. Words with a cue in toxic documents get the tag.
         """
-        names, cues = np.unique(self.spelling[: 1 + len(_PREFIXES)], return_inverse=True)
+        names, cues = np.unique(self.spelling[2 : -len(_SUFFIXES)], return_inverse=True)
         seen = np.zeros((2, len(names)))
         for label, (start, end) in zip(toxic.astype(int), pairwise(self.bounds), strict=True):
             found, times = np.unique(cues[:, self.chains.types[start:end]], return_counts=True)
@@ -151,9 +157,9 @@ def fit_from_documents(
     and copies count once. Without both classes, the model finds nothing toxic.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
-    keys = texts.select("doc_id", F.xxhash64("text").alias("key"), F.octet_length("text").alias("n_bytes"))
-    targets = labels.select("doc_id", F.col("toxic").cast("double").alias("target"))
-    sample = draw_sample(keys.distinct().join(targets.distinct(), "doc_id"), texts, max_rows, max_bytes)
+    keys = texts.select("doc_id", *key_and_size("text")).distinct()
+    targets = labels.select("doc_id", F.col("toxic").cast("double").alias("target")).distinct()
+    sample = draw_sample(keys.join(targets, "doc_id"), texts, max_rows, max_bytes)
     original = _is_original(sample.texts)
     corpus, toxic = _Corpus(list(compress(sample.texts, original))), sample.targets[original] >= 0.5
     return corpus.fit(corpus.cue_tags(toxic), toxic, sample.weights[original])

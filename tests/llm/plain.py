@@ -17,7 +17,9 @@ def prose(seed, n_words):
     """Sentences of invented words."""
     chance, words = random.Random(seed), []
     for _ in range(n_words):
-        syllables = chance.choices("ba de fi go lu ma ne pi ro su ta ve".split(), k=chance.randint(1, 4))
+        syllables = chance.choices(
+            "ba de fi go lu ma ne pi ro su ta ve".split(), k=chance.randint(1, 4)
+        )
         word = "".join(syllables) + chance.choices(["", ",", "."], [85, 7, 8])[0]
         words.append(word.capitalize() if not words or words[-1].endswith(".") else word)
     return " ".join(words)
@@ -29,7 +31,9 @@ def words(text):
 
 def shingles(text, width=5):
     found = words(text)
-    return Counter(tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, bool(found))))
+    return Counter(
+        tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, bool(found)))
+    )
 
 
 def components(nodes, links):
@@ -58,7 +62,9 @@ def duplicate_classes(texts):
         for a, b in combinations(keys, 2):
             shared[a, b] += min(bags[a][shingle], bags[b][shingle])
     sizes = {key: bag.total() for key, bag in bags.items()}
-    return components(texts, [(a, b) for (a, b), n in shared.items() if 9 * n >= 4 * (sizes[a] + sizes[b])])
+    return components(
+        texts, [(a, b) for (a, b), n in shared.items() if 9 * n >= 4 * (sizes[a] + sizes[b])]
+    )
 
 
 def _passes(kind, value):
