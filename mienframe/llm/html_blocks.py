@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -35,7 +35,9 @@ _CLOSED_BY_THE_NEXT = frozenset("a dd dt li td th tr".split())
 # Tags, roles, and words in a class or id that mark the article, or what surrounds it. Whatever
 # lies in a fence stays outside the article, even if it calls itself one.
 _CONTENT = frozenset("article main content entry post story".split())
-_FENCES = frozenset("nav aside footer navigation complementary contentinfo comment comments".split())
+_FENCES = frozenset(
+    "nav aside footer navigation complementary contentinfo comment comments".split()
+)
 _FURNITURE = _FENCES | frozenset(
     "header form menu dialog banner masthead navbar breadcrumb breadcrumbs pagination sidebar "
     "widget related share social ad ads advert advertisement sponsor sponsored promo notice alert "
@@ -45,6 +47,15 @@ _FURNITURE = _FENCES | frozenset(
 _QUALIFIERS = frozenset("has with no tag category".split())
 
 
+def _hints(attributes: dict[str, str | None]) -> Iterator[str]:
+    """The words in an element's classes, id and role."""
+    for attribute in attributes.keys() & {"class", "id", "role"}:
+        for name in (attributes[attribute] or "").split():
+            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+            if words.isdisjoint(_QUALIFIERS):
+                yield from words
+
+
 class _Context(NamedTuple):
     """What an open element and its ancestors say about the text inside."""
 
@@ -56,11 +67,7 @@ class _Context(NamedTuple):
     unread: bool = False
 
     def enter(self, tag: str, attributes: dict[str, str | None]) -> _Context:
-        names = {tag}
-        for attribute in ("class", "id", "role") if attributes and tag not in ("html", "body") else ():
-            for name in (attributes.get(attribute) or "").split():
-                words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-                names |= set() if words & _QUALIFIERS else words
+        names = {tag} if tag in ("html", "body") else {tag, *_hints(attributes)}
         is_furniture = not names.isdisjoint(_FURNITURE)
         style = (attributes.get("style") or "").replace(" ", "")
         return _Context(
@@ -136,7 +143,7 @@ def _parts(tag: str) -> bool:
 
 def _flatten(html: str) -> list[tuple]:
     flattener = _Flattener()
-    flattener.feed(html.removeprefix("﻿"))
+    flattener.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     flattener.close()
     return flattener.blocks
 

@@ -7,7 +7,7 @@ and bare ``div`` elements, where only word counts and link densities tell the ar
 from __future__ import annotations
 
 import random
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,7 @@ class _Page:
         self._chance, self._serial = chance, count()
         self._marks_furniture = chance.random() < 0.75
         self._marks_article = self._marks_furniture and chance.random() < 0.7
+        self._clutter = chance.choice([0.1, 0.5, 0.7, 0.9])
         self.main_blocks = []
 
     def _words(self, fewest: int, most: int) -> str:
@@ -48,7 +49,7 @@ class _Page:
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
     def _maybe(self, name: str, inner: str) -> str:
-        return self._part(name, inner) if self._chance.random() < 0.6 else ""
+        return self._part(name, inner) if self._chance.random() < self._clutter else ""
 
     def _aside(self, name: str) -> str:
         """Furniture made of plain text. Only its markup can give a long one away."""
@@ -63,11 +64,14 @@ class _Page:
     def _article(self) -> str:
         shapes = [("p", 17, 150), ("p", 17, 60), ("p", 17, 80, 0.25), ("p", 1, 16), ("h2", 1, 8)]
         if self._marks_article:
-            shapes += [("p", 1, 4), ("li", 2, 12, 0.5)]
-        body = self._chance.choices(shapes, k=self._chance.randint(0, 8))
+            shapes += [("p", 1, 2), ("li", 2, 12, 0.5)]
+        # Some articles have blocks of one kind only, like a poem or a list.
+        kinds = self._chance.sample(shapes, self._chance.randint(1, len(shapes)))
+        body = self._chance.choices(kinds, k=self._chance.randint(1, 8))
         if not self._marks_furniture:
-            body = [shapes[0], *body, shapes[1]]
-        blocks = [self._main("h1", 1, 14), *(self._main(*shape) for shape in body)]
+            body = [shapes[0], *chain.from_iterable((shape, shapes[1]) for shape in body[3:])]
+        title = [("h1", 1, 14)] if self._chance.random() < 0.7 else []
+        blocks = [self._main(*shape) for shape in title + body]
         if self._marks_furniture:
             blocks.insert(self._chance.randint(1, len(blocks)), self._aside("advert"))
         related = f"<ul>{self._links(8)}</ul>" if self._chance.random() < 0.3 else ""
@@ -91,7 +95,7 @@ class _Page:
         return f"<html><body>{''.join(parts)}</body></html>"
 
 
-def made_up_pages(spark: SparkSession, n_pages: int = 300, seed: int = 0) -> DataFrame:
+def made_up_pages(spark: SparkSession, n_pages: int = 500, seed: int = 0) -> DataFrame:
     """Pages as ``html``, with the texts of their articles' blocks as ``main_blocks``."""
     chance = random.Random(seed)
     pages = [(page.html(), page.main_blocks) for page in (_Page(chance) for _ in range(n_pages))]

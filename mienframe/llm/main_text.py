@@ -1,4 +1,4 @@
-"""Extracting the article from a web page, by a decision tree over its blocks and their neighbours."""
+"""Extracting the article from a web page, by a decision tree over its text blocks."""
 
 from __future__ import annotations
 
@@ -60,5 +60,6 @@ def main_text(html: ColumnOrName, tree: trees.Tree) -> Column:
 
     A null page is empty. Nothing is cut, however long the page.
     """
-    kept = F.filter(described_blocks(html), lambda block: trees.as_expression(tree, block.features) >= 0.5)
+    blocks = described_blocks(html)
+    kept = F.filter(blocks, lambda block: trees.as_expression(tree, block.features) >= 0.5)
     return F.array_join(kept["text"], " ")
