@@ -25,7 +25,7 @@ def best_fit(sizes: Iterable[int], capacity: int) -> Bins:
             bins.append(target)
         target.append(size)
         by_room[room - size].append(target)
-        rooms |= 1 << room - size
+        rooms |= 1 << (room - size)
     return bins
 
 
@@ -53,7 +53,7 @@ class _Stock:
 
     def largest(self, at_most: int) -> int:
         """The largest size up to ``at_most``, or -1."""
-        return (self.present & (2 << at_most) - 1).bit_length() - 1
+        return (self.present & ((2 << at_most) - 1)).bit_length() - 1
 
     def sums_below(self, room: int) -> tuple[dict[int, int], int]:
         """For each size, the sums that smaller items can make; and the sums that all can."""
@@ -88,7 +88,7 @@ class _Stock:
             return
         below, reachable = self.sums_below(room)
         for waste in range(min(max_waste, room) + 1):
-            pending = [(room - waste, room, {})] if reachable >> room - waste & 1 else []
+            pending = [(room - waste, room, {})] if (reachable >> (room - waste)) & 1 else []
             while pending and self.steps > 0:
                 self.steps -= 1
                 missing, limit, chosen = pending.pop()
@@ -97,7 +97,7 @@ class _Stock:
                         yield list(Counter(chosen).elements())
                 elif (size := self.largest(min(missing, limit))) > 0:
                     for count in range(min(self.counts[size], missing // size) + 1):
-                        if below[size] >> missing - count * size & 1:
+                        if (below[size] >> (missing - count * size)) & 1:
                             more = chosen | {size: count} if count else chosen
                             pending.append((missing - count * size, size - 1, more))
 

@@ -35,6 +35,6 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         around = edges.select(F.col(centre).alias("node"), F.col(other).alias("neighbour"))
         joined = lookup(around, inner, ["node"], "neighbour", "left", counts="n")
-        target = F.when(F.col("neighbour") != F.col("lowest"), F.col("lowest")).otherwise(F.col("node"))
+        target = F.coalesce(F.nullif("lowest", "neighbour"), "node")
         moved = joined.select(F.greatest("neighbour", target), F.least("neighbour", target))
         edges = materialize(moved.toDF("high", "low").distinct())

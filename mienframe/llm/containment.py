@@ -16,7 +16,9 @@ def needed_overlap(n_tokens: int, threshold: float) -> int:
     return max(math.ceil(threshold * n_tokens - 1e-9), 1)
 
 
-def containment_join(blocks: DataFrame, templates: Sequence[set[int]], threshold: float) -> DataFrame:
+def containment_join(
+    blocks: DataFrame, templates: Sequence[set[int]], threshold: float
+) -> DataFrame:
     """Every pair of a block and a template of whose tokens the block has at least ``threshold``.
 
     ``blocks`` has a ``block`` of any type and its distinct ``tokens``, numbered from 0, of those
@@ -52,5 +54,6 @@ def containment_join(blocks: DataFrame, templates: Sequence[set[int]], threshold
         .withColumn("shared", F.array_intersect("ranks", "wanted"))
         # A pair meets at each prefix token that it shares, and counts at the first.
         .where((F.size("shared") >= F.col("needed")) & (F.get("shared", 0) == F.col("rank")))
-        .select("block", "template", "shared", (F.size("shared") / F.size("wanted")).alias("containment"))
+        .withColumn("containment", F.size("shared") / F.size("wanted"))
+        .select("block", "template", "shared", "containment")
     )

@@ -61,8 +61,8 @@ class _Normalized:
     def offsets(self, positions: np.ndarray) -> np.ndarray:
         """Where these characters stand in their own texts. A space counts to the word before."""
         words, word = self._words, np.searchsorted(self._word_starts, positions, side="right") - 1
-        at = np.minimum(words.start[word] + positions - self._word_starts[word], words.end[word] - 1)
-        return at - words.origin[words.owner[word]]
+        at = words.start[word] + positions - self._word_starts[word]
+        return np.minimum(at, words.end[word] - 1) - words.origin[words.owner[word]]
 
 
 class _Finder:
@@ -71,25 +71,31 @@ class _Finder:
     def __init__(self, items: Sequence[Row], matching: Matching):
         texts, size = _Normalized([item.text for item in items]), matching.passage_chars
         lengths = np.diff(texts.bounds) - 1
-        surplus = np.maximum(lengths - size, 0)
-        n_passages = (lengths >= matching.min_chars) * (1 - -surplus // (size // 2))
+        surplus, step = np.maximum(lengths - size, 0), size // 2
+        n_passages = np.where(lengths < matching.min_chars, 0, 1 + (surplus + step - 1) // step)
         item = owners_of(n_passages)
-        starts = texts.bounds[item] + np.minimum(ranges(0, n_passages) * (size // 2), surplus[item])
+        starts = texts.bounds[item] + np.minimum(ranges(0, n_passages) * step, surplus[item])
         self._item, self._item_ids = item, pa.array([row.item_id for row in items], pa.int64())
         self._index = QGramIndex(
-            texts.characters, starts, np.minimum(lengths[item], size), matching.q, matching.error_rate
+            texts.characters,
+            starts,
+            np.minimum(lengths[item], size),
+            matching.q,
+            matching.error_rate,
         )
 
     def __call__(self, texts: Sequence[str]) -> pa.Array:
         normalized = _Normalized(texts)
-        owner, passage, edits, start, end = self._index.search(normalized.characters, normalized.bounds).T
+        matches = self._index.search(normalized.characters, normalized.bounds)
+        owner, passage, edits, start, end = matches.T
         # Overlapping passages of one item are one leak. Shifting keeps the items apart.
         item = self._item[passage]
         shift = item * (len(normalized.characters) + 1)
         order = np.argsort(start + shift)
         covered = np.maximum.accumulate((end + shift)[order])
         first = np.flatnonzero((start + shift)[order] >= np.append(0, covered)[:-1])
-        end, edits = np.maximum.reduceat(end[order], first), np.minimum.reduceat(edits[order], first)
+        end = np.maximum.reduceat(end[order], first)
+        edits = np.minimum.reduceat(edits[order], first)
         owner, item, start = owner[order][first], item[order][first], start[order][first]
 
         leaks = structs(

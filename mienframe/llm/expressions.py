@@ -18,14 +18,15 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def reach_back(items: Column, distance: Column) -> Column:
-        return F.transform(
-            items,
-            lambda item, i: F.when(i < distance, item).otherwise(combine(items[i - distance], item)),
-        )
+        def extended(item: Column, i: Column) -> Column:
+            return F.when(i < distance, item).otherwise(combine(items[i - distance], item))
+
+        return F.transform(items, extended)
 
     def scan(items: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
-        return F.aggregate(F.transform(levels, lambda k: F.pow(2, k).cast("int")), items, reach_back)
+        distances = F.transform(levels, lambda level: F.pow(2, level).cast("int"))
+        return F.aggregate(distances, items, reach_back)
 
     return let(values, scan)
 
@@ -48,7 +49,7 @@ def sliding(values: Column, width: int, join: Callable[[Column, Column, int], Co
             return extend(runs(items, size - 1), items, size - 1, 1)
         return let(runs(items, size // 2), lambda half: extend(half, half, size // 2, size // 2))
 
-    return let(
-        values,
-        lambda items: F.slice(runs(items, width), 1, F.greatest(F.size(items) - width + 1, F.lit(1))),
-    )
+    def whole_runs(items: Column) -> Column:
+        return F.slice(runs(items, width), 1, F.greatest(F.size(items) - width + 1, F.lit(1)))
+
+    return let(values, whole_runs)

@@ -1,4 +1,4 @@
-"""Scanning documents for licence notices: by exact phrases, and by sentences that fit a template."""
+"""Scanning documents for licence notices, by exact phrases and by sentence templates."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ TEMPLATES = (
     ("agpl", "under the terms of the GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved."),
     ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements."),
+    ("apache", "Licensed to the Apache Software Foundation (ASF) under one or more contributor"),
     ("apache", "SPDX-License-Identifier: Apache-2.0"),
     (
         "bsd",
@@ -78,7 +78,7 @@ def _block_starts(words: Words) -> np.ndarray:
     """The first word of each block. A line goes on with the block unless a sentence has ended."""
     breaks = np.flatnonzero(words.raw == ord("\n"))
     next_word, n_breaks = np.unique(np.searchsorted(words.start, breaks), return_counts=True)
-    stops = np.flatnonzero((words.raw == ord(".")) | (words.raw == ord("!")) | (words.raw == ord("?")))
+    stops = np.flatnonzero(np.isin(words.raw, list(b".!?"), kind="sort"))
     ended = np.zeros(len(words.start) + 1, bool)
     ended[np.searchsorted(words.start, stops)] = ended[words.bounds] = True
     return next_word[(n_breaks > 1) | ended[next_word]]
@@ -99,7 +99,9 @@ class _Reader:
         words = Words(texts, ascii_folding)
         keys = _keys(words)
         return structs(
-            n_words=words.counts, phrases=self._places(words, keys), blocks=self._blocks(words, keys)
+            n_words=words.counts,
+            phrases=self._places(words, keys),
+            blocks=self._blocks(words, keys),
         )
 
     def _places(self, words: Words, keys: np.ndarray) -> pa.Array:
@@ -164,7 +166,7 @@ def scan_licenses(
     - ``labels``: those of both lists, distinct and sorted.
     - ``score``: the largest containment, or 0 without a notice.
 
-    A null text has no words. Each row is judged by its own text, even if its id is null or repeated.
+    A null text has no words. Each row is judged by its own text, whatever its id.
     """
     reader = _Reader(templates, phrases)
     reading = map_texts(reader, _READING, "text").alias("reading")

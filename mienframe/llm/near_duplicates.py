@@ -56,7 +56,8 @@ class Likeness:
         for start, end in pairwise(bounds.tolist()):
             shingles[start:end].sort()
         owners = owners_of(np.diff(bounds))
-        first = np.flatnonzero((shingles != np.roll(shingles, 1)) | (np.diff(owners, prepend=-1) > 0))
+        is_new = (shingles != np.roll(shingles, 1)) | (np.diff(owners, prepend=-1) > 0)
+        first = np.flatnonzero(is_new)
         return shingles[first], np.diff(first, append=len(shingles)), owners[first]
 
     def buckets(self, texts: Sequence[str]) -> pa.Array:
@@ -74,7 +75,8 @@ class Likeness:
 
     def are_linked(self, left: Sequence[str], right: Sequence[str]) -> pa.Array:
         distinct = list({*left, *right})
-        sets = dict(zip(distinct, self.tokens(distinct).to_numpy(zero_copy_only=False), strict=True))
+        tokens = self.tokens(distinct).to_numpy(zero_copy_only=False)
+        sets = dict(zip(distinct, tokens, strict=True))
         linked = []
         for one, other in zip(map(sets.get, left), map(sets.get, right), strict=True):
             shared = len(np.intersect1d(one, other, assume_unique=True))
@@ -98,7 +100,7 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
     members = distinct.select("id", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     company = F.sum(F.col("n") - 1).over(Window.partitionBy("id"))
-    shared = lookup(members, store(sizes), ["bucket"], "id", counts="n")
+    shared = lookup(members, sizes, ["bucket"], "id", counts="n")
     standing = F.struct(company.alias("company"), "id")
     return materialize(shared.select("id", "bucket", standing.alias("standing")))
 
@@ -106,18 +108,18 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
 def _spokes(members: DataFrame) -> DataFrame:
     """Each bucket's members other than its hub, with the standing of that ``hub``."""
     hubs = members.groupBy("bucket").agg(F.max("standing").alias("hub"), F.count("*").alias("n"))
-    joined = lookup(members, store(hubs), ["bucket"], "id", counts="n")
+    joined = lookup(members, hubs, ["bucket"], "id", counts="n")
     return joined.where("id != hub.id").drop("n")
 
 
 def _unsettled(spokes: DataFrame, hub_links: DataFrame) -> DataFrame:
     """(id, family) of the spokes of divided buckets. One family's texts are known to be linked."""
     families = hub_links.groupBy("id").agg(F.max("hub").alias("family"))
-    placed = lookup(spokes, store(families), ["id"], "bucket", "left").select(
+    placed = lookup(spokes, families, ["id"], "bucket", "left").select(
         "id", "bucket", F.coalesce("family", "standing").alias("family")
     )
     divided = _with_several_families(placed, "bucket").select("bucket", "n")
-    return lookup(placed, store(divided), ["bucket"], "id", counts="n").select("id", "family").distinct()
+    return lookup(placed, divided, ["bucket"], "id", counts="n").select("id", "family").distinct()
 
 
 def _with_several_families(rows: DataFrame, key: str) -> DataFrame:
@@ -138,11 +140,11 @@ def _possible_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     that agree in token, size and reach form a cell. Cells are matched before texts are, so the
     many texts that merely share a passage, or that are one family, never meet.
     """
-    sets = texts.select("id", "family", map_texts(likeness.tokens, "array<bigint>", "text").alias("set"))
+    sets = texts.withColumn("set", map_texts(likeness.tokens, "array<bigint>", "text")).drop("text")
     tokens = materialize(sets).select(
         "id", "family", F.size("set").alias("size"), F.explode("set").alias("token")
     )
-    shared = lookup(tokens, store(_with_several_families(tokens, "token")), ["token"], "id", counts="n")
+    shared = lookup(tokens, _with_several_families(tokens, "token"), ["token"], "id", counts="n")
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "token"))
     reach = F.floor(F.col("left") * (1 + 1 / likeness.threshold) - F.col("size") + _TOLERANCE)
     outside = F.col("family.id") != F.col("main")
@@ -156,8 +158,8 @@ def _possible_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     cells = prefixes.groupBy("cell").agg(F.count("*").alias("n"))
     fits = "cell.token = other.token AND cell.size <= other.reach AND other.size <= cell.reach"
     matches = cells.where("cell.outside").join(cells.toDF("other", "n_other"), F.expr(fits))
-    asking = lookup(prefixes, store(matches), ["cell"], "id", counts="n")
-    asking = store(asking.select("id", "family", "other", "n_other"))
+    asking = lookup(prefixes, matches, ["cell"], "id", counts="n")
+    asking = asking.select("id", "family", "other", "n_other")
     partners = prefixes.toDF("partner", "partner_family", "other")
     return (
         lookup(partners, asking, ["other"], "partner", counts="n_other")
@@ -170,7 +172,7 @@ def _possible_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _links(distinct: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Enough links (id, partner) among the ``distinct`` texts to connect each class."""
     members = _shared_buckets(distinct)
-    involved = store(members.select("id").distinct())
+    involved = members.select("id").distinct()
     texts = materialize(lookup(docs, involved, ["id"], "id", "left_semi").distinct())
     spokes = _spokes(members)
     to_hubs = spokes.select("id", "hub", F.col("hub.id").alias("partner")).distinct()
@@ -197,13 +199,13 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     sketches = materialize(texts.select("id", digest.alias("digest"), buckets.alias("buckets")))
 
     copies = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    folded = lookup(sketches, store(copies.where("n > 1")), ["digest"], "id", "left", counts="n")
+    folded = lookup(sketches, copies.where("n > 1"), ["digest"], "id", "left", counts="n")
     folded = folded.withColumn("first", F.coalesce("first", "id"))
     links = _links(folded.where("id = first"), texts, likeness)
 
     roots = connected_components(links).toDF("first", "root")
     roots = roots.join(copies.groupBy("first").agg(F.sum("n").alias("n")), "first")
-    rooted = lookup(folded.select("id", "first"), store(roots), ["first"], "id", "left", counts="n")
+    rooted = lookup(folded.select("id", "first"), roots, ["first"], "id", "left", counts="n")
     return rooted.select(F.col("id").alias("doc_id"), F.coalesce("root", "first").alias("class_id"))
 
 
@@ -212,7 +214,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     classes = duplicate_classes(docs, likeness).groupBy("doc_id")
     classes = classes.agg(F.max("class_id").alias("class_id"), F.count("*").alias("n"))
     surplus = materialize(classes.where("doc_id != class_id OR n > 1"))
-    kept = lookup(docs, store(surplus.select("doc_id")), ["doc_id"], "doc_id", "left_anti")
+    kept = lookup(docs, surplus.select("doc_id"), ["doc_id"], "doc_id", "left_anti")
     repeated = store(surplus.where("doc_id = class_id").select("doc_id"))
     if repeated.n_rows:
         once = lookup(docs, repeated, ["doc_id"], "doc_id", "left_semi")

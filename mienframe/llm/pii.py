@@ -197,12 +197,13 @@ def _describe(span: Column) -> Column:
         "assigned": before.rlike(r"""[=:] ?["']?\z"""),
         "glued": before.rlike(r"[\p{Alnum}/#$]\z") | after.rlike(r"^[\p{Alnum}/%]"),
     }
+    numbers = (feature.cast("int").alias(name) for name, feature in features.items())
     return F.struct(
         span.kind.alias("kind"),
         span.start.alias("start"),
         span.end.alias("end"),
         (span.strict & span.checked).alias("certain"),
-        F.struct(*(one.cast("int").alias(name) for name, one in features.items())).alias("features"),
+        F.struct(*numbers).alias("features"),
     )
 
 
@@ -246,7 +247,9 @@ def _without_covered(spans: Column) -> Column:
         )
         return F.array_compact(needed)
 
-    widest_first = (lambda s: s.start, lambda s: -s.end, lambda s: ~s.certain, lambda s: -s.probability)
+    widest_first = (
+        lambda s: s.start, lambda s: -s.end, lambda s: ~s.certain, lambda s: -s.probability
+    )
     return let(_sorted_by(spans, *widest_first), keep)
 
 
@@ -288,16 +291,17 @@ def fit(
     probabilities and set each kind's threshold where F1 is highest. Null spans mean none. Without
     examples, the model keeps the certain spans only.
     """
-    proposed = examples.select("spans", F.xxhash64("text").alias("key"), F.inline(candidates("text")))
+    proposed = examples.select("text", "spans", F.inline(candidates("text")))
     is_true = F.exists(
         "spans",
         lambda span: (span.kind == F.col("kind"))
         & (span.start == F.col("start"))
         & (span.end == F.col("end")),
     )
-    key = F.xxhash64("key", "kind", "start").alias("key")
+    key = F.xxhash64("text", "kind", "start", "end").alias("key")
     table = proposed.select(key, F.coalesce(is_true, F.lit(False)).alias("label"), "features.*")
-    rows = np.array(table.orderBy("key").take(max_candidates), float).reshape(-1, len(table.columns))
+    sample = table.orderBy("key").take(max_candidates)
+    rows = np.array(sample, float).reshape(-1, len(table.columns))
 
     is_held_out = np.arange(len(rows)) % 3 == 0
     train, held_out = (
@@ -335,7 +339,8 @@ def redact(text: ColumnOrName, spans: ColumnOrName) -> Column:
         def piece(span: Column, covered: Column) -> Column:
             gap = F.coalesce(span.start, F.size(characters)) - covered
             mark = F.coalesce(F.concat(F.lit("["), F.upper(span.kind), F.lit("]")), F.lit(""))
-            return F.when(gap >= 0, F.concat(F.array_join(F.slice(characters, covered + 1, gap), ""), mark))
+            kept = F.array_join(F.slice(characters, covered + 1, gap), "")
+            return F.when(gap >= 0, F.concat(kept, mark))
 
         return F.array_join(F.zip_with(found, _covered_before(found), piece), "")
 

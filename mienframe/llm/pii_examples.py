@@ -26,7 +26,12 @@ _SYMBOLS = {
 # announced, and such announcements.
 _PERSONAL = {
     "email": (
-        ["???.##@?????.org", "????[at]??????[dot]com", "????? (at) ????.de", "??? at ????? dot net"],
+        [
+            "???.##@?????.org",
+            "????[at]??????[dot]com",
+            "????? (at) ????.de",
+            "??? at ????? dot net",
+        ],
         [],
         ["e-mail: ", "write to ", "contact "],
     ),
@@ -51,7 +56,11 @@ _PERSONAL = {
         ["SSN ", "social security number: ", "ssn="],
     ),
     "iban": (
-        ["DE00 #### #### #### #### ##", "FR00#######################", "ES00 #### #### #### #### ####"],
+        [
+            "DE00 #### #### #### #### ##",
+            "FR00#######################",
+            "ES00 #### #### #### #### ####",
+        ],
         [],
         ["IBAN: ", "transfer to ", "Konto "],
     ),
@@ -78,7 +87,9 @@ _HARMLESS_FORMATS = [
     "%%%%%%%#-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
     "???/????????/20##/???????",
 ]
-_HARMLESS_LEADS = ["order ", "invoice #", "version ", "commit ", "ISBN ", "total: ", 'id = "', "sha="]
+_HARMLESS_LEADS = [
+    "order ", "invoice #", "version ", "commit ", "ISBN ", "total: ", 'id = "', "sha="
+]
 _FILLER = "the a of and we it was then here see also more from with under new last every".split()
 
 
@@ -99,7 +110,9 @@ def _sentence(chance: random.Random) -> dict:
         (False, ambiguous or _HARMLESS_FORMATS, _HARMLESS_LEADS),
     ]
     is_personal, formats, leads = chance.choice([case for case in cases if case[1]])
-    value = "".join(chance.choice(_SYMBOLS.get(symbol, symbol)) for symbol in chance.choice(formats))
+    value = "".join(
+        chance.choice(_SYMBOLS.get(symbol, symbol)) for symbol in chance.choice(formats)
+    )
     if is_personal and kind == "iban":
         value = _with_check_digits(value)
     before = " ".join([*chance.sample(_FILLER, chance.randrange(6)), chance.choice(leads)])

@@ -38,7 +38,12 @@ class QGramIndex:
     """
 
     def __init__(
-        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, q: int, error_rate: float
+        self,
+        characters: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        q: int,
+        error_rate: float,
     ):
         self.characters, self.starts, self.lengths, self.q = characters, starts, lengths, q
         self.budgets = np.minimum((lengths * error_rate + 1e-9).astype(int), (lengths - q) // q)
@@ -64,7 +69,7 @@ class QGramIndex:
         return taken, numbers, bounds_of(self._sizes)
 
     def _bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """Bands that meet the lemma's bound, as the pattern above the band's number."""
+        """Bands that meet the lemma's bound, each as ``pattern << 32 | first stride``."""
         taken, numbers, list_starts = self._table
         homes = slots(_gram_hashes(text, self.q), self._bits)
         positions = np.flatnonzero(taken[homes])
@@ -74,8 +79,9 @@ class QGramIndex:
             # Each part runs on for the length of a match, so that none is split between parts.
             part = slice(part.start, np.searchsorted(positions, positions[part][-1] + self._reach))
             entries = ranges(list_starts[lists[part]], sizes[part])
-            diagonals = np.repeat(positions[part] + self._reach, sizes[part]) - self._offsets[entries]
-            cells = self._patterns[entries].astype(np.int64) << 32 | diagonals >> self._stride_bits
+            diagonals = np.repeat(positions[part], sizes[part]) - self._offsets[entries]
+            strides = (diagonals + self._reach) >> self._stride_bits
+            cells = (self._patterns[entries].astype(np.int64) << 32) | strides
             cells, counts = np.unique(cells, return_counts=True)
             counts[:-1] += counts[1:] * (np.diff(cells) == 1)
             yield cells[counts >= self._needed[cells >> 32]]
@@ -114,7 +120,7 @@ class QGramIndex:
         """
         bands = np.unique(np.concatenate([np.zeros(0, np.int64), *self._bands(text)]))
         # A path strays at most a stride from the diagonals of its shared q-grams.
-        lowest = ((bands & 0xFFFFFFFF) - 1 << self._stride_bits) - self._reach
+        lowest = (((bands & 0xFFFFFFFF) - 1) << self._stride_bits) - self._reach
         highest = lowest + self.lengths[bands >> 32] + (4 << self._stride_bits)
         first, last = (np.searchsorted(bounds[1:-1], at, side="right") for at in (lowest, highest))
         band, parts = owners_of(last - first + 1), ranges(first, last - first + 1)

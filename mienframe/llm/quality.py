@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mienframe.functions.expressions import ColumnOrName
-from mienframe.llm.arrays import combine, slots, structs
-from mienframe.llm.fitting import draw_sample, minimize, sigmoid
+from mienframe.llm.arrays import bounds_of, combine, slots, structs
+from mienframe.llm.fitting import draw_sample, key_and_size, minimize, sigmoid
 from mienframe.llm.texts import SpanHasher, Words, in_chunks, map_texts, or_empty
 from mienframe.llm.weak_labels import LabelModel, vote
 from mienframe.storage import materialize
@@ -80,7 +81,8 @@ def prose_labellers(m: Column) -> dict[str, Column]:
     return {
         "symbols": vote(varied & m.symbols.between(0.05, 0.3), (m.symbols - 0.8) * m.words > 2),
         "sentences": vote(
-            varied & (m.sentence_ends > 0.3 * m.symbols), long & (m.sentence_ends <= 0.1 * m.symbols)
+            varied & (m.sentence_ends > 0.3 * m.symbols),
+            long & (m.sentence_ends <= 0.1 * m.symbols),
         ),
         "lettering": vote(
             m.capitals + m.numbers + m.symbols + m.echoes < 0.25,
@@ -97,22 +99,39 @@ def prose_labellers(m: Column) -> dict[str, Column]:
     }
 
 
-def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix of text, slot and value: the root of each feature's frequency per word.
+class _Matrix(NamedTuple):
+    """Sparse features: text ``owners[i]`` has ``values[i]`` in the slot ``places[i]``."""
+
+    n_texts: int
+    owners: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+
+    def chances(self, weights: np.ndarray) -> np.ndarray:
+        sums = np.bincount(self.owners, weights[self.places] * self.values, self.n_texts)
+        return sigmoid(sums + weights[-1])
+
+
+def _features(texts: Sequence[str]) -> _Matrix:
+    """The root of each hashed feature's frequency per word.
 
     Every word gives three features: itself, its shape, and whatever parts it from the next word.
     """
     words = Words(texts)
-    following = np.minimum(np.append(words.start, len(words.raw))[1:], words.origin[words.owner + 1])
-    shape = np.minimum(words.end - words.start, 15)
-    for trait in _is_capital(words, words.start), _is_capital(words, words.end - 1), _is_number(words), _is_echo(words):
-        shape = 2 * shape + trait
-    hashes = words.hashes, shape.astype(np.uint64), SpanHasher(words.raw)(words.end, following)
-    cells = [words.owner << _FEATURE_BITS | slots(combine(one, role), _FEATURE_BITS) for role, one in enumerate(hashes)]
+    next_starts = np.append(words.start, len(words.raw))[1:]
+    gaps = SpanHasher(words.raw)(words.end, np.minimum(next_starts, words.origin[words.owner + 1]))
+    capitals = _is_capital(words, words.start), _is_capital(words, words.end - 1)
+    shapes = np.minimum(words.end - words.start, 15)
+    for trait in (*capitals, _is_number(words), _is_echo(words)):
+        shapes = 2 * shapes + trait
+    cells = [
+        (words.owner << _FEATURE_BITS) | slots(combine(hashes, role), _FEATURE_BITS)
+        for role, hashes in enumerate([words.hashes, shapes.astype(np.uint64), gaps])
+    ]
     cells, times = np.unique(np.concatenate(cells), return_counts=True)
     owners, places = np.divmod(cells, 1 << _FEATURE_BITS)
     values = np.sqrt(times / np.maximum(words.counts, 1)[owners])
-    return owners.astype(np.int32), places.astype(np.int32), values.astype(np.float32)
+    return _Matrix(len(texts), owners.astype("i4"), places.astype("i4"), values.astype("f4"))
 
 
 @dataclass(frozen=True)
@@ -128,13 +147,8 @@ class QualityModel:
 
     def _score(self, texts: Sequence[str]) -> pa.Array:
         matrix = _features(texts)
-        has_words = np.bincount(matrix[0], minlength=len(texts)) > 0
-        return pa.array(has_words * _chances(self.weights, matrix, len(texts)))
-
-
-def _chances(weights: np.ndarray, matrix: tuple, n_texts: int) -> np.ndarray:
-    owners, places, values = matrix
-    return sigmoid(np.bincount(owners, weights[places] * values, n_texts) + weights[-1])
+        has_words = np.bincount(matrix.owners, minlength=len(texts)) > 0
+        return pa.array(has_words * matrix.chances(self.weights))
 
 
 def fit(
@@ -151,25 +165,22 @@ def fit(
     empty table scores every text with words 0.5.
     """
     texts = docs.select(or_empty("text").alias("text"))
-    measured = texts.select(
-        F.xxhash64("text").alias("key"),
-        F.octet_length("text").alias("n_bytes"),
-        measures("text").alias("measures"),
-    )
+    measured = texts.select(*key_and_size("text"), measures("text").alias("measures"))
     ballots = F.struct(*(one.alias(name) for name, one in labellers(F.col("measures")).items()))
     voted = materialize(measured.select("key", "n_bytes", ballots.alias("votes")))
     teacher = LabelModel.fit(voted.select("votes.*"))
     labelled = voted.select("key", "n_bytes", teacher.posterior(F.col("votes")).alias("target"))
     sample = draw_sample(labelled, texts, max_rows, max_bytes)
-    chunks = [(_features(chunk), len(chunk)) for chunk in in_chunks(sample.texts)]
+    matrices = list(map(_features, in_chunks(sample.texts)))
+    bounds = bounds_of([matrix.n_texts for matrix in matrices])
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        total, done = ridge * weights, 0
-        for (owners, places, values), size in chunks:
-            rows = slice(done, done := done + size)
-            errors = _chances(weights, (owners, places, values), size) - sample.targets[rows]
-            errors *= sample.weights[rows]
-            np.add.at(total, places, errors[owners] * values)
+        total = ridge * weights
+        for matrix, (start, end) in zip(matrices, pairwise(bounds), strict=True):
+            errors = (
+                matrix.chances(weights) - sample.targets[start:end]
+            ) * sample.weights[start:end]
+            np.add.at(total, matrix.places, errors[matrix.owners] * matrix.values)
             total[-1] += errors.sum()
         return total
 

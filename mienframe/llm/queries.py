@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def personal_data_model(spark: SparkSession) -> pii.PiiModel:
+    """The model that the built-in examples teach."""
+    return pii.fit(made_up_examples(spark))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of the certain ones."""
-    found = evaluate_once(pii.fit(made_up_examples(spark)).find("text")).alias("found")
+    found = evaluate_once(personal_data_model(spark).find("text")).alias("found")
     certain = F.filter("found", lambda span: span.certain)
 
     def count(kind: str) -> Column:
@@ -92,7 +99,8 @@ def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     The tokenizer is by default ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return pack(token_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = token_pieces(docs, tokenizer_file)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

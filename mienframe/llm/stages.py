@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from mienframe.functions.expressions import evaluate_once, unused_name
 from mienframe.llm import near_duplicates, pii, queries
 from mienframe.llm.decontamination import drop_contaminated
-from mienframe.llm.pii_examples import made_up_examples
 from mienframe.llm.tables import read_table
 from mienframe.operators.sizing import spread
 
@@ -35,8 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep every row, with marks in place of its personal data and ``n_chars`` kept in step."""
-    spans = unused_name(docs, "spans")
-    searched = docs.withColumn(spans, evaluate_once(pii.fit(made_up_examples(spark)).find("text")))
+    model, spans = queries.personal_data_model(spark), unused_name(docs, "spans")
+    searched = docs.withColumn(spans, evaluate_once(model.find("text")))
     redacted = searched.withColumn("text", pii.redact("text", spans))
     if "n_chars" in docs.columns:
         length = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("n_chars"))

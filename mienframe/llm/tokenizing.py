@@ -82,13 +82,14 @@ def _cut(doc_ids: pa.Array, ids: pa.Array, capacity: int, end_id: int) -> pa.Rec
     owner, piece = owners_of(n_pieces), ranges(0, n_pieces)
     length = np.minimum(n_tokens[owner] - piece * capacity, capacity)
     offsets = pa.py_buffer((bounds_of(length) * TOKEN_ID.itemsize).astype(np.int32))
+    pieces = pa.Array.from_buffers(pa.binary(), len(piece), [None, offsets, ended.buffers()[2]])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(piece), [None, offsets, ended.buffers()[2]]),
+            "ids": pieces,
         }
     )
 

@@ -27,7 +27,9 @@ class Split:
 Tree = Split | float
 
 
-def grow(features: Features, sums: np.ndarray, weights: np.ndarray, depth: int, ridge: float) -> Tree:
+def grow(
+    features: Features, sums: np.ndarray, weights: np.ndarray, depth: int, ridge: float
+) -> Tree:
     """A tree whose leaves hold ``sum(sums) / (sum(weights) + ridge)`` of their rows.
 
     With labels and ones, that is a classification tree under the Gini criterion. With negative
@@ -53,7 +55,9 @@ def grow(features: Features, sums: np.ndarray, weights: np.ndarray, depth: int,
     return Split(*best, branch(low), branch(~low))
 
 
-def boost(features: Features, labels: np.ndarray, n_trees: int, depth: int, rate: float) -> list[Tree]:
+def boost(
+    features: Features, labels: np.ndarray, n_trees: int, depth: int, rate: float
+) -> list[Tree]:
     """Gradient-boosted trees for the logistic loss. Their sum is the log-odds of label 1."""
     trees, margins = [], np.zeros(len(labels))
     for _ in range(n_trees):

@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from mienframe import storage
 from mienframe.functions.expressions import ColumnOrName
 from mienframe.llm import warc_format
 from mienframe.llm.texts import or_empty
 from mienframe.llm.warc_format import ArchiveError, FrameReader
+from mienframe.operators.expanding import expand
 from mienframe.operators.joins import lookup
 from mienframe.operators.sizing import task_count
 from mienframe.session import ship_package
@@ -30,10 +29,10 @@ RECORDS = """path string, offset bigint, frame_bytes bigint, record_type string,
     error string"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
-_BATCH_BYTES = 4 << 20
-_ROW_BYTES = 2048
 
 
 def _record_id(page_id: int | None) -> str:
@@ -143,19 +142,6 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
     A payload is the HTTP body as it was stored, or else the whole block. Null paths are ignored,
     a repeated path is read once, and an empty file has no rows.
     """
-    spark, schema = archives.sparkSession, StructType.fromDDL(RECORDS)
-    ship_package(spark)
-
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
-        rows, size = [], 0
-        for row in chain.from_iterable(_archive_rows(path, max_record_bytes) for path in paths):
-            rows.append(row)
-            size += len(row.get("payload", b"")) + _ROW_BYTES
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
-
-    paths = archives.select("path").dropna().repartition(task_count(spark), "path").distinct()
-    return paths.mapInArrow(read_partition, schema)
+    paths = archives.select("path").dropna().distinct()
+    dealt = paths.repartition(task_count(archives.sparkSession, paths.count()))
+    return expand(dealt, lambda file: _archive_rows(file["path"], max_record_bytes), RECORDS)

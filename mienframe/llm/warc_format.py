@@ -110,7 +110,9 @@ def compress(records: Iterable[bytes], level: int) -> Iterator[bytes]:
         first.append(record)
         size += len(record)
     try:
-        dictionary = zstandard.train_dictionary(min(_DICTIONARY_BYTES, size // 8), first, k=256, d=8)
+        dictionary = zstandard.train_dictionary(
+            min(_DICTIONARY_BYTES, size // 8), first, k=256, d=8
+        )
     except zstandard.ZstdError:
         dictionary = None
     else:
@@ -129,7 +131,7 @@ class FrameReader:
         self.offset = 0
 
     def __iter__(self) -> Iterator[bytes]:
-        """The frames that hold records. ``offset`` is where the current or the broken one starts."""
+        """The frames that hold records. ``offset`` is where the latest one starts."""
         while True:
             self.offset = self._stream.tell()
             magic = self._stream.read(4)

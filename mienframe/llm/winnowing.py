@@ -11,7 +11,8 @@ from mienframe.functions.expressions import ColumnOrName, as_column, let
 from mienframe.llm.expressions import running, sliding
 
 # Words, and single characters of the scripts that are written without spaces.
-WORDS = r"[\p{L}\p{M}\p{N}&&[^฀-໿぀-鿿]]+|[฀-໿぀-鿿]"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
+WORDS = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 CHARACTERS = r"\S"
 
 _POSITION_MASK = (1 << 31) - 1
@@ -45,7 +46,7 @@ class Winnowing:
         return self.k + self.window - 1
 
     def gram_hashes(self, text: ColumnOrName) -> Column:
-        """The rolling hash at each token. Fewer than ``k`` tokens are one gram.
+        """The rolling hash at each token. Fewer than ``k`` tokens are padded to one gram.
 
         A text without tokens counts as one token, null being empty.
         """
@@ -74,7 +75,8 @@ class Winnowing:
             return let(
                 positions,
                 lambda chosen: F.struct(
-                    chosen.alias("positions"), F.transform(chosen, lambda i: grams[i]).alias("hashes")
+                    chosen.alias("positions"),
+                    F.transform(chosen, lambda i: grams[i]).alias("hashes"),
                 ),
             )
 
