@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -32,28 +33,32 @@ _UNREAD = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_THE_NEXT = frozenset("a dd dt li td th tr".split())
 
-# Tags, roles, and words in a class or id that mark the article, or what surrounds it. Whatever
-# lies in a fence stays outside the article, even if it calls itself one.
+# Tags, roles, and words in a class or id that mark the article, or the furniture around it.
 _CONTENT = frozenset("article main content entry post story".split())
-_FENCES = frozenset(
-    "nav aside footer navigation complementary contentinfo comment comments".split()
-)
-_FURNITURE = _FENCES | frozenset(
-    "header form menu dialog banner masthead navbar breadcrumb breadcrumbs pagination sidebar "
-    "widget related share social ad ads advert advertisement sponsor sponsored promo notice alert "
-    "cookie cookies consent newsletter subscribe popup modal copyright replies".split()
+_OTHER_ARTICLES = frozenset("comment comments replies related recommended".split())
+_FURNITURE = _OTHER_ARTICLES | frozenset(
+    "nav aside header footer form menu dialog navigation complementary contentinfo banner masthead "
+    "navbar breadcrumb breadcrumbs pagination sidebar widget share social ad ads advert "
+    "advertisement sponsor sponsored promo notice alert cookie cookies consent newsletter "
+    "subscribe popup modal copyright".split()
 )
+# What lies in an element with just such a name stays outside the article, even if it calls itself
+# one. Some sites wrap the whole page in a form.
+_FENCES = _FURNITURE - {"form"}
 # A class with one of these words describes the layout, as in "has-sidebar".
-_QUALIFIERS = frozenset("has with no tag category".split())
+_QUALIFIERS = frozenset("has with no open closed tag category".split())
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    """An element's tag, classes, id and role. Those of the whole page tell nothing."""
+    given = [] if tag in ("html", "body") else map(attributes.get, ("class", "id", "role"))
+    return " ".join([tag, *filter(None, given)]).split()
 
 
-def _hints(attributes: dict[str, str | None]) -> Iterator[str]:
-    """The words in an element's classes, id and role."""
-    for attribute in attributes.keys() & {"class", "id", "role"}:
-        for name in (attributes[attribute] or "").split():
-            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
-            if words.isdisjoint(_QUALIFIERS):
-                yield from words
+@lru_cache(maxsize=4096)
+def _words_of(name: str) -> frozenset[str]:
+    words = frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))
+    return words if words.isdisjoint(_QUALIFIERS) else frozenset()
 
 
 class _Context(NamedTuple):
@@ -67,13 +72,13 @@ class _Context(NamedTuple):
     unread: bool = False
 
     def enter(self, tag: str, attributes: dict[str, str | None]) -> _Context:
-        names = {tag} if tag in ("html", "body") else {tag, *_hints(attributes)}
-        is_furniture = not names.isdisjoint(_FURNITURE)
+        names = _names(tag, attributes)
+        words = frozenset().union(*map(_words_of, names))
         style = (attributes.get("style") or "").replace(" ", "")
         return _Context(
             tag,
-            -1 if is_furniture else self.region if names.isdisjoint(_CONTENT) else 1,
-            self.fenced or not names.isdisjoint(_FENCES),
+            -1 if words & _FURNITURE else 1 if words & _CONTENT else self.region,
+            self.fenced or bool(_FENCES.intersection(names) or words & _OTHER_ARTICLES),
             self.heading or tag in _HEADINGS,
             self.link or (tag == "a" and "href" in attributes),
             self.unread or tag in _UNREAD or "hidden" in attributes or "display:none" in style,
