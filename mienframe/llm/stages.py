@@ -18,8 +18,9 @@ from mienframe.operators.sizing import spread
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the rows that score 0.5 or more under the model that the folder's labels teach."""
-    model = queries.toxicity_model(spark, folder)
-    return spread(docs, "doc_id").where(model.judge("text").score < 0.5)
+    model, score = queries.toxicity_model(spark, folder), unused_name(docs, "score")
+    scored = spread(docs, "doc_id").withColumn(score, evaluate_once(model.judge("text").score))
+    return scored.where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
