@@ -36,12 +36,15 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest.
 
-        With ``matching``, only those whose key columns equal one of its rows.
+        With ``matching``, only those whose key columns equal one of its rows. Snapshots are sorted
+        by key, so their parts outside the range of its first column are skipped.
         """
         versions = self._versions_for(self._last_version() if version is None else version)
         rows = self._read_versions(versions)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            key = F.col(matching.columns[0])
+            in_range = key.between(*matching.agg(F.min(key), F.max(key)).first())
+            rows = rows.where(in_range).join(matching, matching.columns, "left_semi")
         return self._newest(rows) if len(versions) > 1 else rows.drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -51,8 +54,9 @@ class KeyedTable:
         changes = rows.select(*self.schema.names, F.lit(version).alias("_version"))
         earlier = self._versions_for(version - 1) if version % SNAPSHOT_EVERY == 0 else []
         if earlier:
-            changes = changes.unionByName(self._read_versions(earlier))
-        if earlier or self.newest_by:
+            whole = self._newest(changes.unionByName(self._read_versions(earlier)))
+            changes = whole.orderBy(*self.keys)
+        elif self.newest_by:
             changes = self._newest(changes)
         folder = self._folder(version)
         self._own.claim(folder)
