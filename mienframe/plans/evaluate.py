@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,14 @@ from mienframe.operators.classes import attach_class_names
 from mienframe.operators.gradients import Probe, measure
 from mienframe.operators.histories import gather_history, learning_curves
 from mienframe.operators.scoring import image_logits
-from mienframe.operators.sizing import collect_small, local_table, spread
+from mienframe.operators.sizing import local_table, spread
 from mienframe.operators.validation import with_labels
 from mienframe.sources.checkpoints import SavedModel, checkpoint_fault
 from mienframe.sources.csv import read_labelled_csv
 from mienframe.sources.files import write_files
 from mienframe.sources.histories import read_history
 
-MAX_CANDIDATES = 10_000
+HEADS_PER_PASS = 1000
 
 
 class Evaluation(NamedTuple):
@@ -84,17 +85,19 @@ def evaluate_model(
 def validate_checkpoints(
     val: DataFrame, checkpoints: DataFrame, n_features: int, n_classes: int = N_CLASSES
 ) -> DataFrame:
-    """Score every sound head in a single pass over the features, and flag the best.
+    """Score every sound head, many in each pass over the features, and flag the best.
 
     The best has the highest accuracy above 0; ties go to the first name.
     """
     sound = checkpoint_fault(n_classes, n_features).isNull()
     parameters = F.when(sound, F.struct("weights", "bias"))
     found = checkpoints.select("checkpoint_name", parameters)
-    candidates = dict(collect_small(found, "checkpoints", MAX_CANDIDATES))
-    names = sorted(name for name, head in candidates.items() if head)
-    results = dict(zip(names, measure(val, [Probe(Head.of(*candidates[name])) for name in names])))
-    best = max(names, key=lambda name: results[name].n_correct, default=None)
+    candidates, results = [], {}
+    for some in batched(found.toLocalIterator(), HEADS_PER_PASS):
+        probes = {name: Probe(Head.of(*head)) for name, head in some if head}
+        results |= zip(probes, measure(val, list(probes.values())))
+        candidates += [name for name, _ in some]
+    best = max(sorted(results), key=lambda name: results[name].n_correct, default=None)
 
     def line(name: str) -> tuple:
         if name not in results:
