@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +24,18 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _CHUNK_BYTES = 4 << 20
 _ENCODED_AT_ONCE = 1 << 17
-_CACHE_BYTES = 96 << 20
+_WORDS_TOGETHER = 256
+_SEPARATOR = " ^ "
+_CACHE_BYTES = 128 << 20
 # What Python needs for a cached word besides its ids.
-_ENTRY_BYTES = 160
+_ENTRY_BYTES = 128
 _PROBE = " One\ttwo's,  3.5\n\n(é) -x\r\n"
 
 
+def _footprint(known: dict[str, bytes]) -> int:
+    return sum(map(len, known)) + sum(map(len, known.values())) + _ENTRY_BYTES * len(known)
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that gives the same ids.
 
@@ -49,14 +56,34 @@ class Encoder:
             for encoding in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
         ]
 
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
+        """Each word's ids, from one text with a separator after every word.
+
+        That halves the cost of encoding them one by one, which remains for when the words hold
+        the separator's token themselves.
+        """
+        separator, joined = self._encode([_SEPARATOR, _SEPARATOR.join([*words, ""])])
+        found = np.isin(np.frombuffer(joined, TOKEN_ID), np.frombuffer(separator, TOKEN_ID))
+        ends = (np.flatnonzero(found) * TOKEN_ID.itemsize).tolist()
+        if len(ends) != len(words):
+            return self._encode(list(words))
+        return [joined[a + len(separator) : b] for a, b in pairwise([-len(separator), *ends])]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        encoded = self._encode(new)
-        self._known.update(zip(new, encoded, strict=True))
-        self._known_bytes += sum(map(len, encoded)) + sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        return list(map(self._known.get, words))
+            # Frequent words are met early, so the older half is the one to keep.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = _footprint(self._known)
+        encoded = list(map(self._known.get, words))
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        for places in batched(missing, _WORDS_TOGETHER):
+            new = [words[place] for place in places]
+            learned = dict(zip(new, self._encode_together(new), strict=True))
+            for place, ids in zip(places, learned.values(), strict=True):
+                encoded[place] = ids
+            self._known |= learned
+            self._known_bytes += _footprint(learned)
+        return encoded
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as bytes."""
