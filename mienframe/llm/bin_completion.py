@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 Bins = list[list[int]]
 
@@ -42,11 +43,12 @@ def lower_bound(sizes: Iterable[int], capacity: int) -> int:
 class _Stock:
     """The items that are not packed yet, and the search steps that are left."""
 
-    def __init__(self, sizes: Iterable[int], steps: int):
-        self.counts, self.steps = Counter(sizes), steps
+    def __init__(self, sizes: Iterable[int], capacity: int, steps: int):
+        self.counts, self.capacity, self.steps = Counter(sizes), capacity, steps
         self.present = sum(1 << size for size in self.counts)
+        self._tabulated, self._sums = 0, ({}, 1)
 
-    def change(self, size: int, amount: int) -> None:
+    def _change(self, size: int, amount: int) -> None:
         was_present = self.counts[size] > 0
         self.counts[size] += amount
         self.present ^= (was_present != (self.counts[size] > 0)) << size
@@ -55,17 +57,21 @@ class _Stock:
         """The largest size up to ``at_most``, or -1."""
         return (self.present & ((2 << at_most) - 1)).bit_length() - 1
 
-    def sums_below(self, room: int) -> tuple[dict[int, int], int]:
-        """For each size, the sums that smaller items can make; and the sums that all can."""
-        below, sums, within = {}, 1, (2 << room) - 1
-        for size, bit in enumerate(reversed(f"{self.present & within:b}")):
-            if bit == "1":
+    def possible_sums(self) -> tuple[dict[int, int], int]:
+        """For each size, the sums that smaller sizes might make; and those that all might.
+
+        These only prune, so they may allow too much, and are reused until many sizes have gone.
+        """
+        gone = (self._tabulated & ~self.present).bit_count()
+        if self.present & ~self._tabulated or 16 * gone > self.present.bit_count():
+            below, sums = {}, 1
+            for size in sorted(+self.counts):
                 below[size] = sums
-                for _ in range(min(self.counts[size], room // size)):
-                    before, sums = sums, (sums | sums << size) & within
-                    if sums == before:
-                        break
-        return below, sums
+                for doublings in range((self.capacity // size).bit_length()):
+                    sums = (sums | sums << (size << doublings)) & ((2 << self.capacity) - 1)
+            self._tabulated, self._sums = self.present, (below, sums)
+            self.steps -= len(self.counts)
+        return self._sums
 
     def is_dominated(self, chosen: dict[int, int], slack: int) -> bool:
         """Whether an item that is left out could be added, or replace chosen ones no larger."""
@@ -76,6 +82,7 @@ class _Stock:
                 several |= some << size
                 some |= several | 1 << size
         better = several
+        self.steps -= 1 + slack // 8
         for extra in range(1, slack + 1):
             better |= (some | 1) << extra
         return bool(better & left_out)
@@ -86,8 +93,9 @@ class _Stock:
             # One item that fits exactly dominates every other filling.
             yield [room] if room else []
             return
-        below, reachable = self.sums_below(room)
+        below, reachable = self.possible_sums()
         for waste in range(min(max_waste, room) + 1):
+            self.steps -= 1
             pending = [(room - waste, room, {})] if (reachable >> (room - waste)) & 1 else []
             while pending and self.steps > 0:
                 self.steps -= 1
@@ -101,17 +109,24 @@ class _Stock:
                             more = chosen | {size: count} if count else chosen
                             pending.append((missing - count * size, size - 1, more))
 
-    def branches(self, capacity: int, max_waste: int) -> Iterator[list[int]]:
+    def branches(self, max_waste: int) -> Iterator[list[int]]:
         """Bins around the largest item. While one is being tried, its items are out of stock."""
-        largest = self.largest(capacity)
-        self.change(largest, -1)
-        for filling in self.fillings(capacity - largest, max_waste):
-            for size in filling:
-                self.change(size, -1)
-            yield [largest, *filling]
-            for size in filling:
-                self.change(size, 1)
-        self.change(largest, 1)
+        largest = self.largest(self.capacity)
+        with self._taken_out([largest]):
+            for filling in self.fillings(self.capacity - largest, max_waste):
+                with self._taken_out(filling):
+                    yield [largest, *filling]
+
+    @contextmanager
+    def _taken_out(self, sizes: list[int]) -> Iterator[None]:
+        self.steps -= 1 + len(sizes)
+        for size in sizes:
+            self._change(size, -1)
+        try:
+            yield
+        finally:
+            for size in sizes:
+                self._change(size, 1)
 
 
 def complete_bins(sizes: list[int], capacity: int, max_steps: int) -> Bins:
@@ -124,21 +139,21 @@ def complete_bins(sizes: list[int], capacity: int, max_steps: int) -> Bins:
     if sizes and not 0 < min(sizes) <= max(sizes) <= capacity:
         raise ValueError(f"Every size must be from 1 to {capacity}.")
     incumbent, fewest, total = best_fit(sizes, capacity), lower_bound(sizes, capacity), sum(sizes)
-    stock, path, deepest = _Stock(sizes, max_steps), [], 0
+    stock, path, deepest = _Stock(sizes, capacity, max_steps), [], 0
 
     def spare_waste(waste: int) -> int:
         return (len(incumbent) - 1) * capacity - total - waste
 
-    stack = [(stock.branches(capacity, spare_waste(0)), 0)]
+    stack = [(stock.branches(spare_waste(0)), 0)]
     while stack and len(incumbent) > fewest:
         branches, waste = stack[-1]
         del path[len(stack) - 1 :]
-        stock.steps -= capacity // 16 + 1
         if (filled := next(branches, None) if stock.steps > 0 else None) is None:
+            branches.close()
             if len(path) > deepest:
-                deepest = len(path)
-                rest = Counter(sizes) - Counter(size for packed in path for size in packed)
-                incumbent = min(incumbent, path + best_fit(rest.elements(), capacity), key=len)
+                deepest, rest = len(path), best_fit(stock.counts.elements(), capacity)
+                incumbent = min(incumbent, path + rest, key=len)
+                stock.steps -= len(rest)
             stack.pop()
             continue
         path.append(filled)
@@ -146,7 +161,7 @@ def complete_bins(sizes: list[int], capacity: int, max_steps: int) -> Bins:
         if spare_waste(waste) < 0:
             continue
         if stock.present:
-            stack.append((stock.branches(capacity, spare_waste(waste)), waste))
+            stack.append((stock.branches(spare_waste(waste)), waste))
         else:
             incumbent = list(path)
     return incumbent
