@@ -19,7 +19,7 @@ _MIN_STEPS = 100_000
 
 
 def pack(
-    pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 4096, steps_per_piece: int = 150
+    pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 16_384, steps_per_piece: int = 150
 ) -> DataFrame:
     """Add to ``pieces`` (doc_id, piece, length, ...) a ``sequence_id`` and an ``offset`` there.
 
@@ -53,14 +53,14 @@ def pack(
 
     key = F.xxhash64("doc_id", "piece", "length")
     dealt = stored.rows.select(
-        F.pmod(key, n_shards).alias("shard"),
+        F.pmod(key, n_shards).cast("int").alias("shard"),
         key.alias("key"),
         F.coalesce("length", F.lit(0)).alias("length"),
         F.struct(*map(named, stored.rows.columns)).alias("row"),
     )
     placed = dealt.select("row", F.col("key").alias("sequence_id"), F.col("key").alias("offset"))
     # The rows are light but their search is not, so Spark must not merge these tasks by size.
-    shards = dealt.repartition(min(n_shards, task_count(pieces.sparkSession)), "shard")
+    shards = dealt.repartitionById(min(n_shards, task_count(pieces.sparkSession)), "shard")
     packed = shards.groupBy("shard").applyInArrow(pack_shard, placed.schema.toNullable())
     return packed.select("row.*", "sequence_id", "offset")
 
