@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -115,24 +117,27 @@ def salted_join(
     """
     if salt_by in keys:
         return rows.join(table.hint("merge"), list(keys), how)
-    sizes = table.groupBy(*keys).max(counts) if counts else rows.groupBy(*keys).count()
-    hot = F.broadcast(_hot_keys(sizes.toDF(*keys, "_rows")))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        known = side.join(hot, F.struct(*keys) == F.col("_key_of_salts"), "left")
-        return known.withColumn("_salt", salt).drop("_key_of_salts", "_salts")
-
-    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    spread = salted(rows, F.pmod(F.xxhash64(salt_by), salts))
+    # Hashed as the type that they have in ``rows``, equal keys get equal salts on both sides.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    rows, table = rows.withColumn("_salt", key), table.withColumn("_salt", key)
+    salts = _salts(table.groupBy("_salt").max(counts) if counts else rows.groupBy("_salt").count())
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(sizes: DataFrame) -> DataFrame:
-    """Into how many pieces to cut the largest keys. They are fewer than ``bucket_count``."""
-    n_pieces = bucket_count(sizes.sparkSession)
-    largest = sizes.orderBy(F.desc("_rows")).limit(n_pieces)
-    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy(F.lit(0)))
-    salts = F.least("_rows", F.floor(share * n_pieces)).alias("_salts")
-    key = F.struct(*sizes.columns[:-1]).alias("_key_of_salts")
-    return _local(largest.select(key, salts).where("_salts > 1"))
+def _salts(sizes: DataFrame) -> Column:
+    """Into how many pieces to cut a key, given each key's hash and number of rows.
+
+    A key is hot if it has more rows than one of ``bucket_count`` even pieces, so hot keys are
+    few by definition. They are cut by powers of two, which makes the lookup a few set tests.
+    """
+    name, size = sizes.columns
+    total = sizes.agg(F.sum(size)).scalar()
+    pieces = F.least(size, F.try_divide(size, total) * bucket_count(sizes.sparkSession))
+    hot = sizes.select(name, F.ceil(F.log2(pieces)).alias("level")).where("level > 0")
+    cases = [
+        f"WHEN {name} IN ({', '.join(str(row[name]) for row in own)}) THEN {1 << level}"
+        for level, own in groupby(sorted(hot.collect(), key=itemgetter(1)), itemgetter(1))
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
