@@ -41,7 +41,9 @@ def draw_sample(labelled: DataFrame, texts: DataFrame, max_rows: int, max_bytes:
     chosen = {}
     for high, size in distinct.groupBy(is_high).count().collect():
         room, taken = max_bytes // 2, []
-        for row in distinct.where(is_high == high).orderBy("key").take(max_rows // 2):
+        # Keys are uniform, so tasks need offer only those that can be among the smallest.
+        is_small = F.col("key") / 2.0**64 + 0.5 <= (max_rows + 100) / size
+        for row in distinct.where((is_high == high) & is_small).orderBy("key").take(max_rows // 2):
             if row.n_bytes <= room:
                 room -= row.n_bytes
                 taken.append(row)
