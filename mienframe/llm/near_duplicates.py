@@ -199,12 +199,13 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     sketches = materialize(texts.select("id", digest.alias("digest"), buckets.alias("buckets")))
 
     copies = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    folded = lookup(sketches, copies.where("n > 1"), ["digest"], "id", "left", counts="n")
+    copies = store(copies.where("n > 1"))
+    folded = lookup(sketches, copies, ["digest"], "id", "left", counts="n")
     folded = folded.withColumn("first", F.coalesce("first", "id"))
     links = _links(folded.where("id = first"), texts, likeness)
 
-    roots = connected_components(links).toDF("first", "root")
-    roots = roots.join(copies.groupBy("first").agg(F.sum("n").alias("n")), "first")
+    sizes = copies.rows.groupBy("first").agg(F.sum("n").alias("n"))
+    roots = connected_components(links).toDF("first", "root").join(sizes, "first", "left")
     rooted = lookup(folded.select("id", "first"), roots, ["first"], "id", "left", counts="n")
     return rooted.select(F.col("id").alias("doc_id"), F.coalesce("root", "first").alias("class_id"))
 
