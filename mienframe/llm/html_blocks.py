@@ -154,7 +154,7 @@ def _flatten(html: str) -> list[tuple]:
 
 
 def text_blocks(html: ColumnOrName) -> Column:
-    """A page's ``BLOCKS`` in order, with references decoded and white space collapsed.
+    """A page's ``BLOCKS`` in order, with entities decoded and white space collapsed.
 
     ``link_density`` is the share of characters within links. ``region`` is 1 if the nearest
     marked ancestor calls itself content, -1 if it is furniture like a menu, and else 0. Scripts,

@@ -17,7 +17,7 @@ from mienframe.llm.arrays import GOLDEN, batches, bounds_of, owners_of, ranges,
 
 _MAX_HITS = 1 << 20
 _MAX_ALIGNED = 1 << 12
-_MAX_FILTER_BITS = 26
+_MAX_FILTER_BITS = 24
 
 
 def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:

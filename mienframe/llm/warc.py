@@ -75,7 +75,7 @@ def write_archives(
     """Archive ``pages`` (page_id, url, html), one file per partition, and return each ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a
-    response and the others are revisits, which hold only its HTTP header and a reference.
+    response and the others are revisits, which hold only its HTTP header and its record id.
 
     A null page is empty, a missing URL is ``about:blank``, and what a URL may not hold is
     percent-encoded. A repeated row is archived again. An empty table writes nothing.
@@ -143,5 +143,5 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
     a repeated path is read once, and an empty file has no rows.
     """
     paths = archives.select("path").dropna().distinct()
-    dealt = paths.repartition(task_count(archives.sparkSession, paths.count()))
+    dealt = paths.repartition(min(paths.count() or 1, task_count(archives.sparkSession)))
     return expand(dealt, lambda file: _archive_rows(file["path"], max_record_bytes), RECORDS)
