@@ -72,7 +72,22 @@ def java_function(
         ((name, code),) = compiler.getBytecodes().items()
         class_file = name.replace(".", "/") + ".class"
         context._jsc.addJar(_shared_archive(spark, {class_file: code}, "jar"))
-        instance = compiler.getClassLoader().loadClass(name).newInstance()
-        result_type = spark._jsparkSession.parseDataType(returns.json())
-        known[source] = jvm.functions.udf(instance, result_type)
+        known[source] = _as_udf(spark, compiler.getClassLoader().loadClass, name, returns)
     return lambda column: Column(known[source].apply(jvm.PythonUtils.toSeq([column._jc])))
+
+
+def _as_udf(spark: SparkSession, load_class: Callable, name: str, returns: DataType):
+    """Call ``functions.udf(UDF1, DataType)`` by reflection; Py4J may pick another overload."""
+
+    def array(item_class, *items):
+        values = spark.sparkContext._gateway.new_array(item_class, len(items))
+        values[:] = items
+        return values
+
+    functions, *signature = (
+        load_class(f"org.apache.spark.sql.{short}")
+        for short in ("functions", "api.java.UDF1", "types.DataType")
+    )
+    method = functions.getMethod("udf", array(spark._jvm.java.lang.Class, *signature))
+    arguments = load_class(name).newInstance(), spark._jsparkSession.parseDataType(returns.json())
+    return method.invoke(None, array(spark._jvm.java.lang.Object, *arguments))

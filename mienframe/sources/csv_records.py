@@ -1,7 +1,7 @@
 """Sharing CSV files of any size among tasks, even when their cells hold line breaks.
 
 A task that starts in the middle of a file cannot know whether it is inside quotes. So every block
-is first surveyed for both cases, and the few figures per block then tell where records begin.
+is first inspected for both cases, and the few figures per block then tell where records begin.
 Files are cut into pieces at those places, and each piece is parsed by the same expressions as a
 small file. No text is shuffled, and the result does not depend on the size of the blocks.
 """
@@ -31,7 +31,7 @@ BLOCK_BYTES = 8 << 20
 MAX_RECORD_BYTES = 1 << 30
 
 _SPAN = "path string, delimiter string, header binary, start bigint, end bigint"
-_SURVEY = f"{_SPAN}, cases array<struct<first: bigint, n_records: bigint, ends_inside: boolean>>"
+_INSPECTED = f"{_SPAN}, cases array<struct<first: bigint, n_records: bigint, ends_inside: boolean>>"
 _PIECES = f"{_SPAN}, first_record bigint, n_records bigint"
 
 
@@ -79,7 +79,7 @@ def _blocks(file: dict, block_bytes: int) -> Iterator[dict]:
         yield known | {"start": start, "end": min(start + block_bytes, max(file["length"], body))}
 
 
-def _survey(block: dict) -> Iterator[dict]:
+def _inspect(block: dict) -> Iterator[dict]:
     """What the lines that start in a block hold, if it begins outside quotes and if inside."""
     start, text = block["start"], b""
     if start < block["end"]:
@@ -131,7 +131,7 @@ def cut_into_pieces(files: DataFrame) -> Stored:
         return pa.Table.from_pylist(pieces, to_arrow_schema(schema))
 
     blocks = store(expand(files, lambda file: _blocks(file, block_bytes), _SPAN))
-    pieces = expand(_dealt(blocks), _survey, _SURVEY).groupBy("path").applyInArrow(cut, schema)
+    pieces = expand(_dealt(blocks), _inspect, _INSPECTED).groupBy("path").applyInArrow(cut, schema)
     return store(pieces.withColumn("header", csv_text.split_cells(_text("header"), "delimiter")))
 
 
