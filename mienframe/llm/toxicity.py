@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import compress, pairwise
 
@@ -24,7 +24,8 @@ _PREFIXES = (4, 5, 6, 7)
 _SUFFIXES = (4,)
 # A cue is at least this many times as frequent in toxic documents as in clean ones.
 _MIN_CUE_RATIO = 12
-_MAX_CUES_PER_TEXT = 3
+# One text adds at most this to a count, so no single text can make a cue.
+_MAX_COUNT_PER_TEXT = 3
 # Smaller probabilities count as 0, or they would add up to insults in any text that is long enough.
 _NOISE = 0.05
 
@@ -89,6 +90,17 @@ class ToxicityModel:
         )
 
 
+def _stands_out(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """Which counts are far higher in toxic texts, by a likelihood ratio that none has by chance."""
+    seen = np.stack([in_toxic, in_clean])
+    exposure = seen.sum(axis=1, keepdims=True) + 1
+    expected = np.maximum(seen.sum(axis=0), 1) * exposure / exposure.sum()
+    evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+    toxic_rate, clean_rate = seen / exposure
+    is_frequent = (toxic_rate >= _MIN_CUE_RATIO * clean_rate) & (in_toxic > _MAX_COUNT_PER_TEXT)
+    return is_frequent & (evidence > np.log1p(len(evidence)))
+
+
 class _Corpus:
     """Training texts as chains of word types, with the spelling of each type."""
 
@@ -119,20 +131,26 @@ class _Corpus:
     def cue_tags(self, toxic: np.ndarray) -> np.ndarray:
         """Label the words that explain the documents' labels.
 
-        A cue is a word or prefix that is much more frequent in toxic documents, by a likelihood
-        ratio that no cue should reach by chance. Words with a cue in toxic documents get the tag.
+        A cue is a word or prefix that stands out in toxic documents. Those that the first cues
+        leave unexplained are then searched alone, which brings out rarer ones, as of a minor
+        language. Words with a cue in toxic documents get the tag.
         """
         names, cues = np.unique(self.spelling[2 : -len(_SUFFIXES)], return_inverse=True)
-        seen = np.zeros((2, len(names)))
-        for label, (start, end) in zip(toxic.astype(int), pairwise(self.bounds), strict=True):
-            found, times = np.unique(cues[:, self.chains.types[start:end]], return_counts=True)
-            seen[label, found] += np.minimum(times, _MAX_CUES_PER_TEXT)
-        exposure = seen.sum(axis=1, keepdims=True) + 1
-        expected = seen.sum(axis=0) * exposure / exposure.sum()
-        evidence = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-        clean_rate, toxic_rate = seen / exposure
-        is_cue = (evidence > np.log1p(len(names))) & (toxic_rate >= _MIN_CUE_RATIO * clean_rate)
-        return is_cue[cues].any(axis=0)[self.chains.types] & np.repeat(toxic, np.diff(self.bounds))
+        texts = [self.chains.types[start:end] for start, end in pairwise(self.bounds)]
+
+        def tally(some: Iterable[np.ndarray]) -> np.ndarray:
+            seen = np.zeros(len(names))
+            for types in some:
+                found, times = np.unique(cues[:, types], return_counts=True)
+                seen[found] += np.minimum(times, _MAX_COUNT_PER_TEXT)
+            return seen
+
+        in_clean = tally(compress(texts, ~toxic))
+        has_cue = np.zeros(cues.shape[1], bool)
+        for _ in range(2):
+            unexplained = (types for types in compress(texts, toxic) if not has_cue[types].any())
+            has_cue |= _stands_out(tally(unexplained), in_clean)[cues].any(axis=0)
+        return has_cue[self.chains.types] & np.repeat(toxic, np.diff(self.bounds))
 
 
 def _is_original(texts: Sequence[str]) -> np.ndarray:
