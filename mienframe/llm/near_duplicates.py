@@ -6,10 +6,10 @@ component of those links. No step compares all members of a bucket with each oth
 
 1. Exact copies are folded into one text.
 2. Each text is compared with the *hub* of each of its buckets, the member that shares the most
-   buckets with others. In a family of near copies that is about the original, so most links are
-   found in linear time.
-3. Where that leaves a bucket divided, prefix and positional filters name exactly those remaining
-   pairs that might still be similar enough.
+   buckets with others. Among near copies that is about the original, so this finds most links in
+   linear time. What they connect is a *family*.
+3. Where a bucket still holds several families, prefix and positional filters name exactly those
+   pairs across families that might be similar enough.
 
 Every link is verified on the whole texts.
 """
@@ -85,7 +85,7 @@ class Likeness:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those ``pairs`` (id, partner, ...) that are links. A popular partner's work is spread."""
+    """Those ``pairs`` (id, partner) that are links. A popular partner's work is spread."""
     pairs = materialize(pairs)
     partners = pairs.groupBy("partner").agg(F.count("*").alias("n"))
     partners = partners.join(texts.toDF("partner", "partner_text").hint("merge"), "partner")
@@ -112,22 +112,21 @@ def _spokes(members: DataFrame) -> DataFrame:
     return joined.where("id != hub.id").drop("n")
 
 
-def _unsettled(spokes: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """(id, family) of the spokes of divided buckets. One family's texts are known to be linked."""
-    families = hub_links.groupBy("id").agg(F.max("hub").alias("family"))
-    placed = lookup(spokes, families, ["id"], "bucket", "left").select(
-        "id", "bucket", F.coalesce("family", "standing").alias("family")
+def _unsettled(spokes: DataFrame, families: Stored) -> DataFrame:
+    """(id, family, company) of the spokes of those buckets that hold several families."""
+    placed = lookup(spokes, families, ["id"], "id", "left").select(
+        "id", "bucket", F.coalesce("root", "id").alias("family"), "standing.company"
     )
     divided = _with_several_families(placed, "bucket").select("bucket", "n")
-    return lookup(placed, divided, ["bucket"], "id", counts="n").select("id", "family").distinct()
+    return lookup(placed, divided, ["bucket"], "id", counts="n").drop("bucket", "n").distinct()
 
 
 def _with_several_families(rows: DataFrame, key: str) -> DataFrame:
     """The keys that several families have, with their number of rows and most central family."""
     groups = rows.groupBy(key).agg(
         F.count("*").alias("n"),
-        F.max_by("family.id", "family.company").alias("main"),
-        (F.min("family.id") < F.max("family.id")).alias("several"),
+        F.max_by("family", "company").alias("main"),
+        (F.min("family") < F.max("family")).alias("several"),
     )
     return groups.where("several").drop("several")
 
@@ -142,17 +141,17 @@ def _possible_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """
     sets = texts.withColumn("set", map_texts(likeness.tokens, "array<bigint>", "text")).drop("text")
     tokens = materialize(sets).select(
-        "id", "family", F.size("set").alias("size"), F.explode("set").alias("token")
+        "id", "family", "company", F.size("set").alias("size"), F.explode("set").alias("token")
     )
     shared = lookup(tokens, _with_several_families(tokens, "token"), ["token"], "id", counts="n")
     left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "token"))
     reach = F.floor(F.col("left") * (1 + 1 / likeness.threshold) - F.col("size") + _TOLERANCE)
-    outside = F.col("family.id") != F.col("main")
+    outside = F.col("family") != F.col("main")
     cell = F.struct("token", "size", reach.alias("reach"), outside.alias("outside"))
     prefixes = materialize(
         shared.withColumn("left", left)
         .where(F.col("left") >= likeness.threshold * F.col("size") - _TOLERANCE)
-        .select("id", F.col("family.id").alias("family"), cell.alias("cell"))
+        .select("id", "family", cell.alias("cell"))
     )
 
     cells = prefixes.groupBy("cell").agg(F.count("*").alias("n"))
@@ -169,21 +168,20 @@ def _possible_pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _links(distinct: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Enough links (id, partner) among the ``distinct`` texts to connect each class."""
+def _roots(distinct: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """(id, root) for each of the ``distinct`` texts that is not the first of its class."""
     members = _shared_buckets(distinct)
     involved = members.select("id").distinct()
     texts = materialize(lookup(docs, involved, ["id"], "id", "left_semi").distinct())
     spokes = _spokes(members)
-    to_hubs = spokes.select("id", "hub", F.col("hub.id").alias("partner")).distinct()
-    hub_links = _verified(to_hubs, texts, likeness)
-    links = hub_links.select("id", "partner")
+    to_hubs = spokes.select("id", F.col("hub.id").alias("partner")).distinct()
+    families = store(connected_components(_verified(to_hubs, texts, likeness)))
 
-    unsettled = store(_unsettled(spokes, hub_links))
+    unsettled = store(_unsettled(spokes, families))
     if not unsettled.n_rows:
-        return links
+        return families.rows
     pairs = _possible_pairs(lookup(texts, unsettled, ["id"], "id"), likeness)
-    return links.union(_verified(pairs, texts, likeness))
+    return connected_components(families.rows.union(_verified(pairs, texts, likeness)))
 
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -202,11 +200,11 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     copies = store(copies.where("n > 1"))
     folded = lookup(sketches, copies, ["digest"], "id", "left", counts="n")
     folded = folded.withColumn("first", F.coalesce("first", "id"))
-    links = _links(folded.where("id = first"), texts, likeness)
+    roots = _roots(folded.where("id = first"), texts, likeness).toDF("first", "root")
 
     sizes = copies.rows.groupBy("first").agg(F.sum("n").alias("n"))
-    roots = connected_components(links).toDF("first", "root").join(sizes, "first", "left")
-    rooted = lookup(folded.select("id", "first"), roots, ["first"], "id", "left", counts="n")
+    sized = roots.join(sizes, "first", "left")
+    rooted = lookup(folded.select("id", "first"), sized, ["first"], "id", "left", counts="n")
     return rooted.select(F.col("id").alias("doc_id"), F.coalesce("root", "first").alias("class_id"))
 
 

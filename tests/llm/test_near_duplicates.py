@@ -69,10 +69,29 @@ def test_classes_are_those_of_comparing_all_pairs(documents, as_if_large):
 def test_texts_that_only_share_a_passage_are_never_paired(spark):
     rows = [(n, f"{prose('passage', 100)} {prose(n, 25)}") for n in range(300)]
     texts = local_table(spark, rows, "id bigint, text string").coalesce(2)
-    alone = texts.withColumn("family", F.struct(F.lit(0).alias("company"), "id"))
+    alone = texts.withColumns({"family": F.col("id"), "company": F.lit(0)})
     assert near_duplicates._possible_pairs(alone, Likeness()).isEmpty()
 
 
+def test_copies_of_an_absent_original_are_not_compared_in_all_pairs(documents, monkeypatch):
+    compared, verify = [], near_duplicates._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    words = prose("absent", 150).split()
+
+    def copy(n):
+        changed = random.Random(n).sample(range(5, 145, 7), 2)
+        return " ".join(f"new{n}" if i in changed else word for i, word in enumerate(words))
+
+    classes = duplicate_classes(documents((n, copy(n)) for n in range(1500)))
+    assert {row.class_id for row in classes.collect()} == {0}
+    assert sum(compared) < 20 * 1500
+
+
 def test_a_similarity_right_at_the_threshold_is_a_link():
     words = [f"w{n}" for n in range(14)]
     whole, four_fifths, less = (" ".join(words[:size]) for size in (14, 12, 11))
