@@ -130,15 +130,12 @@ def cut_into_pieces(files: DataFrame) -> Stored:
         pieces = list(_pieces(blocks.sort_by("start").to_pylist()))
         return pa.Table.from_pylist(pieces, to_arrow_schema(schema))
 
-    blocks = store(expand(files, lambda file: _blocks(file, block_bytes), _SPAN))
-    pieces = expand(_dealt(blocks), _inspect, _INSPECTED).groupBy("path").applyInArrow(cut, schema)
+    blocks = expand(files, lambda file: _blocks(file, block_bytes), _SPAN)
+    inspected = expand(blocks.repartition(task_count(spark)), _inspect, _INSPECTED)
+    pieces = inspected.groupBy("path").applyInArrow(cut, schema)
     return store(pieces.withColumn("header", csv_text.split_cells(_text("header"), "delimiter")))
 
 
-def _dealt(spans: Stored) -> DataFrame:
-    return spans.rows.repartition(max(min(spans.n_rows, task_count(spans.rows.sparkSession)), 1))
-
-
 def _text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
@@ -153,7 +150,8 @@ def _with_content(piece: dict) -> Iterator[dict]:
 def read_pieces(pieces: Stored) -> DataFrame:
     """The ``path``, ``delimiter``, ``header``, ``record_no`` and ``cells`` of every record."""
     columns = "path string, delimiter string, header array<string>, first_record bigint"
-    filled = expand(_dealt(pieces), _with_content, f"{columns}, content binary")
+    n_tasks = max(min(pieces.n_rows, task_count(pieces.rows.sparkSession)), 1)
+    filled = expand(pieces.rows.repartition(n_tasks), _with_content, f"{columns}, content binary")
     records = F.posexplode(csv_text.split_records(_text("content"), "delimiter"))
     return filled.select("*", records.alias("place", "record")).select(
         "path",
