@@ -2,7 +2,7 @@
 
 ``files`` has a row per file, with its bytes in ``content``. A verdict is worked out inside that
 row before the records become rows, so nothing is shuffled. Files too large for one row come as
-``records``, in the form of ``sources.csv_records.read_records``.
+``headers`` and ``records``, in the form of ``sources.csv_records.LargeFiles``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from mienframe.functions.headers import LABEL_ALIASES, MATCH_RULES, PIXEL_ALIASE
 from mienframe.functions.images import to_rgb
 from mienframe.functions.labels import coerce_label, extract_label, is_missing, is_plain_number
 from mienframe.functions.pixels import decode_pixels, square_side, token_count
-from mienframe.operators.joins import lookup
+from mienframe.operators.joins import lookup, pin
 
 
 def _with_once(files: DataFrame, **columns: Column) -> DataFrame:
@@ -83,7 +83,7 @@ def list_cells(records: DataFrame) -> DataFrame:
 
     kept = records.drop("delimiter", "header", "cells").columns
     cells = F.inline(F.transform("header", describe))
-    return records.where(F.col("record_no") >= 0).select(*kept, cells)
+    return records.select(*kept, cells)
 
 
 def bind_columns(files: DataFrame) -> DataFrame:
@@ -157,24 +157,23 @@ def load_files(files: DataFrame, side: int | None = None, rgb: bool = True) -> D
     return _type_records(_explode_accepted(checked, *_identity(files), "side"), rgb)
 
 
-def load_records(records: DataFrame, side: int | None = None, rgb: bool = True) -> DataFrame:
+def load_records(
+    headers: DataFrame, records: DataFrame, side: int | None = None, rgb: bool = True
+) -> DataFrame:
     """:func:`load_files` for large files, whose verdicts take a pass of their own."""
-    is_header = F.col("record_no") < 0
-    roles = records.where(is_header).select("path", _roles("loader").alias("roles"))
+    roles = headers.select("path", _roles("loader").alias("roles"))
     bound = lookup(records, roles, ["path"], salt_by="record_no")
-    facts = bound.groupBy("path", "roles").agg(
-        F.count_if(~is_header).alias("n_records"),
-        F.bool_or(~is_header & _lacks_label(_cell("cells", "label"))).alias("unlabelled"),
+    facts = bound.groupBy("path").agg(
+        F.count("*").alias("n_records"),
+        F.bool_or(_lacks_label(_cell("cells", "label"))).alias("unlabelled"),
         F.max(F.when(F.col("record_no") == 0, _side(F.col("cells"), side))).alias("side"),
     )
-    status = _loading_status(F.col("n_records"), F.col("unlabelled")).alias("file_status")
-    verdicts = facts.select("path", "side", status, "roles")
-    # The header's row is the one that stays to stand for a refused file.
-    kept = lookup(records, verdicts, ["path"], salt_by="record_no").where(
-        is_header == (F.col("file_status") != "ok")
-    )
-    content = [F.when(~is_header, F.col(name)).alias(name) for name in ("record_no", "cells")]
-    return _type_records(kept.select(*verdicts.columns, *content), rgb)
+    status = _loading_status(F.coalesce("n_records", F.lit(0)), F.col("unlabelled"))
+    verdicts = pin(roles.join(facts, "path", "left").withColumn("file_status", status))
+    is_ok, described = F.col("file_status") == "ok", ("path", "side", "file_status")
+    kept = lookup(records, verdicts.where(is_ok), ["path"], "record_no", counts="n_records")
+    typed = _type_records(kept.select(*described, "roles", "record_no", "cells"), rgb)
+    return typed.unionByName(verdicts.where(~is_ok).select(*described), allowMissingColumns=True)
 
 
 def records_to_split(files: DataFrame) -> DataFrame:

@@ -85,17 +85,17 @@ def load_samples(
     ``side`` replaces the side inferred from each file's first record, and ``rgb=False`` keeps
     the images grey, which the models accept at a third of the size.
     """
-    small_files, large_records = read_csv_folder(spark, folder)
+    small_files, large_files = read_csv_folder(spark, folder)
     loaded = deliveries.load_files(small_files, side, rgb)
-    if large_records is not None:
-        loaded = loaded.unionByName(deliveries.load_records(large_records, side, rgb))
+    if large_files is not None:
+        loaded = loaded.unionByName(deliveries.load_records(*large_files, side, rgb))
     return Loaded.of(_write_tables(route_records(loaded), output))
 
 
 def read_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of a folder of CSV files, whatever their dialects and columns, as text."""
-    small_files, large_records = read_csv_folder(spark, folder)
+    small_files, large_files = read_csv_folder(spark, folder)
     records = deliveries.split_files(small_files)
-    if large_records is not None:
-        records = records.unionByName(large_records)
+    if large_files is not None:
+        records = records.unionByName(large_files.records)
     return deliveries.list_cells(records)

@@ -35,11 +35,18 @@ _INSPECTED = f"{_SPAN}, cases array<struct<first: bigint, n_records: bigint, end
 _PIECES = f"{_SPAN}, first_record bigint, n_records bigint"
 
 
+class LargeFiles(NamedTuple):
+    """The ``path`` and ``header`` of every file, even an empty one, and :func:`read_pieces`."""
+
+    headers: DataFrame
+    records: DataFrame
+
+
 class CsvFolder(NamedTuple):
-    """The small files of a folder, each in one row, and the records of its large files, if any."""
+    """The small files of a folder, each in one row, and its large files, if there are any."""
 
     small_files: DataFrame
-    large_records: DataFrame | None
+    large_files: LargeFiles | None
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> CsvFolder:
@@ -49,10 +56,8 @@ def read_csv_folder(spark: SparkSession, path: str) -> CsvFolder:
     if large.isEmpty():
         return CsvFolder(small, None)
     pieces = cut_into_pieces(large)
-    # Record -1 stands for the file itself, so that one without records is still accounted for.
-    heads = pieces.rows.where(F.col("first_record") == 0).select("path", "delimiter", "header")
-    heads = heads.withColumns({"record_no": F.lit(-1), "cells": F.col("header")})
-    return CsvFolder(small, read_pieces(pieces).unionByName(heads))
+    headers = pieces.rows.where(F.col("first_record") == 0).select("path", "header")
+    return CsvFolder(small, LargeFiles(headers, read_pieces(pieces)))
 
 
 def _require_bounded(size: int, path: str, start: int) -> None:
