@@ -20,9 +20,6 @@ from mienframe.storage import materialize
 
 LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
 
-# Alignment has a fixed cost per chunk of texts, so chunks are larger than elsewhere.
-_CHUNK_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -140,7 +137,7 @@ def with_leaks(
     key = unused_name(docs, "key")
     keyed, found = docs.withColumn(key, F.xxhash64("doc_id", "text")), []
     for block in _blocks(benchmark, block_chars):
-        leaks = map_texts(_Finder(block, matching), LEAKS, "text", chunk=_CHUNK_BYTES)
+        leaks = map_texts(_Finder(block, matching), LEAKS, "text")
         found.append(materialize(keyed.select(key, F.explode(leaks).alias("leak"))))
     per_text = reduce(DataFrame.union, found).groupBy(key)
     per_text = per_text.agg(F.sort_array(F.collect_set("leak")).alias(name))

@@ -15,7 +15,7 @@ import numpy as np
 
 from mienframe.llm.arrays import GOLDEN, batches, bounds_of, owners_of, ranges, slots
 
-_MAX_HITS = 1 << 20
+_MAX_HITS = 1 << 18
 _MAX_ALIGNED = 1 << 12
 _MAX_FILTER_BITS = 24
 

@@ -29,12 +29,10 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def map_texts(
-    compute: Callable[..., pa.Array], returns: str, *texts: ColumnOrName, chunk: int = CHUNK_BYTES
-) -> Column:
+def map_texts(compute: Callable[..., pa.Array], returns: str, *texts: ColumnOrName) -> Column:
     """Apply ``compute``, which takes one list of strings per column, to chunks of whole rows.
 
-    Working memory follows ``chunk`` and the longest text, whatever the size of Spark's batches.
+    Working memory follows the longest text, whatever the size of Spark's batches.
     """
     ship_package(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
@@ -44,7 +42,7 @@ def map_texts(
         costs = sum(pc.binary_length(column).to_numpy() for column in columns) + _ROW_BYTES
         results = [
             compute(*(column[part].to_pylist() for column in columns)).cast(arrow_type)
-            for part in batches(costs, chunk)
+            for part in batches(costs, CHUNK_BYTES)
         ]
         return pa.concat_arrays(results or [pa.array([], arrow_type)])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,16 +26,10 @@ _CHUNK_BYTES = 4 << 20
 _ENCODED_AT_ONCE = 1 << 17
 _WORDS_TOGETHER = 256
 _SEPARATOR = " ^ "
-_CACHE_BYTES = 128 << 20
-# What Python needs for a cached word besides its ids.
-_ENTRY_BYTES = 128
+_CACHE_BYTES = 24 << 20
 _PROBE = " One\ttwo's,  3.5\n\n(é) -x\r\n"
 
 
-def _footprint(known: dict[str, bytes]) -> int:
-    return sum(map(len, known)) + sum(map(len, known.values())) + _ENTRY_BYTES * len(known)
-
-
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that gives the same ids.
 
@@ -47,7 +41,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-        self._known, self._known_bytes = {}, 0
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [
@@ -69,21 +63,23 @@ class Encoder:
             return self._encode(list(words))
         return [joined[a + len(separator) : b] for a, b in pairwise([-len(separator), *ends])]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            # Frequent words are met early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._known_bytes = _footprint(self._known)
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(missing, _WORDS_TOGETHER):
-            new = [words[place] for place in places]
-            learned = dict(zip(new, self._encode_together(new), strict=True))
-            for place, ids in zip(places, learned.values(), strict=True):
-                encoded[place] = ids
-            self._known |= learned
-            self._known_bytes += _footprint(learned)
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache is two arrays, a fifth of the size of a dict."""
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            # Frequent words are met early, so the older ones are those to keep.
+            kept = slice(len(self._words) * 3 // 4)
+            self._words, self._ids = self._words[kept], self._ids[kept]
+        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+
+        new = words.filter(entries < 0).cast(pa.string())
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        groups = batched(new.to_numpy(zero_copy_only=False), _WORDS_TOGETHER)
+        ids = pa.array(chain.from_iterable(map(self._encode_together, groups)), pa.binary())
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        return self._ids.take(entries)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as bytes."""
@@ -91,8 +87,7 @@ class Encoder:
             return pa.array(self._encode(texts.to_pylist()), pa.binary())
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._encode_words(distinct), pa.binary()).take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b""))
 
 
@@ -141,6 +136,8 @@ def token_pieces(
         for batch in rows:
             for part in batches(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES):
                 yield _cut(batch["doc_id"][part], encode(batch["text"][part]), capacity, end_id)
+                # Left alone, Arrow's allocator holds on to every buffer size that it has seen.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     return texts.mapInArrow(tokenize, PIECES)
