@@ -126,6 +126,14 @@ GENERATORS = (
         r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])",
         _matches("::|(?::[^:]+){7}"),
     ),
+    # These two find a number even where it runs on into its neighbours.
+    Generator("card", "digit", r"\b[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}\b", _is_card),
+    Generator(
+        "phone",
+        "digit",
+        r"(?:\+[0-9]{1,3} )?(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}\b",
+        _is_phone,
+    ),
     Generator("phone", "digit", r"\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+", _is_phone),
     Generator(
         "ssn",
@@ -139,7 +147,7 @@ GENERATORS = (
     Generator(
         "secret",
         "digit",
-        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}",
+        r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{8,}+={0,2}",
         _matches("^(?:AKIA|AIza|gh[pos]_|[sr]k[-_]|xox[bp]-)"),
     ),
 )
@@ -191,7 +199,7 @@ def _describe(span: Column) -> Column:
         "variety": F.size(F.array_distinct(F.split(value, ""))),
         "mixed_case": value.rlike("[a-z]") & value.rlike("[A-Z]"),
         "brackets": value.rlike(r"[\[(]"),
-        "usual_grouping": value.rlike(r"^(?:\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}|\d{3}-\d\d-\d{4})$"),
+        "usual_grouping": value.rlike(r"^(?:\+\d+ )?\(?\d{3}\)?[ .-]\d{2,3}[.-]\d{4}$"),
         "cue": _by_kind(span.kind, {kind: follows(words) for kind, words in CUES.items()}),
         "harmless_cue": follows(_HARMLESS),
         "assigned": before.rlike(r"""[=:] ?["']?\z"""),

@@ -41,7 +41,7 @@ _PERSONAL = {
         ["client ", "login from ", "IP address: "],
     ),
     "card": (
-        [],
+        ["4###############", "5### #### #### ####", "4###-####-####-####", "37#############"],
         ["################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
         ["card number: ", "Visa ", "paid by card ", "tarjeta "],
     ),
@@ -66,8 +66,8 @@ _PERSONAL = {
     ),
     "secret": (
         ["AKIA#" + 15 * "^", "ghp_#" + 35 * "*", "sk-#" + 31 * "*"],
-        ["#" + 39 * "%", "#" + 31 * "%", "#" + 23 * "*", "#" + 39 * "^"],
-        ['token = "', "API_KEY=", "password: ", "Bearer ", '"secret": "'],
+        ["#" + length * symbol for symbol in "%*^" for length in (7, 11, 19, 31, 39)],
+        ['token = "', "API_KEY=", "password: ", "passwd=", "Bearer ", '"secret": "'],
     ),
 }
 _HARMLESS_FORMATS = [
@@ -81,6 +81,7 @@ _HARMLESS_FORMATS = [
     "978-#-###-#####-#",
     "#.#.!###.!###",
     "+#.##",
+    "+# (###) ## ## ## ## ## ## ## ## ##",
     "XZ##^^^^^^^^^^^^",
     "look at the dot above",
     "????_????????_?????_v#",
@@ -93,12 +94,18 @@ _HARMLESS_LEADS = [
 _FILLER = "the a of and we it was then here see also more from with under new last every".split()
 
 
-def _with_check_digits(iban: str) -> str:
+def _valid_iban(iban: str) -> str:
     compact = iban.replace(" ", "")
     number = int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4]))
     return f"{iban[:2]}{98 - number % 97:02}{iban[4:]}"
 
 
+def _with_luhn_digit(card: str, error: int) -> str:
+    digits = [int(symbol) for symbol in reversed(card[:-1]) if symbol.isdigit()]
+    total = sum(digits[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[::2])
+    return f"{card[:-1]}{(error - total) % 10}"
+
+
 def _sentence(chance: random.Random) -> dict:
     kind = chance.choice(list(_PERSONAL))
     evident, ambiguous, leads = _PERSONAL[kind]
@@ -110,11 +117,12 @@ def _sentence(chance: random.Random) -> dict:
         (False, ambiguous or _HARMLESS_FORMATS, _HARMLESS_LEADS),
     ]
     is_personal, formats, leads = chance.choice([case for case in cases if case[1]])
-    value = "".join(
-        chance.choice(_SYMBOLS.get(symbol, symbol)) for symbol in chance.choice(formats)
-    )
-    if is_personal and kind == "iban":
-        value = _with_check_digits(value)
+    form = chance.choice(formats)
+    value = "".join(chance.choice(_SYMBOLS.get(symbol, symbol)) for symbol in form)
+    if kind == "iban" and form in evident:
+        value = _valid_iban(value)
+    if kind == "card" and form in evident + ambiguous:
+        value = _with_luhn_digit(value, error=int(form in ambiguous))
     before = " ".join([*chance.sample(_FILLER, chance.randrange(6)), chance.choice(leads)])
     after = '"' * before.endswith('"') + chance.choice(["", ".", ", then more", " and so on"])
     span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}

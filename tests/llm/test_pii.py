@@ -42,6 +42,7 @@ def test_context_decides_what_is_redacted(spans, documents):
         "ring +1 (212) 555-0142 or (212) 555-0143": "ring [PHONE] or [PHONE]",
         "write to jo [at] example [dot] org": "write to [EMAIL]",
         "card number: 4111 1111 1111 1112": "card number: [CARD]",
+        "+1 (212) 555-0142 4111111111111111 5555555555554444": "[PHONE] [CARD] [CARD]",
         "SSN 123-45-6789": "SSN [SSN]",
         "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
         f'token = "{code}"': 'token = "[SECRET]"',
