@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from mienframe.operators.sizing import bucket_count
 from mienframe.storage import materialize
 
-MAX_LOCAL_ROWS = 1000
+MAX_LOCAL_ROWS = 50_000
 MAX_BROADCAST_BYTES = 64 << 20
 # What a row takes in a hash table besides its values.
 _ROW_OVERHEAD = 64
@@ -22,7 +22,7 @@ _ROW_OVERHEAD = 64
 
 @dataclass(frozen=True)
 class Stored:
-    """A table that has been computed, with the size that its rows take in memory."""
+    """A table in shared storage, with the size that its rows take in memory."""
 
     rows: DataFrame
     n_rows: int
@@ -51,23 +51,22 @@ def _size(value: Column, kind: DataType) -> Column:
 
 
 def store(table: DataFrame) -> Stored:
-    """Compute a table once into shared storage, and measure it in the same pass.
-
-    One that proves tiny is then held in memory, which saves a job each time it is used.
-    """
+    """Compute a table once into shared storage, and measure it in the same pass."""
     seen = Observation()
     size = F.sum(_size(F.struct("*"), table.schema) + _ROW_OVERHEAD)
     rows = materialize(table.observe(seen, F.count("*").alias("rows"), size.alias("bytes")))
     figures = seen.get
-    stored = Stored(rows, figures["rows"], int(figures["bytes"] or 0))
-    if stored.n_rows > MAX_LOCAL_ROWS or not stored.fits_broadcast:
-        return stored
-    return replace(stored, rows=rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
+    return Stored(rows, figures["rows"], int(figures["bytes"] or 0))
 
 
 def pin(table: DataFrame) -> DataFrame:
-    """A table that can be read many times but is computed only once."""
-    return table if table.isLocal() else store(table).rows
+    """Compute a table once, and hold it in memory if it proves small."""
+    if table.isLocal():
+        return table
+    stored = store(table)
+    if stored.n_rows > MAX_LOCAL_ROWS or not stored.fits_broadcast:
+        return stored.rows
+    return table.sparkSession.createDataFrame(stored.rows.toArrow(), stored.rows.schema)
 
 
 def lookup(
