@@ -127,18 +127,20 @@ class ChainCrf:
         cls, chains: Chains, tags: np.ndarray, ridge: float = 0.05, steps: int = 30
     ) -> ChainCrf:
         """Maximize the conditional likelihood of boolean ``tags``, with a penalty on weights."""
-        used, features = np.unique(chains.features, return_inverse=True)
-        compact = replace(chains, features=features)
+        used = np.zeros(1 << FEATURE_BITS, bool)
+        used[chains.features] = True
+        n_used = np.count_nonzero(used)
+        compact = replace(chains, features=(used.cumsum(dtype="i4") - 1)[chains.features])
         tagged_pairs = np.count_nonzero(tags[1:] & tags[:-1] & chains.follows[1:])
 
         def gradient(parameters: np.ndarray) -> np.ndarray:
-            inside, pairs = compact.infer(parameters, *parameters[-2:])
-            excess = inside - tags
-            of_weights = compact.by_feature(excess, len(used)) + ridge * parameters[:-2]
+            excess, pairs = compact.infer(parameters, *parameters[-2:])
+            excess -= tags
+            of_weights = compact.by_feature(excess, n_used) + ridge * parameters[:-2]
             of_coupling = pairs - tagged_pairs + ridge * parameters[-1]
             return np.append(of_weights, [excess.sum(), of_coupling])
 
-        parameters = minimize(gradient, len(used) + 2, steps)
+        parameters = minimize(gradient, n_used + 2, steps)
         weights = np.zeros(1 << FEATURE_BITS, np.float32)
         weights[used] = parameters[:-2]
         return cls(weights, float(parameters[-2]), float(parameters[-1]))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mienframe.operators.sizing import local_table
+from mienframe.session import ship_package
 from mienframe.storage import materialize
 
 
@@ -23,17 +25,12 @@ class Sample:
 
 
 def key_and_size(text: str) -> tuple[Column, Column]:
-    """What :func:`draw_sample` needs to know of a text to choose it."""
+    """What :func:`fit_on_sample` needs to know of a text to choose it."""
     return F.xxhash64(text).alias("key"), F.octet_length(text).alias("n_bytes")
 
 
-def draw_sample(labelled: DataFrame, texts: DataFrame, max_rows: int, max_bytes: int) -> Sample:
-    """A repeatable sample of distinct, whole texts, within both bounds.
-
-    ``labelled`` has each text's :func:`key_and_size` and ``target``; ``texts`` has the column
-    ``text``. Targets below 0.5 and the others each get half of both bounds. Copies count once,
-    with their mean target. Only the chosen texts are ever moved.
-    """
+def _choose(labelled: DataFrame, max_rows: int, max_bytes: int) -> dict[int, tuple[float, float]]:
+    """The key of each chosen text, with its target and the number of texts that it stands for."""
     distinct = materialize(
         labelled.dropna().groupBy("key", "n_bytes").agg(F.avg("target").alias("target"))
     )
@@ -48,14 +45,37 @@ def draw_sample(labelled: DataFrame, texts: DataFrame, max_rows: int, max_bytes:
                 room -= row.n_bytes
                 taken.append(row)
         chosen |= {row.key: (row.target, size / len(taken)) for row in taken}
-    if not chosen:
-        return Sample([], np.zeros(0), np.zeros(0))
+    return chosen
+
 
-    keys = local_table(texts.sparkSession, zip(chosen), "key bigint")
-    found = texts.select(*key_and_size("text"), "text").join(F.broadcast(keys), "key")
-    rows = sorted(found.distinct().collect())
-    targets, weights = np.array([chosen[row.key] for row in rows]).T
-    return Sample([row.text for row in rows], targets, weights / weights.mean())
+def fit_on_sample[Model](
+    fit: Callable[[Sample], Model],
+    labelled: DataFrame,
+    texts: DataFrame,
+    max_rows: int,
+    max_bytes: int,
+) -> Model:
+    """Apply ``fit`` to a repeatable sample of distinct, whole texts that is within both bounds.
+
+    ``labelled`` has each text's :func:`key_and_size` and ``target``; ``texts`` has the column
+    ``text``. Targets below 0.5 and the others each get half of both bounds. Copies count once,
+    with their mean target. Only the chosen texts move, to a task that sends back just the model.
+    """
+    chosen = _choose(labelled, max_rows, max_bytes)
+    if not chosen:
+        return fit(Sample([], np.zeros(0), np.zeros(0)))
+    ship_package(texts.sparkSession)
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["key"], row["text"]) for batch in batches for row in batch.to_pylist())
+        targets, weights = np.array([chosen[key] for key, _ in rows]).T
+        model = fit(Sample([text for _, text in rows], targets, weights / weights.mean()))
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    keyed = texts.select(*key_and_size("text"), "text")
+    sample = keyed.where(f"key IN ({', '.join(map(str, chosen))})").distinct().repartition(1)
+    (fitted,) = sample.mapInArrow(fit_in_task, "model binary").collect()
+    return pickle.loads(fitted.model)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mienframe.functions.expressions import ColumnOrName
 from mienframe.llm.arrays import bounds_of, combine, slots, structs
-from mienframe.llm.fitting import draw_sample, key_and_size, minimize, sigmoid
+from mienframe.llm.fitting import Sample, fit_on_sample, key_and_size, minimize, sigmoid
 from mienframe.llm.texts import SpanHasher, Words, in_chunks, map_texts, or_empty
 from mienframe.llm.weak_labels import LabelModel, vote
 from mienframe.storage import materialize
@@ -151,6 +152,22 @@ class QualityModel:
         return pa.array(has_words * matrix.chances(self.weights))
 
 
+def _fit_scorer(sample: Sample, ridge: float) -> np.ndarray:
+    """Logistic regression towards the sample's posteriors."""
+    matrices = list(map(_features, in_chunks(sample.texts)))
+    parts = [slice(*ends) for ends in pairwise(bounds_of([one.n_texts for one in matrices]))]
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        total = ridge * weights
+        for matrix, rows in zip(matrices, parts, strict=True):
+            errors = (matrix.chances(weights) - sample.targets[rows]) * sample.weights[rows]
+            np.add.at(total, matrix.places, errors[matrix.owners] * matrix.values)
+            total[-1] += errors.sum()
+        return total
+
+    return minimize(gradient, (1 << _FEATURE_BITS) + 1, steps=50)
+
+
 def fit(
     docs: DataFrame,
     labellers: Callable[[Column], Mapping[str, Column]] = prose_labellers,
@@ -170,18 +187,5 @@ def fit(
     voted = materialize(measured.select("key", "n_bytes", ballots.alias("votes")))
     teacher = LabelModel.fit(voted.select("votes.*"))
     labelled = voted.select("key", "n_bytes", teacher.posterior(F.col("votes")).alias("target"))
-    sample = draw_sample(labelled, texts, max_rows, max_bytes)
-    matrices = list(map(_features, in_chunks(sample.texts)))
-    bounds = bounds_of([matrix.n_texts for matrix in matrices])
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        total = ridge * weights
-        for matrix, (start, end) in zip(matrices, pairwise(bounds), strict=True):
-            errors = (
-                matrix.chances(weights) - sample.targets[start:end]
-            ) * sample.weights[start:end]
-            np.add.at(total, matrix.places, errors[matrix.owners] * matrix.values)
-            total[-1] += errors.sum()
-        return total
-
-    return QualityModel(minimize(gradient, (1 << _FEATURE_BITS) + 1, steps=50), teacher)
+    weights = fit_on_sample(partial(_fit_scorer, ridge=ridge), labelled, texts, max_rows, max_bytes)
+    return QualityModel(weights, teacher)

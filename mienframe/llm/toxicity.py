@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mienframe.functions.expressions import ColumnOrName
 from mienframe.llm.arrays import bounds_of, combine, lists, slots, structs
 from mienframe.llm.crf import FEATURE_BITS, ChainCrf, Chains
-from mienframe.llm.fitting import draw_sample, fit_logistic, key_and_size, sigmoid
+from mienframe.llm.fitting import Sample, fit_logistic, fit_on_sample, key_and_size, sigmoid
 from mienframe.llm.texts import Words, in_chunks, map_texts, or_empty
 
 VERDICT = """struct<score: double, toxic_words: double,
@@ -116,7 +116,7 @@ class _Corpus:
             follows.append(words.follows)
         self.spelling = np.concatenate(spellings, axis=1)
         self.bounds = bounds_of(np.concatenate(counts))
-        features = slots(self.spelling, FEATURE_BITS)
+        features = slots(self.spelling, FEATURE_BITS).astype("i4")
         self.chains = Chains(features, np.concatenate(types), np.concatenate(follows))
 
     def fit(
@@ -135,11 +135,14 @@ class _Corpus:
         leave unexplained are then searched alone, which brings out rarer ones, as of a minor
         language. Words with a cue in toxic documents get the tag.
         """
-        names, cues = np.unique(self.spelling[2 : -len(_SUFFIXES)], return_inverse=True)
+        cues, n_cues = np.zeros((1 + len(_PREFIXES), self.spelling.shape[1]), "i4"), 0
+        for numbers, hashes in zip(cues, self.spelling[2:]):
+            distinct, places = np.unique(hashes, return_inverse=True)
+            numbers[:], n_cues = n_cues + places, n_cues + len(distinct)
         texts = [self.chains.types[start:end] for start, end in pairwise(self.bounds)]
 
         def tally(some: Iterable[np.ndarray]) -> np.ndarray:
-            seen = np.zeros(len(names))
+            seen = np.zeros(n_cues)
             for types in some:
                 found, times = np.unique(cues[:, types], return_counts=True)
                 seen[found] += np.minimum(times, _MAX_COUNT_PER_TEXT)
@@ -165,6 +168,12 @@ def _is_original(texts: Sequence[str]) -> np.ndarray:
     return np.array(original, bool)
 
 
+def _fit_sample(sample: Sample) -> ToxicityModel:
+    original = _is_original(sample.texts)
+    corpus, toxic = _Corpus(list(compress(sample.texts, original))), sample.targets[original] >= 0.5
+    return corpus.fit(corpus.cue_tags(toxic), toxic, sample.weights[original])
+
+
 def fit_from_documents(
     docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_bytes: int = 16 << 20
 ) -> ToxicityModel:
@@ -177,10 +186,7 @@ def fit_from_documents(
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     keys = texts.select("doc_id", *key_and_size("text")).distinct()
     targets = labels.select("doc_id", F.col("toxic").cast("double").alias("target")).distinct()
-    sample = draw_sample(keys.join(targets, "doc_id"), texts, max_rows, max_bytes)
-    original = _is_original(sample.texts)
-    corpus, toxic = _Corpus(list(compress(sample.texts, original))), sample.targets[original] >= 0.5
-    return corpus.fit(corpus.cue_tags(toxic), toxic, sample.weights[original])
+    return fit_on_sample(_fit_sample, keys.join(targets, "doc_id"), texts, max_rows, max_bytes)
 
 
 def fit_from_tokens(sentences: DataFrame, max_rows: int = 50_000) -> ToxicityModel:
