@@ -184,4 +184,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache the result outlives any executor, and later passes read only the columns
     they need.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
+    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
