@@ -25,14 +25,13 @@ LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: int>>"
 class Matching:
     """What counts as a leak.
 
-    Texts are compared in lower case, with one space in place of whatever parts their words. An
-    item is cut into passages of ``passage_chars`` that overlap by half, so any copied stretch of
-    one and a half times that length holds a whole one. A shorter item is a single passage; below
-    ``min_chars`` it is too ordinary to prove anything. A passage leaks if a document holds it with
-    edits to at most ``error_rate`` of its characters.
+    Texts are compared in lower case, with one space in place of whatever parts their words. A
+    passage is any stretch of an item with at least ``passage_chars``, wherever it starts. A shorter
+    item is a single passage; below ``min_chars`` it is too ordinary to prove anything. A passage
+    leaks if a document holds it with edits to at most ``error_rate`` of its characters.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 60
     min_chars: int = 24
     error_rate: float = 0.1
     q: int = 8
@@ -66,19 +65,17 @@ class _Finder:
     """Looks for one block of benchmark items."""
 
     def __init__(self, items: Sequence[Row], matching: Matching):
-        texts, size = _Normalized([item.text for item in items]), matching.passage_chars
+        texts = _Normalized([item.text for item in items])
         lengths = np.diff(texts.bounds) - 1
-        surplus, step = np.maximum(lengths - size, 0), size // 2
-        n_passages = np.where(lengths < matching.min_chars, 0, 1 + (surplus + step - 1) // step)
-        item = owners_of(n_passages)
-        starts = texts.bounds[item] + np.minimum(ranges(0, n_passages) * step, surplus[item])
+        item = np.flatnonzero(lengths >= matching.min_chars)
         self._item, self._item_ids = item, pa.array([row.item_id for row in items], pa.int64())
         self._index = QGramIndex(
             texts.characters,
-            starts,
-            np.minimum(lengths[item], size),
+            texts.bounds[item],
+            lengths[item],
             matching.q,
             matching.error_rate,
+            matching.passage_chars,
         )
 
     def __call__(self, texts: Sequence[str]) -> pa.Array:
@@ -128,8 +125,9 @@ def with_leaks(
     """Add to ``docs`` (doc_id, text, ...) their ``LEAKS`` of ``benchmark`` (item_id, text).
 
     A leak is a stretch of the text that matches passages of one item; ``edits`` is the fewest
-    that any of these needed. Leaks are ordered by item and start. The benchmark is indexed in
-    blocks of bounded size, and each block takes one scan of all documents.
+    that any of these needed. A few characters beside an excerpt may count to it, as edits. Leaks
+    are ordered by item and start. The benchmark is indexed in blocks of bounded size, and each
+    block takes one scan of all documents.
 
     Null texts have no leaks and leak nowhere. Each row is judged by its own text, even if its id
     is null or repeated. A repeated item counts once, and a column called ``name`` is replaced.

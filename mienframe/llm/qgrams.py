@@ -1,9 +1,10 @@
-"""Finding patterns in a text within an edit budget, by the q-gram lemma and banded alignment.
+"""Finding passages of patterns within an edit budget, by the q-gram lemma and banded alignment.
 
-An edit spoils at most q of a pattern's q-grams. A pattern of length m that occurs with k edits
+An edit spoils at most q of a passage's q-grams. A passage of length m that occurs with k edits
 therefore shares at least ``m - q + 1 - k*q`` q-grams with the text, on k + 1 adjacent diagonals
-(text position minus pattern position). Counting shared q-grams in overlapping bands of diagonals
-thus finds every occurrence, and only the few bands that reach the bound are aligned.
+(text position minus pattern position). Counting shared q-grams in a window that slides along
+overlapping bands of diagonals thus finds every occurrence, wherever in its pattern it starts, and
+only the few regions that reach the bound, and that for shorter grams too, are aligned.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ import numpy as np
 from mienframe.llm.arrays import GOLDEN, batches, bounds_of, owners_of, ranges, slots
 
 _MAX_HITS = 1 << 18
-_MAX_ALIGNED = 1 << 12
+_MAX_CELLS = 1 << 15
+# A long copy is aligned in overlapping regions, one for so many of its q-grams.
+_REGION_GRAMS = 1 << 11
 _MAX_FILTER_BITS = 24
+_SHORT_Q = 3
 
 
 def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
@@ -31,10 +35,12 @@ def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
 
 
 class QGramIndex:
-    """Patterns ``characters[start:start + length]``, each with the edits it may have.
+    """Patterns ``characters[start:start + length]``, which do not overlap, and their passages.
 
-    A pattern's budget is ``error_rate`` of its length, or less if the lemma would otherwise
-    promise no shared q-gram. Every pattern must have at least ``q`` characters.
+    A passage is any stretch of a pattern with at least ``min_length`` characters. A shorter
+    pattern is a single passage, as is every pattern by default. A passage's budget is
+    ``error_rate`` of its length, or less if the lemma would otherwise promise no shared q-gram.
+    Every pattern must have at least ``q`` characters.
     """
 
     def __init__(
@@ -44,22 +50,36 @@ class QGramIndex:
         lengths: np.ndarray,
         q: int,
         error_rate: float,
+        min_length: int | None = None,
     ):
         self.characters, self.starts, self.lengths, self.q = characters, starts, lengths, q
-        self.budgets = np.minimum((lengths * error_rate + 1e-9).astype(int), (lengths - q) // q)
-        self._needed = lengths - q + 1 - self.budgets * q
+        self._error_rate = error_rate
+        self._shortest = np.minimum(lengths, min_length or lengths)
+        # A longer passage within the error rate has a half that is within it too.
+        longest = np.minimum(lengths, 2 * self._shortest - 1)
+        self.budgets = self._budget(longest)
+        self._window, self._edits = int(longest.max(initial=q)), int(self.budgets.max(initial=0))
+        sizes = np.arange(self._window, q - 1, -1)
+        shared = np.minimum.accumulate(sizes - q + 1 - self._budget(sizes) * q)
+        self._needed = shared[self._window - self._shortest]
         # Bands are two strides wide, so any budget's worth of adjacent diagonals lies in one.
-        self._stride_bits = int(self.budgets.max(initial=1)).bit_length()
-        self._reach = int((lengths + self.budgets).max(initial=0))
+        self._stride = max(self._edits, 1)
+        # A path strays from the diagonal of any of its q-grams by no more than its edits.
+        self._width = self._stride + 2 * self._edits
 
-        patterns, offsets = owners_of(lengths - q + 1), ranges(0, lengths - q + 1)
-        grams = _gram_hashes(characters, q)[starts[patterns] + offsets]
+        patterns, offsets = owners_of(lengths - q + 1), ranges(starts, lengths - q + 1)
+        grams = _gram_hashes(characters, q)[offsets]
         self._bits = min(len(grams).bit_length() + 5, _MAX_FILTER_BITS)
         # Grams that share a slot only add to the counts, which can never hide a match.
         homes = slots(grams, self._bits)
         order = np.argsort(homes)
         self._patterns, self._offsets = patterns[order].astype("i4"), offsets[order].astype("i4")
         self._homes, self._sizes = np.unique(homes, return_counts=True)
+        self._short_q = min(q, _SHORT_Q)
+        self._grams = self._short_grams(characters)
+
+    def _budget(self, lengths: np.ndarray) -> np.ndarray:
+        return np.minimum((lengths * self._error_rate + 1e-9).astype(int), lengths // self.q - 1)
 
     @cached_property
     def _table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,68 +88,119 @@ class QGramIndex:
         taken[self._homes], numbers[self._homes] = True, np.arange(len(self._homes))
         return taken, numbers, bounds_of(self._sizes)
 
-    def _bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """Bands that meet the lemma's bound, each as ``pattern << 32 | first stride``."""
+    def _anchors(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Index entries and text positions of the q-grams from which a window meets the bound."""
         taken, numbers, list_starts = self._table
         homes = slots(_gram_hashes(text, self.q), self._bits)
         positions = np.flatnonzero(taken[homes])
         lists = numbers[homes[positions]]
-        sizes = self._sizes[lists]
+        sizes, reach = self._sizes[lists], self._window + self._edits
         for part in batches(sizes, _MAX_HITS):
             # Each part runs on for the length of a match, so that none is split between parts.
-            part = slice(part.start, np.searchsorted(positions, positions[part][-1] + self._reach))
+            part = slice(part.start, np.searchsorted(positions, positions[part][-1] + reach))
             entries = ranges(list_starts[lists[part]], sizes[part])
-            diagonals = np.repeat(positions[part], sizes[part]) - self._offsets[entries]
-            strides = (diagonals + self._reach) >> self._stride_bits
-            cells = (self._patterns[entries].astype(np.int64) << 32) | strides
-            cells, counts = np.unique(cells, return_counts=True)
-            counts[:-1] += counts[1:] * (np.diff(cells) == 1)
-            yield cells[counts >= self._needed[cells >> 32]]
+            at, offsets = np.repeat(positions[part], sizes[part]), self._offsets[entries]
+            places = ((at - offsets) // self._stride << 32) + offsets
+            # A q-gram lies in two bands: that which begins with its stride, and the one before.
+            places = np.concatenate([places, places - (1 << 32)])
+            order = np.argsort(places)
+            places, hits = places[order], order % len(entries)
+            last = np.arange(len(hits)) + self._needed[self._patterns[entries]][hits] - 1
+            is_near = places.take(last, mode="clip") - places <= self._window - self.q
+            chosen = hits[is_near & (last < len(hits))]
+            yield entries[chosen], at[chosen]
+
+    def _regions(self, entries: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Part, pattern, lowest diagonal, and first and last offset of what surrounds anchors."""
+        patterns, offsets = self._patterns[entries], self._offsets[entries]
+        parts = np.searchsorted(bounds[1:-1], at, side="right")
+        lowest = (at - offsets) // self._stride * self._stride - self._edits
+        keys = np.stack([parts, patterns, lowest, offsets // _REGION_GRAMS])
+        order = np.lexsort(keys)
+        cuts = np.flatnonzero(np.diff(keys[:, order], prepend=-1).any(axis=0))
+        parts, patterns, lowest, _ = keys[:, order[cuts]]
+        first = np.minimum.reduceat(offsets[order], cuts) + self.q - self._window
+        last = np.maximum.reduceat(offsets[order], cuts) + self._window
+        own = self.starts[patterns], self.starts[patterns] + self.lengths[patterns]
+        return np.stack([parts, patterns, lowest, first.clip(*own), last.clip(*own)])
+
+    def _short_grams(self, characters: np.ndarray) -> np.ndarray:
+        return slots(_gram_hashes(characters, self._short_q), 16).astype("u2")
+
+    def _may_match(self, text_grams: np.ndarray, regions: np.ndarray) -> np.ndarray:
+        """Which regions have a passage that meets the lemma's bound for short grams as well.
+
+        One long word in common can supply all the q-grams that are needed, but not all of these.
+        """
+        _, patterns, lowest, first, last = regions
+        sizes = last - first + self._width
+        wanted = self._grams.take(ranges(first, sizes), mode="clip")[: -self._width]
+        present = text_grams.take(ranges(first + lowest, sizes), mode="clip")
+        spoilt = np.ones(len(wanted), bool)
+        for diagonal in range(self._width):
+            spoilt &= wanted != present[diagonal : diagonal + len(wanted)]
+        # By how many grams more are spoilt, up to each one, than the error rate accounts for.
+        allowed = self._short_q * self._error_rate + 1e-6
+        excess = np.append(0, np.cumsum(spoilt - allowed))
+        latest = ranges(bounds_of(sizes)[:-1] + self._short_q - self._shortest[patterns], sizes)
+        before = np.maximum.accumulate(excess).take(latest[: len(wanted)], mode="clip")
+        ends = np.flatnonzero(excess[1:] - before <= allowed * (self._short_q - 1))
+        return np.diff(np.searchsorted(ends, bounds_of(sizes))) > 0
 
     def _align(
-        self, text: np.ndarray, patterns: np.ndarray, lowest: np.ndarray, limits: np.ndarray
-    ) -> np.ndarray:
-        """Edits, start and end of each pattern's best alignment on the diagonals from ``lowest``.
+        self, text: np.ndarray, bounds: np.ndarray, regions: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """For each offset of the regions, the occurring passage with the fewest edits to end there.
 
-        All bands advance together, a row of the edit table at a time. A cell holds its edits times
-        the band's width plus the diagonal where its path began. Text beyond ``limits`` matches
-        nothing.
+        The table has a cell for each diagonal and offset, and all of it advances together, an edit
+        at a time. A cell names the earliest cell from which it is reached with so many edits, which
+        settles all starts and lengths at once. Text beyond a region's part matches nothing.
         """
-        width = 4 << self._stride_bits
-        lengths, band = self.lengths[patterns], np.arange(width)[:, None]
-        at = lowest + np.arange(lengths.max() + width)[:, None]
-        window = np.where((limits[0] <= at) & (at < limits[1]), text.take(at, mode="clip"), 0)
-        ramp = (band * width).astype("i4")
-        cells = np.tile(band.astype("i4"), len(patterns))
-        last_row = np.empty_like(cells)
-        for row in range(lengths.max()):
-            wanted = self.characters.take(self.starts[patterns] + row, mode="clip")
-            skipped = cells[1:] + width
-            cells += (window[row : row + width] != wanted) * np.int32(width)
-            np.minimum(cells[:-1], skipped, out=cells[:-1])
-            cells = np.minimum.accumulate(cells - ramp) + ramp
-            np.copyto(last_row, cells, where=lengths == row + 1)
-        edits, began = np.divmod(last_row.min(axis=0), width)
-        ends = lowest + lengths + last_row.argmin(axis=0)
-        return np.stack([edits, np.maximum(lowest + began, limits[0]), np.minimum(ends, limits[1])])
+        first, last = regions[3:]
+        offsets = ranges(first, last - first + 1)
+        parts, patterns, lowest, first = np.repeat(regions[:4], last - first + 1, axis=1)
+        band, opening = np.arange(self._width)[:, None], np.flatnonzero(offsets == first)
+        corner, low, high = offsets + lowest, bounds[parts], bounds[parts + 1]
+        at = corner - 1 + band
+        differs = text.take(at, mode="clip") != self.characters[offsets - 1]
+        differs |= (at < low) | (at >= high)
+        differs[:, opening] = True
+        # Equal characters cost nothing, so a cell is as good as the last unequal one before it.
+        source = np.maximum.accumulate(np.arange(at.size) * differs.ravel()).reshape(at.shape)
+
+        own = np.arange(len(offsets), dtype="i4") * self._width + band.astype("i4")
+        reached, shortest = own.copy(), self._shortest[patterns]
+        is_open = np.ones(len(offsets), bool)
+        for edits in range(self._edits + 1):
+            cells = reached.take(source)
+            began, diagonals = np.divmod(cells.min(axis=0), self._width)
+            lengths = np.arange(len(offsets)) - began
+            found = np.flatnonzero(is_open & (lengths >= shortest))
+            if len(found := found[self._budget(lengths[found]) >= edits]):
+                is_open[found] = False
+                start = np.maximum(corner[began[found]] + diagonals[found], low[found])
+                end = np.minimum(corner[found] + cells[:, found].argmin(axis=0), high[found])
+                n_edits = np.full(len(found), edits)
+                yield np.column_stack([parts[found], patterns[found], n_edits, start, end])
+            reached[:, 1:] = cells[:, :-1]
+            np.minimum(reached[:-1, 1:], cells[1:, :-1], out=reached[:-1, 1:])
+            np.minimum(reached[1:], cells[:-1], out=reached[1:])
+            reached[:, opening] = own[:, opening]
 
     def search(self, text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of (part, pattern, edits, start, end) for the occurrences in ``text``.
+        """Rows of (part, pattern, edits, start, end) for the passages that occur in ``text``.
 
         ``text`` consists of the parts between ``bounds``, and no occurrence crosses a bound.
         """
-        bands = np.unique(np.concatenate([np.zeros(0, np.int64), *self._bands(text)]))
-        # A path strays at most a stride from the diagonals of its shared q-grams.
-        lowest = (((bands & 0xFFFFFFFF) - 1) << self._stride_bits) - self._reach
-        highest = lowest + self.lengths[bands >> 32] + (4 << self._stride_bits)
-        first, last = (np.searchsorted(bounds[1:-1], at, side="right") for at in (lowest, highest))
-        band, parts = owners_of(last - first + 1), ranges(first, last - first + 1)
-        patterns, lowest = bands[band] >> 32, lowest[band]
-
-        found = [np.zeros((0, 5), np.int64)]
-        for some in batches(np.ones(len(band), int), _MAX_ALIGNED):
-            limits = np.stack([bounds[parts[some]], bounds[parts[some] + 1]])
-            aligned = self._align(text, patterns[some], lowest[some], limits)
-            rows = np.vstack([parts[some], patterns[some], aligned]).T
-            found.append(rows[aligned[0] <= self.budgets[patterns[some]]])
-        return np.unique(np.concatenate(found), axis=0)
+        found, text_grams = [np.zeros((0, 5), np.int64)], self._short_grams(text)
+        for entries, at in self._anchors(text):
+            regions = self._regions(entries, at, bounds)
+            kept = np.zeros(regions.shape[1], bool)
+            for some in batches(regions[4] - regions[3] + self._width, _MAX_CELLS):
+                kept[some] = self._may_match(text_grams, regions[:, some])
+            regions = regions[:, kept]
+            for some in batches((regions[4] - regions[3] + 1) * self._width, _MAX_CELLS):
+                found.extend(self._align(text, bounds, regions[:, some]))
+        rows = np.concatenate(found)
+        rows = rows[np.lexsort(rows.T[::-1])]
+        return rows[np.diff(rows, axis=0, prepend=-1).any(axis=1)]

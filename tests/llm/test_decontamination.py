@@ -55,6 +55,52 @@ def test_the_filter_loses_no_occurrence(monkeypatch, q, error_rate, max_hits):
     }
 
 
+@pytest.mark.parametrize(("q", "error_rate", "batch"), [(3, 0.2, 7), (4, 0.1, 10**6), (8, 0, 9)])
+def test_passages_of_every_start_and_length_are_found(monkeypatch, q, error_rate, batch):
+    monkeypatch.setattr(qgrams, "_MAX_HITS", batch)
+    monkeypatch.setattr(qgrams, "_REGION_GRAMS", batch)
+    chance = random.Random(q)
+
+    def noise(length):
+        return "".join(chance.choices("abc", k=length))
+
+    # The patterns and their corrupted excerpts are made up for the test.
+    patterns = [noise(32), noise(20)]
+    excerpts = (patterns[n % 2][chance.randrange(9) :][: chance.randint(9, 32)] for n in range(40))
+    texts = [noise(n % 3) + misspelt(one, n % 5, chance) for n, one in enumerate(excerpts)]
+    characters, bounds = joined(patterns)
+    index = qgrams.QGramIndex(characters, bounds[:-1], np.diff(bounds), q, error_rate, 12)
+
+    def within_budget(pattern, text):
+        return [
+            edits
+            for start in range(len(pattern))
+            for end in range(start + 12, len(pattern) + 1)
+            if (edits := plain.fewest_edits(pattern[start:end], text)) <= (end - start) * error_rate
+        ]
+
+    assert {(t, p): edits for t, p, edits, *_ in index.search(*joined(texts))[::-1]} == {
+        (t, p): min(edits)
+        for t, text in enumerate(texts)
+        for p, pattern in enumerate(patterns)
+        if (edits := within_budget(pattern, text))
+    }
+
+
+def test_excerpts_leak_from_every_offset(spark, documents):
+    # The item and its corrupted excerpts are made up for the test.
+    item, leaking = " ".join(plain.words(prose("item", 50))), []
+    for start in range(len(item) - 101):
+        excerpt = item[start : start + 100]
+        # Edits so close together are too many for any 60 characters, but not for all 100.
+        leaking += [excerpt, f"{excerpt[:45]}{'x' * 10}{excerpt[55:]}"]
+    leaking += [item[start : start + 60] for start in range(len(item) - 59)]
+    too_short = [item[start : start + 45] for start in range(len(item) - 44)]
+    docs = documents(enumerate(f"xxxx xxxx {text} xxxx xxxx" for text in too_short + leaking))
+    kept = drop_contaminated(docs, local_table(spark, [(1, item)], ITEMS))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(too_short)))
+
+
 @pytest.mark.parametrize("block_chars", [400, 1 << 20])
 def test_whole_edited_and_partial_copies_leak(spark, documents, block_chars):
     items = {n: prose(f"item {n}", 60).rstrip(".,") for n in range(4)}
