@@ -94,11 +94,13 @@ class Generator:
     strict: bool = False
 
 
-# Cheap tests that spare most texts most patterns.
+# Cheap tests that spare most texts most patterns. Each holds wherever one of its patterns matches.
 _SIGNS = {
     "at": lambda text: text.contains("@"),
     "digit": _matches("[0-9]"),
-    "spelled": _matches(r"[\[(](?:at|AT)[\])]| (?:dot|DOT) "),
+    "spelled": _matches(
+        r"(?i)[\[( ]at(?:[\])]| [a-z0-9-]++(?: ?[\[(]dot[\])]| dot |\.[a-z0-9-]))"
+    ),
 }
 
 # Look-behinds and possessive repeats keep every pattern linear, and off the stack, on long runs.

@@ -1,6 +1,7 @@
 """Personal data against plain regular expressions. All addresses, numbers and keys are made up."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,18 @@ def test_certain_spans_are_those_of_the_plain_patterns(spans, documents):
         assert [span[:3] for span in found if span.certain] == plain.certain_spans(text), text
 
 
+def test_the_cheap_tests_hide_no_proposal(documents, monkeypatch):
+    # The addresses are made up for the test.
+    ats = [" at ", " At ", " AT ", "[at]", " [At] ", "(aT) ", " (AT]"]
+    dots = [".", " dot ", " Dot ", "[dot]", " [Dot] ", "(DOT) ", " (dOt]"]
+    texts = list(map("".join, product(["john"], ats, ["example", "Ex-1"], dots, ["com", "ORG"])))
+    docs = documents(enumerate(texts))
+    gated = dict(docs.select("text", pii.candidates("text")).collect())
+    monkeypatch.setattr(pii, "_SIGNS", dict.fromkeys(pii._SIGNS, lambda text: F.lit(True)))
+    assert gated == dict(docs.select("text", pii.candidates("text")).collect())
+    assert all(("email", 0, len(text)) in [span[:3] for span in gated[text]] for text in texts)
+
+
 def test_the_trees_hold_up_on_sentences_they_have_not_seen(spark, spans):
     rows = made_up_examples(spark, 1000, seed=1).select("spans", spans).collect()
     true, found = (
