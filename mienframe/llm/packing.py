@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mienframe.functions.expressions import named
+from mienframe.functions.expressions import named, unused_name
 from mienframe.llm.bin_completion import complete_bins
 from mienframe.operators.joins import store
 from mienframe.operators.sizing import task_count
 from mienframe.session import ship_package
+from mienframe.storage import materialize
 
 _MIN_STEPS = 100_000
 
@@ -65,6 +66,18 @@ def pack(
     return packed.select("row.*", "sequence_id", "offset")
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """:func:`pack` for pieces with heavy ``ids``, which stay out of the search and move only once.
+
+    They are joined back by a stored row number, since a ``doc_id`` may be null or repeated.
+    """
+    pieces, number = pieces.drop("sequence_id", "offset"), unused_name(pieces, "number")
+    numbered = materialize(pieces.withColumn(number, F.monotonically_increasing_id()))
+    places = pack(numbered.select(number, "doc_id", "piece", "length"), capacity)
+    places = places.select(number, "sequence_id", "offset")
+    return numbered.join(places.hint("merge"), number).drop(number)
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

@@ -15,7 +15,7 @@ from mienframe.llm.decontamination import with_leaks
 from mienframe.llm.html_examples import made_up_pages
 from mienframe.llm.licenses import scan_licenses
 from mienframe.llm.near_duplicates import duplicate_classes
-from mienframe.llm.packing import pack
+from mienframe.llm.packing import pack, pack_with_ids
 from mienframe.llm.pii_examples import made_up_examples
 from mienframe.llm.tables import read_table
 from mienframe.llm.tokenizing import token_pieces
@@ -93,14 +93,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_file: str | None) -> DataFrame:
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    return token_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_plan(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes, with a checksum in place of its ids.
 
     The tokenizer is by default ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    pieces = token_pieces(docs, tokenizer_file)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(_pieces(docs, tokenizer_file).drop("ids"))
+
+
+def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The rows of :func:`packing_plan`, each with its token ``ids``."""
+    return pack_with_ids(_pieces(docs, tokenizer_file))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

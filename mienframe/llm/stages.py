@@ -45,5 +45,5 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 2,048 tokens."""
-    return queries.packing_plan(docs)
+    """One row per piece of a document, with its ``ids`` and place in a sequence of 2,048 tokens."""
+    return queries.packed_pieces(docs)

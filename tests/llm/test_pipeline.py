@@ -1,8 +1,11 @@
 """The corpus pipeline on a made-up corpus with planted insults, copies, leaks and addresses."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from mienframe.llm import packing, queries, stages
 from mienframe.llm.tables import read_table
 from mienframe.operators.sizing import local_table
 from mienframe.sources.tables import table_path
@@ -51,6 +54,23 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus, folde
     assert {row.doc_id for row in plan.collect()} == {row.doc_id for row in expected}
 
 
+def test_the_last_stage_keeps_every_token(spark, corpus, documents, odd_rows, tokenizer_file):
+    rows = [*odd_rows, (4, prose("same id", 30)), (None, prose("no id either", 20))]
+    packed = stages.pack_documents(spark, documents(rows), corpus)
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file), []
+    for doc_id, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        expected += [(doc_id, ids[start : start + 2048]) for start in range(0, len(ids), 2048)]
+    found = [
+        (doc_id, ids.tolist())
+        for _, tokens, doc_ids, offsets in packing.sequences(packed).collect()
+        for doc_id, ids in zip(doc_ids, np.split(np.frombuffer(tokens, "<u4"), offsets[1:]))
+    ]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    plan = queries.packing_plan(documents(rows))
+    assert set(packed.drop("ids").collect()) == set(plan.collect())
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus):
     docs = read_table(spark, corpus, "documents").where("doc_id = 0")
     for _, stage in corpus_pipeline.STAGES:
