@@ -59,6 +59,24 @@ def test_bilinear_resizing_is_exact(picture, height, width):
     assert_array_equal(kernels.resize(picture, height, width), plain.resize(picture, height, width))
 
 
+@given(PICTURES, st.tuples(st.integers(0, 30), st.integers(0, 50), SIDES, SIDES), SIDES)
+def test_a_resized_crop_in_one_go_is_exact(picture, box, size):
+    top, left, height, width = box
+    cut = plain.resize(picture, 70, 90)[top : top + height, left : left + width]
+    found = kernels.resized_crop(picture, 70, 90, box, size)
+    assert_array_equal(found, plain.resize(cut, size, size))
+
+
+@pytest.mark.parametrize("order", ["bcsh", "hcsb"])
+def test_grey_jitter_by_level_equals_jitter_by_pixel(order):
+    picture = expected = noise(32, 16, 1).astype(np.uint8)[:, ::-1]
+    for step in filter("bc".count, order):
+        changed = 1.125 * expected if step == "b" else 0.875 * expected + expected.mean() / 8
+        expected = np.floor(changed + 0.5).clip(0, 255)
+    change = {"brightness": 1.125, "contrast": 0.875, "step_order": order}
+    assert_array_equal(kernels.jitter(picture, change), expected)
+
+
 def test_uploads_decode_to_their_rgb_values(spark, project):
     for row, (kind, picture) in paired(uploaded_pictures(spark, project), plain.uploads(project)):
         assert_allclose(array_of(row.image), picture, rtol=0, atol=DECODER_ERROR[kind])

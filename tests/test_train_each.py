@@ -21,6 +21,7 @@ from mienframe.sources.checkpoints import SavedModel, load_head
 from mienframe.sources.tables import SCHEMAS
 from mienframe.storage import write_records
 from tests.support import plain
+from tests.support.compare import plan_of
 
 
 def test_every_data_set_learns_its_own_classes(spark, project, folder):
@@ -92,6 +93,18 @@ def test_updates_follow_the_draws_across_arrow_batches(spark, folder, configured
         train_each.predict_each_dataset(rows, checkpoints, brightness)
 
 
+def test_an_image_is_not_shuffled_once_for_each_of_its_draws(spark):
+    label, image = (F.col("id") == 0).cast("int"), F.col("id").cast("string")
+    rows = spark.range(400).withColumns({"data_set": F.lit("a"), "label": label, "image": image})
+    draws = train_each._draws(rows, train_each.SMALL_BATCHES)
+    assert "Generate inline(draws" in plan_of(draws).partition("Exchange")[0]
+    found = draws.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(zip(found.epoch - 1, found.draw_id)) == list(np.ndindex(30, 400))
+    assert (found.image == found.id.astype(str)).all()
+    assert (found.id == 0).mean() == pytest.approx(0.5, abs=0.02)
+    assert found.task.value_counts().max() < len(found) / 4
+
+
 def test_classes_batch_size_and_image_size_are_options_of_the_jobs(spark, tmp_path, folder):
     data, backbone = str(tmp_path / "data.csv"), str(tmp_path / "layers.parquet")
     lines = [f"{n % 7},{n % 7 * 40}" for n in range(70)]
