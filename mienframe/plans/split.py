@@ -80,6 +80,7 @@ def split_dataset(
     shuffle: bool = False,
     n_classes: int | None = None,
     numbered: bool = False,
+    compress: bool = False,
 ) -> dict:
     """Split one CSV data set by class, write the results to ``output`` and return their summary.
 
@@ -91,7 +92,8 @@ def split_dataset(
     ``strict`` fails on a refused row or a class too small to stratify, before writing anything.
     ``shuffle`` writes rows in random order, which costs a shuffle of all the data. ``n_classes``
     also refuses the rows that a model with so many classes could not learn from. ``numbered``
-    adds a column ``input_record`` with each row's place in the input, from 0.
+    adds a column ``input_record`` with each row's place in the input, from 0. ``compress``
+    writes the CSV parts with gzip; as plain text they take twice the room of the input.
     """
     source = csv.read_csv(spark, input_csv, ordered=True)
     roles = csv.find_roles(source, "splitter")
@@ -105,12 +107,12 @@ def split_dataset(
     ordered = assigned.orderBy(random_key(seed, "split order", "pos")) if shuffle else assigned
     typed, extra = cells | {roles.label: "label"}, {INPUT_RECORD: "pos"} if numbered else {}
     paths = {split: csv.split_path(output, split) for split in SPLITS}
-    csv.write_splits(ordered, output, columns=_under_input_names(typed, **extra))
+    csv.write_splits(ordered, output, columns=_under_input_names(typed, **extra), compress=compress)
     combined = ordered.select(_under_input_names(typed, **extra, split="split"))
-    paths["combined"] = csv.write_with_split(combined, output)
+    paths["combined"] = csv.write_with_split(combined, output, compress)
     paths["quarantine"], paths["classes"] = f"{output}/quarantine", f"{output}/classes.json"
     quarantined = refused.select(_under_input_names(cells, **extra, quarantine_reason="fault"))
-    csv.write_csv(quarantined, paths["quarantine"])
+    csv.write_csv(quarantined, paths["quarantine"], compress=compress)
 
     distribution = pin(classes.class_distribution(assigned))
     manifest = classes.class_manifests(distribution).select(classes.manifest_json()).first()[0]

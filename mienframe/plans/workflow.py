@@ -32,7 +32,8 @@ class Workflow:
     first unfinished stage. Training also goes on from its last finished epoch.
 
     Rows carry their place in the input through all stages, so the model does not depend on how
-    a cluster happens to lay out the split files.
+    a cluster happens to lay out the split files. These hold every row twice, so they are written
+    with gzip unless ``compress`` is false.
     """
 
     input_csv: str
@@ -42,6 +43,7 @@ class Workflow:
     finetune: bool = False
     class_names: dict[int, str] = field(default_factory=CLASS_NAMES.copy)
     n_classes: int = N_CLASSES
+    compress: bool = True
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Run the stages still to do, and return a prediction for every usable row.
@@ -61,7 +63,13 @@ class Workflow:
     def split(self, spark: SparkSession) -> None:
         folder, seed = f"{self.output}/split", self.settings.seed
         split_dataset(
-            spark, self.input_csv, folder, seed=seed, n_classes=self.n_classes, numbered=True
+            spark,
+            self.input_csv,
+            folder,
+            seed=seed,
+            n_classes=self.n_classes,
+            numbered=True,
+            compress=self.compress,
         )
 
     def train(self, spark: SparkSession) -> None:
@@ -113,7 +121,8 @@ class Workflow:
     def _claim_output(self, spark: SparkSession) -> None:
         """Refuse to go on from stages that were run with other arguments."""
         path = f"{self.output}/workflow.json"
-        arguments = {name: repr(value) for name, value in vars(self).items() if name != "output"}
+        free = "output", "compress"
+        arguments = {name: repr(value) for name, value in vars(self).items() if name not in free}
         if not storage.exists(spark, path):
             storage.require(spark, self.input_csv, "CSV")
             storage.require(spark, self.backbone, "Backbone")

@@ -4,14 +4,18 @@ A task that starts in the middle of a file cannot know whether it is inside quot
 is first inspected for both cases, and the few figures per block then tell where records begin.
 Files are cut into pieces at those places, and each piece is parsed by the same expressions as a
 small file. No text is shuffled, and the result does not depend on the size of the blocks.
+
+A gzip file cannot be entered in the middle, so one task goes through its blocks in turn.
 """
 
 from __future__ import annotations
 
 import codecs
+import gzip
 import io
 from collections.abc import Iterator
-from typing import NamedTuple
+from contextlib import contextmanager
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +34,9 @@ BLOCK_BYTES = 8 << 20
 # A record has to fit into one row. Only a quote that is never closed makes one so long.
 MAX_RECORD_BYTES = 1 << 30
 
-_SPAN = "path string, delimiter string, header binary, start bigint, end bigint"
+_GZIP_MARK = b"\x1f\x8b"
+
+_SPAN = "path string, gzipped boolean, delimiter string, header binary, start bigint, end bigint"
 _INSPECTED = f"{_SPAN}, cases array<struct<first: bigint, n_records: bigint, ends_inside: boolean>>"
 _PIECES = f"{_SPAN}, first_record bigint, n_records bigint"
 
@@ -65,9 +71,16 @@ def _require_bounded(size: int, path: str, start: int) -> None:
         raise ValueError(f"{path} has an endless record after byte {start}; is a quote unclosed?")
 
 
-def _blocks(file: dict, block_bytes: int) -> Iterator[dict]:
+@contextmanager
+def _open(path: str, unzip: bool) -> Iterator[BinaryIO]:
+    with io.BufferedReader(open_file(path)) as stream:
+        gzipped = unzip and stream.peek().startswith(_GZIP_MARK)
+        yield gzip.open(stream) if gzipped else stream
+
+
+def _blocks(file: dict, block_bytes: int, unzip: bool = False) -> Iterator[dict]:
     """Read a file's header, and divide what follows it. Even an empty file has one block."""
-    with open_file(file["path"]) as stream:
+    with _open(file["path"], unzip) as stream:
         top = b""
         while True:
             _require_bounded(len(top), file["path"], 0)
@@ -80,22 +93,37 @@ def _blocks(file: dict, block_bytes: int) -> Iterator[dict]:
     line_end = text.find(b"\n", header.end()) if header else -1
     body = len(top) if line_end < 0 else len(top) - len(text) + line_end + 1
     known = {"path": file["path"], "delimiter": delimiter, "header": header and header[0]}
+    if isinstance(stream, gzip.GzipFile):
+        yield known | {"gzipped": True, "start": body}
+        return
     for start in range(body, file["length"], block_bytes) or [body]:
         yield known | {"start": start, "end": min(start + block_bytes, max(file["length"], body))}
 
 
-def _inspect(block: dict) -> Iterator[dict]:
-    """What the lines that start in a block hold, if it begins outside quotes and if inside."""
+def _inspect(block: dict, block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
+    """A block with the :func:`_cases` of the lines that start in it. Gzip is divided only here."""
     start, text = block["start"], b""
-    if start < block["end"]:
+    if block.get("gzipped"):
+        with _open(block["path"], unzip=True) as stream:
+            stream.seek(start)
+            while text := stream.read(block_bytes - 1) + stream.readline(MAX_RECORD_BYTES):
+                yield block | {"start": start, "cases": _cases(text, start, block["delimiter"])}
+                start += len(text)
+        block = block | {"start": start, "end": start}
+    elif start < block["end"]:
         with io.BufferedReader(open_file(block["path"])) as stream:
             stream.seek(start - 1)
             start += len(stream.readline(block["end"] - start + 1)) - 1
             if start < block["end"]:
                 text = stream.read(block["end"] - start - 1) + stream.readline(MAX_RECORD_BYTES)
+    yield block | {"cases": _cases(text, start, block["delimiter"])}
+
+
+def _cases(text: bytes, start: int, delimiter: str) -> list[dict]:
+    """What whole lines from byte ``start`` on hold, if they begin outside quotes and if inside."""
 
     def case(opening: bytes) -> dict:
-        records = csv_text.record_pattern(block["delimiter"]).finditer(opening + text)
+        records = csv_text.record_pattern(delimiter).finditer(opening + text)
         first = last = next(records).end() - 1 if opening else 0
         n_records = 0
         for n_records, record in enumerate(records, 1):
@@ -104,7 +132,7 @@ def _inspect(block: dict) -> Iterator[dict]:
         ends_inside = last == len(text) and bool(opening or text)
         return {"first": start + first, "n_records": n_records, "ends_inside": ends_inside}
 
-    yield block | {"cases": [case(b""), case(b'"')]}
+    return [case(b""), case(b'"')]
 
 
 def _pieces(blocks: list[dict]) -> Iterator[dict]:
@@ -123,11 +151,12 @@ def _pieces(blocks: list[dict]) -> Iterator[dict]:
     yield piece | {"end": blocks[-1]["end"] if piece["n_records"] else piece["start"]}
 
 
-def cut_into_pieces(files: DataFrame) -> Stored:
+def cut_into_pieces(files: DataFrame, unzip: bool = False) -> Stored:
     """Listed files as byte ranges of whole records, at least one range each.
 
     A piece has its file's ``path``, ``delimiter`` and ``header`` (null if there is none), its
     ``start`` and ``end``, its ``n_records``, and the number of its ``first_record`` in the file.
+    With ``unzip``, a gzip file stands for its text, and its pieces are marked ``gzipped``.
     """
     spark, block_bytes, schema = files.sparkSession, BLOCK_BYTES, StructType.fromDDL(_PIECES)
 
@@ -135,8 +164,9 @@ def cut_into_pieces(files: DataFrame) -> Stored:
         pieces = list(_pieces(blocks.sort_by("start").to_pylist()))
         return pa.Table.from_pylist(pieces, to_arrow_schema(schema))
 
-    blocks = expand(files, lambda file: _blocks(file, block_bytes), _SPAN)
-    inspected = expand(blocks.repartition(task_count(spark)), _inspect, _INSPECTED)
+    blocks = expand(files, lambda file: _blocks(file, block_bytes, unzip), _SPAN)
+    shared = blocks.repartition(task_count(spark))
+    inspected = expand(shared, lambda block: _inspect(block, block_bytes), _INSPECTED)
     pieces = inspected.groupBy("path").applyInArrow(cut, schema)
     return store(pieces.withColumn("header", csv_text.split_cells(_text("header"), "delimiter")))
 
@@ -145,18 +175,24 @@ def _text(content: str) -> Column:
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
-def _with_content(piece: dict) -> Iterator[dict]:
-    size = piece["end"] - piece["start"]
-    _require_bounded(size, piece["path"], piece["start"])
-    with open_file(piece["path"]) as stream:
-        yield piece | {"content": stream.read_at(size, piece["start"])}
+def _with_content(*pieces: dict) -> Iterator[dict]:
+    """Read ascending pieces of one file, one at a time."""
+    with _open(pieces[0]["path"], pieces[0].get("gzipped")) as stream:
+        for piece in pieces:
+            size = piece["end"] - piece["start"]
+            _require_bounded(size, piece["path"], piece["start"])
+            stream.seek(piece["start"])
+            yield piece | {"content": stream.read(size)}
 
 
 def read_pieces(pieces: Stored) -> DataFrame:
     """The ``path``, ``delimiter``, ``header``, ``record_no`` and ``cells`` of every record."""
     columns = "path string, delimiter string, header array<string>, first_record bigint"
     n_tasks = max(min(pieces.n_rows, task_count(pieces.rows.sparkSession)), 1)
-    filled = expand(pieces.rows.repartition(n_tasks), _with_content, f"{columns}, content binary")
+    entered_at = F.when(F.col("gzipped"), 0).otherwise(F.col("start")).alias("entered_at")
+    in_order = F.sort_array(F.collect_list(F.struct("start", *pieces.rows.drop("start").columns)))
+    runs = pieces.rows.groupBy("path", entered_at).agg(in_order.alias("run")).repartition(n_tasks)
+    filled = expand(runs, lambda row: _with_content(*row["run"]), f"{columns}, content binary")
     records = F.posexplode(csv_text.split_records(_text("content"), "delimiter"))
     return filled.select("*", records.alias("place", "record")).select(
         "path",

@@ -1,6 +1,7 @@
 """Reading, numbering, writing and splitting one CSV data set."""
 
 import csv as standard_csv
+import gzip
 import json
 import random
 from collections import Counter
@@ -94,6 +95,20 @@ def test_records_mean_the_same_whatever_else_the_file_holds(
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [7, 1 << 20])
+def test_gzip_parts_are_read_like_plain_ones(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", block_bytes)
+    cells = [(str(n), f'{n}\n\n"é"' if n % 2 else "1 2") for n in range(40)]
+    lines = [f'{label};"{cell.replace('"', '""')}"' for label, cell in cells]
+    text = "\r\n".join(["\ufefflabel;pixels", *lines]).encode()
+    parts = [gzip.compress(text), gzip.compress(b""), gzip.compress(b"label;pixels"), text]
+    for number, content in enumerate(parts):
+        (tmp_path / f"part-{number}").write_bytes(content)
+    records, n_records = csv.open_csv(spark, str(tmp_path))
+    assert n_records == 80
+    assert records.orderBy("_order").collect() == [(*one, n) for n, one in enumerate(cells * 2)]
+
+
 def test_an_endless_record_is_refused_and_not_gathered(spark, write, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
     piece = {"path": f"file:{write('x')}", "start": 7, "end": 200}
