@@ -42,6 +42,7 @@ def _split(spark: SparkSession, options: argparse.Namespace) -> None:
         options.seed,
         strict=options.strict,
         shuffle=options.shuffle,
+        compress=options.compress,
     )
     print(storage.read_bytes(spark, f"{options.output}/summary.json").decode(), end="")
 
@@ -150,6 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = job("split", _split, "input", "output")
     command.add_argument("--shares", type=float, nargs=3, default=SPLIT_SHARES)
+    command.add_argument("--compress", action="store_true", help="write the CSV parts with gzip")
     command.add_argument("--seed", type=int, default=SEED)
     command.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     command.add_argument("--shuffle", action="store_true", help="write rows in random order")
