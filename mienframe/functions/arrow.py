@@ -92,7 +92,7 @@ def per_row(
         results, size = [], 0
         for first, *others in zip(*map(unpack, arrays)):
             results.append(None if first is None else function(first, *others))
-            size += getattr(first, "nbytes", 0) + getattr(results[-1], "nbytes", 0)
+            size += _size(first) + _size(results[-1])
             if size >= ARROW_BATCH_BYTES:
                 yield _pack(results, arrow_type)
                 results, size = [], 0
@@ -102,6 +102,10 @@ def per_row(
     return per_batch(name, run, returns, *columns)
 
 
+def _size(value: object) -> int:
+    return len(value) if isinstance(value, (str, bytes)) else getattr(value, "nbytes", 0)
+
+
 def _is_picture_type(arrow_type: pa.DataType) -> bool:
     layouts = IMAGE.names, TENSOR.names, TENSOR_STACK.names
     return pa.types.is_struct(arrow_type) and arrow_type.names in layouts

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mienframe.functions.arrow import per_batch
+from mienframe.functions.augmentation import flip
+from mienframe.functions.pixels import decode_pixels, encode_pixels
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -33,3 +35,10 @@ def test_wide_rows_reach_python_in_small_batches(pixel_rows):
 def test_a_batch_size_that_the_session_names_is_kept(spark, pixel_rows):
     spark.conf.set(BATCH_SETTING, 32 << 20)
     assert min(batch_sizes(pixel_rows, "pixels")) > 18_000_000
+
+
+def test_mirrored_images_leave_as_small_batches_of_text(pixel_rows):
+    images = pixel_rows.select(decode_pixels("pixels").alias("image"))
+    sizes = batch_sizes(images, encode_pixels(flip("image", F.lit(True))))
+    assert len(sizes) == 2000
+    assert max(sizes) < 5 << 20
