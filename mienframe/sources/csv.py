@@ -20,6 +20,9 @@ from mienframe.session import default_setting
 from mienframe.sources.csv_records import cut_into_pieces, read_pieces
 from mienframe.sources.files import list_files
 
+# Cells may hold line breaks, so Spark gives a written part to one task whatever its size.
+PART_BYTES = 32 << 20
+
 # Quotes are escaped by doubling, no other character is special, and no white space is dropped.
 _DIALECT = {
     "header": True,
@@ -136,12 +139,28 @@ def read_samples(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> Da
     return storage.materialize(as_samples(read_labelled_csv(spark, path, keep), keep))
 
 
-def write_csv(rows: DataFrame, path: str, *folders: str, compress: bool = False) -> None:
+def _records_per_part(rows: DataFrame) -> int:
+    """How many of the rows make about ``PART_BYTES`` of text.
+
+    Their mean width is weighted by width, so that many short rows do not hide a run of long ones.
+    """
+    cells = [named(name).cast("string") for name in rows.columns]
+    width = (F.octet_length(F.concat_ws("", *cells)) + len(cells)).cast("decimal(10,0)")
+    typical = rows.agg(F.sum(width * width) / F.sum(width)).first()[0]
+    return max(1, int(PART_BYTES / (typical or 1)))
+
+
+def write_csv(
+    rows: DataFrame, path: str, *folders: str, compress: bool = False, small_parts: bool = False
+) -> None:
     """Write headed, comma-separated UTF-8 in place of earlier output, altering no cell.
 
-    With ``compress``, the parts are ``.csv.gz`` files.
+    With ``compress``, the parts are ``.csv.gz`` files. With ``small_parts``, the rows are first
+    measured, and a task starts a new part after about ``PART_BYTES`` of text.
     """
     writer = storage.replacing(rows, path, *folders).options(**(_GZIP if compress else {}))
+    if small_parts:
+        writer = writer.option("maxRecordsPerFile", _records_per_part(rows))
     writer.csv(path, emptyValue="", timestampFormat=_FULL_TIMESTAMP, **_DIALECT)
 
 
@@ -162,7 +181,7 @@ def write_splits(
     columns: Sequence[ColumnOrName] = ("*",),
     compress: bool = False,
 ) -> None:
-    """Write the ``columns`` of each split as a CSV data set of its own, all in one pass.
+    """Write the ``columns`` of each split as a CSV data set of its own, in parts of bounded size.
 
     Rows whose ``split`` is not train, val or test are left out. An empty split gets a header.
     """
@@ -174,7 +193,7 @@ def write_splits(
     )
     # With a file open for each split, a task need not sort its rows, which would spill them.
     with default_setting(rows.sparkSession, _OPEN_FILES_SETTING, len(SPLITS) + 1):
-        write_csv(routed, f"{output}/splits", _SPLIT_FOLDER, compress=compress)
+        write_csv(routed, f"{output}/splits", _SPLIT_FOLDER, compress=compress, small_parts=True)
     for name in SPLITS:
         if not storage.exists(rows.sparkSession, split_path(output, name)):
             write_csv(content.limit(0), split_path(output, name), compress=compress)
@@ -183,5 +202,5 @@ def write_splits(
 def write_with_split(rows: DataFrame, output: str, compress: bool = False) -> str:
     """Write the rows of all splits as one CSV data set, and return its path."""
     path = f"{output}/combined"
-    write_csv(rows, path, compress=compress)
+    write_csv(rows, path, compress=compress, small_parts=True)
     return path

@@ -141,6 +141,18 @@ def test_any_text_survives_writing_and_reading(spark, folder, reader):
     assert set(reader(spark, folder).collect()) == {(a or None, n, b or None) for a, n, b in rows}
 
 
+def test_a_large_task_writes_its_splits_in_small_parts(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv, "PART_BYTES", 20_000)
+    records = [(str(n), SPLITS[n % 3], "1\n2 " * 250 if n < 300 else "1") for n in range(900)]
+    rows = spark.createDataFrame(records, "id string, split string, pixels string").coalesce(1)
+    csv.write_splits(rows, folder)
+    expected = {csv.split_path(folder, name): records[n::3] for n, name in enumerate(SPLITS)}
+    for path, own in (expected | {csv.write_with_split(rows, folder): records}).items():
+        assert 15_000 < max(part.stat().st_size for part in Path(path).glob("part-*")) < 22_000
+        assert read_parts(path) == (("id", "split", "pixels"), own)
+        assert sorted(csv.read_written(spark, path).collect()) == sorted(own)
+
+
 def test_timestamps_keep_their_microseconds(spark, folder):
     csv.write_csv(spark.sql("SELECT timestamp_micros(1772400000123456) AS at"), folder)
     stored = csv.read_written(spark, folder).selectExpr("unix_micros(timestamp(at))")
