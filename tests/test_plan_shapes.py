@@ -10,7 +10,7 @@ from mienframe.functions import pixels
 from mienframe.functions.arrow import IMAGE, per_row
 from mienframe.operators import deliveries, splitting, validation
 from mienframe.operators.sampling import BalancedSampler
-from mienframe.operators.sizing import cached, spread
+from mienframe.operators.sizing import cached, in_short_tasks, spread
 from mienframe.plans.predict import predict_rows
 from mienframe.plans.prepare import prepare_splits
 from mienframe.queries import classes, images, runs, sampling, scores, scoring
@@ -60,6 +60,13 @@ def test_only_a_small_scan_is_spread(spark):
     assert spread(spark.range(0, 100, 1, 1), "id").rdd.getNumPartitions() == cores
 
 
+@pytest.mark.parametrize(("rows_per_core", "tasks_per_core"), [(0, 1), (1000, 1), (4001, 5)])
+def test_more_rows_make_more_short_tasks(spark, rows_per_core, tasks_per_core):
+    cores = spark.sparkContext.defaultParallelism
+    rows = in_short_tasks(spark.range(100), cores * rows_per_core, "id")
+    assert rows.rdd.getNumPartitions() == cores * tasks_per_core
+
+
 def test_text_becomes_logits_in_one_python_stage_run_once(spark, sample_project):
     plan = plan_of(scoring.evaluate_by_source(spark, sample_project))
     (stage,) = re.findall("ArrowEvalPython.*", plan)

@@ -16,9 +16,11 @@ from mienframe.functions.images import to_rgb
 from mienframe.models.backbone import Backbone
 from mienframe.operators import metrics
 from mienframe.operators.scoring import extract_features
+from mienframe.operators.sizing import local_table
 from mienframe.plans.predict import predict_rows
 from mienframe.queries import runs, scores, scoring
 from mienframe.queries.project import deployed_model, deployed_network, face_images
+from mienframe.sources.tables import SCHEMAS, table_path
 from tests.support import plain
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.pictures import read_picture
@@ -141,6 +143,26 @@ def test_a_full_size_exported_network_scores_every_image(spark, awkward_project)
         assert_allclose(row[4:], powers / powers.sum(), atol=1e-4)
 
 
+def test_all_cores_share_an_exported_networks_images(spark, configured, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    # Made up for the test: images of one pixel, which are invalid above 255.
+    faces = [(n, "faces.csv", None, str(n % 300), None, None) for n in range(300 * cores)]
+    networks = [(1, "means", CHANNEL_MEANS_ONNX)]
+    tables = {"face_rows": faces, "exported_networks": networks, "class_names": [(0, "red")]}
+    for name, rows in tables.items():
+        table = local_table(spark, rows, SCHEMAS[name])
+        table.coalesce(1).write.parquet(table_path(str(tmp_path), name))
+
+    # The scan has a partition for every core, but only one of them holds the file's row group.
+    with configured({"spark.sql.files.maxPartitionBytes": "500"}):
+        scored = scoring.score_exported_network(spark, str(tmp_path))
+    valid = [row_id for row_id, _, _, pixels, *_ in faces if int(pixels) <= 255]
+    assert sorted(row.row_id for row in scored.collect()) == valid
+    per_task = [n for _, n in scored.groupBy("_metadata.file_name").count().collect()]
+    assert len(per_task) == cores
+    assert max(per_task) < 1.25 * len(valid) / cores
+
+
 def test_confidence_quantiles_are_within_their_rank_error(spark, project):
     groups = defaultdict(list)
     for row in scores.graded_scores(spark, project, "correct", "confidence").dropna().collect():
