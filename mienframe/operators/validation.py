split_dataset: measure the records while storing them

Symptom: Splitting a CSV scanned its stored records ten times, six of them with all pixel text.
Evidence: Four scans only chose the label rule, sized the output parts (twice) and looked for labels beyond 32 bits; 50,000 input rows took 649,655 rows read in 53 stages.
Fix: The pass that stores the records now observes those figures and hands them to coerce_labels and the CSV writers; overflowed labels are fetched only if one was seen.
Effect: at 1 GB of input CPU 756 -> 702 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 3.76 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2704 -> 2469 s, shuffle 5.79 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 36.34 -> 22.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 728 -> 687 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 3.76 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -36,15 +36,22 @@ def check_required(
 
 
 def coerce_labels(
-    rows: DataFrame, by: Sequence[str] = (), id_column: str = "row_id", text: str = "emotion"
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    id_column: str = "row_id",
+    text: str = "emotion",
+    numeric: bool | None = None,
 ) -> DataFrame:
     """Add ``label`` under one ``label_rule`` per data set, leaving out rows without a label text.
 
     The rule is ``numeric`` if all of the data set's labels are plain numbers, else ``digits``.
+    Finding that out takes a pass over the rows, unless the caller gives the answer in ``numeric``.
     """
     present = rows.where(~is_missing(text))
     rules = present.groupBy(*by).agg(F.bool_and(is_plain_number(text)).alias("_numeric"))
-    if by:
+    if numeric is not None:
+        ruled = present.withColumn("_numeric", F.lit(numeric))
+    elif by:
         ruled = lookup(present, rules, by, salt_by=id_column)
     else:
         ruled = present.withColumn("_numeric", F.lit(bool(rules.first()[0])))

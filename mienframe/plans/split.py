@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mienframe import storage
 from mienframe.defaults import SEED, SPLIT_SHARES, SPLITS
 from mienframe.functions.csv_text import format_record
 from mienframe.functions.expressions import named
-from mienframe.functions.labels import extract_label, is_missing
+from mienframe.functions.labels import coerce_label, extract_label, is_missing, is_plain_number
 from mienframe.functions.pixels import decode_pixels
 from mienframe.functions.randomness import random_key
 from mienframe.operators import classes
@@ -36,21 +36,51 @@ def _fault(label: Column, pixels: Column, n_classes: int | None) -> Column:
     return fault.when(unknown, "unknown_class").when(decode_pixels(pixels).isNull(), "bad_pixels")
 
 
+def _store_measured(records: DataFrame, text: str) -> tuple[DataFrame, dict]:
+    """Store the records, and in the same pass measure those without a ``fault``.
+
+    The figures say whether their labels in ``text`` are all ``numeric``, whether one ``overflows``
+    when read without its sign, and what ``width`` they have with their number and a split's name.
+    """
+    is_sound, seen = F.isnull("fault"), Observation()
+    width = csv.record_width([*map(F.col, records.drop("fault").columns), F.lit("train")])
+    # Each task sends the observed expressions back with its figures, so they are plain columns.
+    per_row = {
+        "numeric": F.when(is_sound, is_plain_number(text)),
+        "overflows": is_sound & F.isnull(coerce_label(text, F.lit(False))),
+        "width": F.when(is_sound, width),
+    }
+    measured = records.withColumns(per_row).observe(
+        seen,
+        F.bool_and("numeric").alias("numeric"),
+        F.bool_or("overflows").alias("overflows"),
+        csv.typical_width(F.col("width")).alias("width"),
+    )
+    stored = storage.materialize(measured.drop(*per_row))
+    return stored, seen.get
+
+
 def _screen(
     source: DataFrame, roles: csv.Roles, cells: dict[str, str], n_classes: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """The numbered records that can be split, with ``label``, and the others, with ``fault``."""
+) -> tuple[DataFrame, DataFrame, float]:
+    """The numbered records that can be split, with ``label``, and the others, with ``fault``.
+
+    The third value is the typical width that the former have when written.
+    """
     fault = _fault(named(roles.label), named(roles.pixels), n_classes).alias("fault")
     renamed = [named(name).alias(cell) for name, cell in cells.items()]
-    records = storage.materialize(source.select(F.col("_order").alias("pos"), fault, *renamed))
+    numbered = source.select(F.col("_order").alias("pos"), fault, *renamed)
+    records, figures = _store_measured(numbered, cells[roles.label])
     sound, faulty = records.where(F.isnull("fault")), records.where(F.isnotnull("fault"))
     if n_classes is None:
-        labelled = coerce_labels(sound, text=cells[roles.label])
+        labelled = coerce_labels(sound, text=cells[roles.label], numeric=bool(figures["numeric"]))
     else:
         labelled = sound.withColumn("label", extract_label(cells[roles.label]))
     # Losing its sign to the column's rule can push a label beyond 32 bits.
-    overflowed = labelled.where(F.isnull("label")).withColumn("fault", F.lit("bad_label"))
-    return labelled.where(F.isnotnull("label")), faulty.union(overflowed.select(faulty.columns))
+    if figures["overflows"]:
+        overflowed = labelled.where(F.isnull("label")).withColumn("fault", F.lit("bad_label"))
+        faulty = faulty.union(overflowed.select(faulty.columns))
+    return labelled.where(F.isnotnull("label")), faulty, figures["width"]
 
 
 def _under_input_names(cells: dict[str, str], **added: str) -> list[Column]:
@@ -99,7 +129,7 @@ def split_dataset(
     roles = csv.find_roles(source, "splitter")
     # Inside the job, columns go by position, so that no input name can clash with a working one.
     cells = {name: f"cell_{place}" for place, name in enumerate(source.drop("_order").columns)}
-    accepted, refused = _screen(source, roles, cells, n_classes)
+    accepted, refused, width = _screen(source, roles, cells, n_classes)
     if strict:
         _refuse_if_flawed(refused, accepted, shares)
     assigned = stratified_split(accepted, "pos", shares=shares, seed=seed)
@@ -107,9 +137,10 @@ def split_dataset(
     ordered = assigned.orderBy(random_key(seed, "split order", "pos")) if shuffle else assigned
     typed, extra = cells | {roles.label: "label"}, {INPUT_RECORD: "pos"} if numbered else {}
     paths = {split: csv.split_path(output, split) for split in SPLITS}
-    csv.write_splits(ordered, output, columns=_under_input_names(typed, **extra), compress=compress)
+    columns = _under_input_names(typed, **extra)
+    csv.write_splits(ordered, output, columns=columns, compress=compress, width=width)
     combined = ordered.select(_under_input_names(typed, **extra, split="split"))
-    paths["combined"] = csv.write_with_split(combined, output, compress)
+    paths["combined"] = csv.write_with_split(combined, output, compress, width)
     paths["quarantine"], paths["classes"] = f"{output}/quarantine", f"{output}/classes.json"
     quarantined = refused.select(_under_input_names(cells, **extra, quarantine_reason="fault"))
     csv.write_csv(quarantined, paths["quarantine"], compress=compress)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mienframe import storage
@@ -139,28 +139,45 @@ def read_samples(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> Da
     return storage.materialize(as_samples(read_labelled_csv(spark, path, keep), keep))
 
 
-def _records_per_part(rows: DataFrame) -> int:
-    """How many of the rows make about ``PART_BYTES`` of text.
+def record_width(cells: Sequence[Column]) -> Column:
+    """About how many bytes the cells take as one record."""
+    texts = [cell.cast("string") for cell in cells]
+    return (F.octet_length(F.concat_ws("", *texts)) + len(texts)).cast("decimal(10,0)")
 
-    Their mean width is weighted by width, so that many short rows do not hide a run of long ones.
+
+def typical_width(width: Column) -> Column:
+    """An aggregate of :func:`record_width`: its mean, or 1 if there is none.
+
+    The mean is weighted by width, so that many short rows do not hide a run of long ones.
     """
-    cells = [named(name).cast("string") for name in rows.columns]
-    width = (F.octet_length(F.concat_ws("", *cells)) + len(cells)).cast("decimal(10,0)")
-    typical = rows.agg(F.sum(width * width) / F.sum(width)).first()[0]
-    return max(1, int(PART_BYTES / (typical or 1)))
+    return F.coalesce(F.sum(width * width) / F.sum(width), F.lit(1)).cast("double")
+
+
+def _records_per_part(rows: DataFrame, width: float | None) -> int:
+    """How many of the rows make about ``PART_BYTES`` of text."""
+    if width is None:
+        cells = [named(name) for name in rows.columns]
+        width = rows.agg(typical_width(record_width(cells))).first()[0]
+    return max(1, int(PART_BYTES / width))
 
 
 def write_csv(
-    rows: DataFrame, path: str, *folders: str, compress: bool = False, small_parts: bool = False
+    rows: DataFrame,
+    path: str,
+    *folders: str,
+    compress: bool = False,
+    small_parts: bool = False,
+    width: float | None = None,
 ) -> None:
     """Write headed, comma-separated UTF-8 in place of earlier output, altering no cell.
 
-    With ``compress``, the parts are ``.csv.gz`` files. With ``small_parts``, the rows are first
-    measured, and a task starts a new part after about ``PART_BYTES`` of text.
+    With ``compress``, the parts are ``.csv.gz`` files. With ``small_parts``, a task starts a new
+    part after about ``PART_BYTES`` of text. The rows are first measured for that, unless their
+    :func:`typical_width` is given as ``width``.
     """
     writer = storage.replacing(rows, path, *folders).options(**(_GZIP if compress else {}))
     if small_parts:
-        writer = writer.option("maxRecordsPerFile", _records_per_part(rows))
+        writer = writer.option("maxRecordsPerFile", _records_per_part(rows, width))
     writer.csv(path, emptyValue="", timestampFormat=_FULL_TIMESTAMP, **_DIALECT)
 
 
@@ -180,10 +197,12 @@ def write_splits(
     split: str = "split",
     columns: Sequence[ColumnOrName] = ("*",),
     compress: bool = False,
+    width: float | None = None,
 ) -> None:
     """Write the ``columns`` of each split as a CSV data set of its own, in parts of bounded size.
 
     Rows whose ``split`` is not train, val or test are left out. An empty split gets a header.
+    ``compress`` and ``width`` are those of :func:`write_csv`.
     """
     content = rows.select(*columns)
     if _SPLIT_FOLDER in map(str.lower, content.columns):
@@ -191,16 +210,19 @@ def write_splits(
     routed = rows.where(F.col(split).isin(*SPLITS)).select(
         *columns, F.col(split).alias(_SPLIT_FOLDER)
     )
+    path = f"{output}/splits"
     # With a file open for each split, a task need not sort its rows, which would spill them.
     with default_setting(rows.sparkSession, _OPEN_FILES_SETTING, len(SPLITS) + 1):
-        write_csv(routed, f"{output}/splits", _SPLIT_FOLDER, compress=compress, small_parts=True)
+        write_csv(routed, path, _SPLIT_FOLDER, compress=compress, small_parts=True, width=width)
     for name in SPLITS:
         if not storage.exists(rows.sparkSession, split_path(output, name)):
             write_csv(content.limit(0), split_path(output, name), compress=compress)
 
 
-def write_with_split(rows: DataFrame, output: str, compress: bool = False) -> str:
+def write_with_split(
+    rows: DataFrame, output: str, compress: bool = False, width: float | None = None
+) -> str:
     """Write the rows of all splits as one CSV data set, and return its path."""
     path = f"{output}/combined"
-    write_csv(rows, path, compress=compress, small_parts=True)
+    write_csv(rows, path, compress=compress, small_parts=True, width=width)
     return path

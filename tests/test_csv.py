@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from mienframe import storage
 from mienframe.defaults import SPLITS
 from mienframe.plans.split import split_dataset
 from mienframe.sources import csv, csv_records
@@ -198,6 +199,57 @@ def test_split_dataset_writes_every_output(spark, write, folder):
     assert class_counts == {name: Counter(r[1] for r in parts[name][1]) for name in SPLITS}
 
 
+@pytest.mark.parametrize("n_classes", [None, 3])
+def test_a_split_rereads_its_records_only_to_place_write_and_count_them(
+    spark, write, folder, monkeypatch, n_classes
+):
+    read, materialize = spark.sparkContext.accumulator(0), storage.materialize
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def counting(rows):
+        stored = materialize(rows)
+        return stored.mapInArrow(count, stored.schema) if "fault" in rows.columns else stored
+
+    monkeypatch.setattr(storage, "materialize", counting)
+    path = write("label,pixels\n,1\n" + "".join(f"{n % 3},{n}\n" for n in range(99)))
+    assert split_dataset(spark, path, folder, n_classes=n_classes)["total"] == 99
+    # Two passes find where the splits begin, three write files, and one counts the classes.
+    assert read.value == 6 * 100
+
+
+@pytest.mark.parametrize(
+    ("lines", "labels", "faults"),
+    [
+        ([], [], []),
+        ([",", "1,"], [], ["missing_label", "missing_pixels"]),
+        (["-1,1", "-1,1", "x2,", "x,1"], ["-1", "-1"], ["bad_label", "missing_pixels"]),
+        (["-2147483648,1", "2.9,1"], ["-2147483648", "2"], []),
+        (["-2147483648,1", "-1,1", "x2,1", ",1"], ["1", "2"], ["bad_label", "missing_label"]),
+    ],
+    ids=["no rows", "all refused", "refused rows set no rule", "sign kept", "sign lost"],
+)
+def test_odd_records_are_labelled_or_quarantined(spark, write, folder, lines, labels, faults):
+    summary = split_dataset(spark, write("\n".join(["label,pixels", *lines])), folder)
+    outputs = summary["outputs"]
+    assert summary["total"] == len(labels)
+    assert sorted(record[0] for record in read_parts(outputs["combined"])[1]) == labels
+    assert sorted(record[-1] for record in read_parts(outputs["quarantine"])[1]) == faults
+
+
+def test_a_split_sizes_its_parts_by_the_rows_that_it_keeps(spark, write, folder, monkeypatch):
+    monkeypatch.setattr(csv, "PART_BYTES", 20_000)
+    kept = "".join(f"{n % 3},{'1 ' * 500 if n < 300 else 1}\n" for n in range(900))
+    unlabelled = "," + "1 " * 50_000
+    outputs = split_dataset(spark, write(f"label,pixels\n{kept}{unlabelled}"), folder)["outputs"]
+    for name in (*SPLITS, "combined"):
+        sizes = [part.stat().st_size for part in Path(outputs[name]).glob("part-*")]
+        assert 15_000 < max(sizes) < 22_000
+
+
 def test_shuffling_changes_the_order_but_not_the_members(spark, write, folder):
     path = write("label,pixels\n" + "".join(f"{n // 50},{n}\n" for n in range(100)))
     plain_order, shuffled = (
